@@ -1,0 +1,42 @@
+"""Removal of the copies that a producer sends when it retries or rewinds."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gatehouse.functions.times import hour_of_day
+from gatehouse.operators.cleaning import check_messages
+from gatehouse.schemas import INT, LONG, TIME, schema_of
+from gatehouse.streaming.job import StreamJob
+
+
+class FirstCopies(StreamJob):
+    """Appends the first copy of each payload, however long after it the others come.
+
+    The state store remembers a SHA-256 digest per payload. ``dropDuplicates`` would keep an
+    arbitrary copy of those in one batch, so an aggregate picks the lowest offset instead.
+    """
+
+    schema = schema_of(msg_offset=LONG, sent_at=TIME, row_index=INT, user_id=LONG, login_hour=INT)
+    output_mode = "update"
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        checked = check_messages(messages.where("msg_value IS NOT NULL"), ["row_index"])
+        payloads = checked.withColumn("batch_time", F.current_timestamp()).groupBy(
+            F.unhex(F.sha2("msg_value", 256)).alias("digest"),
+            "row_index",
+            "user_id",
+            hour_of_day(F.col("login_time")).alias("login_hour"),
+        )
+        # A batch emits the payloads it touched. Those seen in no other batch are the new ones.
+        return payloads.agg(
+            F.min("msg_offset").alias("msg_offset"),
+            F.min_by("sent_at", "msg_offset").alias("sent_at"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        ).where("is_new")
+
+
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each distinct payload of the topic once, from its copy with the lowest offset."""
+    return FirstCopies.over_table(spark, data_dir, output_dir)
