@@ -27,12 +27,16 @@ def _squared_distance(left: str, right: str) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
+def _is_mixed() -> Column:
+    return F.min("profile") != F.max("profile")
+
+
 def _group_means(members: DataFrame) -> DataFrame:
     profile = F.col("profile")
     return members.groupBy("cluster_no").agg(
         F.count("*").alias("n_users"),
         F.array(*(F.avg(profile[hour]) for hour in HOURS)).alias("mean_profile"),
-        (F.min(profile) != F.max(profile)).alias("is_mixed"),
+        _is_mixed().alias("is_mixed"),
     )
 
 
@@ -42,7 +46,8 @@ def cluster_habits(
     """Group accounts by k-means on their profiles, and save each group's mean profile."""
     profiles = materialize(hour_profiles(log, min_logins))
     members = profiles.withColumn("cluster_no", F.lit(0))
-    if not profiles.isEmpty():
+    # MLlib's k-means needs at least two different points.
+    if profiles.agg(_is_mixed()).first()[0]:
         points = profiles.withColumn("features", array_to_vector("profile"))
         learner = KMeans(k=n_groups, predictionCol="cluster_no", maxIter=100, seed=seed)
         members = learner.fit(points).transform(points)

@@ -1,4 +1,4 @@
-"""Comparison of the topic with the archived log, and repair of what never arrived."""
+"""Sending the archived log to the topic, comparing the two, and resending what never arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,16 @@ from gatehouse.sources.topics import LOGIN_TOPIC, FileTopic, Topic
 REPAIR_TOPIC = f"{LOGIN_TOPIC}_repair"
 
 
+def replay_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the whole archived log to a new topic, in the order of arrival, and read it back."""
+    topic = FileTopic(spark, f"{output_dir or scratch_folder(spark)}/topic")
+    topic.create()
+    log = read_log(spark, data_dir).orderBy("row_index")
+    topic.publish(to_messages(log, record_json()), label="replayed")
+    payload = F.col("msg_value").cast("string").alias("msg_json")
+    return topic.read().select("topic", "partition_no", "msg_offset", payload)
+
+
 def reconcile(log: DataFrame, messages: DataFrame) -> DataFrame:
     sent = (
         decode(messages, ["row_index", "user_id"])

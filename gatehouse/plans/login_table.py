@@ -12,6 +12,7 @@ from gatehouse.operators.cleaning import (
     rejected,
     route,
 )
+from gatehouse.operators.latest import latest_per_key
 from gatehouse.operators.messages import decode
 from gatehouse.operators.ordered import (
     OrderedGroups,
@@ -28,6 +29,12 @@ from gatehouse.sources.tables import read_log, read_messages
 from gatehouse.streaming.ingest import topic_to_login_table
 
 
+def latest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the keyed table should hold for the topic, worked out in one query without writing."""
+    logins = clean(accepted_messages(read_messages(spark, data_dir)), keep=["msg_offset"])
+    return latest_per_key(logins, LOGIN_KEY, ["msg_offset"])
+
+
 def backfill(log: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Rebuild a keyed table and its quarantine from log rows, and return the table.
 

@@ -1,4 +1,4 @@
-"""Serving the CSV export as pages, and auditing the requests that fetched pages."""
+"""Serving records as JSON pages, and looking into the pages that were fetched."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,10 +7,11 @@ from gatehouse.functions.aggregates import sum_where
 from gatehouse.functions.json_text import array_length, object_fields
 from gatehouse.functions.times import date_of
 from gatehouse.operators.columns import computed_once
-from gatehouse.operators.pages import PAGE_SIZE, pack_pages
+from gatehouse.operators.messages import decode
+from gatehouse.operators.pages import PAGE_SIZE, explode_pages, pack_pages
 from gatehouse.plans.records import load_csv_records
 from gatehouse.scratch import scratch_folder, write_and_read
-from gatehouse.sources.tables import read_table
+from gatehouse.sources.tables import read_log, read_table
 
 # The key of the object that the paging service sends when the export is exhausted.
 END_MARKER_KEY = "message"
@@ -36,6 +37,21 @@ def csv_to_pages(
     return write_pages(records, f"{folder}/pages", page_size)
 
 
+def log_to_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The archived log as JSON pages, in the order of arrival."""
+    records = read_log(spark, data_dir).withColumn("line_id", F.col("row_index"))
+    pages = write_pages(records, f"{output_dir or scratch_folder(spark)}/pages", page_size)
+    return pages.withColumnsRenamed({"first_line_id": "first_index", "last_line_id": "last_index"})
+
+
+def fetched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen raw fields of every element of the fetched pages, without publishing them."""
+    elements = explode_pages(read_table(spark, data_dir, "login_pages"))
+    return decode(elements.withColumnRenamed("msg_json", "msg_value")).drop("msg_value")
+
+
 def audit_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     body, length = F.col("body"), F.col("length")
     kind = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.addresses import ip_to_long, ip_version, to_int32
 from gatehouse.operators.cleaning import accepted, check_messages, clean, rejected, route
 from gatehouse.operators.csv_records import parse_lines
-from gatehouse.operators.messages import decode
+from gatehouse.operators.messages import decode, record_json
 from gatehouse.schemas import CLEAN_COLUMNS, FIELD_COLUMNS
 from gatehouse.scratch import scratch_folder
 from gatehouse.sinks.split import require_equal_counts, write_split
@@ -24,6 +24,11 @@ def read_login_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return load_csv_records(lines, f"{output_dir or scratch_folder(spark)}/csv").drop("line_id")
 
 
+def encode_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row as the JSON that a producer sends for it."""
+    return read_log(spark, data_dir).select("row_index", record_json().alias("msg_json"))
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen raw fields of every message, null where they cannot be read."""
     return decode(read_messages(spark, data_dir)).select("msg_offset", *FIELD_COLUMNS)

@@ -1,14 +1,28 @@
-"""Removal of the copies that a producer sends when it retries or rewinds."""
+"""Copies of the topic: all of it, or without what a producer resent when it retried or rewound."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.times import hour_of_day
 from gatehouse.operators.cleaning import check_messages
-from gatehouse.schemas import INT, LONG, TIME, schema_of
+from gatehouse.schemas import INT, LONG, MESSAGE, TIME, schema_of
 from gatehouse.streaming.job import StreamJob
 
 
+class TopicMirror(StreamJob):
+    """Appends every message unchanged, so that the topic outlives the broker's retention."""
+
+    schema = MESSAGE
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return messages
+
+
+def mirror_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The topic from its earliest offset, as read back from a Parquet copy of the stream."""
+    return TopicMirror.over_table(spark, data_dir, output_dir).drop("headers")
+
+
 class FirstCopies(StreamJob):
     """Appends the first copy of each payload, however long after it the others come.
 
