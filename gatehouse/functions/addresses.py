@@ -1,5 +1,7 @@
 """Validation and numbering of IPv4 and IPv6 address text."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,26 +41,27 @@ def ip_version(text: Column) -> Column:
 
 def ipv4_number(text: Column) -> Column:
     """The unsigned value of text that is known to be IPv4."""
-    return sum(
-        F.substring_index(F.substring_index(text, ".", place), ".", -1).try_cast("long") * 2**shift
-        for place, shift in enumerate(_OCTET_SHIFTS, start=1)
+    octets = (
+        F.shiftleft(F.substring_index(F.substring_index(text, ".", n), ".", -1).cast("long"), shift)
+        for n, shift in enumerate(_OCTET_SHIFTS, start=1)
     )
-
-
-def _hex_digits(groups: Column) -> Column:
-    """Colon-separated groups as four digits each, without the colons."""
-    return F.regexp_replace(F.regexp_replace(groups, r"\w+", "000$0"), r"\w*(\w{4}):?", "$1")
+    return reduce(lambda number, octet: number.bitwiseOR(octet), octets)
 
 
 def _ipv6_number(text: Column) -> Column:
+    """The value of text that is known to be IPv6; null if it needs more than 63 bits.
+
+    Each step names the one before as seldom as it can. Spark generates code for every mention,
+    and the JVM does not compile a method of over 8,000 bytes.
+    """
     address = F.substring_index(text, "%", 1)
-    groups = F.regexp_replace(address, rf"(?<=:){_IPV4}\z", "0:0")
-    head = _hex_digits(F.substring_index(groups, "::", 1))
-    tail = _hex_digits(F.substring_index(groups, "::", -1))
-    digits = F.overlay(F.rpad(head, 32, "0"), tail, 33 - F.length(tail))
-    low_63_bits = F.regexp_substr(digits, F.lit(r"\A0{16}[0-7]\w{15}"))
+    groups = F.regexp_replace(address, r"\d+\..*", "0:0")
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(groups, F.lit(r"\w+")))
+    all_groups = F.replace(groups, F.lit("::"), F.concat(F.lit(":"), zeros))
+    digits = F.regexp_replace(F.regexp_replace(all_groups, r"\w+", "000$0"), r":?\w*(\w{4}):?", "$1")
+    low_63_bits = F.regexp_extract(digits, r"\A0{16}([0-7]\w{15})", 1)
     dotted = F.when(address.contains("."), ipv4_number(F.substring_index(address, ":", -1)))
-    return F.conv(low_63_bits, 16, 10).cast("long") + dotted.otherwise(0)
+    return F.conv(low_63_bits, 16, 10).cast("long").bitwiseOR(dotted.otherwise(0))
 
 
 def ip_to_long(text: Column, version: Column | None = None) -> Column:
@@ -69,8 +72,8 @@ def ip_to_long(text: Column, version: Column | None = None) -> Column:
     version = ip_version(text) if version is None else version
     # An IPv6 address fits only if its first group is zero, which rules out nearly all of them.
     may_fit = text.startswith(":") | text.startswith("0")
-    number = F.when(version == 4, ipv4_number(text))
-    return number.when(may_fit & (version == 6), _ipv6_number(text))
+    number = F.when(~text.contains(":"), ipv4_number(text)).when(may_fit, _ipv6_number(text))
+    return F.when(version.isNotNull(), number)
 
 
 def to_int32(number: Column) -> Column:

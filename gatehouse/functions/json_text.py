@@ -69,16 +69,25 @@ def array_length(text: Column) -> Column:
 
 
 def array_elements(text: Column) -> Column:
-    """The JSON text of each element of a complete JSON array; null for any other text."""
-    elements = parse_strictly(text, ArrayType(TEXT))
-    # Parsing strips the quotes of string elements. With all strings emptied, they stand out.
+    """The JSON text of each element of a complete JSON array; null for any other text.
+
+    Parsing strips the quotes of string elements. Where there may be such elements, the array is
+    parsed again with all its strings emptied, which makes them stand out.
+    """
     emptied = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '""'), ArrayType(TEXT))
+    may_mimic_object = text.contains('"{') | text.contains("\\u007")
 
     def as_json(element: Column, emptied_element: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
         return F.when(emptied_element == "", quoted).otherwise(F.coalesce(element, F.lit("null")))
 
-    return F.zip_with(elements, emptied, as_json)
+    def restored(elements: Column) -> Column:
+        are_objects = F.forall(elements, lambda element: element.startswith("{"))
+        return F.when(are_objects & ~may_mimic_object, elements).otherwise(
+            F.zip_with(elements, emptied, as_json)
+        )
+
+    return _let(parse_strictly(text, ArrayType(TEXT)), restored)
 
 
 def object_fields(text: Column) -> Column:

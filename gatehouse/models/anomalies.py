@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import browser_name, failed, measured_round_trip, os_name
 from gatehouse.functions.times import HOUR, slot_of
-from gatehouse.operators.joins import HotKeys, LabelLookup, count_labels
+from gatehouse.operators.labels import LabelLookup, count_labels
 from gatehouse.operators.log_rows import with_login_time
 from gatehouse.operators.ordered import number_rows
+from gatehouse.operators.skew import HotKeys
 from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 

@@ -17,9 +17,9 @@ from gatehouse.models.training import (
     report_quality,
     with_score,
 )
-from gatehouse.operators.joins import HotKeys
 from gatehouse.operators.log_rows import timed_attempts
-from gatehouse.scratch import materialize, scratch_folder, write_and_read
+from gatehouse.operators.skew import HotKeys
+from gatehouse.scratch import scratch_folder, write_and_read
 from gatehouse.sources.tables import read_log
 
 LABEL = "is_attack_ip"

@@ -13,8 +13,8 @@ from gatehouse.functions.aggregates import most_frequent, sum_where
 from gatehouse.functions.fields import browser_name, from_attacker, succeeded
 from gatehouse.functions.times import HOUR, slot_of
 from gatehouse.operators.graph import connected_components
-from gatehouse.operators.joins import salted_join
 from gatehouse.operators.log_rows import timed_attempts
+from gatehouse.operators.skew import salted_join
 from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sources.tables import read_log
 

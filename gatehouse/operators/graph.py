@@ -5,18 +5,20 @@ write each step to a scratch table, which cuts the lineage and survives a lost e
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import rows_of
-from gatehouse.operators.joins import HotKeys, salted_join
+from gatehouse.operators.skew import HotKeys, salted_join
 from gatehouse.scratch import materialize
 
 USER, ADDRESS = "user_id", "ip_text"
 _OTHER_SIDE = {USER: ADDRESS, ADDRESS: USER}
 
+# The steps of one query share their shuffles of the links, but a longer plan is slow to adapt.
+_STEPS_PER_QUERY = 5
+
 
 def private_addresses(links: DataFrame, max_users: int) -> DataFrame:
     """The sorted ``users`` of every address that has at most ``max_users``.
@@ -34,42 +36,44 @@ def private_addresses(links: DataFrame, max_users: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Merge each node into the one of lowest hash among itself and its neighbours.
+def _choose_parents(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """For each ``node`` a ``parent``: the node of lowest hash at most two edges away."""
 
-    Returns each ``node`` with its ``parent``, and the edges that are left between parents.
-    """
-    node, neighbour = F.col("node"), F.col("neighbour")
-    nearest = F.min_by(neighbour, F.xxhash64(neighbour, F.lit(seed)))
-    is_lower = F.xxhash64(nearest, F.lit(seed)) < F.xxhash64(node, F.lit(seed))
-    parent = F.when(is_lower, nearest).otherwise(node).alias("parent")
-    parents = materialize(edges.groupBy(node).agg(parent))
-    hubs = HotKeys.find(edges, "node")
+    def lowest(name: str) -> Column:
+        return F.min_by(name, F.xxhash64(name, F.lit(seed))).alias("parent")
+
+    ends = edges.select("node", F.explode(F.array("node", "neighbour")).alias("near"))
+    one_away = ends.groupBy("node").agg(lowest("near"))
+    offered = hubs.join(edges, one_away, ["neighbour"])
+    return offered.groupBy(F.col("neighbour").alias("node")).agg(lowest("parent"))
+
+
+def _edges_between(parents: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The edges that are left when every node is merged into its parent."""
     for _ in range(2):
         # Each pass renames one end of every edge and turns the edge around.
         renamed = hubs.join(edges, parents, ["neighbour"])
-        edges = renamed.select(neighbour.alias("node"), F.col("parent").alias("neighbour"))
-        edges = edges.distinct()
-    return parents, materialize(edges.where(node != neighbour))
+        edges = renamed.select("neighbour", "parent").toDF("node", "neighbour").distinct()
+    return edges.where("node != neighbour")
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` in pairs of distinct integers ``node`` and ``neighbour``.
 
-    Randomised contraction (Boegeholz, Brand and Todor, ICDE 2020) shrinks the graph by a
-    constant factor per step, so even a long chain takes only logarithmically many.
+    The graph is contracted until no edge is left (Lacki, Mirrokni and Wlodarczyk, "Connected
+    Components at Scale via Local Contractions", 2018). A star takes one step, and a long chain
+    only logarithmically many.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     both_ways = rows_of(
         {"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}
     )
     edges, levels = materialize(pairs.select(both_ways).distinct()), []
-    for seed in count():
-        parents, edges = _contract(edges, seed)
+    while (hubs := HotKeys.find(edges, "node")).n_rows:
+        parents = materialize(_choose_parents(edges, hubs, seed=len(levels)))
+        edges = materialize(_edges_between(parents, edges, hubs))
         levels.append(parents)
-        if edges.isEmpty():
-            break
-    components = levels.pop().withColumnRenamed("parent", "component")
+    components = (levels.pop() if levels else edges).toDF("node", "component")
     for parents in reversed(levels):
         above = components.withColumnRenamed("node", "parent")
         resolved = salted_join(parents, above, ["parent"], ["node"], "left")
@@ -108,11 +112,13 @@ def spread_risk(links: DataFrame, steps: int, damping: float) -> DataFrame:
     about = (F.bool_or("is_source").alias("is_source"), F.count("*").alias("n_links"))
     side = ADDRESS if steps % 2 else USER
     nodes = links.groupBy(side).agg(*about, start.alias("risk"))
-    for _ in range(steps):
+    for step in range(1, steps + 1):
         sent = hubs[side].join(links, nodes.select(side, "risk"), [_OTHER_SIDE[side]])
         side = _OTHER_SIDE[side]
         risk = (1 - damping) * start + damping * F.avg("risk")
-        nodes = materialize(sent.groupBy(side).agg(*about, risk.alias("risk")))
+        nodes = sent.groupBy(side).agg(*about, risk.alias("risk"))
+        if step % _STEPS_PER_QUERY == 0:
+            nodes = materialize(nodes)
     return nodes
 
 

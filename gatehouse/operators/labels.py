@@ -1,69 +1,18 @@
-"""Joins that stay balanced when a few keys hold much of one side."""
-
-from __future__ import annotations
+"""Counting the text labels of features, and looking values up by label."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import rows_of
+from gatehouse.operators.skew import HotKeys
 
-MAX_SALTS = 1000
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ENTRY = 64
-_SALT = "_salt"
 _LABEL = "_label"
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The join keys that are too frequent for one task, as at most ``n_salts`` hashes.
-
-    Which keys are listed affects only how a join's work is spread, never its result.
-    """
-
-    on: tuple[str, ...]
-    hashes: tuple[int, ...]
-    n_salts: int
-
-    @classmethod
-    def find(cls, rows: DataFrame, *on: str) -> HotKeys:
-        """Find, in one pass over the key columns, every key with more than a task's share."""
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = min(4 * n_tasks, MAX_SALTS)
-        hashed = rows.select(F.xxhash64(*on).alias("key"))
-        return cls(on, tuple(hashed.freqItems(["key"], 1 / n_salts).first()[0]), n_salts)
-
-    def join(
-        self, rows: DataFrame, other: DataFrame, spread_by: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
-        """An inner or left join that deals the ``rows`` of each hot key over many tasks.
-
-        They are dealt by a hash of ``spread_by``, so a retried task sees the same rows. Only the
-        rows of ``other`` that have a hot key are copied.
-        """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a salted join cannot be of kind {how!r}")
-        is_hot = F.xxhash64(*self.on).isin(*self.hashes)
-        salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(self.n_salts))).otherwise(0)
-        last_salt = F.when(is_hot, self.n_salts - 1).otherwise(0).cast("long")
-        copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), last_salt)))
-        return rows.withColumn(_SALT, salt).join(copies, [*self.on, _SALT], how).drop(_SALT)
-
-
-def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Find the hot keys of ``rows``, which should be cheap to read twice, and join on them."""
-    return HotKeys.find(rows, *on).join(rows, other, spread_by, how)
-
-
 def count_labels(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """``n_rows`` for each ``feature`` and non-null text ``label``, from one pass over the rows."""
     labels = ({"feature": F.lit(name), "label": label} for name, label in features.items())

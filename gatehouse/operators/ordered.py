@@ -1,9 +1,9 @@
 """Running aggregates and row numbers over groups of any size.
 
 A window function sends a whole group to one task, and one account or address can hold a third
-of all logins. Here the rows are range-partitioned into blocks of similar size, so that a large
-group spans many blocks. Windows run inside each block, and one extra row per block carries in
-the aggregate of the group's other blocks. The results are exact.
+of all logins. Here the groups are measured first. Ordinary ones get a plain window. Hot ones
+are cut into blocks of consecutive rows, the window runs inside each block, and one extra row
+per block carries in the aggregate of the group's other blocks. The results are exact.
 """
 
 from __future__ import annotations
@@ -14,8 +14,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatehouse.operators.skew import HotKeys
 from gatehouse.scratch import materialize
 
+# These bound the sample from which the edges of the blocks are taken.
+_MAX_BLOCKS = 2**14
+_SAMPLES_PER_BLOCK = 16
+
 _BLOCK = "_block"
 _IS_ROW = "_is_row"
 _POSITION = "_position"
@@ -70,31 +75,47 @@ def min_after(value: Column) -> Running:
     return Running(F.min, value, after=True)
 
 
+def _block_number(rows: DataFrame, position: Column, hot: HotKeys) -> Column:
+    """A number that rises with ``position`` and cuts the hot rows into blocks of similar size.
+
+    It depends on the row alone, so a task that is run again cuts its rows in the same way.
+    """
+    n_blocks = min(hot.n_parts(hot.n_hot_rows), _MAX_BLOCKS)
+    one_in = max(hot.n_hot_rows // (n_blocks * _SAMPLES_PER_BLOCK), 1)
+    sampled = rows.where(hot.is_hot() & (F.hash(position) % one_in == 0))
+    in_order = F.sort_array(F.collect_set(position))
+    found = sampled.agg(F.filter(in_order, lambda _, n: n % _SAMPLES_PER_BLOCK == 0).alias("edges"))
+    # As JSON, the edges become a single literal whatever their number and their types.
+    as_json = found.select(F.to_json("edges")).first()[0]
+    edges = F.from_json(F.lit(as_json), found.schema["edges"].dataType)
+
+    def advance(n_passed: Column, step: Column) -> Column:
+        is_passed = F.get(edges, n_passed + step - 1) <= position
+        return F.when(is_passed, n_passed + step).otherwise(n_passed)
+
+    # A binary search for the number of edges up to the row.
+    steps = [2**power for power in range((2 * n_blocks).bit_length(), -1, -1)]
+    return F.when(hot.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``, cut into blocks of similar size."""
+    """Rows grouped by some keys and ordered by ``order``, with the hot groups cut into blocks."""
 
     blocks: DataFrame
-    n_blocks: int
-    keys: tuple[str, ...]
+    hot: HotKeys
     order: tuple[str, ...]
-    split_keys: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Cut ``rows`` into blocks. Without keys they form one group.
+        """Measure and cut ``rows``, which are read several times. Without keys they are one group.
 
         ``order`` should tell a group's rows apart, since rows that tie stay in one block.
         """
-        # The range boundaries come from a sample. Writing the blocks fixes them for all readers.
-        ranged = rows.repartitionByRange(*keys, *order)
-        blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
-        split_keys = None
-        if keys:
-            # A group that spans blocks is the first of some block: at most one key per block.
-            firsts = blocks.groupBy(_BLOCK).agg(F.min(F.struct(*keys)).alias("_split_key"))
-            split_keys = firsts.select("_split_key")
-        return cls(blocks, max(len(blocks.inputFiles()), 1), tuple(keys), tuple(order), split_keys)
+        hot = HotKeys.find(rows, *keys)
+        if hot.n_hot_rows:
+            rows = rows.withColumn(_BLOCK, _block_number(rows, F.struct(*keys, *order), hot))
+        return cls(rows, hot, tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -105,41 +126,38 @@ class OrderedGroups:
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add running aggregates. They share one shuffle, however many there are."""
-        values = self.blocks.withColumns({name: spec.value for name, spec in columns.items()})
-        rows = values.withColumn(_IS_ROW, F.lit(True))
-        if self.n_blocks > 1:
-            for sharing in dict.fromkeys(spec.sharing for spec in columns.values()):
-                alike = {name: spec for name, spec in columns.items() if spec.sharing == sharing}
-                carried = self._carried_in(values, sharing, alike)
-                rows = rows.unionByName(carried, allowMissingColumns=True)
+        rows = self.blocks.withColumns({name: spec.value for name, spec in columns.items()})
+        group, first = self.hot.on, ()
+        if self.hot.n_hot_rows:
+            # Carried rows have a null marker, so they sort first in either direction.
+            rows, group, first = self._with_carried(rows, columns), (*group, _BLOCK), (_IS_ROW,)
         running = {}
         for name, spec in columns.items():
-            # Carried rows have a null marker, so they sort first in either direction.
-            running[name] = spec.over(name, (_BLOCK, *self.keys), [_IS_ROW], self.order)
+            running[name] = spec.over(name, group, first, self.order)
             if spec.if_none is not None:
                 running[name] = F.coalesce(running[name], F.lit(spec.if_none))
-        rows = rows.repartitionById(self.n_blocks, _BLOCK).withColumns(running)
-        return replace(self, blocks=rows.where(_IS_ROW).drop(_IS_ROW))
-
-    def _carried_in(
-        self, values: DataFrame, sharing: str | None, columns: dict[str, Running]
-    ) -> DataFrame:
-        """For each block of a split group, the aggregates of its earlier or later blocks."""
-        if self.split_keys is not None:
-            is_split = F.struct(*self.keys) == F.col("_split_key")
-            values = values.join(F.broadcast(self.split_keys), is_split, "left_semi")
-        per_block = values.groupBy(_BLOCK, *self.keys, *_as_list(sharing)).agg(
-            *(spec.aggregate(name).alias(name) for name, spec in columns.items())
-        )
-        return per_block.withColumns(
-            {name: spec.over(name, self.keys, [], [_BLOCK]) for name, spec in columns.items()}
-        )
+        rows = rows.repartition(*group).withColumns(running)
+        return replace(self, blocks=rows.where(_IS_ROW).drop(_IS_ROW) if first else rows)
+
+    def _with_carried(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """Add rows that bring each block the aggregates of its group's earlier or later blocks."""
+        rows, keys = values.withColumn(_IS_ROW, F.lit(True)), self.hot.on
+        for sharing in dict.fromkeys(spec.sharing for spec in columns.values()):
+            alike = {name: spec for name, spec in columns.items() if spec.sharing == sharing}
+            blocks = values.where(self.hot.is_hot()).groupBy(*keys, *_as_list(sharing), _BLOCK)
+            totals = blocks.agg(*(spec.aggregate(name).alias(name) for name, spec in alike.items()))
+            carried = {name: spec.over(name, keys, [], [_BLOCK]) for name, spec in alike.items()}
+            rows = rows.unionByName(totals.withColumns(carried), allowMissingColumns=True)
+        return rows
 
 
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates within each group of ``keys``, taken in ``order``."""
+    """Add running aggregates within each group of ``keys``, taken in ``order``.
+
+    The rows are read several times, so materialize them first if they are costly to compute.
+    """
     return OrderedGroups.of(rows, keys, order).with_running(**columns).rows
 
 

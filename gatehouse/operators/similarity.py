@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import salted_join
 from gatehouse.operators.ordered import count_before, sum_after, with_running
+from gatehouse.operators.skew import salted_join
 from gatehouse.scratch import materialize
 
 # Keeps a bound that holds exactly from being missed through floating-point error.
@@ -20,7 +20,7 @@ def _rank_members(links: DataFrame, min_size: int) -> DataFrame:
     kept = materialize(salted_join(links, sizes, ["ip_text"], ["user_id"], "left_semi"))
     popularity = kept.groupBy("user_id").agg(F.count("*").alias("popularity"))
     ranked = with_running(
-        salted_join(kept, popularity, ["user_id"], ["ip_text"]),
+        materialize(salted_join(kept, popularity, ["user_id"], ["ip_text"])),
         ["ip_text"],
         ["popularity", "user_id"],
         n_before=count_before(),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import failed, succeeded
 from gatehouse.functions.times import DAY, millis, slot_of
-from gatehouse.operators.joins import HotKeys, salted_join
 from gatehouse.operators.log_rows import account_attempts, successful_logins
 from gatehouse.operators.ordered import max_before, min_after, sum_before, with_running
+from gatehouse.operators.skew import HotKeys, salted_join
 from gatehouse.operators.spans import merge_spans, slot_spans
 from gatehouse.sources.tables import read_log
 

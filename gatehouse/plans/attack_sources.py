@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gatehouse.functions.aggregates import most_frequent, sum_where
 from gatehouse.functions.fields import failed, from_attacker
 from gatehouse.functions.times import HOUR, HOURS_PER_WEEK, slot_of, slot_start
-from gatehouse.operators.joins import salted_join
 from gatehouse.operators.log_rows import addressed_attempts, timed_attempts
+from gatehouse.operators.skew import salted_join
 from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gatehouse.functions.addresses import ipv4_number, is_ipv4, to_dotted, to_unsigned
 from gatehouse.functions.fields import from_attacker, succeeded
 from gatehouse.operators.columns import computed_once
-from gatehouse.operators.joins import salted_join
 from gatehouse.operators.ordered import OrderedGroups, max_before, min_after
+from gatehouse.operators.skew import salted_join
+from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log, read_table
 
 # Attack addresses that differ by at most this much belong to one range.
@@ -45,7 +46,7 @@ def _attack_cells(log: DataFrame, max_gap: int) -> DataFrame:
     opens = F.when(F.isnull("previous") | (lowest - F.col("previous") > max_gap), lowest)
     closes = F.when(F.isnull("following") | (F.col("following") - highest > max_gap), highest)
     bounded = (
-        OrderedGroups.of(cells, [], ["cell"])
+        OrderedGroups.of(materialize(cells), [], ["cell"])
         .with_running(previous=max_before(highest), following=min_after(lowest))
         .with_running(opened=max_before(opens), closed=min_after(closes))
     )

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import browser_name, os_name
-from gatehouse.operators.joins import LabelLookup, count_labels
+from gatehouse.operators.labels import LabelLookup, count_labels
 from gatehouse.operators.ordered import count_before, with_running
 from gatehouse.schemas import LONG, TEXT, schema_of
-from gatehouse.scratch import scratch_folder
+from gatehouse.scratch import materialize, scratch_folder
 from gatehouse.sources.tables import read_log
 
 DICTIONARY = schema_of(feature=TEXT, label=TEXT, label_index=LONG, n_rows=LONG)
@@ -35,7 +35,7 @@ def _features() -> dict[str, Column]:
 
 def fit_dictionaries(records: DataFrame, path: str) -> DataFrame:
     """Index each feature's labels from 0, most frequent first, and save them at a new path."""
-    counts = count_labels(records, _features()).withColumn("rarity", -F.col("n_rows"))
+    counts = materialize(count_labels(records, _features())).withColumn("rarity", -F.col("n_rows"))
     indexed = with_running(counts, ["feature"], ["rarity", "label"], label_index=count_before())
     indexed.select(*DICTIONARY.names).write.parquet(path)
     return load_dictionaries(records.sparkSession, path)

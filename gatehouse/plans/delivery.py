@@ -67,7 +67,7 @@ def find_undelivered(log: DataFrame, messages: DataFrame) -> DataFrame:
     """
     indexes = decode(messages, ["row_index"]).select(F.col("row_index").cast("long")).distinct()
     delivered = indexes.withColumn("is_delivered", F.lit(1))
-    marked = log.select("row_index").join(delivered, "row_index", "left")
+    marked = materialize(log.select("row_index").join(delivered, "row_index", "left"))
     numbered = with_running(marked, [], ["row_index"], gap_no=sum_before(F.col("is_delivered")))
     return numbered.where("is_delivered IS NULL").select("row_index", "gap_no")
 

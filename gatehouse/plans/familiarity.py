@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.aggregates import sum_where
 from gatehouse.functions.fields import browser_name, os_name
 from gatehouse.operators.columns import rows_of
-from gatehouse.operators.joins import LabelLookup, count_labels
+from gatehouse.operators.labels import LabelLookup, count_labels
 from gatehouse.operators.log_rows import successful_logins
 from gatehouse.operators.ordered import OrderedGroups, count_before
 from gatehouse.scratch import materialize

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import measured_round_trip
 from gatehouse.operators.ordered import sum_after, sum_before, with_running
+from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 
 # The estimates' rank error is about one in this many measurements.
@@ -32,7 +33,7 @@ def exact_percentiles(
 
     Spark's own exact ``percentile`` would hold all of a group's values in one task's memory.
     """
-    histogram = (
+    histogram = materialize(
         log.withColumn("delay", measured_round_trip())
         .groupBy(*groups, "delay")
         .agg(F.count("*").alias("n_attempts"), F.count("delay").alias("n_measured"))

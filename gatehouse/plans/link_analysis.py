@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gatehouse.functions.fields import failed, from_attacker, succeeded
 from gatehouse.operators import graph
 from gatehouse.operators.columns import rows_of
-from gatehouse.operators.joins import HotKeys, salted_join
 from gatehouse.operators.log_rows import addressed_attempts
 from gatehouse.operators.similarity import similar_addresses
+from gatehouse.operators.skew import HotKeys, salted_join
 from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 

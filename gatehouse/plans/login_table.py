@@ -22,7 +22,7 @@ from gatehouse.operators.ordered import (
     sum_after,
 )
 from gatehouse.schemas import CLEAN_COLUMNS, LOG_RECORD, LOGIN_KEY, TEXT, schema_of
-from gatehouse.scratch import cached, materialize, scratch_folder, write_and_read
+from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.sinks.login_targets import LoginTargets, login_table
 from gatehouse.sources.tables import read_log, read_messages
@@ -108,10 +108,9 @@ def repair_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def row_versions(messages: DataFrame) -> DataFrame:
     """Each stretch of messages over which a key's clean columns stayed the same."""
-    logins = clean(accepted_messages(messages), keep=["msg_offset"])
+    logins = materialize(clean(accepted_messages(messages), keep=["msg_offset"]))
     values = F.struct(*(name for name in CLEAN_COLUMNS if name not in LOGIN_KEY))
-    with cached(logins):
-        ordered = OrderedGroups.of(logins, LOGIN_KEY, ["msg_offset"])
+    ordered = OrderedGroups.of(logins, LOGIN_KEY, ["msg_offset"])
     changes = ordered.with_running(
         previous=max_before(F.struct("msg_offset", values.alias("values"))),
         n_later=sum_after(F.lit(1)),

@@ -14,13 +14,28 @@ TABLES = {
     "stored_logins": CLEAN_LOGIN,
 }
 
+# The tables whose rows take far longer to parse than to read or to shuffle.
+_UNPARSED = ("login_messages", "login_csv_lines", "login_pages")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def on_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out over all cores if their files would keep at most half of them busy.
+
+    Larger inputs are left as they are. For a stream, pass a batch ``scan`` of the same files.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(n_cores) if 2 * n_splits <= n_cores else rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One of ``TABLES``, from the file or folder ``<name>.parquet``."""
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return on_all_cores(rows) if name in _UNPARSED else rows
 
 
 def stream_parquet(
@@ -30,6 +45,7 @@ def stream_parquet(
 
     Files are taken oldest first. Without a limit, each batch takes all that are waiting.
     """
+    waiting = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -37,7 +53,7 @@ def stream_parquet(
         # The file source takes a folder or a pattern, so name a single file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return on_all_cores(reader.parquet(path), scan=waiting)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

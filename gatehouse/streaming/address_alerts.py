@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gatehouse.functions.fields import failed, succeeded
 from gatehouse.functions.times import millis, slot_of
 from gatehouse.operators.cleaning import accepted_messages
-from gatehouse.operators.joins import salted_join
 from gatehouse.operators.ordered import sum_before, with_running
+from gatehouse.operators.skew import salted_join
 from gatehouse.schemas import FLAG, LONG, TEXT, TIME, schema_of
-from gatehouse.scratch import cached
+from gatehouse.scratch import materialize
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.streaming.job import KeyedStreamJob
 
@@ -93,7 +93,7 @@ def count_probes(attempts: DataFrame, look_back: timedelta) -> DataFrame:
         return (n_failures > 0).cast("int")
 
     by_address = with_running(
-        by_account,
+        materialize(by_account),
         ["ip_text"],
         order,
         failures=sum_before(step),

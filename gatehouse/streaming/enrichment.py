@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gatehouse.functions.fields import succeeded
 from gatehouse.functions.times import hour_of_day
 from gatehouse.operators.cleaning import accepted_messages
-from gatehouse.operators.joins import HotKeys
 from gatehouse.operators.messages import decode
+from gatehouse.operators.skew import HotKeys
 from gatehouse.plans.categories import (
     INDEX_COLUMNS,
     TEXT_FIELDS,

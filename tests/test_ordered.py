@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators import ordered
-from gatehouse.operators.joins import HotKeys, LabelLookup, count_labels, salted_join
+from gatehouse.operators.labels import LabelLookup, count_labels
 from gatehouse.operators.latest import latest_per_key
+from gatehouse.operators.skew import HotKeys, salted_join
 from gatehouse.schemas import LONG, TEXT, schema_of
 from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.made_up import frame
