@@ -16,7 +16,7 @@ from gatehouse.session import build_session
 from gatehouse.sinks.cassandra import CassandraLoginTable
 from gatehouse.sinks.login_targets import LoginTargets
 from gatehouse.sources.csv_export import read_csv_lines
-from gatehouse.sources.tables import stream_parquet
+from gatehouse.sources.file_streams import stream_parquet
 from gatehouse.sources.topics import LOGIN_TOPIC, FileTopic, KafkaTopic, Topic
 from gatehouse.streaming import accounts, address_alerts, copies, counters, ingest, producers
 from gatehouse.streaming.catch_up import CatchUpLoader

@@ -19,11 +19,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those Spark treats as hidden. None if it is absent."""
+    """The sorted names in a folder, without those Spark treats as hidden. Empty if it is absent."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if not paths:
+        return []
+    # A call to the JVM for each of thousands of batches would add up, so fetch "{path,path}".
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    parent = paths[0].toString().rpartition("/")[0]
+    names = f",{listing}".split(f",{parent}/")[1:]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

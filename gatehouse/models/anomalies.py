@@ -6,53 +6,63 @@ surprises up (Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical C
 Distribution Functions", TKDE 2022). No weights have to be chosen, and every score is explained.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import browser_name, failed, measured_round_trip, os_name
 from gatehouse.functions.times import HOUR, slot_of
-from gatehouse.operators.labels import LabelLookup, count_labels
 from gatehouse.operators.log_rows import with_login_time
-from gatehouse.operators.ordered import number_rows
+from gatehouse.operators.ordered import number_rows, sum_before, with_running
 from gatehouse.operators.skew import HotKeys
 from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 
-# Signals are compared on a logarithmic scale with this many steps per doubling, which leaves
-# each of them a few hundred levels at most.
-_STEPS_PER_DOUBLING = 4
+# Signals are compared on a logarithmic scale with this many levels per doubling. The range of a
+# double leaves each of them a few thousand levels at most.
+_LEVELS_PER_DOUBLING = 4
+
+_IDENTITY = ("row_index", "user_id", "login_time", "ip_text")
 
 
 def _with_context(log: DataFrame) -> DataFrame:
-    """Each login beside the counts of the groups it belongs to."""
-    logins = with_login_time(log).select(
-        "row_index",
-        "user_id",
-        "login_time",
-        "ip_text",
-        "asn",
-        F.xxhash64(browser_name(), os_name()).alias("client"),
-        slot_of(F.col("login_time"), HOUR).alias("hour"),
-        F.log(measured_round_trip()).alias("log_delay"),
-        failed().alias("is_failure"),
+    """Each login beside its account's earlier attempts and the groups that it belongs to."""
+    logins = materialize(
+        with_login_time(log).select(
+            *_IDENTITY,
+            "asn",
+            F.xxhash64(browser_name(), os_name()).alias("client"),
+            slot_of(F.col("login_time"), HOUR).alias("hour"),
+            F.log(measured_round_trip()).alias("log_delay"),
+            failed().alias("is_failure"),
+        )
     )
-    logins = measured = materialize(logins)
     is_failure = F.col("is_failure")
+    failure = F.when(F.isnotnull("user_id"), is_failure.cast("int"))
+    measured = with_running(
+        logins,
+        ["user_id"],
+        ["login_time", "row_index"],
+        account_successes=sum_before(1 - failure),
+        successes_on_network=sum_before(1 - failure, sharing="asn"),
+        successes_with_client=sum_before(1 - failure, sharing="client"),
+        failures_in_hour=sum_before(failure, sharing="hour"),
+    )
     groups = {
-        ("client",): {"client_logins": F.count("*")},
-        ("asn",): {"network_logins": F.count("*"), "usual_log_delay": F.avg("log_delay")},
-        ("ip_text",): {
+        "client": {"client_logins": F.count("*")},
+        "asn": {"network_logins": F.count("*"), "usual_log_delay": F.avg("log_delay")},
+        "ip_text": {
             "address_failures": F.count_if(is_failure),
             "address_successes": F.count_if(~is_failure),
         },
-        ("user_id",): {"account_successes": F.count_if(~is_failure)},
-        ("user_id", "asn"): {"successes_on_network": F.count_if(~is_failure)},
-        ("user_id", "client"): {"successes_with_client": F.count_if(~is_failure)},
-        ("user_id", "hour"): {"failures_in_hour": F.count_if(is_failure)},
     }
-    for keys, measures in groups.items():
-        counts = logins.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))
-        measured = HotKeys.find(logins, *keys).join(measured, counts, ["row_index"], "left")
+    for key, measures in groups.items():
+        counts = logins.groupBy(key).agg(*(value.alias(name) for name, value in measures.items()))
+        measured = HotKeys.find(logins, key).join(measured, counts, ["row_index"], "left")
     return measured
 
 
@@ -71,35 +81,49 @@ def _signals(n_logins: int) -> dict[str, Column]:
     }
 
 
+def _level(signal: Column) -> Column:
+    """A signal on the logarithmic scale. One that cannot be measured counts as the ratio 1."""
+    return F.coalesce(F.floor(F.log2(signal) * _LEVELS_PER_DOUBLING).try_cast("int"), F.lit(0))
+
+
+def _surprises(levels: DataFrame, signals: Sequence[str]) -> dict[str, Column]:
+    """Each signal's surprise, as a lookup by level in the signal's histogram."""
+    histograms = defaultdict(dict)
+    counted = levels.unpivot([], list(signals), "signal", "level").groupBy("signal", "level")
+    for signal, level, n_logins in counted.count().collect():
+        histograms[signal][level] = n_logins
+
+    def surprise(signal: str) -> Column:
+        histogram = histograms[signal] or {0: 1}
+        downwards = range(max(histogram), min(histogram) - 1, -1)
+        at_least = list(accumulate(histogram.get(level, 0) for level in downwards))
+        by_distance_from_top = F.lit([math.log(at_least[-1] / count) for count in at_least])
+        return by_distance_from_top[downwards.start - F.col(signal)]
+
+    return {signal: surprise(signal) for signal in signals}
+
+
 def score_anomalies(log: DataFrame) -> DataFrame:
-    identity = ("row_index", "user_id", "login_time", "ip_text")
+    """Every row of the log with its ``anomaly_score``, ``main_signal`` and ``anomaly_rank``."""
     signals = _signals(log.count())
-    # A signal that cannot be measured counts as the ordinary ratio 1.
-    levels = (
-        F.coalesce(F.floor(F.log2(signal) * _STEPS_PER_DOUBLING), F.lit(0)).alias(name)
-        for name, signal in signals.items()
+    levels = (_level(signal).alias(name) for name, signal in signals.items())
+    logins = materialize(_with_context(log).select(*_IDENTITY, *levels))
+    surprises = _surprises(logins, list(signals))
+    named = (
+        F.struct(surprise.alias("surprise"), F.lit(name).alias("signal"))
+        for name, surprise in surprises.items()
     )
-    logins = materialize(_with_context(log).select(*identity, *levels))
-
-    labels = {name: F.col(name).cast("string") for name in signals}
-    signal = Window.partitionBy("feature")
-    at_least = F.sum("n_rows").over(signal.orderBy(F.col("label").cast("long").desc()))
-    surprise = F.log(F.sum("n_rows").over(signal) / at_least)
-    tails = materialize(count_labels(logins, labels).withColumn("surprise", surprise))
-    surprised = LabelLookup(tails, "surprise").attach(logins, labels, spread_by=["row_index"])
-
-    surprises = {name: F.col(f"{name}_surprise") for name in signals}
-    strongest = F.greatest(
-        *(F.struct(value.alias("surprise"), F.lit(name).alias("signal")) for name, value in surprises.items())
-    )
-    scored = surprised.select(
-        *identity,
+    scored = logins.select(
+        *_IDENTITY,
         sum(surprises.values()).alias("anomaly_score"),
-        strongest["signal"].alias("main_signal"),
+        F.greatest(*named)["signal"].alias("main_signal"),
     )
     return number_rows(scored.orderBy(F.desc("anomaly_score"), "row_index"), "anomaly_rank", 1)
 
 
 def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every login with its anomaly score, its strongest signal, and its rank from 1."""
+    """Every login with its anomaly score, its strongest signal, and its rank from 1.
+
+    As no label is used, the top ranks can show kinds of attack that nobody has flagged yet.
+    """
     return score_anomalies(read_log(spark, data_dir))

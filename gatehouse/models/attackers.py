@@ -26,9 +26,9 @@ LABEL = "is_attack_ip"
 
 
 def _address_profiles(attempts: DataFrame, later: Column) -> DataFrame:
-    """How each address behaves, and how the training rows alone label it."""
+    """How each address behaved before and after the cut. Labels count only before it."""
     known_label = F.when(~later, F.col(LABEL))
-    return attempts.groupBy("ip_text").agg(
+    return attempts.groupBy("ip_text", later.alias("is_later")).agg(
         F.count_if(failed()).alias("n_failed"),
         F.count_if(~failed()).alias("n_succeeded"),
         F.count_distinct(F.when(failed(), F.col("user_id"))).alias("n_targets"),
@@ -37,6 +37,14 @@ def _address_profiles(attempts: DataFrame, later: Column) -> DataFrame:
     )
 
 
+def _with_profiles(attempts: DataFrame, profiles: DataFrame, hot: HotKeys) -> DataFrame:
+    counts = ("n_failed", "n_succeeded", "n_labelled", "n_flagged")
+    totals = profiles.groupBy("ip_text").agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("n_targets").alias("n_targets")
+    )
+    return hot.join(attempts, totals, ["row_index"], "left")
+
+
 def _features() -> dict[str, Column]:
     n_failed, n_succeeded = F.col("n_failed"), F.col("n_succeeded")
     return {
@@ -54,15 +62,18 @@ def _features() -> dict[str, Column]:
 def score_attackers(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Train on the earlier logins and score the later. Model, scores and quality are saved.
 
-    The model judges an address by its network, client and behaviour. Where the address has
-    labelled rows of its own, the model's opinion counts as one more of them.
+    The model judges an address by its network, client and behaviour, and nothing after the cut
+    goes into its training. Where the address has labelled rows of its own, the model's opinion
+    counts as one more of them.
     """
     attempts, later, features = timed_attempts(log), is_held_out(held_out_from), _features()
     profiles = write_and_read(_address_profiles(attempts, later), f"{folder}/addresses")
-    attempts = HotKeys.find(log, "ip_text").join(attempts, profiles, ["row_index"], "left")
-    model = fit_classifier(attempts.where(~later), LABEL, features, f"{folder}/model")
+    hot = HotKeys.find(log, "ip_text")
+    training = _with_profiles(attempts.where(~later), profiles.where("NOT is_later"), hot)
+    model = fit_classifier(training, LABEL, features, f"{folder}/model")
 
-    judged = with_score(attempts.where(later), model, features, "opinion")
+    held_out = _with_profiles(attempts.where(later), profiles, hot)
+    judged = with_score(held_out, model, features, "opinion")
     scored = judged.fillna(0, ["n_labelled", "n_flagged"]).select(
         "row_index",
         LABEL,

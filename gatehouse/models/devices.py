@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +46,10 @@ def _predict_types(training: DataFrame, others: DataFrame, model_path: str) -> D
         maxIter=MAX_ITERATIONS,
     )
     labelled = examples.withColumn("label", F.array_position(types, F.col("device_type")) - 1)
-    model = Pipeline(stages=[hasher, learner]).fit(labelled.where("label >= 0"))
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(weights))
+    model = Pipeline(stages=[hasher, learner, namer]).fit(labelled.where("label >= 0"))
     model.save(model_path)
-    predicted = model.transform(others.select("*", _words()))
-    return predicted.withColumn("predicted_type", types[F.col("prediction").cast("int")])
+    return model.transform(others.select("*", _words()))
 
 
 def impute_devices(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:

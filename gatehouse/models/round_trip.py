@@ -1,7 +1,10 @@
 """The round-trip time to expect of a login, so that relayed ones stand out as slow."""
 
+import math
 from datetime import date
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from gatehouse.functions.fields import measured_round_trip
 from gatehouse.models.training import (
     HELD_OUT_FROM,
     category,
+    feature_columns,
     fit_linear,
     is_held_out,
     report_quality,
@@ -35,45 +39,54 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _clamped(log_ratio: Column) -> Column:
-    return F.greatest(F.lit(-MAX_LOG_RATIO), F.least(F.lit(MAX_LOG_RATIO), log_ratio))
+def _clamped(log_ratio: str) -> str:
+    return f"greatest({-MAX_LOG_RATIO}D, least({MAX_LOG_RATIO}D, {log_ratio}))"
+
+
+def _fit(measured: DataFrame, median_ms: float, path: str) -> PipelineModel:
+    """Learn how far each kind of login lies from the median. The model gives ``expected_ms``."""
+    described = with_features(measured, _features())
+    log_ratio = F.expr(_clamped(f"ln(measured_ms) - ln({median_ms!r}D)"))
+    examples = described.groupBy(*feature_columns(_features())).agg(
+        F.avg(log_ratio).alias("label"), F.count("*").alias("weight")
+    )
+    # One blank example at the median keeps the fit defined if there is no other.
+    prior = measured.sparkSession.range(1).selectExpr("0D AS label", "1 AS weight")
+    examples = examples.unionByName(prior, allowMissingColumns=True)
+    expected_ms = f"{median_ms!r}D * exp({_clamped('prediction')})"
+    in_ms = SQLTransformer(statement=f"SELECT *, {expected_ms} AS expected_ms FROM __THIS__")
+    return fit_linear(LinearRegression(), examples, path, then=[in_ms])
 
 
 def expect_round_trips(
     log: DataFrame, folder: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Fit one factor per country, network and device, by ridge regression on logarithms."""
+    """Fit one factor per country, network and device, by ridge regression on logarithms.
+
+    The model, the later logins' expectations and the error beside that of the median are saved.
+    """
     attempts = timed_attempts(log).withColumn("measured_ms", measured_round_trip())
-    described, later = with_features(attempts, _features()), is_held_out(held_out_from)
-    training = described.where(~later & F.isnotnull("measured_ms"))
-    median = F.lit(training.agg(F.percentile_approx("measured_ms", 0.5)).first()[0] or FALLBACK_MS)
+    later = is_held_out(held_out_from)
+    training = attempts.where(~later & F.isnotnull("measured_ms"))
+    median_ms = training.agg(F.percentile_approx("measured_ms", 0.5)).first()[0] or FALLBACK_MS
+    model = _fit(training, median_ms, f"{folder}/model")
 
-    log_ratio = F.log("measured_ms") - F.log(median)
-    examples = training.groupBy(*(set(described.columns) - set(attempts.columns))).agg(
-        F.avg(_clamped(log_ratio)).alias("label"), F.count("*").alias("weight")
-    )
-    # One blank example at the median keeps the fit defined if there is no other.
-    prior = log.sparkSession.range(1).select(F.lit(0.0).alias("label"), F.lit(1).alias("weight"))
-    examples = examples.unionByName(prior, allowMissingColumns=True)
-    model = fit_linear(LinearRegression(), examples, f"{folder}/model", prior_weight=1.0)
-
-    expected = median * F.exp(_clamped(F.col("prediction")))
-    scored = model.transform(described.where(later)).select(
-        "row_index",
-        "measured_ms",
-        expected.alias("expected_ms"),
-        (F.col("measured_ms") / expected).alias("slowdown"),
+    scored = model.transform(with_features(attempts.where(later), _features())).selectExpr(
+        "row_index", "measured_ms", "expected_ms", "measured_ms / expected_ms AS slowdown"
     )
     scored = write_and_read(scored, f"{folder}/expectations")
+    error_of_median = F.abs(F.log("measured_ms") - math.log(median_ms))
     errors = scored.agg(
         F.count("measured_ms").alias("n_measured"),
         F.avg(F.abs(F.log("slowdown"))).alias("mean_log_error"),
-        F.avg(F.abs(log_ratio)).alias("mean_log_error_of_median"),
+        F.avg(error_of_median).alias("mean_log_error_of_median"),
     )
     report_quality(errors, folder)
     return scored
 
 
-def round_trip_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def round_trip_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each later login's expected round-trip time, and how many times slower it really was."""
     return expect_round_trips(read_log(spark, data_dir), output_dir or scratch_folder(spark))

@@ -1,10 +1,10 @@
 """What the supervised models share: the split in time, feature hashing, and quality reports."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +22,10 @@ HELD_OUT_FROM = date(2025, 4, 14)
 
 N_HASHED_FEATURES = 2**15
 MAX_ITERATIONS = 25
+
+# A value's coefficient stays near 0 until about this many logins speak for it.
+PRIOR_WEIGHT = 1.0
+
 _SCORE_BINS = 100_000
 
 
@@ -39,21 +43,26 @@ def magnitude(amount: Column) -> Column:
     return F.floor(F.log2(amount + 1))
 
 
+def feature_columns(features: Mapping[str, Column]) -> list[str]:
+    return [f"feature_{name}" for name in features]
+
+
 def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumns({f"feature_{name}": value for name, value in features.items()})
+    """Add the columns that a model with these features takes."""
+    return rows.withColumns(dict(zip(feature_columns(features), features.values())))
 
 
 def fit_linear(
     learner: LogisticRegression | LinearRegression,
     examples: DataFrame,
     path: str,
-    prior_weight: float,
+    then: Sequence[Transformer] = (),
 ) -> PipelineModel:
     """Fit on ``label``, ``weight`` and feature columns, and save the model at a new path.
 
     Features are hashed, so the model's size is fixed however many values there are, and unseen
-    values need no special care. A value's coefficient stays near 0 until it has about
-    ``prior_weight`` of evidence.
+    values need no special care. The saved pipeline holds the hashing, the fitted model and the
+    stages in ``then``.
     """
     examples = materialize(examples)
     total_weight = examples.agg(F.sum("weight")).first()[0]
@@ -62,11 +71,11 @@ def fit_linear(
     learner.setParams(
         weightCol="weight",
         standardization=False,
-        regParam=prior_weight / total_weight,
+        regParam=PRIOR_WEIGHT / total_weight,
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
-    model = Pipeline(stages=[hasher, learner]).fit(examples)
+    model = Pipeline(stages=[hasher, learner, *then]).fit(examples)
     model.save(path)
     return model
 
@@ -76,7 +85,7 @@ def fit_classifier(
 ) -> PipelineModel:
     """Fit and save a logistic regression on the rows whose flag ``label`` is known."""
     labelled = with_features(rows.where(F.isnotnull(label)), features)
-    inputs = [name for name in labelled.columns if name not in rows.columns]
+    inputs = feature_columns(features)
     # Equal examples are merged, which leaves far fewer rows for the iterations to pass over.
     examples = labelled.groupBy(F.col(label).cast("double").alias("label"), *inputs).agg(
         F.count("*").alias("weight")
@@ -84,7 +93,7 @@ def fit_classifier(
     # Laplace's rule: one blank example per class keeps the fit defined if a class is absent.
     prior = rows.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("weight", F.lit(1))
     examples = examples.unionByName(prior, allowMissingColumns=True)
-    return fit_linear(LogisticRegression(family="binomial"), examples, path, prior_weight=1.0)
+    return fit_linear(LogisticRegression(family="binomial"), examples, path)
 
 
 def with_score(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import rows_of
 from gatehouse.operators.skew import HotKeys, salted_join
-from gatehouse.scratch import materialize
+from gatehouse.scratch import LoopTable, materialize
 
 USER, ADDRESS = "user_id", "ip_text"
 _OTHER_SIDE = {USER: ADDRESS, ADDRESS: USER}
@@ -68,10 +68,11 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     both_ways = rows_of(
         {"node": node, "neighbour": neighbour}, {"node": neighbour, "neighbour": node}
     )
-    edges, levels = materialize(pairs.select(both_ways).distinct()), []
+    remaining, levels = LoopTable(), []
+    edges = remaining.advance(pairs.select(both_ways).distinct())
     while (hubs := HotKeys.find(edges, "node")).n_rows:
         parents = materialize(_choose_parents(edges, hubs, seed=len(levels)))
-        edges = materialize(_edges_between(parents, edges, hubs))
+        edges = remaining.advance(_edges_between(parents, edges, hubs))
         levels.append(parents)
     components = (levels.pop() if levels else edges).toDF("node", "component")
     for parents in reversed(levels):
@@ -111,26 +112,26 @@ def spread_risk(links: DataFrame, steps: int, damping: float) -> DataFrame:
     start = F.max(F.col("is_source").cast("double"))
     about = (F.bool_or("is_source").alias("is_source"), F.count("*").alias("n_links"))
     side = ADDRESS if steps % 2 else USER
-    nodes = links.groupBy(side).agg(*about, start.alias("risk"))
+    nodes, saved = links.groupBy(side).agg(*about, start.alias("risk")), LoopTable()
     for step in range(1, steps + 1):
         sent = hubs[side].join(links, nodes.select(side, "risk"), [_OTHER_SIDE[side]])
         side = _OTHER_SIDE[side]
         risk = (1 - damping) * start + damping * F.avg("risk")
         nodes = sent.groupBy(side).agg(*about, risk.alias("risk"))
         if step % _STEPS_PER_QUERY == 0:
-            nodes = materialize(nodes)
+            nodes = saved.advance(nodes)
     return nodes
 
 
 def dense_core(links: DataFrame, min_links: int) -> DataFrame:
     """The links that remain when nodes with fewer than ``min_links`` are removed over and over."""
     hubs = {side: HotKeys.find(links, side) for side in _OTHER_SIDE}
-    n_links = links.count()
+    n_links, remaining = hubs[USER].n_rows, LoopTable()
     settled_sides = 0
     side = ADDRESS
     while settled_sides < len(hubs):
         weak = links.groupBy(side).count().where(F.col("count") < min_links).select(side)
-        links = materialize(hubs[side].join(links, weak, [_OTHER_SIDE[side]], "left_anti"))
+        links = remaining.advance(hubs[side].join(links, weak, [_OTHER_SIDE[side]], "left_anti"))
         n_before, n_links = n_links, links.count()
         settled_sides = settled_sides + 1 if n_links == n_before else 1
         side = _OTHER_SIDE[side]

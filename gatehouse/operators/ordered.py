@@ -8,12 +8,14 @@ per block carries in the aggregate of the group's other blocks. The results are
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatehouse.operators.columns import rows_of
 from gatehouse.operators.skew import HotKeys
 from gatehouse.scratch import materialize
 
@@ -39,24 +41,21 @@ class Running:
     sharing: str | None = None
     if_none: int | None = None
 
-    def over(self, name: str, group: Iterable[str], first: Iterable[str], order: Iterable[str]):
+    def over(
+        self, name: str, group: Iterable[str], order: Iterable[str], first: Iterable[str] = ()
+    ) -> Column:
         """This aggregate of column ``name``. ``first`` ascends whichever way ``order`` runs."""
         direction = F.desc if self.after else F.asc
-        window = Window.partitionBy(*group, *_as_list(self.sharing))
-        window = window.orderBy(*first, *map(direction, order))
+        window = Window.partitionBy(*group).orderBy(*first, *map(direction, order))
         return self.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _as_list(name: str | None) -> list[str]:
-    return [name] if name else []
-
-
 def count_before(sharing: str | None = None) -> Running:
     return Running(F.sum, F.lit(1), sharing=sharing, if_none=0)
 
 
-def sum_before(value: Column) -> Running:
-    return Running(F.sum, value, if_none=0)
+def sum_before(value: Column, sharing: str | None = None) -> Running:
+    return Running(F.sum, value, sharing=sharing, if_none=0)
 
 
 def sum_after(value: Column) -> Running:
@@ -94,7 +93,8 @@ def _block_number(rows: DataFrame, position: Column, hot: HotKeys) -> Column:
         return F.when(is_passed, n_passed + step).otherwise(n_passed)
 
     # A binary search for the number of edges up to the row.
-    steps = [2**power for power in range((2 * n_blocks).bit_length(), -1, -1)]
+    n_steps = max(len(json.loads(as_json)), 1).bit_length()
+    steps = [2**power for power in reversed(range(n_steps))]
     return F.when(hot.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance))
 
 
@@ -130,25 +130,41 @@ class OrderedGroups:
         group, first = self.hot.on, ()
         if self.hot.n_hot_rows:
             # Carried rows have a null marker, so they sort first in either direction.
-            rows, group, first = self._with_carried(rows, columns), (*group, _BLOCK), (_IS_ROW,)
+            marked = rows.withColumn(_IS_ROW, F.lit(True))
+            rows = marked.unionByName(self._carried(rows, columns), allowMissingColumns=True)
+            group, first = (*group, _BLOCK), (_IS_ROW,)
         running = {}
         for name, spec in columns.items():
-            running[name] = spec.over(name, group, first, self.order)
+            alike = (*group, spec.sharing) if spec.sharing else group
+            running[name] = spec.over(name, alike, self.order, first)
             if spec.if_none is not None:
                 running[name] = F.coalesce(running[name], F.lit(spec.if_none))
-        rows = rows.repartition(*group).withColumns(running)
+        rows = (rows.repartition(*group) if group else rows).withColumns(running)
         return replace(self, blocks=rows.where(_IS_ROW).drop(_IS_ROW) if first else rows)
 
-    def _with_carried(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """Add rows that bring each block the aggregates of its group's earlier or later blocks."""
-        rows, keys = values.withColumn(_IS_ROW, F.lit(True)), self.hot.on
-        for sharing in dict.fromkeys(spec.sharing for spec in columns.values()):
-            alike = {name: spec for name, spec in columns.items() if spec.sharing == sharing}
-            blocks = values.where(self.hot.is_hot()).groupBy(*keys, *_as_list(sharing), _BLOCK)
-            totals = blocks.agg(*(spec.aggregate(name).alias(name) for name, spec in alike.items()))
-            carried = {name: spec.over(name, keys, [], [_BLOCK]) for name, spec in alike.items()}
-            rows = rows.unionByName(totals.withColumns(carried), allowMissingColumns=True)
-        return rows
+    def _carried(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """Rows that bring each block the aggregates of its group's earlier or later blocks.
+
+        One pass serves every ``sharing``. Each gets its own copy of a hot row, in which the
+        columns that belong to the others are null and so count for nothing.
+        """
+        keys, owners = self.hot.on, {name: spec.sharing for name, spec in columns.items()}
+        sharings = list(dict.fromkeys(owners.values()))
+        shared = [name for name in sharings if name]
+        owners |= {name: name for name in shared}
+        copies = (
+            {name: F.when(F.lit(owner == sharing), F.col(name)) for name, owner in owners.items()}
+            for sharing in sharings
+        )
+        totals = (
+            values.where(self.hot.is_hot())
+            .select(*keys, _BLOCK, rows_of(*copies))
+            .groupBy(*keys, *shared, _BLOCK)
+            .agg(*(spec.aggregate(name).alias(name) for name, spec in columns.items()))
+        )
+        return totals.withColumns(
+            {name: spec.over(name, [*keys, *shared], [_BLOCK]) for name, spec in columns.items()}
+        )
 
 
 def with_running(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.json_text import array_elements
 from gatehouse.operators.messages import record_json
 from gatehouse.operators.ordered import number_rows
+from gatehouse.schemas import FIELD_COLUMNS
 
 # The number of records in a full page.
 PAGE_SIZE = 1000
@@ -18,10 +19,10 @@ def pack_pages(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """
     if page_size < 1:
         raise ValueError(f"page_size must be positive, not {page_size}")
-    encoded = records.select("line_id", record_json().alias("json"))
-    numbered = number_rows(encoded.orderBy("line_id"), "record_no")
-    paged = numbered.withColumn("page_no", F.expr(f"record_no DIV {page_size:d}"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "json")))["json"]
+    numbered = number_rows(records.select("line_id", *FIELD_COLUMNS).orderBy("line_id"), "place")
+    paged = numbered.withColumn("page_no", F.expr(f"place DIV {page_size:d}"))
+    encoded = F.struct("line_id", record_json().alias("json"))
+    in_order = F.sort_array(F.collect_list(encoded))["json"]
     pages = (
         paged.repartitionByRange("page_no")
         .groupBy("page_no")

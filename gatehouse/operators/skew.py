@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # With this many hash buckets per task, few ordinary keys share the bucket of a hot one.
 _BUCKETS_PER_TASK = 32
 # Parts are dealt to tasks by hash, so several small ones even out better than one large one.
-_PARTS_PER_TASK = 4
+_PARTS_PER_TASK = 8
 _SALT = "_salt"
 
 

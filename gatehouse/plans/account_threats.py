@@ -9,8 +9,9 @@ from gatehouse.functions.fields import failed, succeeded
 from gatehouse.functions.times import DAY, millis, slot_of
 from gatehouse.operators.log_rows import account_attempts, successful_logins
 from gatehouse.operators.ordered import max_before, min_after, sum_before, with_running
-from gatehouse.operators.skew import HotKeys, salted_join
+from gatehouse.operators.skew import salted_join
 from gatehouse.operators.spans import merge_spans, slot_spans
+from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 
 
@@ -48,7 +49,8 @@ def brute_force_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_changes(log: DataFrame, within: timedelta = timedelta(hours=2)) -> DataFrame:
     located = successful_logins(log.where(F.col("country").rlike(r"\A[A-Za-z]{2}\z")))
-    logins = located.select("row_index", "user_id", "login_time", F.upper("country").alias("country"))
+    country = F.upper("country").alias("country")
+    logins = located.select("row_index", "user_id", "login_time", country)
     order = ["login_time", "row_index"]
     paired = with_running(
         logins, ["user_id"], order, previous=max_before(F.struct(*order, "country"))
@@ -76,9 +78,9 @@ def takeover_surroundings(log: DataFrame, look_back: timedelta = DAY) -> DataFra
     """One sweep over each victim's timeline, in place of a join of takeovers to attempts."""
     is_takeover, entry = F.col("is_account_takeover"), F.col("entry")
     victims = log.where(is_takeover).select("user_id").distinct()
-    attempts = account_attempts(
-        HotKeys.find(log, "user_id").join(log, victims, ["row_index"], "left_semi")
-    )
+    of_victims = salted_join(log, victims, ["user_id"], ["row_index"], "left_semi")
+    details = ("row_index", "user_id", "login_time", "country")
+    attempts = account_attempts(of_victims).select(*details, "login_successful", is_takeover)
 
     def entries(condition: Column, *kinds: int) -> Column:
         return F.when(condition, F.lit(list(kinds))).otherwise(F.array())
@@ -88,9 +90,8 @@ def takeover_surroundings(log: DataFrame, look_back: timedelta = DAY) -> DataFra
         entries(~is_takeover & succeeded(), _OWNER_AHEAD, _OWNER_BEHIND),
         entries(failed(), _FAILURE, _FAILURE_EXPIRED),
     )
-    details = ("row_index", "user_id", "login_time", "country")
     delay = F.when(entry == _FAILURE_EXPIRED, millis(look_back)).otherwise(0)
-    timeline = attempts.select(*details, F.explode(kinds).alias("entry"))
+    timeline = materialize(attempts).select(*details, F.explode(kinds).alias("entry"))
     login = F.struct("login_time", "row_index", "country")
     swept = with_running(
         timeline.withColumn("instant", F.unix_millis("login_time") + delay),

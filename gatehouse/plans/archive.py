@@ -38,7 +38,10 @@ def merge_export(log: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
         .when(flags == F.col("old_flags"), "rewritten")
         .otherwise("relabelled")
     )
-    compared = winners.join(log.select("row_index", flags.alias("old_flags")), "row_index", "left")
+    # Picking the replaced rows out first spares the log a shuffle when the export is small.
+    replaced = log.join(winners.select("row_index"), "row_index", "left_semi")
+    old = replaced.select("row_index", flags.alias("old_flags"))
+    compared = winners.join(old, "row_index", "left")
     changes = compared.select("row_index", change_type.alias("change_type"))
     return merged.join(changes, "row_index", "left").fillna({"change_type": "kept"})
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.addresses import ipv4_number, is_ipv4, to_dotted, to_unsigned
 from gatehouse.functions.fields import from_attacker, succeeded
 from gatehouse.operators.columns import computed_once
-from gatehouse.operators.ordered import OrderedGroups, max_before, min_after
+from gatehouse.operators.ordered import max_before, min_after, with_running
 from gatehouse.operators.skew import salted_join
 from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log, read_table
@@ -19,38 +19,50 @@ def _cell_of(number: str, max_gap: int) -> Column:
     return F.expr(f"{number} DIV {max_gap:d}")
 
 
+def _count_addresses(log: DataFrame) -> DataFrame:
+    """The attack rows and other rows of each IPv4 ``number``. Each text is parsed only once."""
+    texts = log.groupBy("ip_text").agg(
+        F.count_if(from_attacker()).alias("n_attack_rows"),
+        F.count_if(~from_attacker()).alias("n_other_rows"),
+    )
+    text = F.col("ip_text")
+    numbered = computed_once(texts, number=F.when(is_ipv4(text), ipv4_number(text)))
+    return numbered.where("number IS NOT NULL").drop("ip_text")
+
+
 def _attack_cells(log: DataFrame, max_gap: int) -> DataFrame:
     """The cells of ``max_gap`` numbers that hold an attack address, each with its range.
 
     All attack addresses of a cell share a range, and a range has one in every cell it touches.
     An address can therefore be matched to its range by an equality join on the cell.
     """
-    texts = log.groupBy("ip_text").agg(
-        F.count_if(from_attacker()).alias("n_attack_rows"),
-        F.count_if(~from_attacker()).alias("n_other_rows"),
-    )
-    text = F.col("ip_text")
-    addresses = computed_once(texts, number=F.when(is_ipv4(text), ipv4_number(text)))
-    attacker = F.when(F.col("n_attack_rows") > 0, F.col("number"))
+    addresses, shift = _count_addresses(log), F.col("shift")
+    is_attacker = F.col("n_attack_rows") > 0
+
+    def attacker(cells_away: int) -> Column:
+        return F.when(is_attacker & (shift == -cells_away), F.col("number"))
+
+    def unless_near(end: Column, neighbour: Column) -> Column:
+        return F.when(neighbour.isNull() | (F.abs(end - neighbour) > max_gap), end)
+
+    # An attack address is also shown to the cells on either side, whose range it may continue.
+    shifts = F.when(is_attacker, F.lit([-1, 0, 1])).otherwise(F.lit([0]))
     cells = (
-        addresses.where("number IS NOT NULL")
-        .groupBy(_cell_of("number", max_gap).alias("cell"))
+        addresses.withColumn("shift", F.explode(shifts))
+        .groupBy((_cell_of("number", max_gap) + shift).alias("cell"))
         .agg(
-            F.min(attacker).alias("lowest"),
-            F.max(attacker).alias("highest"),
-            F.collect_list(F.struct("number", "n_attack_rows", "n_other_rows")).alias("addresses"),
+            F.count(attacker(0)).alias("n_attackers"),
+            unless_near(F.min(attacker(0)), F.max(attacker(-1))).alias("opens"),
+            unless_near(F.max(attacker(0)), F.min(attacker(1))).alias("closes"),
+            F.collect_list(F.when(shift == 0, F.struct(*addresses.columns))).alias("addresses"),
         )
-        .where("lowest IS NOT NULL")
+        .where("n_attackers > 0")
     )
-    lowest, highest = F.col("lowest"), F.col("highest")
-    opens = F.when(F.isnull("previous") | (lowest - F.col("previous") > max_gap), lowest)
-    closes = F.when(F.isnull("following") | (F.col("following") - highest > max_gap), highest)
-    bounded = (
-        OrderedGroups.of(materialize(cells), [], ["cell"])
-        .with_running(previous=max_before(highest), following=min_after(lowest))
-        .with_running(opened=max_before(opens), closed=min_after(closes))
+    opens, closes = F.col("opens"), F.col("closes")
+    bounded = with_running(
+        materialize(cells), [], ["cell"], opened=max_before(opens), closed=min_after(closes)
     )
-    return bounded.rows.select(
+    return bounded.select(
         "cell",
         "addresses",
         F.coalesce(opens, "opened").alias("first_number"),

@@ -106,7 +106,7 @@ def score_logins(log: DataFrame) -> DataFrame:
     logins = _in_time_order(log, features)
     labels = {name: F.col(name) for name in features}
     counts = LabelLookup(materialize(count_labels(logins.rows, labels)), "n_rows")
-    n_logins = logins.rows.count()
+    n_logins = logins.hot.n_rows
 
     def likelihood_ratio(name: str) -> Column:
         share = F.col(f"{name}_n_rows") / n_logins

@@ -1,58 +1,24 @@
-"""Percentiles of the round-trip time."""
+"""Percentiles of the round-trip time, and of the time that logins take to reach the topic."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import measured_round_trip
-from gatehouse.operators.ordered import sum_after, sum_before, with_running
-from gatehouse.scratch import materialize
-from gatehouse.sources.tables import read_log
+from gatehouse.functions.times import date_of
+from gatehouse.operators.cleaning import accepted_messages
+from gatehouse.operators.percentiles import delay_percentiles
+from gatehouse.sources.tables import read_log, read_messages
 
 # The estimates' rank error is about one in this many measurements.
 QUANTILE_ACCURACY = 2000
 
 
-def _percentile(percent: int) -> Column:
-    """Interpolate within a histogram whose rows know how many measurements lie to either side."""
-    below, here = F.col("n_below"), F.col("n_measured")
-    position = (below + here + F.col("n_above") - 1) * percent / 100
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((below <= rank) & (rank < below + here), F.col("delay")))
-
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-    return F.least(lower + (upper - lower) * F.max(position % 1), upper)
-
-
-def exact_percentiles(
-    log: DataFrame, groups: Sequence[str], percents: Sequence[int] = (50, 95, 99)
-) -> DataFrame:
-    """Percentiles per group from a distributed histogram.
-
-    Spark's own exact ``percentile`` would hold all of a group's values in one task's memory.
-    """
-    histogram = materialize(
-        log.withColumn("delay", measured_round_trip())
-        .groupBy(*groups, "delay")
-        .agg(F.count("*").alias("n_attempts"), F.count("delay").alias("n_measured"))
-    )
-    n_measured = F.col("n_measured")
-    ranked = with_running(
-        histogram, groups, ["delay"], n_below=sum_before(n_measured), n_above=sum_after(n_measured)
-    )
-    return ranked.groupBy(*groups).agg(
-        F.sum("n_attempts").alias("n_attempts"),
-        F.sum(n_measured).alias("n_measured"),
-        *(_percentile(percent).alias(f"p{percent}_ms") for percent in percents),
-        F.max("delay").alias("max_ms"),
-    )
-
-
 def round_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact round-trip percentiles by country and device type, and how often it was measured."""
-    return exact_percentiles(read_log(spark, data_dir), ["country", "device_type"])
+    log = read_log(spark, data_dir)
+    return delay_percentiles(log, ["country", "device_type"], measured_round_trip())
 
 
 def network_quantiles(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -67,3 +33,25 @@ def network_quantiles(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 def approx_round_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's usual and extreme round-trip times, estimated in a single pass."""
     return network_quantiles(read_log(spark, data_dir))
+
+
+def sending_delays(messages: DataFrame) -> DataFrame:
+    """Exact percentiles of the time from an accepted login to its message, by day of sending."""
+    sent = accepted_messages(messages, ()).withColumn("sent_date", date_of(F.col("sent_at")))
+    delay_ms = F.unix_millis("sent_at") - F.unix_millis("login_time")
+    days = delay_percentiles(sent, ["sent_date"], F.when(delay_ms >= 0, delay_ms))
+    return days.select(
+        "sent_date",
+        F.col("n_attempts").alias("n_messages"),
+        (F.col("n_attempts") - F.col("n_measured")).alias("n_clock_errors"),
+        *(name for name in days.columns if name.endswith("_ms")),
+    )
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's messages took from the login to the topic.
+
+    This is how stale the keyed table and the live alerts are at best. A message that is dated
+    before its own login counts as a clock error, and is left out of the percentiles.
+    """
+    return sending_delays(read_messages(spark, data_dir))

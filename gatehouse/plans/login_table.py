@@ -1,19 +1,11 @@
-"""Batch upkeep of the keyed login table: backfill, repair of rejects and version history."""
+"""Batch upkeep of the keyed login table: its backfill and its version history."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators.cleaning import (
-    CLEANED_FIELDS,
-    accepted,
-    accepted_messages,
-    check_records,
-    clean,
-    rejected,
-    route,
-)
+from gatehouse.functions.times import hour_of_day
+from gatehouse.operators.cleaning import accepted, accepted_messages, check_records, clean, rejected
 from gatehouse.operators.latest import latest_per_key
-from gatehouse.operators.messages import decode
 from gatehouse.operators.ordered import (
     OrderedGroups,
     count_before,
@@ -21,12 +13,11 @@ from gatehouse.operators.ordered import (
     min_after,
     sum_after,
 )
-from gatehouse.schemas import CLEAN_COLUMNS, LOG_RECORD, LOGIN_KEY, TEXT, schema_of
-from gatehouse.scratch import materialize, scratch_folder, write_and_read
+from gatehouse.schemas import CLEAN_COLUMNS, LOG_RECORD, LOGIN_KEY, TEXT, VALUE_COLUMNS, schema_of
+from gatehouse.scratch import materialize, scratch_folder, scratch_scope, write_and_read
 from gatehouse.sinks.batch_folder import BatchFolder
-from gatehouse.sinks.login_targets import LoginTargets, login_table
+from gatehouse.sinks.login_targets import login_table
 from gatehouse.sources.tables import read_log, read_messages
-from gatehouse.streaming.ingest import topic_to_login_table
 
 
 def latest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +31,22 @@ def backfill(log: DataFrame, target: str, quarantine: str) -> DataFrame:
 
     The highest ``row_index`` wins. Running it again gives the same content.
     """
-    spark, checked = log.sparkSession, check_records(log)
+    spark = log.sparkSession
     table = login_table(spark, target, arrival="row_index")
     rejects = BatchFolder(spark, quarantine, schema_of(LOG_RECORD, reject_reason=TEXT))
     table.create()
     rejects.create()
-    rejects.replace(rejected(checked))
-    table.folder.replace(table.winners(clean(accepted(checked), keep=["row_index"])))
+    # Each reject is a key of its own, so one pass over the log finds winners and rejects alike.
+    keyed = check_records(log).withColumns(
+        {
+            "login_hour": hour_of_day(F.col("login_time")),
+            "reject_no": F.when(F.isnotnull("reject_reason"), F.col("row_index")),
+        }
+    )
+    with scratch_scope():
+        kept = materialize(latest_per_key(keyed, [*LOGIN_KEY, "reject_no"], ["row_index"]))
+        rejects.replace(rejected(kept))
+        table.folder.replace(clean(accepted(kept), keep=["row_index"]))
     return table.read()
 
 
@@ -58,58 +58,48 @@ def log_backfill_table(
     return backfill(read_log(spark, data_dir), f"{folder}/logins", f"{folder}/quarantine")
 
 
-def _stripped(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-
-
-def mend_timestamp(text: Column) -> Column:
-    """Remove padding and a ``T`` separator, and give the time one to three fraction digits."""
-    spaced = F.regexp_replace(_stripped(text), r"\A(\d{4}-\d\d-\d\d)T", "$1 ")
-    with_fraction = F.regexp_replace(spaced, r" \d\d:\d\d:\d\d\z", "$0.000")
-    return F.regexp_replace(with_fraction, r"(\.\d{3})\d+\z", "$1")
-
-
-def mend_address(text: Column) -> Column:
-    """Remove padding, then either enclosing brackets or the port after a lone colon."""
-    return F.regexp_replace(_stripped(text), r"(?s)\A(?:\[(.*)\]|([^:]*):\d+)\z", "$1$2")
+def compare_winners(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """The keys whose winning row in the log is not the one that wins in the topic."""
 
+    def winners(checked: DataFrame, arrival: str, name: str) -> DataFrame:
+        rows = latest_per_key(clean(checked, keep=[arrival]), LOGIN_KEY, [arrival])
+        return rows.select(*LOGIN_KEY, arrival, F.struct(*VALUE_COLUMNS).alias(name))
 
-def repair_quarantine(targets: LoginTargets) -> DataFrame:
-    """Move the rejects that were only badly formatted into the table, and report on each reject.
-
-    Mended rows keep their offset, so they never replace a later message. They are stored before
-    they leave the quarantine, so a run that fails halfway can simply be repeated. Run it while
-    the ingest job is stopped.
-    """
-    quarantined = targets.quarantine.read().withColumnRenamed("reject_reason", "first_reason")
-    mended = decode(quarantined, CLEANED_FIELDS).withColumns(
-        {
-            "login_timestamp": mend_timestamp(F.col("login_timestamp")),
-            "ip_text": mend_address(F.col("ip_text")),
-        }
+    logged = winners(accepted(check_records(log)), "row_index", "logged")
+    sent = winners(accepted_messages(messages), "msg_offset", "sent")
+    unequal = (
+        F.when(~F.col("logged")[name].eqNullSafe(F.col("sent")[name]), name)
+        for name in VALUE_COLUMNS
     )
-    routed = materialize(route(check_records(mended), keep=["first_reason"]))
-    targets.table.upsert(accepted(routed))
-    targets.quarantine.folder.replace(rejected(routed))
-    if_stored = (
-        F.when(F.isnull("reject_reason"), F.col(name)).alias(name)
-        for name in (*LOGIN_KEY, "ip_address")
+    is_different = F.col("logged") != F.col("sent")
+    status = (
+        F.when(F.isnull("sent"), "only_in_log")
+        .when(F.isnull("logged"), "only_in_topic")
+        .when(is_different, "different")
     )
-    remaining = F.col("reject_reason").alias("remaining_reason")
-    return routed.select("msg_offset", "first_reason", remaining, *if_stored)
+    compared = logged.join(sent, list(LOGIN_KEY), "full").select(
+        *LOGIN_KEY,
+        status.alias("status"),
+        F.when(is_different, F.concat_ws(",", *unequal)).alias("different_columns"),
+        "row_index",
+        "msg_offset",
+    )
+    return compared.where("status IS NOT NULL")
 
 
-def repair_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the topic, then mend the timestamps and addresses of what was quarantined."""
-    folder = output_dir or scratch_folder(spark)
-    topic_to_login_table(spark, data_dir, folder)
-    return repair_quarantine(LoginTargets.under(spark, folder))
+def backfill_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change if the table built from the topic were swapped for a backfill.
+
+    Run it before such a swap. Each key that would be added, lost or altered comes with the log
+    row and the message that win it, and an altered one with the names of the columns that differ.
+    """
+    return compare_winners(read_log(spark, data_dir), read_messages(spark, data_dir))
 
 
 def row_versions(messages: DataFrame) -> DataFrame:
     """Each stretch of messages over which a key's clean columns stayed the same."""
     logins = materialize(clean(accepted_messages(messages), keep=["msg_offset"]))
-    values = F.struct(*(name for name in CLEAN_COLUMNS if name not in LOGIN_KEY))
+    values = F.struct(*VALUE_COLUMNS)
     ordered = OrderedGroups.of(logins, LOGIN_KEY, ["msg_offset"])
     changes = ordered.with_running(
         previous=max_before(F.struct("msg_offset", values.alias("values"))),
@@ -131,7 +121,8 @@ def row_versions(messages: DataFrame) -> DataFrame:
 def table_as_of(versions: DataFrame, offset: int) -> DataFrame:
     """The keyed table as it stood once the message at ``offset`` had been applied."""
     not_yet_replaced = F.isnull("to_offset") | (F.col("to_offset") > offset)
-    return versions.where((F.col("from_offset") <= offset) & not_yet_replaced).select(*CLEAN_COLUMNS)
+    current = versions.where((F.col("from_offset") <= offset) & not_yet_replaced)
+    return current.select(*CLEAN_COLUMNS)
 
 
 def login_table_versions(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.addresses import to_dotted, to_unsigned
-from gatehouse.functions.fields import from_attacker, succeeded
-from gatehouse.sources.tables import read_table
+from gatehouse.functions.fields import failed, from_attacker, succeeded
+from gatehouse.operators.log_rows import with_login_time
+from gatehouse.sources.tables import read_log, read_table
 
 
 def hour_coverage(stored: DataFrame) -> DataFrame:
@@ -63,3 +64,29 @@ def subnet_counts(stored: DataFrame) -> DataFrame:
 def stored_subnet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table's signed address numbers as readable /24 subnets, with their counts."""
     return subnet_counts(read_table(spark, data_dir, "stored_logins"))
+
+
+def unused_accounts(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """The stored accounts without a success in ``log``, with the failures they have had there."""
+    activity = (
+        with_login_time(log.where("user_id IS NOT NULL"))
+        .groupBy("user_id")
+        .agg(
+            F.bool_or(succeeded()).alias("is_used"),
+            F.count_if(failed()).alias("n_failures"),
+            F.count_if(from_attacker()).alias("n_attack"),
+            F.max("login_time").alias("last_attempt_at"),
+        )
+    )
+    accounts = stored.groupBy("user_id").agg(F.count("*").alias("n_stored_hours"))
+    unused = accounts.join(activity, "user_id", "left").where("is_used IS NOT TRUE")
+    return unused.drop("is_used").fillna({"n_failures": 0, "n_attack": 0})
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts in the keyed table that nobody has logged in to over the whole archived log.
+
+    The table never forgets a row, so these are the candidates for expiry. Those that still draw
+    attempts are worth locking first, as no owner is there to notice a takeover.
+    """
+    return unused_accounts(read_table(spark, data_dir, "stored_logins"), read_log(spark, data_dir))

@@ -97,3 +97,4 @@ CLEAN_LOGIN = schema_of(
 )
 CLEAN_COLUMNS = tuple(CLEAN_LOGIN.names)
 LOGIN_KEY = ("user_id", "login_hour")
+VALUE_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name not in LOGIN_KEY)

@@ -28,13 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder that lasts until the enclosing scope or the application ends."""
+def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, f"{shared_folder(spark)}/gatehouse-{uuid.uuid4().hex}")
     in_scope = _folders_in_scope.get()
     if in_scope is not None:
         in_scope.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new empty folder that lasts until the enclosing scope or the application ends."""
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -61,6 +65,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+class LoopTable:
+    """The scratch table of a loop in which each step needs only the step before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, and free the space of the table that they follow."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession)
+        table = write_and_read(rows, f"{self._folder.path}/rows")
+        if previous is not None:
+            previous.remove()
+        return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost parts are recomputed."""

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import conform_schema
@@ -46,9 +46,14 @@ class KeyedTable:
         rows = self.folder.read(batches)
         return self.winners(rows) if len(batches) > 1 else rows
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``wanted``, which has some of the key columns."""
-        return self.winners(self.folder.read().join(wanted.distinct(), wanted.columns, "left_semi"))
+    def read_matching(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The rows that agree with some row of ``wanted``, which has some of the key columns.
+
+        ``condition`` is applied in the scan, before the winners are picked. So if it holds for a
+        row, it must hold for every row that beats it.
+        """
+        rows = self.folder.read() if condition is None else self.folder.read().where(condition)
+        return self.winners(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def compact(self) -> None:
         """Merge the batches into one, which can be read without a shuffle."""

@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.ordered import number_rows
 from gatehouse.schemas import CSV_LINE
+from gatehouse.sources.file_streams import file_reader
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its ``line_id``: file after file by name, then line after line."""
+    """Every line with its ``line_id``: file after file by path, then line after line."""
     lines = spark.read.text(path).select(
+        "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("line_text"),
     )
-    in_order = lines.orderBy("file_name", "file_block_start", "place_in_block")
+    in_order = lines.orderBy("file_path", "file_block_start", "place_in_block")
     return number_rows(in_order, "line_id").select(*CSV_LINE.names)
 
 
 def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of files as they land in a folder, a bounded number of files per batch."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    lines = file_reader(spark, files_per_batch).text(folder)
     return lines.select("_metadata.file_name", F.col("value").alias("line_text"))

@@ -1,10 +1,9 @@
 """The Parquet tables of a data folder, each read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from gatehouse import files
 from gatehouse.schemas import CLEAN_LOGIN, CSV_LINE, FETCHED_PAGE, LOG_RECORD, MESSAGE
+from gatehouse.sources.file_streams import on_all_cores, stream_parquet
 
 TABLES = {
     "login_log": LOG_RECORD,
@@ -22,42 +21,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def on_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows out over all cores if their files would keep at most half of them busy.
-
-    Larger inputs are left as they are. For a stream, pass a batch ``scan`` of the same files.
-    """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(n_cores) if 2 * n_splits <= n_cores else rows
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES``, from the file or folder ``<name>.parquet``."""
     rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
     return on_all_cores(rows) if name in _UNPARSED else rows
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
 ) -> DataFrame:
-    """A Parquet file, or a folder that keeps receiving files, as a stream.
-
-    Files are taken oldest first. Without a limit, each batch takes all that are waiting.
-    """
-    waiting = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so name a single file by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return on_all_cores(reader.parquet(path), scan=waiting)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+    """One of ``TABLES`` as a stream, from its first row on."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], in_order=in_order)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +42,5 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "login_messages")
 
 
-def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "login_messages")
+def stream_messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "login_messages", in_order)

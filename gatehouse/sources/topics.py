@@ -13,19 +13,18 @@ from gatehouse.operators.ordered import number_rows
 from gatehouse.schemas import MESSAGE
 from gatehouse.scratch import cached, scratch_scope
 from gatehouse.sinks.batch_folder import BatchFolder
-from gatehouse.sources.tables import stream_parquet
+from gatehouse.sources.file_streams import stream_parquet
 
 # The topic that carries login attempts.
 LOGIN_TOPIC = "users_created"
 
+# The default size of a batch from Kafka, so that a long backlog is worked off in steps.
+BATCH_MESSAGES_PER_CORE = 2_000_000
+
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic with one partition, whose offsets run from 0 without gaps.
-
-    With ``files_per_batch``, the files of one publication may be read in any order. Leave it
-    unset for jobs that depend on offset order.
-    """
+    """A topic with one partition, whose offsets run from 0 without gaps."""
 
     spark: SparkSession
     path: str
@@ -39,8 +38,9 @@ class FileTopic:
     def create(self) -> None:
         self._folder.create()
 
-    def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The messages from the first on. Only ``in_order`` do batches follow the offsets."""
+        return stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch, in_order)
 
     def read(self) -> DataFrame:
         return self._folder.read()
@@ -89,22 +89,23 @@ class KafkaTopic:
         """Nothing to do: Kafka topics are made by the broker on first use, or by its admins."""
 
     def read_options(self) -> dict[str, str]:
-        options = {
+        n_cores = self.spark.sparkContext.defaultParallelism
+        batch_size = self.messages_per_batch or BATCH_MESSAGES_PER_CORE * n_cores
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             # Cut each partition into offset ranges, or a single task would decode all of it.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-        }
-        if self.messages_per_batch is not None:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options | self.options
+            "minPartitions": str(n_cores),
+            "maxOffsetsPerTrigger": str(batch_size),
+        } | self.options
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name} | self.options
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The messages from the first on. Kafka's batches always follow the offsets."""
         return from_kafka_rows(self.spark.readStream.load(format="kafka", **self.read_options()))
 
     def read(self) -> DataFrame:

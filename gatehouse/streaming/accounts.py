@@ -20,7 +20,7 @@ class Sessions(KeyedStreamJob):
     """Keeps a table of each account's sessions, which a late message may extend or join.
 
     Spark's ``session_window`` cannot update rows, and takes an account's messages to one task.
-    Here each batch is added up in time slots and merged with the sessions of its accounts.
+    Here each batch is added up in time slots and merged with its accounts' recent sessions.
     """
 
     schema = schema_of(
@@ -47,9 +47,10 @@ class Sessions(KeyedStreamJob):
     def finish(self, batch: DataFrame, label: str) -> None:
         counted = {"n_attempts": F.lit(True), "n_failed": failed(), "n_attack": from_attacker()}
         arrived = materialize(slot_spans(batch, self.gap, **counted))
-        known = self.table.read_matching(arrived.select("user_id")).where("NOT is_absorbed")
+        is_in_reach = F.col("span_end") >= arrived.agg(F.min("span_start") - self.gap).scalar()
+        known = self.table.read_matching(arrived.select("user_id"), is_in_reach)
         changed = merge_spans(
-            arrived.unionByName(known, allowMissingColumns=True),
+            arrived.unionByName(known.where("NOT is_absorbed"), allowMissingColumns=True),
             self.gap,
             *(F.sum(name).alias(name) for name in counted),
             F.bool_or(F.isnull("is_absorbed")).alias("has_arrivals"),
@@ -91,6 +92,7 @@ class StreakAlerts(StreamJob):
     schema = schema_of(
         msg_offset=LONG, user_id=LONG, n_failures=LONG, first_failure_offset=LONG, same_address=FLAG
     )
+    needs_order = True
     _STREAK = schema_of(
         user_id=LONG, msg_offset=LONG, ip_text=TEXT, n_failures=LONG, first_failure_offset=LONG
     )

@@ -32,6 +32,7 @@ class FirstCopies(StreamJob):
 
     schema = schema_of(msg_offset=LONG, sent_at=TIME, row_index=INT, user_id=LONG, login_hour=INT)
     output_mode = "update"
+    needs_order = True
 
     def transform(self, messages: DataFrame) -> DataFrame:
         checked = check_messages(messages.where("msg_value IS NOT NULL"), ["row_index"])

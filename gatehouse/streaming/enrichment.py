@@ -24,7 +24,9 @@ from gatehouse.streaming.job import StreamJob
 class EncodedMessages(StreamJob):
     """Appends each message's text features as indexes from saved dictionaries."""
 
-    schema = schema_of(msg_offset=LONG, **dict.fromkeys(INDEX_COLUMNS.values(), LONG), n_unknown=INT)
+    schema = schema_of(
+        msg_offset=LONG, **dict.fromkeys(INDEX_COLUMNS.values(), LONG), n_unknown=INT
+    )
 
     def __init__(self, spark: SparkSession, folder: str, dictionaries: str):
         super().__init__(spark, folder)
@@ -56,9 +58,7 @@ class ContextChecks(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         super().__init__(spark, folder)
-        # The table's key leaves an account one row per hour of the day.
-        networks = F.map_from_entries(F.collect_list(F.struct("login_hour", "asn")))
-        self._accounts = stored.groupBy("user_id").agg(networks.alias("networks"))
+        self._stored = stored
 
     def transform(self, messages: DataFrame) -> DataFrame:
         logins = accepted_messages(messages, ["asn", "login_successful"]).where(succeeded())
@@ -75,10 +75,16 @@ class ContextChecks(StreamJob):
         )
         with cached(batch) as logins:
             hot = HotKeys.find(logins, "user_id")
-            known = hot.join(logins, self._accounts, ["msg_offset"], "left")
+            known = hot.join(logins, self._accounts_of(logins), ["msg_offset"], "left")
             checked = known.withColumns({"stored_asn": networks[hour], "verdict": verdict})
             self.output.append(checked, label)
 
+    def _accounts_of(self, logins: DataFrame) -> DataFrame:
+        """Each account's ``networks`` by hour of the day, of which the table's key allows 24."""
+        stored = self._stored.join(logins.select("user_id").distinct(), "user_id", "left_semi")
+        networks = F.map_from_entries(F.collect_set(F.struct("login_hour", "asn")))
+        return stored.groupBy("user_id").agg(networks.alias("networks"))
+
 
 def stream_stored_context_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -22,6 +22,8 @@ class StreamJob:
 
     schema: ClassVar[StructType]
     output_mode: ClassVar[str] = "append"
+    # Whether a batch must never hold a lower offset than the batch before it.
+    needs_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -67,7 +69,7 @@ class StreamJob:
     ) -> DataFrame:
         """Catch up with the ``login_messages`` table of a data folder."""
         job = cls(spark, output_dir or scratch_folder(spark), **settings)
-        return job.catch_up(stream_messages(spark, data_dir))
+        return job.catch_up(stream_messages(spark, data_dir, cls.needs_order))
 
 
 class KeyedStreamJob(StreamJob):

@@ -48,7 +48,8 @@ def start_page_producer(
 def pages_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the fetched pages, one message per element, and return what the topic then holds."""
     folder = output_dir or scratch_folder(spark)
-    topic, pages = FileTopic(spark, f"{folder}/topic"), stream_table(spark, data_dir, "login_pages")
+    topic = FileTopic(spark, f"{folder}/topic")
+    pages = stream_table(spark, data_dir, "login_pages", in_order=True)
     start_page_producer(pages, topic, f"{folder}/progress").awaitTermination()
     return decode(topic.read(), ["row_index"]).select(
         header("page_no", "long"),

@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatehouse.operators.cleaning import check_messages, clean
-from gatehouse.plans.login_table import repair_quarantine
 from gatehouse.schemas import MESSAGE
 from gatehouse.sinks.login_targets import LoginTargets
 from gatehouse.sources.topics import FileTopic
 from gatehouse.streaming import ingest
 from gatehouse.streaming.catch_up import CatchUpLoader
 from gatehouse.streaming.outcomes import OutcomeReports
+from gatehouse.streaming.repair import repair_quarantine
 from gatehouse.streaming.runner import BACKLOG, every
 from tests.comparing import column_of
 from tests.made_up import START, add_file, frame, login, message

@@ -13,7 +13,8 @@ from gatehouse.plans.delivery import replay_log, republish
 from gatehouse.plans.paging import csv_to_pages, fetch_page, fetched_records, log_to_pages
 from gatehouse.schemas import CSV_HEADER, FETCHED_PAGE, LOG_RECORD, MESSAGE
 from gatehouse.sinks.split import CountMismatchError
-from gatehouse.sources.tables import read_table, stream_parquet
+from gatehouse.sources.file_streams import stream_parquet
+from gatehouse.sources.tables import read_table
 from gatehouse.sources.topics import FileTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
 from gatehouse.sql import statement
 from gatehouse.streaming.export_chain import load_export
