@@ -15,7 +15,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (streaming, plans, models):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
+            module = import_module(listed.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)
                 if function.__module__ == listed.name and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function

@@ -9,8 +9,12 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from gatehouse.catalog import jobs
+from gatehouse.models.takeover import TakeoverScores
 from gatehouse.operators.pages import PAGE_SIZE
-from gatehouse.plans.login_table import backfill, repair_quarantine
+from gatehouse.plans.archive import merge_export
+from gatehouse.plans.login_table import backfill
+from gatehouse.plans.paging import write_pages
+from gatehouse.plans.records import load_csv_records
 from gatehouse.schemas import CLEAN_LOGIN, FETCHED_PAGE, LOG_RECORD
 from gatehouse.session import build_session
 from gatehouse.sinks.cassandra import CassandraLoginTable
@@ -20,8 +24,11 @@ from gatehouse.sources.file_streams import stream_parquet
 from gatehouse.sources.topics import LOGIN_TOPIC, FileTopic, KafkaTopic, Topic
 from gatehouse.streaming import accounts, address_alerts, copies, counters, ingest, producers
 from gatehouse.streaming.catch_up import CatchUpLoader
+from gatehouse.streaming.enrichment import ContextChecks, EncodedMessages
 from gatehouse.streaming.export_chain import load_export
+from gatehouse.streaming.job import StreamJob
 from gatehouse.streaming.outcomes import OutcomeReports
+from gatehouse.streaming.repair import repair_quarantine
 from gatehouse.streaming.runner import BACKLOG, Trigger, every
 
 MONITORS = {
@@ -74,15 +81,30 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _follow(job: StreamJob, args: Namespace) -> None:
+    messages = _topic(job.spark, args).stream(in_order=job.needs_order)
+    job.start(messages, _trigger(args)).awaitTermination()
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live counts or alerts up to date from the topic."""
-    monitor = MONITORS[args.monitor](spark, args.target)
-    monitor.start(_topic(spark, args).stream(), _trigger(args)).awaitTermination()
+    _follow(MONITORS[args.monitor](spark, args.target), args)
+
+
+def _enrich(spark: SparkSession, args: Namespace) -> None:
+    """Append indexes, takeover scores or verdicts for the topic's messages."""
+    if args.dictionaries:
+        job = EncodedMessages(spark, args.target, args.dictionaries)
+    elif args.model:
+        job = TakeoverScores(spark, args.target, args.model)
+    else:
+        job = ContextChecks(spark, args.target, LoginTargets.under(spark, args.table).table.read())
+    _follow(job, args)
 
 
 def _publish_pages(spark: SparkSession, args: Namespace) -> None:
     """Publish the records of a Parquet table of fetched pages."""
-    pages = stream_parquet(spark, args.source, FETCHED_PAGE, args.batch_limit)
+    pages = stream_parquet(spark, args.source, FETCHED_PAGE, in_order=True)
     query = producers.start_page_producer(pages, _topic(spark, args), args.progress, _trigger(args))
     query.awaitTermination()
 
@@ -96,6 +118,19 @@ def _publish_csv(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _pack_pages(spark: SparkSession, args: Namespace) -> None:
+    """Cut a folder of CSV files into JSON pages."""
+    records = load_csv_records(read_csv_lines(spark, args.source), f"{args.target}/csv")
+    write_pages(records, f"{args.target}/pages", args.page_size)
+
+
+def _merge_export(spark: SparkSession, args: Namespace) -> None:
+    """Write a new log that takes in a folder of CSV files and their corrected labels."""
+    log = spark.read.schema(LOG_RECORD).parquet(args.log)
+    merged = merge_export(log, read_csv_lines(spark, args.source), args.target)
+    merged.groupBy("change_type").count().show()
+
+
 def _load_export(spark: SparkSession, args: Namespace) -> None:
     """Carry a folder of CSV files through pages and a topic into a new keyed table."""
     load_export(read_csv_lines(spark, args.source), args.target, args.page_size)
@@ -113,6 +148,15 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     report.groupBy("first_reason", "remaining_reason").count().show()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge a stopped ingest job's batches, and print the folders that are no longer read."""
+    targets = LoginTargets.under(spark, args.target)
+    for table in (targets.table, targets.quarantine):
+        table.compact()
+        for path in table.folder.superseded():
+            print(path)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a job on a folder of tables, and write its rows to TARGET/result."""
     job = jobs()[args.job]
@@ -126,7 +170,7 @@ def _summary(function) -> str:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    names = ("source", "target", "progress", "trigger", "topic")
+    names = ("source", "target", "progress", "trigger", "pages", "topic")
     shared = {name: ArgumentParser(add_help=False) for name in names}
     shared["source"].add_argument("--source", required=True, help="path to read")
     shared["target"].add_argument("--target", required=True, help="folder to write to")
@@ -134,6 +178,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     shared["trigger"].add_argument(
         "--every", help='keep running, with a batch every e.g. "10 seconds"; else stop when done'
     )
+    shared["pages"].add_argument("--page-size", type=int, default=PAGE_SIZE)
     place = shared["topic"].add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topic-dir", help="folder of Parquet files that stands in for Kafka")
@@ -162,13 +207,21 @@ def build_parser() -> ArgumentParser:
     command("catch-up", _catch_up, "topic", "target")
     command("archive", _archive, "topic", "target", "progress", "trigger")
     command("watch", _watch, "topic", "target", "trigger").add_argument("monitor", choices=MONITORS)
+    enrich = command("enrich", _enrich, "topic", "target", "trigger")
+    prepared = enrich.add_mutually_exclusive_group(required=True)
+    prepared.add_argument("--dictionaries", metavar="PATH", help="saved by category_index_fit")
+    prepared.add_argument("--model", metavar="PATH", help="saved by stream_takeover_scoring")
+    prepared.add_argument("--table", metavar="PATH", help="the target of an ingest job")
     command("publish-pages", _publish_pages, "source", "topic", "progress", "trigger")
     csv_producer = command("publish-csv", _publish_csv, "source", "topic", "progress", "trigger")
     csv_producer.add_argument("--quarantine", required=True, help="folder for broken lines")
-    chain = command("load-export", _load_export, "source", "target")
-    chain.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    command("pack-pages", _pack_pages, "source", "target", "pages")
+    command("load-export", _load_export, "source", "target", "pages")
+    merge = command("merge-export", _merge_export, "source", "target")
+    merge.add_argument("--log", required=True, help="the archived log, which is left as it is")
     command("backfill", _backfill, "source", "target")
     command("repair", _repair, "target")
+    command("compact", _compact, "target")
     command("run", _run, "source", "target").add_argument("job", choices=jobs(), metavar="JOB")
     commands.add_parser("list", help="List the jobs that 'run' takes.")
     return parser

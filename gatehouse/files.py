@@ -18,6 +18,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their size in bytes."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden. Empty if it is absent."""
     system, location = _locate(spark, folder)

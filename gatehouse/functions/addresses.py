@@ -58,7 +58,8 @@ def _ipv6_number(text: Column) -> Column:
     groups = F.regexp_replace(address, r"\d+\..*", "0:0")
     zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(groups, F.lit(r"\w+")))
     all_groups = F.replace(groups, F.lit("::"), F.concat(F.lit(":"), zeros))
-    digits = F.regexp_replace(F.regexp_replace(all_groups, r"\w+", "000$0"), r":?\w*(\w{4}):?", "$1")
+    padded = F.regexp_replace(all_groups, r"\w+", "000$0")
+    digits = F.regexp_replace(padded, r":?\w*(\w{4}):?", "$1")
     low_63_bits = F.regexp_extract(digits, r"\A0{16}([0-7]\w{15})", 1)
     dotted = F.when(address.contains("."), ipv4_number(F.substring_index(address, ":", -1)))
     return F.conv(low_63_bits, 16, 10).cast("long").bitwiseOR(dotted.otherwise(0))

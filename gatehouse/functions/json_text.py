@@ -26,7 +26,8 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     the text in a two-element array makes it read to the end. Bare NaN is allowed.
     """
     embedded = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    parsed = F.from_json(embedded, schema_of(values=ArrayType(data_type), unreadable=TEXT), _OPTIONS)
+    envelope = schema_of(values=ArrayType(data_type), unreadable=TEXT)
+    parsed = F.from_json(embedded, envelope, _OPTIONS)
 
     def only_value(result: Column) -> Column:
         is_whole = result["unreadable"].isNull() & (F.size(result["values"]) == 2)

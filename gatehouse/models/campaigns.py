@@ -60,6 +60,7 @@ def assign_campaigns(log: DataFrame) -> DataFrame:
 
 
 def summarise_campaigns(attempts: DataFrame) -> DataFrame:
+    """Each campaign's period and size, and its most used address, network and client."""
     facets = ("ip_text", "asn", "browser_and_version", "user_id")
     # One row for each value a campaign has in a facet. The other facets are null in that row.
     values = attempts.groupingSets(

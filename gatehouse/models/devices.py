@@ -69,5 +69,9 @@ def impute_devices(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_F
 def device_type_imputation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A device type for every row outside the training set. A known type is never replaced."""
+    """A device type for every row outside the training set. A known type is never replaced.
+
+    Reports by device would otherwise lose the rows that lack one. A prediction depends only on
+    the agent, browser and system texts.
+    """
     return impute_devices(read_log(spark, data_dir), output_dir or scratch_folder(spark))

@@ -72,6 +72,9 @@ def cluster_habits(
 def user_habit_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each regular account's group, and its squared distance from the group's mean profile."""
+    """Each regular account's group, and its squared distance from the group's mean profile.
+
+    A group's mean gives the hours to expect of an account that has too few logins of its own.
+    """
     means_path = f"{output_dir or scratch_folder(spark)}/mean_profiles"
     return cluster_habits(read_log(spark, data_dir), means_path)

@@ -58,6 +58,14 @@ def _fit(measured: DataFrame, median_ms: float, path: str) -> PipelineModel:
     return fit_linear(LinearRegression(), examples, path, then=[in_ms])
 
 
+def with_expectations(log: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each log row's measured time, the time a fitted or loaded model expects, and their ratio."""
+    described = with_features(log.withColumn("measured_ms", measured_round_trip()), _features())
+    return model.transform(described).selectExpr(
+        "row_index", "measured_ms", "expected_ms", "measured_ms / expected_ms AS slowdown"
+    )
+
+
 def expect_round_trips(
     log: DataFrame, folder: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
@@ -71,9 +79,7 @@ def expect_round_trips(
     median_ms = training.agg(F.percentile_approx("measured_ms", 0.5)).first()[0] or FALLBACK_MS
     model = _fit(training, median_ms, f"{folder}/model")
 
-    scored = model.transform(with_features(attempts.where(later), _features())).selectExpr(
-        "row_index", "measured_ms", "expected_ms", "measured_ms / expected_ms AS slowdown"
-    )
+    scored = with_expectations(attempts.where(later), model)
     scored = write_and_read(scored, f"{folder}/expectations")
     error_of_median = F.abs(F.log("measured_ms") - math.log(median_ms))
     errors = scored.agg(

@@ -97,7 +97,11 @@ def score_takeovers(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_
 def takeover_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How likely each later login is a takeover, from its context and its account's history."""
+    """How likely each later login is a takeover, from its context and its account's history.
+
+    The model learns from the logins before ``HELD_OUT_FROM`` whose takeover flag is known. A
+    missing flag is unlabelled here, and does not take its default.
+    """
     return score_takeovers(read_log(spark, data_dir), output_dir or scratch_folder(spark))
 
 
@@ -149,7 +153,10 @@ class TakeoverScores(StreamJob):
 def stream_takeover_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train on the archive's clean columns, then score the topic's logins as they arrive."""
+    """Train on the archive's clean columns, then score the topic's logins as they arrive.
+
+    A score depends on its own message alone, so equal payloads score equally in any batch.
+    """
     folder = output_dir or scratch_folder(spark)
     train_live_model(read_log(spark, data_dir), f"{folder}/model")
     return TakeoverScores.over_table(spark, data_dir, folder, model=f"{folder}/model")

@@ -27,10 +27,12 @@ def first_reason(**rules: Column) -> Column:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The checked rows that have no ``reject_reason``."""
     return checked.where("reject_reason IS NULL")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The checked rows that have a ``reject_reason``."""
     return checked.where("reject_reason IS NOT NULL")
 
 
@@ -60,6 +62,7 @@ def check_messages(messages: DataFrame, columns: Collection[str] = CLEANED_FIELD
 
 
 def accepted_messages(messages: DataFrame, columns: Collection[str] = CLEANED_FIELDS) -> DataFrame:
+    """The messages that can be stored, with ``columns`` decoded and no default applied yet."""
     return accepted(check_messages(messages, columns))
 
 

@@ -18,6 +18,10 @@ from gatehouse.sources.tables import read_log
 def failure_bursts(
     log: DataFrame, gap: timedelta = timedelta(minutes=5), min_failures: int = 5
 ) -> DataFrame:
+    """One row per run of ``min_failures`` or more on an account, at most ``gap`` apart.
+
+    Successes do not interrupt a run, and no account is exempt.
+    """
     time, start = F.col("login_time"), F.col("span_start")
     attempts = account_attempts(log).withColumn("slot", slot_of(time, gap))
     slots = slot_spans(attempts.where(failed()), gap, n_failures=F.lit(True))
@@ -42,12 +46,17 @@ def failure_bursts(
 def brute_force_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more failures on an account, at most five minutes apart.
 
-    ``first_success_at`` tells whether someone got in during the run or within five minutes.
+    Such a run suggests password guessing. ``first_success_at`` tells whether someone got in
+    during it or within five minutes after, and ``n_addresses`` how spread out it was.
     """
     return failure_bursts(read_log(spark, data_dir))
 
 
 def country_changes(log: DataFrame, within: timedelta = timedelta(hours=2)) -> DataFrame:
+    """Each success that follows the account's last one from another country ``within`` a time.
+
+    Only two-letter countries count, in either case. Other rows neither count nor separate.
+    """
     located = successful_logins(log.where(F.col("country").rlike(r"\A[A-Za-z]{2}\z")))
     country = F.upper("country").alias("country")
     logins = located.select("row_index", "user_id", "login_time", country)
@@ -64,7 +73,10 @@ def country_changes(log: DataFrame, within: timedelta = timedelta(hours=2)) -> D
 
 
 def country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successive successful logins of one account from different countries within two hours."""
+    """Successive successful logins of one account from different countries within two hours.
+
+    Few owners travel that fast, so one of the two logins may be an intruder's or a relay's.
+    """
     return country_changes(read_log(spark, data_dir))
 
 
@@ -75,7 +87,10 @@ _OWNER_AHEAD, _TAKEOVER, _OWNER_BEHIND, _FAILURE, _FAILURE_EXPIRED = range(5)
 
 
 def takeover_surroundings(log: DataFrame, look_back: timedelta = DAY) -> DataFrame:
-    """One sweep over each victim's timeline, in place of a join of takeovers to attempts."""
+    """Each explicit takeover with the owner's logins around it and the failures before it.
+
+    One sweep over each victim's timeline takes the place of a join of takeovers to attempts.
+    """
     is_takeover, entry = F.col("is_account_takeover"), F.col("entry")
     victims = log.where(is_takeover).select("user_id").distinct()
     of_victims = salted_join(log, victims, ["user_id"], ["row_index"], "left_semi")
@@ -112,5 +127,9 @@ def takeover_surroundings(log: DataFrame, look_back: timedelta = DAY) -> DataFra
 
 
 def takeover_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each confirmed takeover, with the day's failures before it and the owner's nearest logins."""
+    """Each confirmed takeover, with the day's failures before it and the owner's nearest logins.
+
+    This gives an investigator the period in which the intruder had the account. An owner's login
+    is a success whose takeover flag is explicitly false; a missing flag proves neither.
+    """
     return takeover_surroundings(read_log(spark, data_dir))

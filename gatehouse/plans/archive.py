@@ -49,7 +49,11 @@ def merge_export(log: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
 def csv_merge_into_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The log after taking in the CSV export and its corrected labels."""
+    """The log after taking in the CSV export and its corrected labels.
+
+    Labels are often corrected after the fact, and models should learn from the corrected ones. A
+    row was ``inserted``, ``relabelled``, ``rewritten`` with the same flags, or ``kept``.
+    """
     lines = read_table(spark, data_dir, "login_csv_lines")
     merged = merge_export(read_log(spark, data_dir), lines, output_dir or scratch_folder(spark))
     return merged.select("row_index", "user_id", "login_timestamp", *FLAG_DEFAULTS, "change_type")
@@ -87,7 +91,10 @@ def write_history(log: DataFrame, folder: str) -> DailyTable:
 def login_history_by_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the full history that the keyed table discards, and summarise each date of it."""
+    """Store the full history that the keyed table discards, and summarise each date of it.
+
+    A late row goes to the date of its login, and a repeatedly recorded attempt is stored once.
+    """
     history = write_history(read_log(spark, data_dir), output_dir or scratch_folder(spark)).read()
     return history.groupBy("login_date").agg(
         F.count("*").alias("n_attempts"),

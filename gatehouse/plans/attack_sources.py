@@ -13,6 +13,7 @@ from gatehouse.sources.tables import read_log
 
 
 def top_attack_networks(log: DataFrame, per_country: int = 5) -> DataFrame:
+    """Each country's networks with the most attack rows, ties going to the lower number."""
     target = F.when(from_attacker(), F.col("user_id"))
     networks = materialize(
         log.where("country IS NOT NULL AND asn IS NOT NULL")
@@ -41,11 +42,16 @@ def top_attack_networks(log: DataFrame, per_country: int = 5) -> DataFrame:
 
 
 def network_attack_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five networks in each country that send the most attack traffic."""
+    """The five networks in each country that send the most attack traffic.
+
+    ``attack_rate`` tells whether a network could be blocked without harm to ordinary users, and
+    ``country_share`` how much of the country's attack traffic that would stop.
+    """
     return top_attack_networks(read_log(spark, data_dir))
 
 
 def stuffing_days(log: DataFrame, min_users: int = 10, min_failed_percent: int = 80) -> DataFrame:
+    """One row per valid address and date with enough accounts tried and enough failures."""
     day = ["ip_text", "login_date"]
     tries = materialize(
         timed_attempts(addressed_attempts(log))
@@ -87,13 +93,21 @@ def stuffing_days(log: DataFrame, min_users: int = 10, min_failed_percent: int =
 
 
 def credential_stuffing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses that tried many accounts in a day and mostly failed, with those they got into."""
+    """Addresses that tried many accounts in a day and mostly failed, with those they got into.
+
+    Ten or more accounts with 80% failures is what trying out a leaked list looks like. The
+    ``entered_users`` need new passwords, and an address not ``already_flagged`` is a new find.
+    """
     return stuffing_days(read_log(spark, data_dir))
 
 
 def failure_spikes(
     log: DataFrame, min_failures: int = 10, factor: int = 10, baseline_hours: int = HOURS_PER_WEEK
 ) -> DataFrame:
+    """Each country's clock hours with over ``factor`` times the failures of its recent mean.
+
+    Hours without failures count as 0. Nothing is reported until the log spans a full baseline.
+    """
     attempts = timed_attempts(log).withColumn("hour", slot_of(F.col("login_time"), HOUR))
     first_hour = attempts.agg(F.min("hour")).scalar()
     place = ("country", "hour")
@@ -126,5 +140,9 @@ def failure_spikes(
 
 
 def failure_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which a country's failures exceed ten times its hourly mean of the past week."""
+    """Hours in which a country's failures exceed ten times its hourly mean of the past week.
+
+    Such an hour marks an attack wave. It comes with the number of accounts that were hit and the
+    network that sent the most.
+    """
     return failure_spikes(read_log(spark, data_dir))

@@ -22,10 +22,11 @@ SKETCH_BITS = 14
 
 
 def active_accounts(log: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """Exact counts without a distinct count per window.
+    """For each date with logins, the exact number of accounts in the ``spans`` of days up to it.
 
-    On any date an account is counted through its latest visit alone. So it is enough to know
-    how many accounts visited on each date and how long they then stayed away.
+    No window needs a distinct count of its own. On any date an account is counted through its
+    latest visit alone, so it is enough to know how many accounts visited on each date and how
+    long they then stayed away.
     """
     visits = successful_logins(log).select("user_id", "login_date").distinct()
     by_date, longest = Window.partitionBy("user_id").orderBy("login_date"), max(spans)
@@ -50,11 +51,15 @@ def active_accounts(log: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFr
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every date, the accounts active in the last 1, 7 and 28 days, and the new ones."""
+    """For every date, the accounts active in the last 1, 7 and 28 days, and the new ones.
+
+    Only successful logins count, so that attacks do not inflate the size of the audience.
+    """
     return active_accounts(read_log(spark, data_dir))
 
 
 def cohort_retention(log: DataFrame) -> DataFrame:
+    """One row per cohort and later week with logins. Weeks start on Monday."""
     week = monday_of(F.col("login_date")).alias("week")
     visits = successful_logins(log).select("user_id", week).distinct()
     visits = visits.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
@@ -72,7 +77,10 @@ def cohort_retention(log: DataFrame) -> DataFrame:
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's first-seen accounts log in again in later weeks."""
+    """How many of each week's first-seen accounts log in again in later weeks.
+
+    An account's cohort is the week of its earliest success by login time, not by arrival.
+    """
     return cohort_retention(read_log(spark, data_dir))
 
 
@@ -83,6 +91,7 @@ def sketch_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def daily_sketches(log: DataFrame) -> DataFrame:
+    """Each date's and country's attempts, with a mergeable sketch of the accounts behind them."""
     days = account_attempts(log.where("country IS NOT NULL")).groupBy("login_date", "country")
     return days.agg(
         F.count("*").alias("n_attempts"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
@@ -112,7 +121,11 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 def approx_distinct_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Distinct accounts per country and period, estimated from small saved daily summaries."""
+    """Distinct accounts per country and period, estimated from small saved daily summaries.
+
+    Distinct counts do not add up over days, but sketches do. Any period can so be answered
+    without reading the log again.
+    """
     saved = sketch_table(spark, f"{output_dir or scratch_folder(spark)}/user_sketches")
     saved.upsert_unique(daily_sketches(read_log(spark, data_dir)))
     return estimate_periods(saved.read())

@@ -71,6 +71,7 @@ def _attack_cells(log: DataFrame, max_gap: int) -> DataFrame:
 
 
 def attack_ranges(log: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+    """One row per run of IPv4 attack addresses whose neighbours differ by at most ``max_gap``."""
     first, last = F.col("first_number"), F.col("last_number")
     return (
         _attack_cells(log, max_gap)
@@ -88,11 +89,16 @@ def attack_ranges(log: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 
 
 def attack_address_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A block list of merged attack addresses, with the ordinary traffic each range would block."""
+    """A block list of merged attack addresses, with the ordinary traffic each range would block.
+
+    Attackers move between neighbouring addresses, so ranges outlast single entries. A range may
+    cross any subnet boundary, and a lone address is a range too.
+    """
     return attack_ranges(read_log(spark, data_dir))
 
 
 def logins_in_ranges(stored: DataFrame, log: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+    """The stored rows whose address, read as unsigned, lies in one of the log's attack ranges."""
     number = F.col("ip_number")
     logins = (
         stored.where("ip_address IS NOT NULL")

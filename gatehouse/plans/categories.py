@@ -66,7 +66,11 @@ class CategoryEncoder:
 def category_index_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The dictionaries of the archived log, read back from where they were saved."""
+    """The dictionaries of the archived log, read back from where they were saved.
+
+    Saving them lets later batches and the live stream use the indexes that a model was trained
+    on. Labels compare exactly, and those of equal frequency go in UTF-8 byte order.
+    """
     path = f"{output_dir or scratch_folder(spark)}/dictionaries"
     return fit_dictionaries(read_log(spark, data_dir), path)
 
@@ -74,6 +78,10 @@ def category_index_fit(
 def category_index_apply(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The four text features of every log row as indexes, for modelling."""
+    """The four text features of every log row as indexes, for modelling.
+
+    The features are the agent text, the browser with its version, and the names of the browser
+    and the system. Two rows share an index exactly when they share the label.
+    """
     encoder = CategoryEncoder(category_index_fit(spark, data_dir, output_dir))
     return encoder.encode(read_log(spark, data_dir), "row_index").drop("n_unknown")

@@ -25,6 +25,10 @@ def replay_log(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def reconcile(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per index that was not delivered exactly once and unchanged.
+
+    Messages are matched to log rows by the index they carry, whether or not they can be stored.
+    """
     sent = (
         decode(messages, ["row_index", "user_id"])
         .where("row_index IS NOT NULL")
@@ -56,7 +60,12 @@ def reconcile(log: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that were lost, doubled or altered on their way to the topic, or never logged."""
+    """The records that were lost, doubled or altered on their way to the topic, or never logged.
+
+    Senders do not wait for the broker's answer, so only this comparison shows a loss. The
+    ``status`` is the first that applies of ``unknown`` (not in the log), ``missing``, ``altered``
+    (sent with another account) and ``repeated``.
+    """
     return reconcile(read_log(spark, data_dir), read_messages(spark, data_dir))
 
 
@@ -97,6 +106,9 @@ def republish(log: DataFrame, messages: DataFrame, repair_topic: Topic) -> DataF
 def republish_missing_ranges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stretches of the log that never reached the topic, after publishing just those."""
+    """The stretches of the log that never reached the topic, after publishing just those.
+
+    They go to a topic of their own, since on the main one they would replace later logins.
+    """
     topic = FileTopic(spark, f"{output_dir or scratch_folder(spark)}/repair_topic", REPAIR_TOPIC)
     return republish(read_log(spark, data_dir), read_messages(spark, data_dir), topic)

@@ -53,11 +53,16 @@ def mark_new_context(log: DataFrame, *keep: str) -> DataFrame:
 
 
 def unfamiliar_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful logins from a country, network, device type or browser new to the account."""
+    """Successful logins from a country, network, device type or browser new to the account.
+
+    These are the logins worth a second factor. Each is judged only by the account's successes
+    before it in time, so later logins never change a row.
+    """
     return mark_new_context(read_log(spark, data_dir)).where("n_new > 0")
 
 
 def backtest_challenges(log: DataFrame) -> DataFrame:
+    """One row for each rule that challenges the logins with at least ``min_new`` new features."""
     is_takeover, n_new = F.col("is_account_takeover"), F.col("n_new")
     thresholds = range(len(_context()) + 1)
 
@@ -77,6 +82,9 @@ def backtest_challenges(log: DataFrame) -> DataFrame:
     def total(name: str, least: int) -> Column:
         return sum_where(F.lit(True), F.col(name)[least])
 
+    def rate(name: str, least: int) -> Column:
+        return F.try_divide(total(name, least), total(name, 0))
+
     rules = (
         {
             "min_new": F.lit(least),
@@ -84,8 +92,8 @@ def backtest_challenges(log: DataFrame) -> DataFrame:
             "n_takeovers_caught": total("takeovers", least),
             "n_owner_challenges": total("owner_logins", least),
             "n_owners_bothered": F.count_if(F.col("owner_logins")[least] > 0),
-            "catch_rate": F.try_divide(total("takeovers", least), total("takeovers", 0)),
-            "false_alarm_rate": F.try_divide(total("owner_logins", least), total("owner_logins", 0)),
+            "catch_rate": rate("takeovers", least),
+            "false_alarm_rate": rate("owner_logins", least),
         }
         for least in thresholds
     )
@@ -93,11 +101,16 @@ def backtest_challenges(log: DataFrame) -> DataFrame:
 
 
 def challenge_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Takeovers caught against owners bothered, for each threshold on the new features."""
+    """Takeovers caught against owners bothered, for each threshold on the new features.
+
+    Use it to choose when to ask for a second factor. The rates are relative to challenging
+    everyone, and logins without a takeover flag count for neither side.
+    """
     return backtest_challenges(read_log(spark, data_dir))
 
 
 def score_logins(log: DataFrame) -> DataFrame:
+    """Every successful login with its ``risk_score``, which is 1 for an account's first."""
     # Each value becomes a text label. The prefix keeps a missing value apart from empty text.
     features = {
         name: F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))

@@ -16,12 +16,16 @@ QUANTILE_ACCURACY = 2000
 
 
 def round_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact round-trip percentiles by country and device type, and how often it was measured."""
+    """Exact round-trip percentiles by country and device type, and how often it was measured.
+
+    Only a finite time above 0 is a measurement. A missing country or device is a group too.
+    """
     log = read_log(spark, data_dir)
     return delay_percentiles(log, ["country", "device_type"], measured_round_trip())
 
 
 def network_quantiles(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Each network's quantiles from a mergeable summary. Each is one of its measurements."""
     measured = log.select("asn", measured_round_trip().alias("delay")).dropna()
     estimates = F.percentile_approx("delay", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return measured.groupBy("asn").agg(
@@ -31,7 +35,10 @@ def network_quantiles(log: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
 
 
 def approx_round_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's usual and extreme round-trip times, estimated in a single pass."""
+    """Each network's usual and extreme round-trip times, estimated in a single pass.
+
+    A login that is far slower than is usual for its network has probably been relayed.
+    """
     return network_quantiles(read_log(spark, data_dir))
 
 

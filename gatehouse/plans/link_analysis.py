@@ -25,6 +25,11 @@ def _households(log: DataFrame, max_users: int) -> DataFrame:
 
 
 def accounts_sharing_addresses(log: DataFrame, max_users: int = MAX_PRIVATE_USERS) -> DataFrame:
+    """One row per pair of accounts with successes from a common private address.
+
+    An address with more than ``max_users`` is public, so none gives more pairs than that many
+    accounts can form. ``similarity`` is the Jaccard index of the pair's private addresses.
+    """
     households = materialize(_households(log, max_users))
     members = households.select("users", F.posexplode("users").alias("place", "user_id"))
     later_members = F.slice("users", F.col("place") + 2, max_users)
@@ -42,11 +47,15 @@ def accounts_sharing_addresses(log: DataFrame, max_users: int = MAX_PRIVATE_USER
 
 
 def shared_address_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that log in from the same private addresses, and how alike they are."""
+    """Pairs of accounts that log in from the same private addresses, and how alike they are.
+
+    They are households, or accounts that one intruder runs.
+    """
     return accounts_sharing_addresses(read_log(spark, data_dir))
 
 
 def cluster_attack_addresses(log: DataFrame) -> DataFrame:
+    """Each attack address with the size of its cluster, which is named by its lowest account."""
     links = materialize(_links(log.where(from_attacker())))
     # An address joins its accounts to the lowest of them, which leaves a graph of accounts only.
     addresses = materialize(
@@ -73,11 +82,15 @@ def cluster_attack_addresses(log: DataFrame) -> DataFrame:
 
 
 def attack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attack addresses grouped by the accounts they targeted, through chains of any length."""
+    """Attack addresses grouped by the accounts they targeted, through chains of any length.
+
+    A cluster shows which addresses can be treated as one attacker.
+    """
     return cluster_attack_addresses(read_log(spark, data_dir))
 
 
 def hops_from_takeovers(log: DataFrame, max_users: int = MAX_PRIVATE_USERS) -> DataFrame:
+    """Every account that private addresses connect to a victim, with the nearest such victim."""
     shared = _households(log, max_users).where(F.size("users") > 1)
     links = materialize(shared.select("ip_text", F.explode("users").alias("user_id")))
     victims = log.where("is_account_takeover AND user_id IS NOT NULL").select("user_id").distinct()
@@ -85,22 +98,30 @@ def hops_from_takeovers(log: DataFrame, max_users: int = MAX_PRIVATE_USERS) -> D
 
 
 def takeover_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared private addresses separate each account from a confirmed takeover."""
+    """How many shared private addresses separate each account from a confirmed takeover.
+
+    Victims are at 0. The accounts one step away are the first that the intruder may also hold.
+    """
     return hops_from_takeovers(read_log(spark, data_dir))
 
 
 def spread_takeover_risk(log: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
+    """Each linked account's ``risk`` from 0 to 1. Any attempt links its account and address."""
     is_source = F.coalesce(F.bool_or("is_account_takeover"), F.lit(False)).alias("is_source")
     links = materialize(addressed_attempts(log).groupBy("user_id", "ip_text").agg(is_source))
     return graph.spread_risk(links, steps, damping).withColumnRenamed("n_links", "n_addresses")
 
 
 def takeover_risk_spread(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
-    """Suspicion spread from confirmed takeovers over accounts and addresses, to rank accounts."""
+    """Suspicion spread from confirmed takeovers over accounts and addresses, to rank accounts.
+
+    Unlike a count of steps, it weighs in how much of an account's activity is near a takeover.
+    """
     return spread_takeover_risk(read_log(spark, data_dir), steps)
 
 
 def core_of_attacks(log: DataFrame, min_links: int = 3) -> DataFrame:
+    """Each member of the attack graph's core, with its links in all and inside the core."""
     links = materialize(_links(log.where(from_attacker())))
     core = graph.dense_core(links, min_links).withColumn("in_core", F.lit(True))
     ends = rows_of(
@@ -120,16 +141,23 @@ def core_of_attacks(log: DataFrame, min_links: int = 3) -> DataFrame:
 
 
 def attack_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attack addresses and targets that each have at least three links among themselves."""
+    """The attack addresses and targets that each have at least three links among themselves.
+
+    Stray attempts fall away, and what is left is the heart of the coordinated attacks.
+    """
     return core_of_attacks(read_log(spark, data_dir))
 
 
 def addresses_with_like_targets(
     log: DataFrame, threshold: float = 0.5, min_targets: int = 5
 ) -> DataFrame:
+    """Every pair of addresses whose failed accounts reach a Jaccard index of ``threshold``."""
     return similar_addresses(materialize(_links(log.where(failed()))), threshold, min_targets)
 
 
 def similar_attack_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses that fail on largely the same accounts, a sign of one leaked list."""
+    """Addresses that fail on largely the same accounts, a sign of one leaked list.
+
+    Each must have failed on five accounts, and they must share half of all they tried together.
+    """
     return addresses_with_like_targets(read_log(spark, data_dir))

@@ -53,7 +53,10 @@ def backfill(log: DataFrame, target: str, quarantine: str) -> DataFrame:
 def log_backfill_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The keyed table, rebuilt from the archived log without replaying it through the topic."""
+    """The keyed table, rebuilt from the archived log without replaying it through the topic.
+
+    Use it to set up a new table, or after a cleaning rule has changed.
+    """
     folder = output_dir or scratch_folder(spark)
     return backfill(read_log(spark, data_dir), f"{folder}/logins", f"{folder}/quarantine")
 
@@ -128,6 +131,9 @@ def table_as_of(versions: DataFrame, offset: int) -> DataFrame:
 def login_table_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every version of each keyed row, with the offsets between which it was current."""
+    """Every version of each keyed row, with the offsets between which it was current.
+
+    The keyed table keeps no past. With these rows, ``table_as_of`` can show it at any offset.
+    """
     path = f"{output_dir or scratch_folder(spark)}/versions"
     return write_and_read(row_versions(read_messages(spark, data_dir)), path)

@@ -31,7 +31,11 @@ def fetch_page(spark: SparkSession, path: str, page_no: int) -> str | None:
 def csv_to_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """The CSV export's records as JSON pages, in file order."""
+    """The CSV export's records as JSON pages, in file order.
+
+    A service can then answer each request with one ``fetch_page``, without reading the export.
+    Headers, empty lines and broken lines take no place in a page.
+    """
     folder = output_dir or scratch_folder(spark)
     records = load_csv_records(read_table(spark, data_dir, "login_csv_lines"), f"{folder}/csv")
     return write_pages(records, f"{folder}/pages", page_size)
@@ -53,6 +57,7 @@ def fetched_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row per date and kind of response, with the elements that its pages brought."""
     body, length = F.col("body"), F.col("length")
     kind = (
         F.when(body.isNull(), "failed")
@@ -90,5 +95,9 @@ def audit_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's page requests by what came back, with the pages that repeat an earlier one."""
+    """Each day's page requests by what came back, with the pages that repeat an earlier one.
+
+    The producer passes over bad responses in silence, and this is where they show. A response is
+    ``records``, ``empty``, ``end_marker``, ``failed`` (no body) or ``unreadable``.
+    """
     return audit_fetches(read_table(spark, data_dir, "login_pages"))

@@ -19,7 +19,11 @@ def load_csv_records(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def read_login_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The CSV export as sixteen typed columns, with its broken lines set aside."""
+    """The CSV export as sixteen typed columns, with its broken lines set aside.
+
+    Nothing is inferred or trimmed: the country ``NA`` stays a country, ids keep every digit, and
+    a cell that does not fit its type is null while the rest of its line survives.
+    """
     lines = read_table(spark, data_dir, "login_csv_lines")
     return load_csv_records(lines, f"{output_dir or scratch_folder(spark)}/csv").drop("line_id")
 
@@ -30,12 +34,20 @@ def encode_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sixteen raw fields of every message, null where they cannot be read."""
+    """The sixteen raw fields of every message, null where they cannot be read.
+
+    This is what senders really sent, before any rule is applied. Keys match exactly, unknown ones
+    are ignored, and a bare NaN in a text field reads as ``"NaN"``, quotes included.
+    """
     return decode(read_messages(spark, data_dir)).select("msg_offset", *FIELD_COLUMNS)
 
 
 def clean_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve clean columns of every message, including those that cannot be stored."""
+    """The twelve clean columns of every message, including those that cannot be stored.
+
+    These are the rules of the ingest job, run as a batch. An id, time or address that is invalid
+    gives null.
+    """
     cleaned = clean(check_messages(read_messages(spark, data_dir)), keep=["msg_offset"])
     return cleaned.select("msg_offset", *CLEAN_COLUMNS)
 
@@ -51,12 +63,17 @@ def split_messages(messages: DataFrame, folder: str) -> tuple[DataFrame, DataFra
 
 
 def route_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The messages that lack a usable id, time or address, with the reason and their payload."""
+    """The messages that lack a usable id, time or address, with the reason and their payload.
+
+    One bad message must not stop the stream or vanish. Its payload is kept as it came, so that it
+    can be repaired later.
+    """
     folder = f"{output_dir or scratch_folder(spark)}/messages"
     return split_messages(read_messages(spark, data_dir), folder)[1]
 
 
 def number_addresses(log: DataFrame) -> DataFrame:
+    """Each row's ``ip_version``, ``ip_number`` and ``ip_address``, all null for invalid text."""
     text, number = F.col("ip_text"), F.col("ip_number")
     versioned = log.withColumn("ip_version", ip_version(text))
     numbered = versioned.withColumn("ip_number", ip_to_long(text, F.col("ip_version")))
@@ -64,5 +81,9 @@ def number_addresses(log: DataFrame) -> DataFrame:
 
 
 def address_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each log row's address as its version, its full number and the stored 32-bit form."""
+    """Each log row's address as its version, its full number and the stored 32-bit form.
+
+    ``192.0.2.1`` is 3221225985 and is stored as -1073741311. Most IPv6 addresses are valid but
+    too large to have either number.
+    """
     return number_addresses(read_log(spark, data_dir))

@@ -10,6 +10,7 @@ from gatehouse.sources.tables import read_log, read_table
 
 
 def hour_coverage(stored: DataFrame) -> DataFrame:
+    """One row per account, with its longest run of hours that are not trusted."""
     is_trusted = succeeded() & ~from_attacker() & (F.col("is_account_takeover") == 0)
     bit = F.expr("shiftleft(1, login_hour)")
     masks = (
@@ -40,12 +41,14 @@ def hour_coverage(stored: DataFrame) -> DataFrame:
 def stored_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's day as 24 marks: ``T`` trusted, ``x`` otherwise used, ``.`` unused.
 
-    An hour is trusted if its login succeeded and was neither an attack nor a takeover.
+    An hour is trusted if its login succeeded and was neither an attack nor a takeover. A login
+    deep inside an account's quiet hours is out of character.
     """
     return hour_coverage(read_table(spark, data_dir, "stored_logins"))
 
 
 def subnet_counts(stored: DataFrame) -> DataFrame:
+    """One row per /24 network that occurs. A missing takeover flag counts as a takeover."""
     address = F.col("ip_address")
     networks = (
         stored.where(address.isNotNull())
@@ -62,7 +65,10 @@ def subnet_counts(stored: DataFrame) -> DataFrame:
 
 
 def stored_subnet_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table's signed address numbers as readable /24 subnets, with their counts."""
+    """The keyed table's signed address numbers as readable /24 subnets, with their counts.
+
+    Half of all addresses are stored as negative numbers, which nobody can read or block.
+    """
     return subnet_counts(read_table(spark, data_dir, "stored_logins"))
 
 

@@ -21,6 +21,7 @@ _BROWSER_VERSION = r"(?s)\A(.*) (\d{1,9})(?:\.[^ ]*)?\z"
 
 
 def weekly_rhythm(log: DataFrame) -> DataFrame:
+    """One row per weekday and hour of the day, both in UTC."""
     hours = timed_attempts(log).groupBy(
         (F.weekday("login_date") + 1).alias("day_of_week"),
         hour_of_day(F.col("login_time")).alias("login_hour"),
@@ -36,11 +37,16 @@ def weekly_rhythm(log: DataFrame) -> DataFrame:
 
 
 def login_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic, failures, attacks and takeovers by weekday (Monday is 1) and hour of the day."""
+    """Traffic, failures, attacks and takeovers by weekday (Monday is 1) and hour of the day.
+
+    It shows when load peaks and when attackers prefer to work. ``n_takeovers`` includes missing
+    flags, as the keyed table does, and ``n_confirmed_takeovers`` leaves them out.
+    """
     return weekly_rhythm(read_log(spark, data_dir))
 
 
 def traffic_cube(log: DataFrame) -> DataFrame:
+    """Exact counts for all eight subsets of country, device type and browser name."""
     dimensions = ("country", "device_type", "browser_name")
     counts = {"n_attempts": F.lit(True), "n_failed": failed(), "n_attack": from_attacker()}
     # The cube makes eight rows of each, so each account's attempts are added up first.
@@ -54,7 +60,9 @@ def traffic_cube(log: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         *(F.sum(name).alias(name) for name in counts),
     )
-    return cube.select("totalled_mask", *dimensions, "n_attempts", "n_users", "n_failed", "n_attack")
+    return cube.select(
+        "totalled_mask", *dimensions, "n_attempts", "n_users", "n_failed", "n_attack"
+    )
 
 
 def login_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +75,7 @@ def login_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_profiles(log: DataFrame) -> DataFrame:
+    """One row per account. No set of values is gathered, so a busy account is no burden."""
     facets = ("hour", "country", "ip_text", "asn", "user_agent_string")
     # One row for each value an account has in a facet. The other facets are null in that row.
     values = (
@@ -95,17 +104,18 @@ def account_profiles(log: DataFrame) -> DataFrame:
 
 
 def user_login_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's activity and places, and the hour and country it most often succeeds in."""
+    """Each account's activity and places, and the hour and country it most often succeeds in.
+
+    This is the baseline against which to judge a suspicious login.
+    """
     return account_profiles(read_log(spark, data_dir))
 
 
 def browser_versions(log: DataFrame) -> DataFrame:
+    """One row per week, browser family and major version. Texts without a version are skipped."""
     # Each account's repeated logins are dropped first, so that far fewer texts are split.
-    used = (
-        successful_logins(log)
-        .select("user_id", monday_of(F.col("login_date")).alias("week_start"), "browser_and_version")
-        .distinct()
-    )
+    week = monday_of(F.col("login_date")).alias("week_start")
+    used = successful_logins(log).select("user_id", week, "browser_and_version").distinct()
     versions = computed_once(
         used,
         browser_family=F.regexp_extract("browser_and_version", _BROWSER_VERSION, 1),
@@ -124,5 +134,9 @@ def browser_versions(log: DataFrame) -> DataFrame:
 
 
 def browser_version_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, the accounts on each major browser version, counted under their highest."""
+    """Week by week, the accounts on each major browser version, counted under their highest.
+
+    ``versions_behind`` is the distance to the newest version seen that week, and so shows how
+    many accounts run an outdated browser.
+    """
     return browser_versions(read_log(spark, data_dir))

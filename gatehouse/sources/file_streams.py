@@ -12,15 +12,21 @@ BATCH_BYTES_PER_CORE = 512 * 2**20
 # By default Spark silently skips a file that is dated a week before the newest it has seen.
 _ANY_AGE = "36500d"
 
+# Unless told otherwise, Spark cuts no file into pieces smaller than this.
+_SMALLEST_SPLIT = 4 * 2**20
+_WORTH_A_SHUFFLE = 2**19
 
-def on_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows out over all cores if their files would keep at most half of them busy.
 
-    Larger inputs are left as they are. For a stream, pass a batch ``scan`` of the same files.
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows that are costly to parse over all cores, if their files would leave most idle.
+
+    Inputs with enough splits are left as they are, and so are those too small to repay a shuffle.
     """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(n_cores) if 2 * n_splits <= n_cores else rows
+    spark = rows.sparkSession
+    n_cores, (n_files, n_bytes) = spark.sparkContext.defaultParallelism, files.measure(spark, path)
+    n_splits = max(n_files, n_bytes // _SMALLEST_SPLIT)
+    is_worthwhile = 2 * n_splits <= n_cores and n_bytes >= _WORTH_A_SHUFFLE
+    return rows.repartition(n_cores) if is_worthwhile else rows
 
 
 def file_reader(
@@ -48,10 +54,10 @@ def stream_parquet(
     in_order: bool = False,
 ) -> DataFrame:
     """A Parquet file, or a folder and its subfolders, as a stream. A wrong path fails at once."""
-    waiting = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so name a single file by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    folder, slash, name = path.rpartition("/")
+    pattern = f"{folder}{slash}{{{name}}}" if files.is_file(spark, path) else path
     reader = file_reader(spark, files_per_batch, in_order).schema(schema)
-    return on_all_cores(reader.parquet(path, recursiveFileLookup=True), scan=waiting)
+    return on_all_cores(reader.parquet(pattern, recursiveFileLookup=True), path)

@@ -23,8 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES``, from the file or folder ``<name>.parquet``."""
-    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return on_all_cores(rows) if name in _UNPARSED else rows
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return on_all_cores(rows, path) if name in _UNPARSED else rows
 
 
 def stream_table(

@@ -78,7 +78,10 @@ class Sessions(KeyedStreamJob):
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each account's attempts, grouped into sessions by more than half an hour of silence."""
+    """Each account's attempts, grouped into sessions by more than half an hour of silence.
+
+    Sessions that are still open are included, and no message is too late to change one.
+    """
     return Sessions.over_table(spark, data_dir, output_dir)
 
 
@@ -145,7 +148,11 @@ def _streaks(attempts: DataFrame) -> DataFrame:
 def stream_success_after_failures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The logins that succeed after three or more failures in a row on their account."""
+    """The logins that succeed after three or more failures in a row on their account.
+
+    The password may just have been guessed. ``same_address`` tells whether the success came from
+    the address of the last failure. A streak never expires, and only a success ends it.
+    """
     return StreakAlerts.over_table(spark, data_dir, output_dir)
 
 
@@ -168,5 +175,8 @@ class LastLogins(KeyedStreamJob):
 def stream_last_successful_login(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each account's truly latest successful login, which late messages cannot roll back."""
+    """Each account's truly latest successful login, which late messages cannot roll back.
+
+    The keyed table cannot answer this, since there the last message to arrive wins.
+    """
     return LastLogins.over_table(spark, data_dir, output_dir)

@@ -70,7 +70,11 @@ class FailureAlerts(KeyedStreamJob):
 def stream_address_failure_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The ten-minute windows, one every five minutes, in which an address failed five times."""
+    """The ten-minute windows, one every five minutes, in which an address failed five times.
+
+    An alert is written with the fifth failure, without waiting for its window to close, and is
+    corrected as more arrive.
+    """
     return FailureAlerts.over_table(spark, data_dir, output_dir)
 
 
@@ -163,5 +167,9 @@ class ProbingAlerts(KeyedStreamJob):
 def stream_success_from_probing_address(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Successful logins whose address failed on other accounts in the 30 minutes before."""
+    """Successful logins whose address failed on other accounts in the 30 minutes before.
+
+    This is the moment at which trying out a leaked list pays off. Login times decide, whichever
+    of the two messages arrives first.
+    """
     return ProbingAlerts.over_table(spark, data_dir, output_dir)

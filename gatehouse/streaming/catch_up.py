@@ -36,7 +36,8 @@ class CatchUpLoader:
     def run(self, messages: DataFrame) -> DataFrame:
         """Load what the stream has waiting, and return the ledger: one row per day of sending.
 
-        The source's own limit, such as a topic's ``files_per_batch``, bounds each batch.
+        A topic's stream bounds the size of each batch, so a long backlog is loaded in steps and a
+        failed run keeps those that it finished.
         """
         run_no = (self.ledger.read().agg(F.max("run_no")).first()[0] or 0) + 1
 
@@ -45,7 +46,8 @@ class CatchUpLoader:
             self._first_seen.upsert(accepted(dated), label)
             self._loads.append(_daily_counts(dated).withColumn("run_no", F.lit(run_no)), label)
 
-        start_ingest(messages, self.targets, self._progress, BACKLOG, account_for).awaitTermination()
+        ingest = start_ingest(messages, self.targets, self._progress, BACKLOG, account_for)
+        ingest.awaitTermination()
         self.ledger.replace(self._days())
         return self.ledger.read()
 

@@ -53,5 +53,8 @@ class FirstCopies(StreamJob):
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each distinct payload of the topic once, from its copy with the lowest offset."""
+    """Each distinct payload of the topic once, from its copy with the lowest offset.
+
+    Only payloads that are equal byte for byte are copies. Messages without one are dropped.
+    """
     return FirstCopies.over_table(spark, data_dir, output_dir)

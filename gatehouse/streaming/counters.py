@@ -18,7 +18,12 @@ class HourlyCounts(KeyedStreamJob):
     """
 
     schema = schema_of(
-        hour_start=TIME, country=TEXT, n_attempts=LONG, n_failed=LONG, n_attack=LONG, n_takeovers=LONG
+        hour_start=TIME,
+        country=TEXT,
+        n_attempts=LONG,
+        n_failed=LONG,
+        n_attack=LONG,
+        n_takeovers=LONG,
     )
     keys = ("hour_start", "country")
     order = ("n_attempts",)
@@ -39,7 +44,10 @@ class HourlyCounts(KeyedStreamJob):
 def stream_hourly_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Attempts, failures, attacks and takeovers per hour and country, after the flag defaults."""
+    """Attempts, failures, attacks and takeovers per hour and country, after the flag defaults.
+
+    This feeds a live dashboard: the current hour is included, and past hours are corrected.
+    """
     return HourlyCounts.over_table(spark, data_dir, output_dir)
 
 
@@ -92,5 +100,8 @@ class BusiestAddresses(StreamJob):
 def stream_heavy_hitter_addresses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The addresses behind at least one in 500 accepted messages, as candidates for rate limits."""
+    """The addresses behind at least one in 500 accepted messages, as candidates for rate limits.
+
+    None of them is missed, and a count is too high by at most one in 2000 of all messages.
+    """
     return BusiestAddresses.over_table(spark, data_dir, output_dir)

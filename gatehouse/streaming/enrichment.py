@@ -42,7 +42,10 @@ class EncodedMessages(StreamJob):
 def category_index_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The topic, encoded with dictionaries fitted on the log. The stream never changes them."""
+    """The topic, encoded with dictionaries fitted on the log. The stream never changes them.
+
+    A model's indexes so keep their meaning. When ``n_unknown`` rises, it is time to fit again.
+    """
     folder = output_dir or scratch_folder(spark)
     dictionaries = f"{folder}/dictionaries"
     fit_dictionaries(read_log(spark, data_dir), dictionaries)
@@ -89,6 +92,10 @@ class ContextChecks(StreamJob):
 def stream_stored_context_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Whether each live login's account, network and hour are known to ``stored_logins``."""
+    """Whether each live login's account, network and hour are known to ``stored_logins``.
+
+    The ``verdict`` is the first that applies of ``unknown_user``, ``new_network``, ``new_hour``
+    and ``familiar``. It is a first risk check that needs nothing but the keyed table.
+    """
     stored = read_table(spark, data_dir, "stored_logins")
     return ContextChecks.over_table(spark, data_dir, output_dir, stored=stored)

@@ -42,6 +42,9 @@ def load_export(
 def csv_to_login_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The keyed table that the CSV export gives when it travels the way live traffic does."""
+    """The keyed table that the CSV export gives when it travels the way live traffic does.
+
+    Every stage runs as it does in production, so this also rehearses the whole chain.
+    """
     lines = read_table(spark, data_dir, "login_csv_lines")
     return load_export(lines, output_dir or scratch_folder(spark))

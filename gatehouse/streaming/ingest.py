@@ -107,7 +107,10 @@ def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:
 def topic_to_json_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive every cleaned message as JSON, with nothing rejected, merged or overwritten."""
+    """Archive every cleaned message as JSON, with nothing rejected, merged or overwritten.
+
+    The archive keeps the logins that the keyed table replaces, in a form any tool can read.
+    """
     folder = output_dir or scratch_folder(spark)
     archive, messages = f"{folder}/archive", stream_messages(spark, data_dir)
     start_json_archive(messages, archive, f"{folder}/progress", BACKLOG).awaitTermination()

@@ -27,7 +27,7 @@ class OutcomeReports:
         self.folder = BatchFolder(spark, path, BATCH_REPORT)
 
     def record(self, checked: DataFrame, label: str) -> None:
-        """Report a batch of checked messages. This can serve as the ingest job's ``after_batch``."""
+        """Report a batch of checked messages. This fits the ingest job's ``after_batch``."""
         outcome = F.coalesce("reject_reason", F.lit(ACCEPTED)).alias("outcome")
         counts = checked.groupBy(outcome).agg(
             F.count("*").alias("n_rows"),
@@ -42,7 +42,8 @@ class OutcomeReports:
     def totals(self) -> DataFrame:
         """One row for every outcome, whether or not it occurred, and one for all messages seen."""
         counted_under = F.explode(F.array("outcome", F.lit(SEEN)))
-        listed = self.folder.spark.range(1).select(F.explode(F.lit(list(OUTCOMES))).alias("outcome"))
+        every_outcome = F.explode(F.lit(list(OUTCOMES))).alias("outcome")
+        listed = self.folder.spark.range(1).select(every_outcome)
         return (
             self.folder.read()
             .withColumn("outcome", counted_under)
@@ -66,7 +67,11 @@ def start_outcome_counts(
 
 
 def ingest_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """How many of the topic's messages are accepted, and how many are rejected for each reason."""
+    """How many of the topic's messages are accepted, and how many are rejected for each reason.
+
+    A rise in one reason is the first sign that a sender has changed its format. The totals add up
+    the saved batch reports, in which a replayed batch counts once.
+    """
     folder = output_dir or scratch_folder(spark)
     reports, messages = OutcomeReports(spark, f"{folder}/reports"), stream_messages(spark, data_dir)
     start_outcome_counts(messages, reports, f"{folder}/progress").awaitTermination()

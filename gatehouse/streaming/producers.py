@@ -46,7 +46,11 @@ def start_page_producer(
 
 
 def pages_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the fetched pages, one message per element, and return what the topic then holds."""
+    """Publish the fetched pages, one message per element, and return what the topic then holds.
+
+    Offsets follow the pages' numbers. A page that was served twice is published twice, and a
+    failed or unreadable response publishes nothing.
+    """
     folder = output_dir or scratch_folder(spark)
     topic = FileTopic(spark, f"{folder}/topic")
     pages = stream_table(spark, data_dir, "login_pages", in_order=True)

@@ -53,7 +53,11 @@ def repair_quarantine(targets: LoginTargets) -> DataFrame:
 
 
 def repair_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the topic, then mend the timestamps and addresses of what was quarantined."""
+    """Ingest the topic, then mend the timestamps and addresses of what was quarantined.
+
+    Only the format is mended and nothing is guessed. What is still invalid stays in the
+    quarantine under its ``remaining_reason``.
+    """
     folder = output_dir or scratch_folder(spark)
     topic_to_login_table(spark, data_dir, folder)
     return repair_quarantine(LoginTargets.under(spark, folder))

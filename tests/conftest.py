@@ -12,7 +12,8 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone. This one changes its clocks on 2025-03-09.

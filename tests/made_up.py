@@ -55,8 +55,8 @@ def wire(row: dict) -> dict:
 def message(offset: int, content: dict | bytes | None, sent_at: datetime = START) -> dict:
     """A message that carries a log row, or else the given bytes."""
     payload = json.dumps(wire(content)).encode() if isinstance(content, dict) else content
-    envelope = {"topic": "users_created", "partition_no": 0, "sent_at": sent_at, "timestamp_type": 0}
-    return {"msg_offset": offset, "msg_value": payload} | envelope
+    envelope = {"topic": "users_created", "partition_no": 0, "timestamp_type": 0}
+    return {"msg_offset": offset, "msg_value": payload, "sent_at": sent_at} | envelope
 
 
 def csv_line(row: dict) -> str:
@@ -118,16 +118,21 @@ def _odd_login(random_source: random.Random, row_index: int) -> dict:
         user_id=mostly(pick(users), [None, 100, 101, 102]),
         round_trip_ms=mostly(pick([None, 1.5, 20.0, 300.0]), [float("nan"), 0.0, -1.0, 9e5]),
         ip_text=address,
-        country=mostly(pick(["FI", "FI", "FI", "NA", "US"]), [None, "", "fi", " FI", "É", "\U0001f30d"]),
+        country=mostly(
+            pick(["FI", "FI", "FI", "NA", "US"]), [None, "", "fi", " FI", "É", "\U0001f30d"]
+        ),
         city=mostly("-", [None, 'The "Old", Town', "back\\slash", "Bodø ", "\uff21"]),
         asn=mostly(pick([64512, 64513, 64514]), [None, -1, 64515, 64516, 64517]),
         user_agent_string=mostly(f"Agent/{pick(range(4))}", [None, "", "a\tb", "x" * 9000]),
         browser_and_version=mostly(
-            pick(["Quill 9.1", "Quill 10", "Quill Mobile 13.1.x"]), [None, "", " 7", "Edge", "Quill v2"]
+            pick(["Quill 9.1", "Quill 10", "Quill Mobile 13.1.x"]),
+            [None, "", " 7", "Edge", "Quill v2"],
         ),
         os_and_version=mostly("Pane OS 10", [None, "", "Tux", "pane\u00a0OS"]),
         device_type=mostly(pick(["mobile", "desktop"]), [None, ""]),
-        login_successful=mostly(pick([False] * (7 if address == BUSY_ADDRESS else 1) + [True]), [None]),
+        login_successful=mostly(
+            pick([False] * (7 if address == BUSY_ADDRESS else 1) + [True]), [None]
+        ),
         is_attack_ip=address != "192.0.2.40" and mostly(pick([True, False]), [None]),
         is_account_takeover=mostly(False, [None, True]),
     )

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from gatehouse.cli import main
+from gatehouse.plans.paging import fetch_page
 from gatehouse.schemas import CSV_HEADER, FETCHED_PAGE, LOG_RECORD
 from gatehouse.sinks.login_targets import login_table
 from gatehouse.streaming.counters import HourlyCounts
@@ -24,7 +25,8 @@ def run(spark, tmp_path):
 @pytest.fixture
 def users_in(spark, tmp_path):
     def stored_users(target: str) -> list[int]:
-        return sorted(column_of(login_table(spark, f"{tmp_path}/{target}/logins").read(), "user_id"))
+        table = login_table(spark, f"{tmp_path}/{target}/logins")
+        return sorted(column_of(table.read(), "user_id"))
 
     return stored_users
 
@@ -36,7 +38,7 @@ def export(tmp_path):
     (tmp_path / "export" / "a.csv").write_text("\n".join([CSV_HEADER, *map(csv_line, rows)]))
 
 
-def test_from_the_producers_to_every_consumer(spark, tmp_path, run, users_in):
+def test_from_the_producers_to_every_consumer(spark, tmp_path, run, users_in, capsys):
     page = {"page_no": 0, "body": json.dumps([wire(login(user_id=3))])}
     add_file(tmp_path / "pages", [page], FETCHED_PAGE)
     run("publish-csv --source @export --topic-dir @topic --quarantine @broken --progress @p1")
@@ -46,6 +48,12 @@ def test_from_the_producers_to_every_consumer(spark, tmp_path, run, users_in):
     assert users_in("live") == [1, 3]
     run("repair --target @live")
     assert users_in("live") == [1, 2, 3]
+    run("compact --target @live")
+    assert "live/logins/0000000000_add" in capsys.readouterr().out
+    assert users_in("live") == [1, 2, 3]
+    run("enrich --table @live --topic-dir @topic --target @verdicts")
+    verdicts = spark.read.parquet(f"{tmp_path}/verdicts/output/*")
+    assert column_of(verdicts, "verdict") == ["familiar"] * 2
     run("catch-up --topic-dir @topic --target @daily --batch-limit 5")
     assert users_in("daily") == [1, 3]
     run("archive --topic-dir @topic --target @archive --progress @p4")
@@ -54,17 +62,38 @@ def test_from_the_producers_to_every_consumer(spark, tmp_path, run, users_in):
     assert column_of(HourlyCounts(spark, f"{tmp_path}/hours").read(), "n_attempts") == [2]
 
 
-def test_batch_loads(tmp_path, run, users_in):
+def test_batch_loads(spark, tmp_path, run, users_in):
     run("load-export --source @export --target @loaded --page-size 1")
     assert users_in("loaded") == [1]
     add_file(tmp_path / "log", [login(user_id=4)], LOG_RECORD)
     run("backfill --source @log --target @rebuilt")
     assert users_in("rebuilt") == [4]
+    run("pack-pages --source @export --target @served --page-size 1")
+    assert json.loads(fetch_page(spark, f"{tmp_path}/served/pages", 1))[0]["User ID"] == 2
+    run("merge-export --source @export --log @log --target @merged")
+    assert column_of(spark.read.parquet(f"{tmp_path}/merged/log"), "user_id") == [2]
 
 
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, run, odd_dir, capsys):
     run("list")
     assert "category_index_fit: The dictionaries" in capsys.readouterr().out
     run(f"run category_index_fit --source {odd_dir} --target @fitted")
-    saved, result = (spark.read.parquet(f"{tmp_path}/fitted/{n}") for n in ("dictionaries", "result"))
+    saved = spark.read.parquet(f"{tmp_path}/fitted/dictionaries")
+    result = spark.read.parquet(f"{tmp_path}/fitted/result")
     assert saved.count() == result.count() > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "saved", "offsets"),
+    [
+        ("category_index_fit", "dictionaries", [0, 1]),
+        # The second message has an invalid address, and only accepted ones are scored.
+        ("stream_takeover_scoring", "model", [0]),
+    ],
+)
+def test_what_a_job_saved_can_enrich_a_topic(spark, tmp_path, run, odd_dir, job, saved, offsets):
+    run(f"run {job} --source {odd_dir} --target @fitted")
+    run("publish-csv --source @export --topic-dir @topic --quarantine @broken --progress @p1")
+    run(f"enrich --{saved} @fitted/{saved} --topic-dir @topic --target @enriched")
+    enriched = spark.read.parquet(f"{tmp_path}/enriched/output/*")
+    assert sorted(column_of(enriched, "msg_offset")) == offsets

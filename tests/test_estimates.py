@@ -18,7 +18,8 @@ from tests.made_up import read_rows
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_distinct_users_per_period(spark, request, tables):
     data_dir, periods, first_days = request.getfixturevalue(tables), defaultdict(list), {}
-    log = [row | {"time": parse_time(row["login_timestamp"])} for row in read_rows(data_dir, "login_log")]
+    rows = read_rows(data_dir, "login_log")
+    log = [row | {"time": parse_time(row["login_timestamp"])} for row in rows]
     used = [row for row in log if None not in (row["time"], row["user_id"], row["country"])]
     for row in sorted(used, key=lambda row: row["time"]):
         day, country = row["time"].date(), row["country"]

@@ -28,7 +28,8 @@ def address_like_texts(count: int) -> list[str]:
     def grouped() -> str:
         parts = [pick(groups) for _ in range(pick(range(10)))] + pick([[], [], [dotted()]])
         cut = pick([None, *range(len(parts) + 1)])
-        text = ":".join(parts) if cut is None else f"{':'.join(parts[:cut])}::{':'.join(parts[cut:])}"
+        halves = [parts] if cut is None else [parts[:cut], parts[cut:]]
+        text = "::".join(":".join(half) for half in halves)
         return text + pick([""] * 6 + ["%eth0", "%1.2", "%", "%a%b", "/64"])
 
     return [pick([dotted, grouped, grouped])() for _ in range(count)]
@@ -67,7 +68,8 @@ def test_stored_addresses_wrap_to_signed_32_bits(spark):
         return addresses.to_dotted(addresses.to_unsigned(store(text)))
 
     assert apply(spark, store, stored) == list(stored.values())
-    assert apply(spark, restore, stored) == [*list(stored)[:4], "192.0.2.1", "255.255.255.255", None]
+    restored = [*list(stored)[:4], "192.0.2.1", "255.255.255.255", None]
+    assert apply(spark, restore, stored) == restored
 
 
 def test_login_times_are_strict_and_in_utc(spark):

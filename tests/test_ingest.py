@@ -141,8 +141,8 @@ def test_the_json_archive_takes_each_message_once(spark, site, tmp_path):
     archive = str(tmp_path / "archive")
 
     def run(progress="progress"):
-        query = ingest.start_json_archive(site.topic.stream(), archive, str(tmp_path / progress), BACKLOG)
-        query.awaitTermination()
+        messages, progress = site.topic.stream(), str(tmp_path / progress)
+        ingest.start_json_archive(messages, archive, progress, BACKLOG).awaitTermination()
         return ingest.read_json_archive(spark, archive).count()
 
     site.send(message(0, login()), message(1, login()))

@@ -38,7 +38,8 @@ def rows():
     }
     log = [row | {name: pick(values) for name, values in flags.items()} for row in as_log(pairs)]
     flagged = {"is_attack_ip": True, "is_account_takeover": True}
-    return log + [login(-1, user_id=None, **flagged), login(-2, user_id=777, ip_text="x", **flagged)]
+    invalid = [login(-1, user_id=None, **flagged), login(-2, user_id=777, ip_text="x", **flagged)]
+    return log + invalid
 
 
 def neighbours(rows) -> dict:
@@ -93,7 +94,8 @@ def test_hops_from_takeovers(spark, rows):
                 nearest[user] = min(nearest.get(user, (hops, source)), (hops, source))
             seen |= frontier
             groups = [linked[text] for user in frontier for text in linked.get(user, ())]
-            frontier = {user for group in groups if len(group) <= max_users for user in group} - seen
+            private = [group for group in groups if len(group) <= max_users]
+            frontier = {user for group in private for user in group} - seen
             hops += 1
     expected = [{"user_id": u, "hops": h, "nearest_source": s} for u, (h, s) in nearest.items()]
     assert max(row["hops"] for row in expected) >= 3
@@ -106,7 +108,7 @@ def test_risk_spread(spark, rows, steps):
     linked, sources = neighbours(rows), neighbours(r for r in rows if r["is_account_takeover"])
     risk = start = {node: float(node in sources) for node in linked}
     for _ in range(steps):
-        risk = {n: 0.15 * start[n] + 0.85 * mean(risk[other] for other in linked[n]) for n in linked}
+        risk = {n: 0.15 * start[n] + 0.85 * mean(risk[m] for m in linked[n]) for n in linked}
     expected = [
         {"user_id": n, "is_source": n in sources, "n_addresses": len(linked[n]), "risk": risk[n]}
         for n in linked
@@ -149,16 +151,22 @@ def test_no_similar_pair_is_missed(spark, threshold):
     pairs = [
         (user, number)
         for number in range(150)
-        for user in [-1, *random_source.sample(range(number % 4 * 6, number % 4 * 6 + 12), 3 + number % 10)]
+        for user in [
+            -1,
+            *random_source.sample(range(number % 4 * 6, number % 4 * 6 + 12), 3 + number % 10),
+        ]
     ]
     log = as_log(pairs + [(1000 + number, number) for number in range(40)], login_successful=False)
-    targets = {a: users for a, users in neighbours(log).items() if isinstance(a, str) and len(users) >= 5}
+    linked = neighbours(log)
+    targets = {a: users for a, users in linked.items() if isinstance(a, str) and len(users) >= 5}
     expected = []
     for left, right in combinations(sorted(targets), 2):
         n_shared = len(targets[left] & targets[right])
         similarity = n_shared / len(targets[left] | targets[right])
         if similarity >= threshold:
-            expected.append({"ip_a": left, "ip_b": right, "n_shared": n_shared, "similarity": similarity})
+            expected.append(
+                {"ip_a": left, "ip_b": right, "n_shared": n_shared, "similarity": similarity}
+            )
     assert any(row["similarity"] == threshold for row in expected)
     actual = link_analysis.addresses_with_like_targets(frame(spark, log, LOG_RECORD), threshold)
     assert_same_rows(rows_of(actual), expected)

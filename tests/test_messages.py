@@ -1,6 +1,7 @@
 """Decoding, cleaning and encoding of messages. All damaged payloads here are made up."""
 
 import json
+import random
 
 import pytest
 
@@ -8,7 +9,7 @@ from gatehouse.operators.cleaning import check_messages, clean
 from gatehouse.operators.messages import decode
 from gatehouse.plans.quality import field_types
 from gatehouse.plans.records import encode_log, split_messages
-from gatehouse.schemas import FIELD_COLUMNS, MESSAGE
+from gatehouse.schemas import FIELD_COLUMNS, FIELDS, FLAG, INT, MESSAGE
 from gatehouse.sinks.split import CountMismatchError, require_equal_counts
 from tests.comparing import column_of, rows_of
 from tests.made_up import NO_RECORDS, frame, login, message, wire, write_tables
@@ -64,6 +65,46 @@ def test_a_malformed_payload_gives_only_nulls(spark):
     assert present_fields(spark, *payloads) == [{}] * len(payloads)
 
 
+def damaged_payloads(count: int) -> list[bytes]:
+    """Records in which a few bytes were replaced by pieces of JSON syntax."""
+    random_source = random.Random(19)
+    pieces = [b"", b"NaN", b"null", b"true", b'"ASN": 7,', *(bytes([b]) for b in b'{}[]",:\\ -0\t')]
+    payloads = []
+    for _ in range(count):
+        payload = json.dumps(wire(login(round_trip_ms=None))).encode()
+        for _ in range(random_source.choice([1, 1, 2])):
+            start = random_source.randrange(len(payload) + 1)
+            end = start + random_source.choice([0, 1, 1, 4, 5])
+            payload = payload[:start] + random_source.choice(pieces) + payload[end:]
+        payloads.append(payload)
+    return payloads
+
+
+def readable_fields(payload: bytes) -> dict:
+    try:
+        record = json.loads(payload, parse_constant=json.dumps)
+    except ValueError:
+        return {}
+
+    def typed(value, data_type):
+        if data_type == INT:
+            return value if type(value) is int and -(2**31) <= value < 2**31 else None
+        if data_type == FLAG:
+            return value if type(value) is bool else None
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    record = record if isinstance(record, dict) else {}
+    values = {f.column: typed(record.get(f.wire_name), f.wire_type) for f in FIELDS}
+    return {name: value for name, value in values.items() if value is not None}
+
+
+def test_damaged_payloads_are_read_as_the_standard_library_reads_them(spark):
+    payloads = damaged_payloads(20_000)
+    expected = [readable_fields(payload) for payload in payloads]
+    assert 5000 < expected.count({}) < 15_000
+    assert present_fields(spark, *payloads) == expected
+
+
 def test_a_message_becomes_twelve_clean_columns(spark):
     assert rows_of(clean(check_messages(topic(spark, login(user_id=-(2**62) - 1))))) == [
         {
@@ -126,8 +167,8 @@ def test_encoding_keeps_every_key_and_digit(spark, tmp_path):
 def test_drift_tells_all_json_types_apart(spark):
     payload = (
         b'{"a": "7", "b": 7, "c": 7.0, "d": 1e2, "e": NaN, "f": "NaN", "g": "true", "h": false,'
-        b' "i": null, "j": [], "k": {}, "l": "[]", "m": 1, "m": "\\"", "\\u006e": -%s}' % (b"9" * 50)
-    )
+        b' "i": null, "j": [], "k": {}, "l": "[]", "m": 1, "m": "\\"", "\\u006e": -%s}'
+    ) % (b"9" * 50)
     drift = field_types(topic(spark, payload, payload + b"x")).where("NOT is_declared")
     types = column_of(drift.orderBy("field_name"), "json_type")
     assert " ".join(types) == (

@@ -53,7 +53,9 @@ def by_index(rows, name):
 def roc_area(rows, label, score):
     negatives = sorted(row[score] for row in rows if row[label] is False)
     positives = [row[score] for row in rows if row[label]]
-    wins = sum(bisect_left(negatives, value) + bisect_right(negatives, value) for value in positives)
+    wins = sum(
+        bisect_left(negatives, value) + bisect_right(negatives, value) for value in positives
+    )
     return wins / 2 / len(positives) / len(negatives)
 
 
@@ -93,6 +95,16 @@ def test_attackers_are_recognised_even_at_new_addresses(spark, medium_dir, log,
     assert by_index(again, score) == pytest.approx(by_index(scored, score), abs=1e-6)
 
 
+def test_later_traffic_does_not_shape_the_attacker_model(spark, small_dir, tmp_path):
+    logs = {"all": read_log(spark, small_dir), "cut": without_later(spark, small_dir, "ip_text")}
+    weights = []
+    for name, rows in logs.items():
+        attackers.score_attackers(rows, str(tmp_path / name))
+        model = PipelineModel.load(str(tmp_path / name / "model"))
+        weights.append(model.stages[-1].coefficients.toArray())
+    assert np.allclose(*weights, atol=1e-6)
+
+
 def test_live_scores_rank_takeovers_and_repeat_for_equal_payloads(spark, medium_dir):
     scored = rows_of(takeover.stream_takeover_scoring(spark, medium_dir))
     held_out = [row for row in scored if row["is_held_out"]]
@@ -109,7 +121,9 @@ def test_device_types_are_predicted_from_the_client_texts(spark, medium_dir, log
     assert by_index(filled, "device_type") == by_index(others, "device_type")
     known = [row for row in filled if row["device_type"]]
     assert mean(row["predicted_type"] == row["device_type"] for row in known) >= 0.95
-    assert all(row["filled_type"] == (row["device_type"] or row["predicted_type"]) for row in filled)
+    assert all(
+        row["filled_type"] == (row["device_type"] or row["predicted_type"]) for row in filled
+    )
     assert all(row["predicted_type"] for row in filled)
 
 
@@ -130,6 +144,13 @@ def test_expected_round_trips_beat_the_median(spark, medium_dir, log):
     assert all((row["slowdown"] is None) == (row["measured_ms"] is None) for row in scored)
 
 
+def test_the_saved_round_trip_model_gives_the_same_expectations(spark, odd_dir, tmp_path):
+    scored = rows_of(round_trip.round_trip_model(spark, odd_dir, str(tmp_path)))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    again = rows_of(round_trip.with_expectations(read_log(spark, odd_dir), model))
+    assert by_index(scored, "expected_ms").items() <= by_index(again, "expected_ms").items()
+
+
 @pytest.mark.parametrize(
     ("job", "column", "highest"),
     [
@@ -184,7 +205,8 @@ def test_the_forecast_beats_simple_ones_without_seeing_the_future(spark, medium_
     hours = rows_of(forecast.login_volume_forecast(spark, medium_dir).orderBy("hour_start"))
     starts = [CUT + timedelta(hours=number) for number in range(336)]
     last_week = [counts[start - timedelta(weeks=1)] for start in starts[:168]] * 2
-    assert [(row["hour_start"], row["n_actual"]) for row in hours] == [(s, counts[s]) for s in starts]
+    actual = [(start, counts[start]) for start in starts]
+    assert [(row["hour_start"], row["n_actual"]) for row in hours] == actual
     assert [row["n_last_week"] for row in hours] == last_week
 
     def error(predictions):
@@ -235,5 +257,6 @@ def test_a_campaign_joins_addresses_that_share_no_account(spark):
     assigned = campaigns.assign_campaigns(frame(spark, [*rows, login(8)], LOG_RECORD))
     assert by_index(rows_of(assigned), "campaign_id") == dict(enumerate([0, 0, 0, 0, 4, 5, 6, 7]))
     largest = rows_of(campaigns.summarise_campaigns(assigned).orderBy("campaign_id"))[0]
-    sizes = [largest[name] for name in ("n_attempts", "n_addresses", "n_networks", "n_targeted_users")]
+    counted = ("n_attempts", "n_addresses", "n_networks", "n_targeted_users")
+    sizes = [largest[name] for name in counted]
     assert (sizes, largest["top_client"]) == ([4, 4, 3, 3], "probe 2.0")

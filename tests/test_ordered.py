@@ -11,6 +11,7 @@ from gatehouse.operators.labels import LabelLookup, count_labels
 from gatehouse.operators.latest import latest_per_key
 from gatehouse.operators.skew import HotKeys, salted_join
 from gatehouse.schemas import LONG, TEXT, schema_of
+from gatehouse.scratch import materialize
 from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.made_up import frame
 
@@ -54,6 +55,18 @@ def test_running_aggregates_equal_plain_windows(skewed, keys):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 2])
+def test_a_group_too_small_to_cut_is_still_counted(spark, n_rows):
+    counted = ordered.with_running(spark.range(n_rows), [], ["id"], n=ordered.count_before())
+    assert column_of(counted.orderBy("id"), "n") == list(range(n_rows))
+
+
+def test_hot_groups_are_read_twice_however_many_columns_are_shared(skewed, capsys):
+    counts = {f"n_{name}": ordered.count_before(name) for name in (None, "tag", "amount")}
+    ordered.with_running(materialize(skewed), ["key"], ["time", "id"], **counts).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_a_hot_group_is_shared_between_tasks(skewed):
     counted = ordered.with_running(skewed, ["key"], ["time", "id"], n=ordered.count_before())
     per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("n").alias("n_rows"), F.max("n"))
@@ -94,7 +107,8 @@ def test_a_lookup_gives_the_same_rows_beyond_its_broadcast_limit(skewed):
     entries = count_labels(skewed.where("key != 'z'"), features)
     small, large = (LabelLookup(entries, "n_rows", limit) for limit in (2**20, 0))
     assert [small.n_labels(name) for name in features] == [4, 2, 0]
-    assert_same_rows(*(rows_of(lookup.attach(skewed, features, ["id"])) for lookup in (small, large)))
+    attached = (lookup.attach(skewed, features, ["id"]) for lookup in (small, large))
+    assert_same_rows(*map(rows_of, attached))
 
 
 def test_the_latest_row_wins_whole_in_any_partitioning(skewed):

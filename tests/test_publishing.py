@@ -24,7 +24,7 @@ from tests.made_up import add_file, csv_line, csv_lines, frame, login, message,
 
 
 def payloads(topic):
-    return [json.loads(value) for value in column_of(topic.read().orderBy("msg_offset"), "msg_value")]
+    return list(map(json.loads, column_of(topic.read().orderBy("msg_offset"), "msg_value")))
 
 
 def elements_of(pages):
@@ -49,7 +49,8 @@ def test_pages_hold_the_records_in_line_order(spark, tmp_path):
     texts[500:500] = ["", CSV_HEADER, '1,"cut']
     data_dir = write_tables(tmp_path, login_csv_lines=csv_lines(texts))
     pages = csv_to_pages(spark, data_dir, str(tmp_path)).orderBy("page_no")
-    assert pages.drop("body").collect() == [(0, 1000, 1, 1003), (1, 1000, 1004, 2003), (2, 1, 2004, 2004)]
+    extents = [(0, 1000, 1, 1003), (1, 1000, 1004, 2003), (2, 1, 2004, 2004)]
+    assert pages.drop("body").collect() == extents
     records = [record for body in column_of(pages, "body") for record in json.loads(body)]
     assert records == [wire(row) for row in rows]
     assert json.loads(fetch_page(spark, str(tmp_path / "pages"), 2)) == [wire(rows[-1])]
@@ -79,7 +80,8 @@ def test_pages_are_published_in_order_without_gaps(spark, odd_dir, odd_tables):
     published = rows_of(pages_to_topic(spark, odd_dir).orderBy("msg_offset"))
     expected = list(elements_of(odd_tables["login_pages"]))
     indexes = [e["index"] if isinstance(e, dict) else None for _, _, e in expected]
-    assert [(m["page_no"], m["element_no"], json.loads(m["msg_json"])) for m in published] == expected
+    elements = [(m["page_no"], m["element_no"], json.loads(m["msg_json"])) for m in published]
+    assert elements == expected
     assert [m["msg_offset"] for m in published] == list(range(len(expected)))
     assert [m["row_index"] for m in published] == indexes
     assert {m["topic"] for m in published} == {"users_created"}
@@ -107,7 +109,8 @@ def test_csv_files_are_published_once(spark, tmp_path):
 
     def land_and_publish(*landed):
         for row in landed:
-            (export / f"{row['row_index']}.csv").write_text(f'{CSV_HEADER}\n{csv_line(row)}\n1,"cut')
+            path = export / f"{row['row_index']}.csv"
+            path.write_text(f'{CSV_HEADER}\n{csv_line(row)}\n1,"cut')
         folders = (str(tmp_path / "broken"), str(tmp_path / "progress"))
         query = start_csv_producer(spark, str(export), topic, *folders, files_per_batch=1)
         query.awaitTermination()

@@ -107,7 +107,9 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, t
     assert (len(list(tmp_path.iterdir())), lasting.count()) == (1, 2)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "spark://cluster.example:7077", "local-cluster[2,1,1024]"]
+)
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
@@ -117,3 +119,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_an_existing_folder_is_never_taken_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    table = scratch.LoopTable()
+    first = table.advance(spark.range(5))
+    first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert first_file.exists()
+    assert table.advance(first.where("id > 1")).count() == 3
+    assert not first_file.exists()

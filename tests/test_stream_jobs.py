@@ -62,9 +62,10 @@ def test_batches_and_a_replay_do_not_change_the_output(
 
     messages = odd_tables["login_messages"]
     restart_with(messages[:120])
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patched:
         patched.setattr(BatchFolder, "append", append_then_stop)
-        restart_with(messages[120:-30])
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            restart_with(messages[120:-30])
     expected = run_sql(statement("gatehouse.streaming", STATEMENTS[job_class]), odd_dir)
     assert_same_rows(rows_of(restart_with(messages[-30:])), expected)
 
