@@ -46,7 +46,9 @@ MONITORS = {
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic_name, args.batch_limit)
+        return KafkaTopic(
+            spark, args.kafka, args.topic_name, args.batch_limit, n_partitions=args.partitions
+        )
     return FileTopic(spark, args.topic_dir, args.topic_name, args.batch_limit)
 
 
@@ -183,6 +185,9 @@ def _shared_options() -> dict[str, ArgumentParser]:
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     place.add_argument("--topic-dir", help="folder of Parquet files that stands in for Kafka")
     shared["topic"].add_argument("--topic-name", default=LOGIN_TOPIC)
+    shared["topic"].add_argument(
+        "--partitions", type=int, default=1, help="Kafka partitions to publish over, by user"
+    )
     shared["topic"].add_argument(
         "--batch-limit", type=int, help="most files, or Kafka messages, to read in one batch"
     )
@@ -201,7 +206,7 @@ def build_parser() -> ArgumentParser:
 
     main_job = command("ingest", _ingest, "topic", "target", "progress", "trigger")
     table = main_job.add_mutually_exclusive_group()
-    table.add_argument("--adopt", metavar="PATH", help="Parquet rows that the table starts from")
+    table.add_argument("--adopt", metavar="PATH", help="Parquet rows, one per key, to start from")
     table.add_argument("--cassandra", nargs=3, metavar=("CATALOG", "KEYSPACE", "TABLE"))
     main_job.add_argument("--write-time-base", type=int, default=0, help="see the README")
     command("catch-up", _catch_up, "topic", "target")

@@ -1,8 +1,15 @@
 """The few folder operations the jobs need, on any file system that Spark can reach."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -18,11 +25,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+def measure(spark: SparkSession, path: str) -> Size:
     """The number of files at or under a path, and their size in bytes."""
     system, location = _locate(spark, path)
     summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return Size(summary.getFileCount(), summary.getLength())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -92,7 +92,8 @@ def _block_number(rows: DataFrame, position: Column, hot: HotKeys) -> Column:
         is_passed = F.get(edges, n_passed + step - 1) <= position
         return F.when(is_passed, n_passed + step).otherwise(n_passed)
 
-    # A binary search for the number of edges up to the row.
+    # A binary search for the number of edges up to the row. It is a fold because the optimizer
+    # can inline a chain of projections, whose size then doubles with every step.
     n_steps = max(len(json.loads(as_json)), 1).bit_length()
     steps = [2**power for power in reversed(range(n_steps))]
     return F.when(hot.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance))

@@ -11,6 +11,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Unlike Spark's default timestamp type, this one lets a scan skip files by their times.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every micro-batch runs the same plans, so their compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording each expression's Python call site slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse import files
 from gatehouse.operators.columns import conform_schema
 from gatehouse.operators.latest import latest_per_key
 from gatehouse.sinks.batch_folder import BatchFolder
@@ -16,14 +17,17 @@ class KeyedTable:
 
     ``order`` holds SQL expressions over the row. As the rows themselves decide which one wins,
     batches may come twice or out of turn, and a row takes effect only where it beats the stored
-    one. An upsert writes just its own keys; readers pick the winners, and the batches are merged
-    into one whenever there are more than ``max_batches``.
+    one.
+
+    An upsert writes just its own keys, and readers pick the winners. After every ``merge_every``
+    batches the table is merged into one if it has doubled in size. So however large it is,
+    merging writes at most twice as much as the upserts did.
     """
 
     folder: BatchFolder
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    max_batches: int = 64
+    merge_every: int = 64
 
     def create(self) -> None:
         self.folder.create()
@@ -35,10 +39,12 @@ class KeyedTable:
     def upsert_unique(self, rows: DataFrame, label: str | None = None) -> None:
         """Upsert rows that are known to have distinct keys, which needs no shuffle."""
         self.folder.append(rows, label)
-        if len(self.folder.current()) > self.max_batches:
+        first, *later = self.folder.current()
+        if later and len(later) % self.merge_every == 0 and self._size(*later) >= self._size(first):
             self.compact()
 
     def winners(self, rows: DataFrame) -> DataFrame:
+        """Of any rows with the table's columns, the one that wins each key."""
         return latest_per_key(rows, self.keys, [F.expr(term) for term in self.order])
 
     def read(self) -> DataFrame:
@@ -59,3 +65,6 @@ class KeyedTable:
         """Merge the batches into one, which can be read without a shuffle."""
         if len(self.folder.current()) > 1:
             self.folder.replace(self.read())
+
+    def _size(self, *batches: str) -> int:
+        return sum(files.measure(self.folder.spark, batch).n_bytes for batch in batches)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatehouse.operators.cleaning import accepted, rejected
 from gatehouse.schemas import BYTES, CLEAN_LOGIN, INT, LOGIN_KEY, LONG, TEXT, TIME, schema_of
@@ -52,3 +53,16 @@ class LoginTargets:
         """Write each routed message to the one target it belongs in. Cache the rows first."""
         self.table.upsert(accepted(routed), label)
         self.quarantine.upsert(rejected(routed), label)
+
+    def destinations(self) -> DataFrame:
+        """Each message that Parquet targets hold, with its key or the reason for its rejection.
+
+        After a restart this must equal what an uninterrupted run leaves.
+        """
+        stored = self.table.read().select(
+            "msg_offset", F.lit("table").alias("destination"), *LOGIN_KEY
+        )
+        quarantined = self.quarantine.read().select(
+            "msg_offset", F.lit("quarantine").alias("destination"), "reject_reason"
+        )
+        return stored.unionByName(quarantined, allowMissingColumns=True)

@@ -8,7 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.functions.fields import user_id_to_long
 from gatehouse.operators.columns import conform_schema
+from gatehouse.operators.messages import decode
 from gatehouse.operators.ordered import number_rows
 from gatehouse.schemas import MESSAGE
 from gatehouse.scratch import cached, scratch_scope
@@ -75,8 +77,8 @@ class FileTopic:
 class KafkaTopic:
     """A Kafka topic. This needs Spark's Kafka connector on the class path.
 
-    Offsets order the messages of one partition only, so a topic with several must keep each
-    user's messages in one of them.
+    Offsets order the messages of one partition only. So when messages are published over
+    ``n_partitions``, each user's are kept in one of them.
     """
 
     spark: SparkSession
@@ -84,6 +86,7 @@ class KafkaTopic:
     name: str = LOGIN_TOPIC
     messages_per_batch: int | None = None
     options: dict[str, str] = field(default_factory=dict)
+    n_partitions: int = 1
 
     def create(self) -> None:
         """Nothing to do: Kafka topics are made by the broker on first use, or by its admins."""
@@ -117,7 +120,7 @@ class KafkaTopic:
         Tasks send side by side, so order holds within each task's share of a batch. Kafka
         cannot tell a replayed batch by its label, which is then sent again.
         """
-        with cached(to_kafka_rows(messages)) as rows:
+        with cached(to_kafka_rows(messages, self.n_partitions)) as rows:
             rows.write.save(format="kafka", **self.write_options())
             return rows.count()
 
@@ -143,9 +146,14 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     return conform_schema(renamed, MESSAGE)
 
 
-def to_kafka_rows(messages: DataFrame) -> DataFrame:
-    """Messages as the keyless rows that Spark's Kafka sink takes."""
+def to_kafka_rows(messages: DataFrame, n_partitions: int = 1) -> DataFrame:
+    """Messages as the keyless rows that Spark's Kafka sink takes, in their user's partition."""
+    partition = F.lit(0)
+    if n_partitions > 1:
+        messages = decode(messages, ["user_id"])
+        partition = F.pmod(F.hash(user_id_to_long(F.col("user_id"))), F.lit(n_partitions))
     return messages.select(
         F.col("msg_value").alias("value"),
         F.map_entries(F.col("headers").cast("map<string,binary>")).alias("headers"),
+        partition.alias("partition"),
     )

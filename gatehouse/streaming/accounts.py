@@ -161,8 +161,9 @@ class LastLogins(KeyedStreamJob):
 
     schema = schema_of(CLEAN_LOGIN, login_time=TIME, msg_offset=LONG)
     keys = ("user_id",)
-    # Of equal times the first to arrive stays, so that a resent copy changes nothing.
-    order = ("login_time", "-msg_offset")
+    # Of equal times the first to arrive stays, so that a resent copy changes nothing. The
+    # complement reverses the offsets as a minus would, but cannot overflow.
+    order = ("login_time", "~msg_offset")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         logins = accepted_messages(messages).where(succeeded())

@@ -56,8 +56,8 @@ def topic_to_login_table(
 
 
 def adopt_logins(table: KeyedTable, logins: DataFrame) -> None:
-    """Load rows that were stored elsewhere. Having no offset, they lose to every message."""
-    table.upsert(logins.withColumn("msg_offset", F.lit(None)), label="adopted")
+    """Load the rows of another keyed table, once. Having no offset, they lose to every message."""
+    table.upsert_unique(logins.withColumn("msg_offset", F.lit(None)), label="adopted")
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:

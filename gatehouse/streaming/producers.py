@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gatehouse.functions.fields import user_id_to_long
 from gatehouse.operators.cleaning import accepted, rejected
 from gatehouse.operators.csv_records import parse_lines
 from gatehouse.operators.messages import decode, header, record_json, to_messages
@@ -90,3 +91,10 @@ def start_csv_producer(
 
     lines = stream_csv_lines(spark, export_dir, files_per_batch)
     return start_batches(parse_lines(lines), publish, progress, trigger)
+
+
+def published_records(topic: Topic) -> DataFrame:
+    """Each payload of a topic, beside the fields that an encoder is most likely to damage."""
+    shown = ["row_index", "user_id", "login_timestamp", "country", "user_agent_string"]
+    records = decode(topic.read(), shown).withColumn("user_id", user_id_to_long(F.col("user_id")))
+    return records.select("topic", *shown, F.col("msg_value").cast("string").alias("msg_json"))

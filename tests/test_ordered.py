@@ -67,6 +67,18 @@ def test_hot_groups_are_read_twice_however_many_columns_are_shared(skewed, capsy
     assert capsys.readouterr().out.count("FileScan") == 2
 
 
+def test_a_hot_group_is_cut_finely_enough_for_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    rows = session.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    groups = ordered.OrderedGroups.of(rows, ["key"], ["id"])
+    block = set(groups.blocks.columns) - {"id"}
+    assert groups.blocks.groupBy(*block).count().agg(F.max("count")).first()[0] < 100
+    counted = groups.with_running(n=ordered.count_before()).rows
+    assert counted.where("n = if(key = -1, id DIV 3, 0)").count() == 300_000
+
+
 def test_a_hot_group_is_shared_between_tasks(skewed):
     counted = ordered.with_running(skewed, ["key"], ["time", "id"], n=ordered.count_before())
     per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("n").alias("n_rows"), F.max("n"))

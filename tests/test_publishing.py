@@ -185,3 +185,11 @@ def test_messages_survive_the_shape_of_kafka_rows(spark):
     assert messages.select("msg_offset", "partition_no", "msg_value", "headers").collect() == [
         (9, 2, b"{}", headers) for headers in ({"id": "7"}, {"id": "7"}, None)
     ]
+
+
+def test_a_user_stays_in_one_kafka_partition(spark):
+    logins = [login(user_id=spelled) for user in range(40) for spelled in (user, f" {user}")]
+    messages = frame(spark, [message(*numbered) for numbered in enumerate(logins)], MESSAGE)
+    partitions = column_of(to_kafka_rows(messages, n_partitions=3), "partition")
+    assert partitions[::2] == partitions[1::2]
+    assert set(partitions) == {0, 1, 2}

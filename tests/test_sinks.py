@@ -74,6 +74,15 @@ def test_upserts_keep_the_highest_row_through_compaction(spark, tmp_path):
     assert table.read_matching(spark.range(2).toDF("key")).collect() == [(1, 7, None)]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(BatchFolder(spark, str(tmp_path), ENTRY), ("key",), ("version",), 2)
+    table.upsert(spark.range(5000).selectExpr("id key", "0 version", "md5(string(id)) text"))
+    for version in (1, 2):
+        table.upsert(entries(spark, (1, version, "new")))
+    assert table.folder.superseded() == []
+    assert table.read().where("key = 1").collect() == [(1, 2, "new")]
+
+
 def test_one_date_is_replaced_and_read_alone(spark, tmp_path):
     schema, first, second = schema_of(id=LONG, login_date=DATE), date(2025, 3, 3), date(2025, 3, 4)
     table = DailyTable(BatchFolder(spark, str(tmp_path), schema))
