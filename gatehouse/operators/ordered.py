@@ -190,5 +190,5 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
     for block, first_position, n_rows in sizes:
         shifts[block] = start - first_position
         start += n_rows
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{_BLOCK}]")
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(_BLOCK)]
     return placed.withColumn(name, F.col(_POSITION) + shift).drop(*places)

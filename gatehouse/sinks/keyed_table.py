@@ -20,14 +20,15 @@ class KeyedTable:
     one.
 
     An upsert writes just its own keys, and readers pick the winners. After every ``merge_every``
-    batches the table is merged into one if it has doubled in size. So however large it is,
-    merging writes at most twice as much as the upserts did.
+    upserts the batches are merged into one. A table of more than ``small_bytes`` waits until it
+    has doubled, so that merging writes at most twice as much as the upserts did.
     """
 
     folder: BatchFolder
     keys: tuple[str, ...]
     order: tuple[str, ...]
     merge_every: int = 64
+    small_bytes: int = 2**27
 
     def create(self) -> None:
         self.folder.create()
@@ -39,8 +40,7 @@ class KeyedTable:
     def upsert_unique(self, rows: DataFrame, label: str | None = None) -> None:
         """Upsert rows that are known to have distinct keys, which needs no shuffle."""
         self.folder.append(rows, label)
-        first, *later = self.folder.current()
-        if later and len(later) % self.merge_every == 0 and self._size(*later) >= self._size(first):
+        if self._is_merge_due():
             self.compact()
 
     def winners(self, rows: DataFrame) -> DataFrame:
@@ -66,5 +66,9 @@ class KeyedTable:
         if len(self.folder.current()) > 1:
             self.folder.replace(self.read())
 
-    def _size(self, *batches: str) -> int:
-        return sum(files.measure(self.folder.spark, batch).n_bytes for batch in batches)
+    def _is_merge_due(self) -> bool:
+        batches = self.folder.current()
+        if len(batches) == 1 or (len(batches) - 1) % self.merge_every:
+            return False
+        first, *later = (files.measure(self.folder.spark, batch).n_bytes for batch in batches)
+        return first <= max(self.small_bytes, sum(later))

@@ -13,15 +13,16 @@ from gatehouse.operators.skew import salted_join
 from gatehouse.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from gatehouse.scratch import materialize
 from gatehouse.sinks.batch_folder import BatchFolder
-from gatehouse.streaming.job import KeyedStreamJob
+from gatehouse.sinks.keyed_table import KeyedTable
+from gatehouse.streaming.job import KeyedStreamJob, aggregate_marking_new
 
 
 class FailureAlerts(KeyedStreamJob):
     """Alerts on each sliding window in which an address fails at least ``min_failures`` times.
 
     A stream cannot count distinct values, and a busy address's set of accounts would not fit in
-    one state row. So each failure leaves two marks in a window, one of its own and one that its
-    account repeats, and the marks are counted once their duplicates are dropped.
+    one state row. So the state has a row for each window and one for each account in it, and
+    every batch adds the accounts that are new to a table of all windows.
 
     By default no message is too late. With ``max_lateness``, older windows leave the state.
     """
@@ -47,24 +48,36 @@ class FailureAlerts(KeyedStreamJob):
         self.length = length
         self.slide = slide
         self.max_lateness = max_lateness
+        windows = BatchFolder(spark, f"{folder}/windows", self.schema)
+        self._windows = KeyedTable(windows, self.keys, self.order)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         failures = accepted_messages(messages, ["login_successful"]).where(failed())
         if self.max_lateness is not None:
             failures = failures.withWatermark("login_time", self.max_lateness)
         windowed = failures.withColumn("window", F.window("login_time", self.length, self.slide))
-        mark = F.explode(F.array("msg_offset", F.lit(None))).alias("failure")
-        return (
-            windowed.select("ip_text", "window", "user_id", mark)
-            .dropDuplicates()
-            .groupBy("ip_text", "window")
-            .agg(
-                F.count("failure").alias("n_failures"),
-                F.count_if(F.isnull("failure")).alias("n_users"),
+        account_or_all = F.explode(F.array("user_id", F.lit(None))).alias("user_id")
+        counted = windowed.select("ip_text", "window", account_or_all)
+        return aggregate_marking_new(counted, counted.columns, F.count("*").alias("n_failures"))
+
+    def finish(self, batch: DataFrame, label: str) -> None:
+        bounds = (F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
+        touched = materialize(
+            batch.groupBy("ip_text", *bounds).agg(
+                F.max("n_failures").alias("n_failures"),
+                F.count_if(F.col("is_new") & F.isnotnull("user_id")).alias("n_new_users"),
             )
-            .where(F.col("n_failures") >= self.min_failures)
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
+        is_recent = F.col("window_start") >= touched.agg(F.min("window_start")).scalar()
+        known = self._windows.read_matching(touched.select(*self.keys), is_recent)
+        windows = touched.join(known.select(*self.keys, "n_users"), list(self.keys), "left")
+        windows = windows.withColumn("n_users", F.expr("coalesce(n_users, 0) + n_new_users"))
+        self.table.upsert_unique(windows.where(F.col("n_failures") >= self.min_failures), label)
+        self._windows.upsert_unique(windows, label)
+
+    def is_done(self, label: str) -> bool:
+        # The windows are written last, so that a replay finds them as the batch first did.
+        return self._windows.folder.holds(label)
 
 
 def stream_address_failure_alerts(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.times import hour_of_day
 from gatehouse.operators.cleaning import check_messages
 from gatehouse.schemas import INT, LONG, MESSAGE, TIME, schema_of
-from gatehouse.streaming.job import StreamJob
+from gatehouse.streaming.job import StreamJob, aggregate_marking_new
 
 
 class TopicMirror(StreamJob):
@@ -36,18 +36,15 @@ class FirstCopies(StreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         checked = check_messages(messages.where("msg_value IS NOT NULL"), ["row_index"])
-        payloads = checked.withColumn("batch_time", F.current_timestamp()).groupBy(
-            F.unhex(F.sha2("msg_value", 256)).alias("digest"),
-            "row_index",
-            "user_id",
-            hour_of_day(F.col("login_time")).alias("login_hour"),
-        )
-        # A batch emits the payloads it touched. Those seen in no other batch are the new ones.
-        return payloads.agg(
+        digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+        hour = hour_of_day(F.col("login_time")).alias("login_hour")
+        payloads = aggregate_marking_new(
+            checked,
+            [digest, "row_index", "user_id", hour],
             F.min("msg_offset").alias("msg_offset"),
             F.min_by("sent_at", "msg_offset").alias("sent_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        ).where("is_new")
+        )
+        return payloads.where("is_new")
 
 
 def stream_drop_resends(

@@ -1,8 +1,10 @@
 """The common shape of the jobs that keep one output up to date from the message stream."""
 
+from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,18 @@ from gatehouse.sources.tables import stream_messages
 from gatehouse.streaming.runner import BACKLOG, Trigger, start_batches
 
 
+def aggregate_marking_new(
+    stream: DataFrame, keys: Sequence[str | Column], *aggregates: Column
+) -> DataFrame:
+    """Aggregate a stream for update mode, with ``is_new`` for groups that no earlier batch had.
+
+    Unlike a stream's ``dropDuplicates``, this reduces a group's rows before they are shuffled.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*aggregates, is_new)
+
+
 class StreamJob:
     """A job whose output, progress and state live under one folder, and which appends rows.
 

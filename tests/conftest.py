@@ -1,12 +1,15 @@
 """A session that is set up to expose mistakes, and the tables that tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from gatehouse.catalog import jobs
 from gatehouse.scratch import SHARED_FOLDER_SETTING
 from gatehouse.session import build_session
 from tests import made_up
+from tests.comparing import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +55,22 @@ def odd_dir(odd_tables, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def job_rows(request, spark):
+    """The rows of the job ``name`` on the folder ``tables``, for tests with those parameters.
+
+    One job on tiny tables leaves most cores idle, so a module's jobs are started side by side.
+    """
+    catalog, pool, results = jobs(), ThreadPoolExecutor(4), {}
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return rows_of(catalog[name](spark, data_dir))
+
+    for test in request.session.items:
+        if test.module is request.module and "job_rows" in test.fixturenames:
+            name, tables = (test.callspec.params[key] for key in ("name", "tables"))
+            results[name, tables] = pool.submit(run, name, request.getfixturevalue(tables))
+    yield lambda name, tables: results[name, tables].result()
+    pool.shutdown(cancel_futures=True)

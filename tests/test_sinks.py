@@ -75,7 +75,8 @@ def test_upserts_keep_the_highest_row_through_compaction(spark, tmp_path):
 
 
 def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = KeyedTable(BatchFolder(spark, str(tmp_path), ENTRY), ("key",), ("version",), 2)
+    folder = BatchFolder(spark, str(tmp_path), ENTRY)
+    table = KeyedTable(folder, ("key",), ("version",), merge_every=2, small_bytes=10_000)
     table.upsert(spark.range(5000).selectExpr("id key", "0 version", "md5(string(id)) text"))
     for version in (1, 2):
         table.upsert(entries(spark, (1, version, "new")))

@@ -70,6 +70,31 @@ def test_batches_and_a_replay_do_not_change_the_output(
     assert_same_rows(rows_of(restart_with(messages[-30:])), expected)
 
 
+@pytest.mark.parametrize("job_class", [FailureAlerts, ProbingAlerts, StreakAlerts])
+def test_a_batch_that_was_written_to_both_tables_can_be_replayed(
+    spark, odd_dir, odd_tables, tmp_path, job_class
+):
+    class Interrupted(job_class):
+        def finish(self, batch, label):
+            super().finish(batch, label)
+            raise InterruptedError("power cut")
+
+    folder, messages = str(tmp_path / "job"), odd_tables["login_messages"]
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        feed(Interrupted(spark, folder), tmp_path, messages[:400])
+    expected = run_sql(statement("gatehouse.streaming", STATEMENTS[job_class]), odd_dir)
+    assert_same_rows(rows_of(feed(job_class(spark, folder), tmp_path, messages[400:])), expected)
+
+
+def test_resent_failures_do_not_grow_the_state(spark, tmp_path):
+    copies = [at(offset, 0, login_successful=False) for offset in range(500)]
+    job = FailureAlerts(spark, str(tmp_path / "job"))
+    query = job.start(FileTopic(spark, add_file(tmp_path / "topic", copies)).stream())
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 4
+    assert job.read().select("n_failures", "n_users").collect() == [(500, 1)] * 2
+
+
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
     job = Sessions(spark, str(tmp_path / "job"))
 
