@@ -2,7 +2,8 @@
 
 A sortie is what one address does with one client on one day. Two sorties are tied when they
 agree on a clue, and a campaign is everything that is tied together. Each clue combines several
-traits, since a network, a client or an hour alone is shared by unrelated attackers.
+traits, since a network, a client or an hour alone is shared by unrelated attackers. For the same
+reason an account that is attacked all the time is no clue, though its attempts still count.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,24 +12,38 @@ from pyspark.sql import functions as F
 from gatehouse.functions.addresses import ip_version, subnet_of
 from gatehouse.functions.aggregates import most_frequent, sum_where
 from gatehouse.functions.fields import browser_name, from_attacker, succeeded
-from gatehouse.functions.times import HOUR, slot_of
+from gatehouse.functions.times import DAY, HOUR, slot_of
 from gatehouse.operators.graph import connected_components
 from gatehouse.operators.log_rows import timed_attempts
 from gatehouse.operators.skew import salted_join
 from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sources.tables import read_log
 
+# An account is everybody's target if it is attacked on most days, and on more than this many.
+MIN_STANDING_DAYS = 7
+
+
+def _standing_targets(attacks: DataFrame) -> DataFrame:
+    """The accounts that are always under attack, such as the one for unknown user names."""
+    days = attacks.select("user_id", slot_of(F.col("login_time"), DAY).alias("day")).distinct()
+    half_of_all = days.agg(F.count_distinct("day") / 2).scalar()
+    is_standing = F.col("count") > F.greatest(half_of_all, F.lit(MIN_STANDING_DAYS))
+    standing = days.groupBy("user_id").count().where(is_standing)
+    return standing.select("user_id", F.lit(True).alias("is_standing_target"))
+
 
 def _clues() -> Column:
     """The clues an attempt leaves, as hashes. A clue with a missing trait ties nothing."""
-    client, target = F.col("browser_and_version"), F.col("user_id")
-    network, subnet = F.col("asn"), subnet_of(F.col("ip_text"))
-    hour = slot_of(F.col("login_time"), HOUR)
-    combinations = [("same machines and tool", subnet, client)]
-    # An attempt also counts for the next hour, so that the turn of an hour parts nothing.
-    for when in (hour, hour + 1):
-        combinations.append(("same network, tool and time", network, browser_name(), when))
-        combinations.append(("same target, tool and time", target, client, when))
+    client, network = F.col("browser_and_version"), F.col("asn")
+    subnet = subnet_of(F.col("ip_text"))
+    target = F.when(F.isnull("is_standing_target"), F.col("user_id"))
+    combinations = []
+    # An attempt also counts for the next hour and week, so that their turn parts nothing.
+    for ahead in (0, 1):
+        hour, week = (slot_of(F.col("login_time"), width) + ahead for width in (HOUR, 7 * DAY))
+        combinations.append(("same machines, tool and week", subnet, client, week))
+        combinations.append(("same network, tool and hour", network, browser_name(), hour))
+        combinations.append(("same target, tool and hour", target, client, hour))
     clues = (
         F.when(F.isnotnull(F.concat(*traits)), F.xxhash64(F.lit(kind), *traits))
         for kind, *traits in combinations
@@ -46,7 +61,8 @@ def assign_campaigns(log: DataFrame) -> DataFrame:
     sortie = F.xxhash64("ip_text", "browser_and_version", "login_date").alias("node")
     attacks = materialize(attacks.select(*details, succeeded().alias("login_successful"), sortie))
 
-    clues = materialize(attacks.select("node", F.explode(_clues()).alias("clue")).distinct())
+    marked = salted_join(attacks, _standing_targets(attacks), ["user_id"], ["row_index"], "left")
+    clues = materialize(marked.select("node", F.explode(_clues()).alias("clue")).distinct())
     # Each sortie is tied to just one other with the same clue, which connects them all.
     anchors = clues.groupBy("clue").agg(F.min("node").alias("neighbour"))
     ties = salted_join(clues, anchors, ["clue"], ["node"]).where("node != neighbour")

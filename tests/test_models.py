@@ -260,3 +260,20 @@ def test_a_campaign_joins_addresses_that_share_no_account(spark):
     counted = ("n_attempts", "n_addresses", "n_networks", "n_targeted_users")
     sizes = [largest[name] for name in counted]
     assert (sizes, largest["top_client"]) == ([4, 4, 3, 3], "probe 2.0")
+
+
+def test_an_account_that_is_attacked_every_day_ties_no_campaigns(spark):
+    def attack(day: int, source: int, target: int) -> dict:
+        return login(
+            2 * day + source,
+            ip_text=f"10.{day}.{source}.1",
+            asn=source,
+            login_timestamp=stamp(START + timedelta(days=day)),
+            user_id=target,
+            is_attack_ip=True,
+        )
+
+    # Two made-up attackers a day share one target, which is the same on all days but the last.
+    rows = [attack(day, source, target=day // 9) for day in range(10) for source in (0, 1)]
+    assigned = rows_of(campaigns.assign_campaigns(frame(spark, rows, LOG_RECORD)))
+    assert by_index(assigned, "campaign_id") == {index: min(index, 18) for index in range(20)}
