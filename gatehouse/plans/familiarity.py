@@ -6,12 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions.aggregates import sum_where
 from gatehouse.functions.fields import browser_name, os_name
-from gatehouse.operators.columns import rows_of
 from gatehouse.operators.labels import LabelLookup, count_labels
 from gatehouse.operators.log_rows import successful_logins
 from gatehouse.operators.ordered import OrderedGroups, count_before
+from gatehouse.operators.thresholds import count_by_threshold
 from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 
@@ -63,41 +62,23 @@ def unfamiliar_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_challenges(log: DataFrame) -> DataFrame:
     """One row for each rule that challenges the logins with at least ``min_new`` new features."""
-    is_takeover, n_new = F.col("is_account_takeover"), F.col("n_new")
-    thresholds = range(len(_context()) + 1)
-
-    def per_threshold(condition: Column) -> Column:
-        return F.array(*(F.count_if(condition & (n_new >= least)) for least in thresholds))
-
-    users = (
-        mark_new_context(log, "is_account_takeover")
-        .groupBy("user_id")
-        .agg(
-            per_threshold(F.lit(True)).alias("logins"),
-            per_threshold(is_takeover).alias("takeovers"),
-            per_threshold(~is_takeover).alias("owner_logins"),
-        )
+    is_takeover = F.col("is_account_takeover")
+    challenged = count_by_threshold(
+        mark_new_context(log, "is_account_takeover"),
+        {least: F.col("n_new") >= least for least in range(len(_context()) + 1)},
+        logins=F.lit(True),
+        takeovers=is_takeover,
+        owner_logins=~is_takeover,
     )
-
-    def total(name: str, least: int) -> Column:
-        return sum_where(F.lit(True), F.col(name)[least])
-
-    def rate(name: str, least: int) -> Column:
-        return F.try_divide(total(name, least), total(name, 0))
-
-    rules = (
-        {
-            "min_new": F.lit(least),
-            "n_challenged": total("logins", least),
-            "n_takeovers_caught": total("takeovers", least),
-            "n_owner_challenges": total("owner_logins", least),
-            "n_owners_bothered": F.count_if(F.col("owner_logins")[least] > 0),
-            "catch_rate": rate("takeovers", least),
-            "false_alarm_rate": rate("owner_logins", least),
-        }
-        for least in thresholds
+    return challenged.selectExpr(
+        "threshold AS min_new",
+        "logins.n_rows AS n_challenged",
+        "takeovers.n_rows AS n_takeovers_caught",
+        "owner_logins.n_rows AS n_owner_challenges",
+        "owner_logins.n_users AS n_owners_bothered",
+        "takeovers.share AS catch_rate",
+        "owner_logins.share AS false_alarm_rate",
     )
-    return users.agg(rows_of(*rules))
 
 
 def challenge_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions.aggregates import sum_where
 from gatehouse.functions.fields import failed, from_attacker, succeeded
 from gatehouse.functions.times import millis
-from gatehouse.operators.columns import rows_of
 from gatehouse.operators.log_rows import account_attempts
 from gatehouse.operators.ordered import sum_before, with_running
+from gatehouse.operators.thresholds import count_by_threshold
 from gatehouse.sources.tables import read_log
 
 FAILURE_LIMITS = (3, 5, 10, 20)
@@ -39,30 +38,22 @@ def backtest_lockouts(
 ) -> DataFrame:
     """One row per limit, for the rule that refuses an attempt after that many recent failures."""
     is_takeover = F.col("is_account_takeover")
-    kinds = {
-        "n_refused": F.lit(True),
-        "n_attacks_refused": from_attacker(),
-        "n_takeovers_stopped": is_takeover,
-        "n_owner_logins_refused": succeeded() & ~is_takeover,
-    }
-
-    def per_limit(kind: Column) -> Column:
-        return F.array(*(F.count_if(kind & (F.col("n_recent") >= limit)) for limit in limits))
-
-    users = (
-        with_recent_failures(account_attempts(log), look_back)
-        .groupBy("user_id")
-        .agg(*(per_limit(kind).alias(name) for name, kind in kinds.items()))
+    refused = count_by_threshold(
+        with_recent_failures(account_attempts(log), look_back),
+        {limit: F.col("n_recent") >= limit for limit in limits},
+        attempts=F.lit(True),
+        attacks=from_attacker(),
+        takeovers=is_takeover,
+        owner_logins=succeeded() & ~is_takeover,
     )
-    rules = (
-        {
-            "max_failures": F.lit(limit),
-            **{name: sum_where(F.lit(True), F.col(name)[place]) for name in kinds},
-            "n_owners_locked_out": F.count_if(F.col("n_owner_logins_refused")[place] > 0),
-        }
-        for place, limit in enumerate(limits)
+    return refused.selectExpr(
+        "threshold AS max_failures",
+        "attempts.n_rows AS n_refused",
+        "attacks.n_rows AS n_attacks_refused",
+        "takeovers.n_rows AS n_takeovers_stopped",
+        "owner_logins.n_rows AS n_owner_logins_refused",
+        "owner_logins.n_users AS n_owners_locked_out",
     )
-    return users.agg(rows_of(*rules))
 
 
 def lockout_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
