@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,16 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _scores(profiled: DataFrame, model: PipelineModel) -> DataFrame:
+    judged = with_score(profiled, model, _features(), "opinion")
+    return judged.fillna(0, ["n_labelled", "n_flagged"]).select(
+        "row_index",
+        LABEL,
+        (F.col("n_labelled") == 0).alias("is_new_address"),
+        F.expr("(n_flagged + opinion) / (n_labelled + 1)").alias("attack_score"),
+    )
+
+
 def score_attackers(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Train on the earlier logins and score the later. Model, scores and quality are saved.
 
@@ -66,27 +77,28 @@ def score_attackers(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_
     goes into its training. Where the address has labelled rows of its own, the model's opinion
     counts as one more of them.
     """
-    attempts, later, features = timed_attempts(log), is_held_out(held_out_from), _features()
+    attempts, later = timed_attempts(log), is_held_out(held_out_from)
     profiles = write_and_read(_address_profiles(attempts, later), f"{folder}/addresses")
     hot = HotKeys.find(log, "ip_text")
     training = _with_profiles(attempts.where(~later), profiles.where("NOT is_later"), hot)
-    model = fit_classifier(training, LABEL, features, f"{folder}/model")
+    model = fit_classifier(training, LABEL, _features(), f"{folder}/model")
 
     held_out = _with_profiles(attempts.where(later), profiles, hot)
-    judged = with_score(held_out, model, features, "opinion")
-    scored = judged.fillna(0, ["n_labelled", "n_flagged"]).select(
-        "row_index",
-        LABEL,
-        (F.col("n_labelled") == 0).alias("is_new_address"),
-        F.expr("(n_flagged + opinion) / (n_labelled + 1)").alias("attack_score"),
-    )
-    scored = write_and_read(scored, f"{folder}/scores")
+    scored = write_and_read(_scores(held_out, model), f"{folder}/scores")
     kind = F.when(F.col("is_new_address"), "new addresses").otherwise("known addresses")
     subsets = F.explode(F.array(F.lit("all"), kind))
     report_quality(ranking_quality(scored, LABEL, "attack_score", subsets), folder)
     return scored
 
 
+def rescore_attackers(log: DataFrame, folder: str, since: date) -> DataFrame:
+    """Score a grown log's logins ``since`` a date with the model that is saved in ``folder``."""
+    attempts, later = timed_attempts(log), is_held_out(since)
+    profiles, hot = _address_profiles(attempts, later), HotKeys.find(log, "ip_text")
+    model = PipelineModel.load(f"{folder}/model")
+    return _scores(_with_profiles(attempts.where(later), profiles, hot), model)
+
+
 def attack_ip_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -83,17 +83,26 @@ def _history_features() -> dict[str, Column]:
     }
 
 
+def _scores(attempts: DataFrame, model: PipelineModel) -> DataFrame:
+    scored = with_score(attempts, model, _history_features(), "takeover_score")
+    return scored.select("row_index", LABEL, "takeover_score")
+
+
 def score_takeovers(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Train on the earlier logins and score the later. Model, scores and quality are saved."""
-    attempts, features = materialize(_with_history(log)), _history_features()
-    later = is_held_out(held_out_from)
-    model = fit_classifier(attempts.where(~later), LABEL, features, f"{folder}/model")
-    scored = with_score(attempts.where(later), model, features, "takeover_score")
-    scored = write_and_read(scored.select("row_index", LABEL, "takeover_score"), f"{folder}/scores")
+    attempts, later = materialize(_with_history(log)), is_held_out(held_out_from)
+    model = fit_classifier(attempts.where(~later), LABEL, _history_features(), f"{folder}/model")
+    scored = write_and_read(_scores(attempts.where(later), model), f"{folder}/scores")
     report_quality(ranking_quality(scored, LABEL, "takeover_score", F.lit("all")), folder)
     return scored
 
 
+def rescore_takeovers(log: DataFrame, folder: str, since: date) -> DataFrame:
+    """Score a grown log's logins ``since`` a date with the model that is saved in ``folder``."""
+    model = PipelineModel.load(f"{folder}/model")
+    return _scores(_with_history(log).where(is_held_out(since)), model)
+
+
 def takeover_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

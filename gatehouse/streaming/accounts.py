@@ -89,7 +89,8 @@ class StreakAlerts(StreamJob):
     """Appends an alert when a success ends a streak of failures, in the order of arrival.
 
     Each account's open streak is kept in a table. It enters the next batch as a single failure
-    that counts for all of its own, so batches must come in offset order.
+    that counts for all of its own, so batches must come in offset order. The job stops if a batch
+    reaches back before the end of an open streak.
     """
 
     schema = schema_of(
@@ -117,13 +118,20 @@ class StreakAlerts(StreamJob):
 
     def finish(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
-            carried = self._open_streaks.read_matching(batch.select("user_id"))
+            carried = self._carried_into(batch)
             streaks = materialize(_streaks(batch.unionByName(carried.where("n_failures > 0"))))
         ended = streaks.where(F.col("is_ended") & (F.col("n_failures") >= self.min_failures))
         self.output.append(ended, label)
         still_open = F.when(F.col("is_ended"), 0).otherwise(F.col("n_failures"))
         self._open_streaks.upsert(streaks.withColumn("n_failures", still_open), label)
 
+    def _carried_into(self, batch: DataFrame) -> DataFrame:
+        firsts = batch.groupBy("user_id").agg(F.min("msg_offset").alias("next_offset"))
+        carried = self._open_streaks.read_matching(batch.select("user_id")).join(firsts, "user_id")
+        complaint = F.format_string("message %d arrived after %d", "next_offset", "msg_offset")
+        in_order = F.assert_true(F.col("msg_offset") < F.col("next_offset"), complaint).isNull()
+        return carried.where(in_order).drop("next_offset")
+
     def is_done(self, label: str) -> bool:
         # The streaks are written last, so that a replay finds them as the batch first did.
         return self._open_streaks.folder.holds(label)

@@ -73,6 +73,8 @@ def test_takeovers_are_recognised_without_their_flags(spark, medium_dir, log, tm
     reported = spark.read.parquet(str(tmp_path / "quality")).first().roc_area
     assert reported == pytest.approx(roc_area(scored, label, score), abs=1e-3)
     assert len(PipelineModel.load(str(tmp_path / "model")).stages) == 2
+    rescored = takeover.rescore_takeovers(read_log(spark, medium_dir), str(tmp_path), CUT.date())
+    assert by_index(rows_of(rescored), score) == by_index(scored, score)
 
     blind = without_later(spark, medium_dir, label).withColumn("row_index", -F.col("row_index"))
     again = rows_of(takeover.score_takeovers(blind, str(tmp_path / "blind")))
@@ -89,6 +91,8 @@ def test_attackers_are_recognised_even_at_new_addresses(spark, medium_dir, log,
     assert roc_area(scored, label, score) >= 0.9
     assert roc_area([row for row in scored if row["is_new_address"]], label, score) >= 0.7
     assert spark.read.parquet(str(tmp_path / "quality")).count() == 3
+    rescored = attackers.rescore_attackers(read_log(spark, medium_dir), str(tmp_path), CUT.date())
+    assert by_index(rows_of(rescored), score) == by_index(scored, score)
 
     blind = without_later(spark, medium_dir, label, "is_account_takeover")
     again = rows_of(attackers.score_attackers(blind, str(tmp_path / "blind")))

@@ -86,6 +86,14 @@ def test_a_batch_that_was_written_to_both_tables_can_be_replayed(
     assert_same_rows(rows_of(feed(job_class(spark, folder), tmp_path, messages[400:])), expected)
 
 
+def test_a_batch_out_of_order_stops_the_streak_alerts(spark, tmp_path):
+    job = StreakAlerts(spark, str(tmp_path / "job"))
+    feed(job, tmp_path, [at(offset, 0, login_successful=False) for offset in (1, 3, 4)])
+    with pytest.raises(StreamingQueryException, match="message 2 arrived after 4"):
+        feed(job, tmp_path, [at(2, 0), at(5, 0)])
+    assert job.read().isEmpty()
+
+
 def test_resent_failures_do_not_grow_the_state(spark, tmp_path):
     copies = [at(offset, 0, login_successful=False) for offset in range(500)]
     job = FailureAlerts(spark, str(tmp_path / "job"))
