@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatehouse.llm.corpus import read_table, settle
 
 _N_FOLDS = 5
+_NEWTON_STEPS = 30
 
 
 def is_held_out() -> Column:
@@ -35,6 +36,34 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def fit_logistic(
+    inputs: np.ndarray,
+    targets: np.ndarray | float,
+    shares: np.ndarray,
+    penalty: float,
+    offsets: np.ndarray | float = 0.0,
+) -> np.ndarray:
+    """The weights of least logistic loss, by Newton's method. Steps that overshoot are halved."""
+
+    def loss(weights: np.ndarray) -> float:
+        logits = inputs @ weights + offsets
+        misfit = shares @ (np.logaddexp(0, logits) - targets * logits)
+        return misfit + penalty * weights @ weights / 2
+
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chance = sigmoid(inputs @ weights + offsets)
+        slope = inputs.T @ (shares * (chance - targets)) + penalty * weights
+        curvature = (inputs.T * (shares * chance * (1 - chance))) @ inputs
+        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
+        if slope @ step < 1e-12:
+            break
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights -= step
+    return weights
+
+
 @dataclass(frozen=True)
 class LabelledSample:
     """A bounded choice of ``doc_id`` and ``label``, and how many there were of label 0 and 1."""

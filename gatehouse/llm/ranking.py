@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.corpus import map_values, read_table, settle, utf8
-from gatehouse.llm.labelled import LabelledSample, sigmoid, training_labels, verdicts
+from gatehouse.llm.labelled import LabelledSample, fit_logistic, training_labels, verdicts
 from gatehouse.llm.text_counts import byte_counts, count_text
 
 MIN_SCORE = 0.3
@@ -25,7 +25,6 @@ MAX_PER_LABEL = 10_000
 _CUT_LOGIT = math.log(MIN_SCORE / (1 - MIN_SCORE))
 _N_PAIRS = 60_000
 _PENALTY = 1e-3
-_NEWTON_STEPS = 30
 _QUANTILE_LEVELS = np.linspace(0, 1, 10_001)
 # Strengths are counted in this many bins per unit, up to this size, which bounds their histogram.
 _BINS_PER_UNIT, _MAX_STRENGTH = 64, 128
@@ -62,31 +61,10 @@ def text_features(text: bytes) -> np.ndarray:
     return np.concatenate([np.sqrt(_IN_CLASS @ n_by_byte / max(len(text), 1)), of_words])
 
 
-def _fit_logistic(inputs: np.ndarray, targets, shares: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights of least logistic loss, by Newton's method. Steps that overshoot are halved."""
-
-    def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return shares @ (np.logaddexp(0, logits) - targets * logits) + penalty * weights @ weights / 2
-
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chance = sigmoid(inputs @ weights)
-        slope = inputs.T @ (shares * (chance - targets)) + penalty * weights
-        curvature = (inputs.T * (shares * chance * (1 - chance))) @ inputs
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
-        if slope @ step < 1e-12:
-            break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-    return weights
-
-
 def fit_strengths(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
     """The feature weights under which the rows ``winners`` most likely beat the rows ``losers``."""
     shares = np.full(len(winners), 1 / len(winners))
-    return _fit_logistic(features[winners] - features[losers], 1.0, shares, _PENALTY)
+    return fit_logistic(features[winners] - features[losers], 1.0, shares, _PENALTY)
 
 
 def _preference_pairs(is_good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +96,7 @@ class Ranker:
         targets = np.abs(is_good - 1 / (n_alike + 2))
         shares = np.where(is_good, good_share, 1 - good_share) / n_alike
         inputs = np.stack([features @ weights, np.ones(len(rows))], axis=1)
-        scale, offset = _fit_logistic(inputs, targets, shares, 1e-9)
+        scale, offset = fit_logistic(inputs, targets, shares, 1e-9)
         strengths = inputs @ [scale, offset]
         bad, good = np.sort(strengths[~is_good]), np.sort(strengths[is_good])
         return cls(weights * scale, offset, bad, good, good_share)
