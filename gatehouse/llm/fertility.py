@@ -6,6 +6,7 @@ of all its documents that pass the base rules.
 """
 
 import unicodedata
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 from functools import partial
@@ -98,7 +99,7 @@ class _Meter:
         self._is_fallback[: self._n_pieces] = self._pieces.is_byte(list(range(self._n_pieces)))
         for token, rank in byte_ranks.items():
             self._is_fallback[self._n_pieces + rank] = token.decode(errors="ignore").encode() != token
-        self._ids, self._scripts = Memo(self._word_ids), Memo(_script_of)
+        self._ids, self._scripts = Memo(self._word_ids, max_entries=2**19), Memo(_script_of)
 
     def __call__(self, text: bytes) -> tuple:
         words, n_by_byte = text.split(), byte_counts(text)
@@ -116,7 +117,7 @@ class _Meter:
             part = chars[start : start + _WORD_PART_CHARS]
             ids += self._pieces.encode(part)
             ids += [self._n_pieces + rank for rank in self._bytes.encode_ordinary(f" {part}")]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def _main_script(self, text: bytes, n_by_byte: np.ndarray) -> str:
         letters = Counter(none=0, latin=n_by_byte[65:91].sum() + n_by_byte[97:123].sum())
