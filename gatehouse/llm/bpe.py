@@ -10,6 +10,8 @@ import base64
 import heapq
 import struct
 from collections.abc import Mapping
+from itertools import repeat
+from operator import add
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ ID_BYTES = 4
 # A match always ends where white space follows anything else, whatever stands further off.
 _SURE_BOUNDARY = r"(?<=\S)\s"
 _LEAF_BYTES = 8
+_SCANNED_BYTES = 128
+_NO_RANK = 2**32
 _LEAF_CHARS = 2**14
 _LEAF_IDS = 2**12
 
@@ -46,8 +50,8 @@ class Codec:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split, self._boundary = regex.compile(SPLIT_PATTERN), regex.compile(_SURE_BOUNDARY)
-        self._merged = Memo(self._merge, max_entries=2**16)
-        self._encoded = Memo(self._encode_match)
+        self._merged = Memo(self._merge)
+        self._encoded = Memo(self._encode_match, max_entries=2**19)
 
     def encode(self, text: str) -> bytes:
         """Halve the text where matches end. There, a join is plain concatenation."""
@@ -92,6 +96,22 @@ class Codec:
 
     def _merge(self, data: bytes) -> tuple[bytes, ...]:
         """Merge the neighbours of lowest rank, leftmost first, until no two form a token."""
+        if len(data) > _SCANNED_BYTES:
+            return self._merge_by_heap(data)
+        parts, rank_of = list(struct.unpack(f"{len(data)}c", data)), self._ranks.get
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(_NO_RANK)), _NO_RANK]
+        while (lowest := min(ranks)) < _NO_RANK:
+            place = ranks.index(lowest)
+            token = parts[place] = parts[place] + parts.pop(place + 1)
+            del ranks[place]
+            if place:
+                ranks[place - 1] = rank_of(parts[place - 1] + token, _NO_RANK)
+            if place + 1 < len(parts):
+                ranks[place] = rank_of(token + parts[place + 1], _NO_RANK)
+        return tuple(parts)
+
+    def _merge_by_heap(self, data: bytes) -> tuple[bytes, ...]:
+        """The same merges for a wide window, where scanning for each would take quadratic time."""
         size, rank_of = len(data), self._ranks.get
         end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
         pairs = ((rank_of(data[n : n + 2]), n, n + 1, n + 2) for n in range(size - 1))
