@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gatehouse.scratch import materialize
+from gatehouse.scratch import scratch_folder, write_and_read
 
 # Words lie between ASCII white space, which is also where ``bytes.split`` cuts.
 SPACE = r"[\x20\x09-\x0D]"
@@ -34,7 +34,7 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a shared scratch table, and free the shuffle files that led to it.
 
     Spark would keep those until some later garbage collection, and each can be as large as
@@ -44,7 +44,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return write_and_read(rows, f"{folder or scratch_folder(rows.sparkSession)}/rows")
     finally:
         settings.set(_FREE_SHUFFLES, before)
 

@@ -26,6 +26,7 @@ from gatehouse.llm.bwt import SYMBOL, Shards, transform
 from gatehouse.llm.corpus import map_values, read_table, settle, utf8
 from gatehouse.llm.segments import SEGMENT, Cutter
 from gatehouse.operators.skew import salted_join
+from gatehouse.scratch import scratch_folder, scratch_scope
 
 MIN_BYTES = 100
 BUCKET_BYTES = 2**16
@@ -186,7 +187,8 @@ def _covered_spans(steps: list[dict], window: int) -> list[tuple[int, int]]:
 
 def _spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     shared = settle(_shared_segments(texts, window, _anchor_lengths(window)[0]))
-    stand_ins = _spread_stand_ins(_with_bytes(shared, texts), window, bucket_bytes * _MAX_OVERLOAD)
+    segments = settle(_with_bytes(shared, texts))
+    stand_ins = _spread_stand_ins(segments, window, bucket_bytes * _MAX_OVERLOAD)
     rivals = stand_ins.where("recurs OR load IS NOT NULL")
     merged = _merged_repeats(_shard_transforms(rivals, bucket_bytes), window)
 
@@ -208,14 +210,17 @@ def _spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("at", "by"))).alias("steps"))
     )
     spans = map_values(F.col("steps"), lambda: partial(_covered_spans, window=window), _SPANS)
-    return settle(steps.select(*_TEXT_KEY, spans.alias("spans")))
+    return steps.select(*_TEXT_KEY, spans.alias("spans"))
 
 
 def _rows_and_spans(docs: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
     """Each document as one struct ``row``, beside its ``spans``."""
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    spans = _spans(docs.select(*_text_key(), utf8("text").alias("bytes")), min_bytes, bucket_bytes)
+    texts = docs.select(*_text_key(), utf8("text").alias("bytes"))
+    lasting = scratch_folder(docs.sparkSession)
+    with scratch_scope():
+        spans = settle(_spans(texts, min_bytes, bucket_bytes), lasting)
     rows = docs.select(*_text_key(), F.struct("*").alias("row"))
     joined = rows.join(spans, list(_TEXT_KEY), "left")
     return joined.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
