@@ -139,8 +139,10 @@ def _filled_slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     index, n_full = F.col("index"), F.expr(f"source_size div {recipe.block_words}")
     key = F.xxhash64("origin", "pass_no", F.lit(recipe.seed))
     n_before = F.col("pass_no") * F.col("source_size") + index * recipe.block_words
-    return (
-        drawn.select("*", F.posexplode("slots").alias("nth", "slot"))
+    # Written out, the slots have a known size. Spark would take them to be as few as their counts.
+    return settle(
+        drawn.repartition(shuffle_width(counts.sparkSession), "origin", "shard")
+        .select("*", F.posexplode("slots").alias("nth", "slot"))
         .withColumn("pass_no", F.expr("(first_draw + nth) div n_blocks"))
         .withColumn("index", F.expr("(first_draw + nth) % n_blocks"))
         .select(
