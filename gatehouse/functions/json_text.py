@@ -1,5 +1,6 @@
 """JSON parsing that is strict about syntax and tolerant about field types."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,35 +14,57 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 _VARIANT_KINDS = {INT: "BIGINT", LONG: "BIGINT", FLAG: "BOOLEAN"}
 
+# A text that no sender can know, and so cannot imitate.
+_SECRET = secrets.token_hex(8)
+
+# The parser writes a decimal out anew, which changes those with an exponent, a last digit of zero,
+# a very large or small size, or more digits than a double holds.
+_FRAGILE_DECIMAL = r"[:,\[]\s*+-?(?:[\d.]++[eE]|\d++\.\d+0\b|\d{8,}+\.|0\.000|(?=[\d.]{17})\d++\.)"
+_DECIMAL = (
+    r"(?<=[:,\[\s])-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,\]}])"
+)
+_UP_TO_DECIMAL = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_DECIMAL})[^"])*+)({_DECIMAL})'
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
+def _shielded(text: Column) -> Column:
+    """JSON text with its decimals wrapped in strings, which the parser leaves as they are."""
+    return F.regexp_replace(text, _UP_TO_DECIMAL, f'$1"{_SECRET}$2"')
+
+
+def _unshielded(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"?{_SECRET}([-+.\deE]+)"?', "$1")
+
+
 def parse_strictly(text: Column, data_type: DataType) -> Column:
     """The text as ``data_type``; null unless it is one well-formed JSON value that fits.
 
-    On its own ``from_json`` stops after the first value and overlooks what follows. Embedding
-    the text in a two-element array makes it read to the end. Bare NaN is allowed.
+    On its own ``from_json`` stops after the first value and overlooks what follows. So the text is
+    embedded as the only element of an array, in an object under a secret name that ends with a
+    secret key. A text that closes any of these gives itself away. Bare NaN is allowed.
     """
-    embedded = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    envelope = schema_of(values=ArrayType(data_type), unreadable=TEXT)
-    parsed = F.from_json(embedded, envelope, _OPTIONS)
+    embedded = F.concat(F.lit(f'{{"{_SECRET}":{{"":['), text, F.lit(f'],"{_SECRET}":null}}}}'))
+    envelope = schema_of(**{_SECRET: MapType(TEXT, ArrayType(data_type))}, unreadable=TEXT)
 
     def only_value(result: Column) -> Column:
-        is_whole = result["unreadable"].isNull() & (F.size(result["values"]) == 2)
-        return F.when(is_whole, result["values"][0])
+        values = result[_SECRET][""]
+        is_whole = (F.map_keys(result[_SECRET]) == F.lit(["", _SECRET])) & (F.size(values) == 1)
+        return F.when(result["unreadable"].isNull() & is_whole, values[0])
 
-    return _let(parsed, only_value)
+    return _let(F.from_json(embedded, envelope, _OPTIONS), only_value)
 
 
 def decode_json(payload: Column, schema: StructType) -> Column:
     """A UTF-8 JSON object as a struct of text, integer and boolean fields.
 
     An absent or mistyped field is null and the others survive; a payload that is no object
-    gives only nulls. Text fields take any value, as its JSON text. Only a payload that does
-    not fit the schema is parsed a second time, to sort out its fields one by one.
+    gives only nulls. Text fields take any value, as its JSON text, numbers as they were sent.
+    Only a payload that does not fit the schema, or has a decimal that parsing would change, has its
+    fields sorted out one by one.
     """
     text = payload.cast("string")
     types = {field.name: field.dataType for field in schema}
@@ -49,14 +72,15 @@ def decode_json(payload: Column, schema: StructType) -> Column:
 
     def if_it_fits(value: Column, data_type: DataType) -> Column:
         if data_type == TEXT:
-            return value
+            return _unshielded(value)
         fits = F.schema_of_variant(value) == _VARIANT_KINDS[data_type]
         return F.when(fits, value.try_cast(data_type))
 
     def salvage(record: Column) -> Column:
         return F.struct(*(if_it_fits(record[name], types[name]).alias(name) for name in types))
 
-    return F.coalesce(parse_strictly(text, schema), _let(parse_strictly(text, untyped), salvage))
+    plain = F.when(~text.rlike(_FRAGILE_DECIMAL), parse_strictly(text, schema))
+    return F.coalesce(plain, _let(parse_strictly(_shielded(text), untyped), salvage))
 
 
 def encode_json(record: Column) -> Column:
@@ -70,10 +94,16 @@ def array_length(text: Column) -> Column:
 
 
 def array_elements(text: Column) -> Column:
-    """The JSON text of each element of a complete JSON array; null for any other text.
+    """The JSON text of each element of a complete JSON array; null for any other text."""
+    exact = _let(_shielded(text), lambda shielded: F.transform(_elements(shielded), _unshielded))
+    return F.when(text.rlike(_FRAGILE_DECIMAL), exact).otherwise(_elements(text))
+
+
+def _elements(text: Column) -> Column:
+    """Parsing strips the quotes of string elements, and they are put back.
 
-    Parsing strips the quotes of string elements. Where there may be such elements, the array is
-    parsed again with all its strings emptied, which makes them stand out.
+    Where there may be such elements, the array is parsed again with all its strings emptied, which
+    makes them stand out.
     """
     emptied = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '""'), ArrayType(TEXT))
     may_mimic_object = text.contains('"{') | text.contains("\\u007")
