@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _GROUP = "[0-9A-Fa-f]{1,4}"
-_ZONE = r"(?:%[^%/\p{IsWhite_Space}]+)?"
+_ZONE = "(?:%[^%/]+)?"
 _OCTET_SHIFTS = (24, 16, 8, 0)
 
 

@@ -2,7 +2,7 @@
 -- The flags are defaulted; the columns named sent_... hold them as they came.
 WITH texts AS (
     SELECT DISTINCT ip_text,
-        regexp_replace(ip_text, '%[^%/\s]+$', '') AS address,
+        regexp_replace(ip_text, '%[^%/]+$', '') AS address,
         regexp_extract(address, '(?:^|:)((?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d))$', 1) AS dotted,
         if(dotted = '', address, address[:-len(dotted) - 1] || '0:0') AS undotted,
         string_split(undotted, '::') AS halves,

@@ -46,10 +46,16 @@ def test_addresses_agree_with_the_standard_library(spark):
 
 
 def test_padding_ports_and_brackets_are_no_address(spark):
-    texts = [None, "", "1.2.3.4\n", " 1.2.3.4", "1.2.3.4:80", "[::1]", "16909060", "fe80::1%lan0 "]
+    texts = [None, "", "1.2.3.4\n", " 1.2.3.4", "1.2.3.4:80", "[::1]", "16909060", "fe80::1 %lan0"]
     assert apply(spark, addresses.ip_version, texts) == [None] * len(texts)
 
 
+def test_a_zone_may_hold_white_space(spark):
+    texts = ["fe80::1%eth0 ", "::1%\n", "::ffff:192.0.2.1%a b:c"]
+    assert apply(spark, addresses.ip_version, texts) == [6] * 3
+    assert apply(spark, addresses.ip_to_long, texts) == [None, 1, 281473902969345]
+
+
 def test_stored_addresses_wrap_to_signed_32_bits(spark):
     stored = {
         "0.0.0.0": 0,
