@@ -2,11 +2,14 @@
 
 A sortie is what one address does with one client on one day. Two sorties are tied when they
 agree on a clue, and a campaign is everything that is tied together. Each clue combines several
-traits, since a network, a client or an hour alone is shared by unrelated attackers. For the same
-reason an account that is attacked all the time is no clue, though its attempts still count.
+traits, since a network, a client or an hour alone is shared by unrelated attackers. Sharing an hour
+counts only if that hour stands out from the weeks around it, so busy networks and popular targets
+tie nothing by chance, however dense the traffic or long the log.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.addresses import ip_version, subnet_of
@@ -19,36 +22,43 @@ from gatehouse.operators.skew import salted_join
 from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sources.tables import read_log
 
-# An account is everybody's target if it is attacked on most days, and on more than this many.
-MIN_STANDING_DAYS = 7
-
-
-def _standing_targets(attacks: DataFrame) -> DataFrame:
-    """The accounts that are always under attack, such as the one for unknown user names."""
-    days = attacks.select("user_id", slot_of(F.col("login_time"), DAY).alias("day")).distinct()
-    half_of_all = days.agg(F.count_distinct("day") / 2).scalar()
-    is_standing = F.col("count") > F.greatest(half_of_all, F.lit(MIN_STANDING_DAYS))
-    standing = days.groupBy("user_id").count().where(is_standing)
-    return standing.select("user_id", F.lit(True).alias("is_standing_target"))
-
-
-def _clues() -> Column:
-    """The clues an attempt leaves, as hashes. A clue with a missing trait ties nothing."""
-    client, network = F.col("browser_and_version"), F.col("asn")
-    subnet = subnet_of(F.col("ip_text"))
-    target = F.when(F.isnull("is_standing_target"), F.col("user_id"))
-    combinations = []
-    # An attempt also counts for the next hour and week, so that their turn parts nothing.
-    for ahead in (0, 1):
-        hour, week = (slot_of(F.col("login_time"), width) + ahead for width in (HOUR, 7 * DAY))
-        combinations.append(("same machines, tool and week", subnet, client, week))
-        combinations.append(("same network, tool and hour", network, browser_name(), hour))
-        combinations.append(("same target, tool and hour", target, client, hour))
-    clues = (
-        F.when(F.isnotnull(F.concat(*traits)), F.xxhash64(F.lit(kind), *traits))
-        for kind, *traits in combinations
-    )
-    return F.array_compact(F.array(*clues))
+# An hour is compared with the hours up to a week from it, but for the nearest, which may belong to
+# the same campaign.
+FARTHEST_HOURS, NEAREST_HOURS = 168, 12
+# It stands out if at most this many of them have even this share of its sorties.
+MAX_RIVAL_HOURS, RIVAL_SHARE = 4, 0.25
+
+
+def _traits(kind: str, *traits: Column | str) -> Column:
+    """A hash of some traits, or null if one is missing."""
+    return F.when(F.isnotnull(F.concat(*traits)), F.xxhash64(F.lit(kind), *traits))
+
+
+def _sightings(attacks: DataFrame, width: timedelta, *traits: Column) -> DataFrame:
+    """Each sortie's ``traits`` by time ``slot``, and by the next so that its turn parts nothing."""
+    slot = slot_of(F.col("login_time"), width)
+    timed = attacks.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    return timed.select("node", "slot", F.explode(F.array(*traits)).alias("traits")).dropna().distinct()
+
+
+def _outstanding(sightings: DataFrame) -> DataFrame:
+    """The hours in which some traits stand out. The windows hold at most a row per hour."""
+    by_hour = Window.partitionBy("traits").orderBy("slot")
+    earlier = F.collect_list("count").over(by_hour.rangeBetween(-FARTHEST_HOURS, -NEAREST_HOURS))
+    later = F.collect_list("count").over(by_hour.rangeBetween(NEAREST_HOURS, FARTHEST_HOURS))
+    hours = sightings.groupBy("traits", "slot").count().withColumn("others", F.concat(earlier, later))
+    rivals = F.filter("others", lambda n_sorties: n_sorties >= RIVAL_SHARE * F.col("count"))
+    return hours.where(F.size(rivals) <= MAX_RIVAL_HOURS).select("traits", "slot")
+
+
+def _clues(attacks: DataFrame) -> DataFrame:
+    """The ``clue`` hashes that each sortie, as a ``node``, leaves."""
+    client, subnet = "browser_and_version", subnet_of(F.col("ip_text"))
+    machines = _sightings(attacks, 7 * DAY, _traits("machines and tool", subnet, client))
+    network = _traits("network and tool", "asn", browser_name())
+    hourly = materialize(_sightings(attacks, HOUR, network, _traits("target and tool", "user_id", client)))
+    telling = salted_join(hourly, _outstanding(hourly), ["traits", "slot"], ["node"], "left_semi")
+    return machines.unionByName(telling).select("node", F.xxhash64("traits", "slot").alias("clue"))
 
 
 def assign_campaigns(log: DataFrame) -> DataFrame:
@@ -61,8 +71,7 @@ def assign_campaigns(log: DataFrame) -> DataFrame:
     sortie = F.xxhash64("ip_text", "browser_and_version", "login_date").alias("node")
     attacks = materialize(attacks.select(*details, succeeded().alias("login_successful"), sortie))
 
-    marked = salted_join(attacks, _standing_targets(attacks), ["user_id"], ["row_index"], "left")
-    clues = materialize(marked.select("node", F.explode(_clues()).alias("clue")).distinct())
+    clues = materialize(_clues(attacks))
     # Each sortie is tied to just one other with the same clue, which connects them all.
     anchors = clues.groupBy("clue").agg(F.min("node").alias("neighbour"))
     ties = salted_join(clues, anchors, ["clue"], ["node"]).where("node != neighbour")

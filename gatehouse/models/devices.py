@@ -2,22 +2,20 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.models.training import HELD_OUT_FROM, MAX_ITERATIONS, is_held_out, report_quality
+from gatehouse.functions.aggregates import most_frequent
+from gatehouse.models.training import HELD_OUT_FROM, is_held_out, report_quality
 from gatehouse.operators.log_rows import with_login_time
+from gatehouse.operators.skew import salted_join
 from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sources.tables import read_log
 
 CLIENT_FIELDS = ("user_agent_string", "browser_and_version", "os_and_version")
 
-# The model chooses among the most frequent types, so that stray values cannot inflate it.
-MAX_TYPES = 32
-N_HASHED_WORDS = 2**13
+# Every word is taken to have been seen this often with every type.
+SMOOTHING = 0.01
 
 
 def _words() -> Column:
@@ -27,29 +25,43 @@ def _words() -> Column:
     return F.sort_array(F.array_distinct(words)).alias("words")
 
 
-def _predict_types(training: DataFrame, others: DataFrame, model_path: str) -> DataFrame:
-    clients = training.groupBy("device_type", *CLIENT_FIELDS).count()
-    examples = materialize(
-        clients.groupBy("device_type", _words()).agg(F.sum("count").alias("weight"))
+def _likeliest_types(examples: DataFrame, clients: DataFrame) -> DataFrame:
+    """The ``likeliest_type`` for each set of ``words``, by naive Bayes over the known ones."""
+    word = F.explode("words").alias("word")
+    sizes = examples.groupBy("device_type").agg(F.sum("weight").alias("n_of_type"))
+    counts = examples.select("*", word).groupBy("word", "device_type").agg(F.sum("weight").alias("n"))
+    counts = salted_join(materialize(counts), sizes, ["device_type"], ["word"])
+    seen = salted_join(clients.select("words", word), counts, ["word"], ["words"])
+    n_known = F.size(F.collect_set("word").over(Window.partitionBy("words")))
+    if_all_unseen = F.log("n_of_type") - n_known * F.log(F.col("n_of_type") / SMOOTHING + 2)
+    scored = (
+        seen.withColumn("base", if_all_unseen)
+        .groupBy("words", "device_type")
+        .agg(F.round(F.max("base") + F.sum(F.log1p(F.col("n") / SMOOTHING)), 6).alias("score"))
     )
+    best = F.min_by("device_type", F.struct(-F.col("score"), "device_type"))
+    return scored.groupBy("words").agg(best.alias("likeliest_type"))
+
+
+def _predict_types(training: DataFrame, others: DataFrame, model_path: str) -> DataFrame:
+    """A client gets the usual type of exactly its words, else the likeliest, else the commonest.
+
+    The model is a table of counts, so it holds any number of types.
+    """
+    counted = training.groupBy("device_type", *CLIENT_FIELDS).count()
+    examples = counted.groupBy("device_type", _words()).agg(F.sum("count").alias("weight"))
+    examples = write_and_read(examples, model_path)
+    usual_type = most_frequent(F.col("device_type"), F.col("weight"))
     per_type = examples.groupBy("device_type").agg(F.sum("weight").alias("weight"))
-    weights = dict(per_type.orderBy(F.desc("weight"), "device_type").take(MAX_TYPES))
-    types = F.lit(list(weights)).cast("array<string>")
-    if len(weights) < 2:
-        return others.withColumn("predicted_type", F.get(types, 0))
-
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=N_HASHED_WORDS)
-    learner = LogisticRegression(
-        weightCol="weight",
-        standardization=False,
-        regParam=1 / sum(weights.values()),
-        maxIter=MAX_ITERATIONS,
-    )
-    labelled = examples.withColumn("label", F.array_position(types, F.col("device_type")) - 1)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(weights))
-    model = Pipeline(stages=[hasher, learner, namer]).fit(labelled.where("label >= 0"))
-    model.save(model_path)
-    return model.transform(others.select("*", _words()))
+    commonest = F.lit(per_type.agg(usual_type).first()[0])
+
+    rows = materialize(others.select("row_index", "device_type", _words()))
+    usual = examples.groupBy("words").agg(usual_type.alias("usual_type"))
+    clients = materialize(rows.select("words").distinct().join(usual, "words", "left"))
+    guessed = _likeliest_types(examples, clients.where("usual_type IS NULL"))
+    predicted = F.coalesce("usual_type", "likeliest_type", commonest).alias("predicted_type")
+    types = clients.join(guessed, "words", "left").select("words", predicted)
+    return salted_join(rows, types, ["words"], ["row_index"])
 
 
 def impute_devices(log: DataFrame, folder: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:

@@ -12,20 +12,22 @@ from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 
 
-def forecast_traffic(
-    log: DataFrame, start: date = HELD_OUT_FROM, weeks_ahead: int = 2, weeks_back: int = 8
-) -> DataFrame:
+def forecast_traffic(log: DataFrame, start: date = HELD_OUT_FROM, weeks_ahead: int = 2) -> DataFrame:
     """Forecast the hours from ``start`` on from those before it, beside what really happened.
 
     An hour's forecast is the mean of two medians of the past: that of its hour of the week, and
     the steadier one of its hour on all working days or all weekend days. Medians keep past
-    attack waves out of the forecast.
+    attack waves out of the forecast. All history counts, but for weeks without a single login,
+    which are gaps in the log.
     """
     origin, hour, count = slot_of(midnight(start), HOUR), F.col("hour"), F.col("count")
     hours_since_start = (slot_of(F.col("login_time"), HOUR) - origin).alias("hour")
     counts = materialize(timed_attempts(log).groupBy(hours_since_start).count())
     first_hour = counts.agg(F.min(hour)).first()[0]
-    calendar = log.sparkSession.range(-weeks_back * HOURS_PER_WEEK, weeks_ahead * HOURS_PER_WEEK)
+    logged_weeks = counts.select(F.floor(hour / HOURS_PER_WEEK)).where(hour < 0)
+    weeks = log.sparkSession.range(-1, weeks_ahead).union(logged_weeks).distinct()
+    week_start = F.col("id") * HOURS_PER_WEEK
+    calendar = weeks.select(F.explode(F.sequence(week_start, week_start + HOURS_PER_WEEK - 1)))
     series = calendar.toDF("hour").join(counts, "hour", "left").fillna(0)
     series = series.withColumn("hour_start", slot_start(origin + hour, HOUR))
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from sys import float_info
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -26,10 +27,6 @@ from gatehouse.sources.tables import read_log
 # What is expected of every login when there is no measurement to learn from.
 FALLBACK_MS = 100.0
 
-# Time-outs are not typical of a network, so no measurement counts as more than this many
-# natural-log units, a factor of about 55, away from the overall median.
-MAX_LOG_RATIO = 4.0
-
 
 def _features() -> dict[str, Column]:
     return {
@@ -39,21 +36,22 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _clamped(log_ratio: str) -> str:
-    return f"greatest({-MAX_LOG_RATIO}D, least({MAX_LOG_RATIO}D, {log_ratio}))"
-
-
 def _fit(measured: DataFrame, median_ms: float, path: str) -> PipelineModel:
-    """Learn how far each kind of login lies from the median. The model gives ``expected_ms``."""
+    """Learn how far each kind of login lies from the median. The model gives ``expected_ms``.
+
+    A kind enters by its own median, which time-outs do not move. Rounding the logarithms bounds
+    the values that this has to count.
+    """
     described = with_features(measured, _features())
-    log_ratio = F.expr(_clamped(f"ln(measured_ms) - ln({median_ms!r}D)"))
+    log_ratio = F.round(F.log("measured_ms") - math.log(median_ms), 2)
     examples = described.groupBy(*feature_columns(_features())).agg(
-        F.avg(log_ratio).alias("label"), F.count("*").alias("weight")
+        F.median(log_ratio).alias("label"), F.count("*").alias("weight")
     )
     # One blank example at the median keeps the fit defined if there is no other.
     prior = measured.sparkSession.range(1).selectExpr("0D AS label", "1 AS weight")
     examples = examples.unionByName(prior, allowMissingColumns=True)
-    expected_ms = f"{median_ms!r}D * exp({_clamped('prediction')})"
+    # Only the range of a double limits a prediction.
+    expected_ms = f"greatest({float_info.min}D, least({float_info.max}D, {median_ms}D * exp(prediction)))"
     in_ms = SQLTransformer(statement=f"SELECT *, {expected_ms} AS expected_ms FROM __THIS__")
     return fit_linear(LinearRegression(), examples, path, then=[in_ms])
 

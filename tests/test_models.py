@@ -1,6 +1,7 @@
 """The models are accurate on held-out traffic, and do not peek at what they predict."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
@@ -281,3 +282,58 @@ def test_an_account_that_is_attacked_every_day_ties_no_campaigns(spark):
     rows = [attack(day, source, target=day // 9) for day in range(10) for source in (0, 1)]
     assigned = rows_of(campaigns.assign_campaigns(frame(spark, rows, LOG_RECORD)))
     assert by_index(assigned, "campaign_id") == {index: min(index, 18) for index in range(20)}
+
+
+@pytest.mark.parametrize("n_strays", [2000, 20_000])
+def test_campaigns_are_found_in_dense_unrelated_traffic(spark, n_strays):
+    rng = random.Random(n_strays)
+    # Made-up attacks, each from a subnet of its own: campaign, minute, network and tool.
+    attacks = [(None, rng.uniform(0, 30_000), rng.randrange(10), rng.randrange(4)) for _ in range(n_strays)]
+    attacks += [(n, 3000 * n + rng.uniform(0, 150), n, n % 4) for n in range(1, 9) for _ in range(120)]
+    rows = [
+        login(
+            place,
+            ip_text=f"10.{place // 256}.{place % 256}.1",
+            asn=network,
+            browser_and_version=f"tool{tool} {rng.randrange(3)}",
+            login_timestamp=stamp(START + timedelta(minutes=minute)),
+            user_id=rng.choice([0, rng.randrange(n_strays)]),
+            is_attack_ip=True,
+        )
+        for place, (_, minute, network, tool) in enumerate(attacks)
+    ]
+    found = by_index(rows_of(campaigns.assign_campaigns(frame(spark, rows, LOG_RECORD))), "campaign_id")
+    planted = {place: attack[0] for place, attack in enumerate(attacks) if attack[0]}
+
+    def n_pairs(groups):
+        return sum(n * (n - 1) for n in Counter(groups).values())
+
+    n_right = n_pairs((planted[place], found[place]) for place in planted)
+    assert n_right >= 0.85 * n_pairs(found.values())
+    assert n_right >= 0.95 * n_pairs(planted.values())
+
+
+def test_any_number_of_device_types_is_learnt(spark, tmp_path):
+    names = [first + second for first in "abcdefgh" for second in "vwxyz"]
+    rows = [
+        login(login_timestamp=stamp(time), device_type=name, user_agent_string=f"{name} {word}")
+        for name in names
+        for time, word in ((START, "old"), (CUT, "old"), (CUT, "unseen"))
+    ]
+    filled = rows_of(devices.impute_devices(frame(spark, rows, LOG_RECORD), str(tmp_path)))
+    assert [row["predicted_type"] == row["device_type"] for row in filled] == [True] * 80
+
+
+def test_old_history_shapes_the_forecast(spark):
+    hours = range(8 * 168 + 1, 19 * 168 + 1)
+    rows = [login(login_timestamp=stamp(CUT - timedelta(hours=hour))) for hour in hours] * 2
+    predicted = rows_of(forecast.forecast_traffic(frame(spark, rows, LOG_RECORD)))
+    assert [row["forecast"] for row in predicted] == [2.0] * 336
+
+
+def test_a_very_slow_network_is_not_slow_by_its_own_standard(spark, tmp_path):
+    delays = [(1, 20.0)] * 600 + [(2, 2000.0)] * 200 + [(1, 9e6)] * 50
+    rows = [login(asn=network, round_trip_ms=delay) for network, delay in delays]
+    rows += [row | {"login_timestamp": stamp(CUT)} for row in (rows[0], rows[600])]
+    scored = rows_of(round_trip.expect_round_trips(frame(spark, rows, LOG_RECORD), str(tmp_path)))
+    assert [row["slowdown"] for row in scored] == pytest.approx([1, 1], abs=0.05)
