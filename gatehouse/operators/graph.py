@@ -4,14 +4,12 @@ Accounts and addresses with very many links are salted in every join. Loops of u
 write each step to a scratch table, which cuts the lineage and survives a lost executor.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import rows_of
 from gatehouse.operators.skew import HotKeys, salted_join
-from gatehouse.scratch import LoopTable, materialize
+from gatehouse.scratch import GrowingTable, LoopTable, materialize
 
 USER, ADDRESS = "user_id", "ip_text"
 _OTHER_SIDE = {USER: ADDRESS, ADDRESS: USER}
@@ -85,19 +83,21 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable user's ``hops`` from the source users, and the lowest source that near.
 
-    This is a breadth-first search. The addresses must be private ones, with few users each.
+    This is a breadth-first search. The addresses must be private ones, with few users each. Both
+    frontiers of a step are written, so Spark knows their size and sends small ones to the links.
     """
     hubs = HotKeys.find(links, USER)
     source = F.min("nearest_source").alias("nearest_source")
-    levels = [materialize(sources.select(USER, F.col(USER).alias("nearest_source")))]
-    while not levels[-1].isEmpty():
-        addresses = hubs.join(links, levels[-1], [ADDRESS]).groupBy(ADDRESS).agg(source)
-        reached = links.join(addresses, ADDRESS).groupBy(USER).agg(source)
+    found = GrowingTable(sources.selectExpr(USER, "0 AS hops", f"{USER} AS nearest_source"))
+    previous, addresses, hops = found.newest, LoopTable(), 0
+    while not (frontier := found.newest).isEmpty():
+        hops += 1
+        passed = addresses.advance(hubs.join(links, frontier, [ADDRESS]).groupBy(ADDRESS).agg(source))
+        reached = links.join(passed, ADDRESS).groupBy(USER).agg(F.lit(hops).alias("hops"), source)
         # Links run both ways, so a neighbour that is not new lies in one of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:]).select(USER)
-        levels.append(materialize(reached.join(known, USER, "left_anti")))
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered).select(USER, "hops", "nearest_source")
+        found.add(reached.join(previous.union(frontier), USER, "left_anti"))
+        previous = frontier
+    return found.read()
 
 
 def spread_risk(links: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -124,15 +124,34 @@ def spread_risk(links: DataFrame, steps: int, damping: float) -> DataFrame:
 
 
 def dense_core(links: DataFrame, min_links: int) -> DataFrame:
-    """The links that remain when nodes with fewer than ``min_links`` are removed over and over."""
-    hubs = {side: HotKeys.find(links, side) for side in _OTHER_SIDE}
-    n_links, remaining = hubs[USER].n_rows, LoopTable()
-    settled_sides = 0
-    side = ADDRESS
-    while settled_sides < len(hubs):
-        weak = links.groupBy(side).count().where(F.col("count") < min_links).select(side)
-        links = remaining.advance(hubs[side].join(links, weak, [_OTHER_SIDE[side]], "left_anti"))
-        n_before, n_links = n_links, links.count()
-        settled_sides = settled_sides + 1 if n_links == n_before else 1
-        side = _OTHER_SIDE[side]
-    return links
+    """The links that remain when nodes with fewer than ``min_links`` are removed over and over.
+
+    Links are counted once. From then on, a step only notes what the neighbours of the nodes that
+    just fell have lost, and looks at which of those fall in turn.
+    """
+    # A node has both columns, one of them null.
+    user, address = (
+        F.struct(*(F.when(F.lit(name == side), F.col(name)).alias(name) for name in _OTHER_SIDE))
+        for side in _OTHER_SIDE
+    )
+    ends = links.select(
+        rows_of({"node": user, "neighbour": address}, {"node": address, "neighbour": user})
+    )
+    hubs = HotKeys.find(ends, "node")
+    spares = materialize(ends.groupBy("node").agg((F.count("*") - min_links).alias("n_spare")))
+    edges = materialize(hubs.join(ends, spares, ["neighbour"]).toDF("neighbour", "node", "n_spare"))
+
+    def losses_from(nodes: DataFrame) -> DataFrame:
+        hit = hubs.join(edges.where("n_spare >= 0"), nodes, ["neighbour"], "left_semi")
+        return hit.groupBy(F.col("neighbour").alias("node"), "n_spare").count()
+
+    fallen = GrowingTable(spares.where("n_spare < 0").select("node"))
+    losses = GrowingTable(losses_from(fallen.newest))
+    while not losses.newest.isEmpty():
+        touched = losses.read().join(losses.newest.selectExpr("node", "count AS n_new"), "node")
+        totals = touched.groupBy("node", "n_spare", "n_new").agg(F.sum("count").alias("n_lost"))
+        falling = totals.where("n_lost > n_spare AND n_lost - n_new <= n_spare").select("node")
+        losses.add(losses_from(fallen.add(falling)))
+    for node, other in ((user, ADDRESS), (address, USER)):
+        links = hubs.join(links.withColumn("node", node), fallen.read(), [other], "left_anti")
+    return links.drop("node")

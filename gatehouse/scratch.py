@@ -80,6 +80,24 @@ class LoopTable:
         return table
 
 
+class GrowingTable:
+    """The scratch table of a loop whose steps each add rows. Its plan is one scan however many."""
+
+    def __init__(self, rows: DataFrame):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._path, self._n_parts = scratch_folder(self._spark), 0
+        self.add(rows)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows`` as the ``newest`` part, and return that part."""
+        self._n_parts += 1
+        self.newest = write_and_read(rows, f"{self._path}/{self._n_parts}")
+        return self.newest
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost parts are recomputed."""

@@ -7,8 +7,10 @@ from statistics import mean
 
 import pytest
 
+from gatehouse.operators import graph
 from gatehouse.plans import link_analysis
 from gatehouse.schemas import LOG_RECORD
+from gatehouse.scratch import materialize
 from tests.comparing import assert_same_rows, parse_address, rows_of
 from tests.made_up import frame, login
 
@@ -138,6 +140,15 @@ def test_dense_core(spark, rows, min_links, is_empty):
     assert_same_rows(rows_of(actual), expected)
 
 
+def test_a_long_chain_is_walked_and_peeled_to_its_end(spark):
+    chain = [(user, f"a{user + step}") for user in range(20) for step in (0, 1)]
+    ring = [(user, f"a{address}") for user in (100, 101) for address in (20, 21)]
+    links = materialize(spark.createDataFrame(chain + ring, "user_id long, ip_text string").coalesce(1))
+    reached = graph.nearest_sources(links, spark.range(1).toDF("user_id"))
+    assert sorted(reached.collect()) == [(user, min(user, 20), 0) for user in (*range(20), 100, 101)]
+    assert sorted(graph.dense_core(links, 2).select("user_id", "ip_text").collect()) == ring
+
+
 def test_an_address_with_one_user_too_many_ties_nobody(spark):
     log = as_log([(user, 1) for user in range(50)] + [(user, 2) for user in range(49, 100)])
     pairs = rows_of(link_analysis.accounts_sharing_addresses(frame(spark, log, LOG_RECORD)))
