@@ -12,7 +12,6 @@ from gatehouse.operators.log_rows import account_attempts, successful_logins
 from gatehouse.schemas import BYTES, DATE, LONG, TEXT, schema_of
 from gatehouse.scratch import scratch_folder
 from gatehouse.sinks.batch_folder import BatchFolder
-from gatehouse.sinks.keyed_table import KeyedTable
 from gatehouse.sources.tables import read_log
 
 DAILY_SKETCH = schema_of(login_date=DATE, country=TEXT, n_attempts=LONG, users=BYTES)
@@ -84,12 +83,6 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(read_log(spark, data_dir))
 
 
-def sketch_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One summary per date and country. If a date is summarised again, the fuller one counts."""
-    folder = BatchFolder(spark, path, DAILY_SKETCH)
-    return KeyedTable(folder, ("login_date", "country"), order=("n_attempts",))
-
-
 def daily_sketches(log: DataFrame) -> DataFrame:
     """Each date's and country's attempts, with a mergeable sketch of the accounts behind them."""
     days = account_attempts(log.where("country IS NOT NULL")).groupBy("login_date", "country")
@@ -98,6 +91,17 @@ def daily_sketches(log: DataFrame) -> DataFrame:
     )
 
 
+def save_sketches(log: DataFrame, path: str) -> DataFrame:
+    """Add the summaries of a delivery of log rows to those saved, and return them all.
+
+    Late rows so add to their date. The same rows, delivered again, count once.
+    """
+    saved = BatchFolder(log.sparkSession, path, DAILY_SKETCH)
+    delivery = log.agg(F.bit_xor(F.xxhash64("row_index"))).first()[0]
+    saved.append(daily_sketches(log), label=f"rows{delivery or 0:+x}")
+    return saved.read()
+
+
 def estimate_periods(sketches: DataFrame) -> DataFrame:
     """Each country's estimates by day, by week and over all the daily sketches given."""
     day = F.col("login_date")
@@ -124,8 +128,7 @@ def approx_distinct_users(
     """Distinct accounts per country and period, estimated from small saved daily summaries.
 
     Distinct counts do not add up over days, but sketches do. Any period can so be answered
-    without reading the log again.
+    without reading the log again. A later run into the same folder should get only new rows.
     """
-    saved = sketch_table(spark, f"{output_dir or scratch_folder(spark)}/user_sketches")
-    saved.upsert_unique(daily_sketches(read_log(spark, data_dir)))
-    return estimate_periods(saved.read())
+    path = f"{output_dir or scratch_folder(spark)}/user_sketches"
+    return estimate_periods(save_sketches(read_log(spark, data_dir), path))

@@ -8,11 +8,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.plans.audience import approx_distinct_users, daily_sketches, estimate_periods
+from gatehouse.plans.audience import (
+    approx_distinct_users,
+    daily_sketches,
+    estimate_periods,
+    save_sketches,
+)
 from gatehouse.plans.latency import network_quantiles
+from gatehouse.schemas import LOG_RECORD
 from gatehouse.sources.tables import read_log
 from tests.comparing import parse_time, rows_of
-from tests.made_up import read_rows
+from tests.made_up import frame, login, read_rows
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
@@ -47,6 +53,14 @@ def test_sketches_stay_small_and_accurate_for_many_users(spark):
     assert total.approx_users == pytest.approx(250_001, rel=0.03)
 
 
+def test_late_rows_add_to_their_date_and_a_repeated_delivery_does_not(spark, tmp_path):
+    rows = [login(index, user_id=user) for index, user in enumerate([1, 2, 3, 3, 4])]
+    for delivery in (rows[:3], rows[3:], rows[3:]):
+        saved = save_sketches(frame(spark, delivery, LOG_RECORD), str(tmp_path))
+    total = estimate_periods(saved).where("grain = 'day'").first()
+    assert (total.n_attempts, total.approx_users) == (5, 4)
+
+
 def test_quantiles_are_measurements_of_nearly_the_right_rank(spark, odd_dir):
     busy = spark.range(60_000).selectExpr("7 AS asn", "double(id * 7919 % 50021) AS round_trip_ms")
     log = read_log(spark, odd_dir).select(*busy.columns).union(busy)
