@@ -4,27 +4,31 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from gatehouse import files
 from gatehouse.catalog import jobs
 from gatehouse.models.takeover import TakeoverScores
 from gatehouse.operators.pages import PAGE_SIZE
 from gatehouse.plans.archive import merge_export
+from gatehouse.plans.delivery import publish_log
 from gatehouse.plans.login_table import backfill
 from gatehouse.plans.paging import write_pages
 from gatehouse.plans.records import load_csv_records
-from gatehouse.schemas import CLEAN_LOGIN, FETCHED_PAGE, LOG_RECORD
+from gatehouse.schemas import FETCHED_PAGE, LOG_RECORD
 from gatehouse.session import build_session
-from gatehouse.sinks.cassandra import CassandraLoginTable
-from gatehouse.sinks.login_targets import LoginTargets
+from gatehouse.sinks.batch_folder import is_batch
+from gatehouse.sinks.cassandra import LOG_SPAN, CassandraLoginTable
+from gatehouse.sinks.login_targets import LoginTargets, PartitionedLoginTable, login_table
 from gatehouse.sources.csv_export import read_csv_lines
-from gatehouse.sources.file_streams import stream_parquet
+from gatehouse.sources.file_streams import OrderedFiles
 from gatehouse.sources.topics import LOGIN_TOPIC, FileTopic, KafkaTopic, Topic
 from gatehouse.streaming import accounts, address_alerts, copies, counters, ingest, producers
 from gatehouse.streaming.catch_up import CatchUpLoader
+from gatehouse.streaming.drift import FeatureDrift
 from gatehouse.streaming.enrichment import ContextChecks, EncodedMessages
+from gatehouse.streaming.erasure import AccountStores
 from gatehouse.streaming.export_chain import load_export
 from gatehouse.streaming.job import StreamJob
 from gatehouse.streaming.outcomes import OutcomeReports
@@ -49,21 +53,38 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
         return KafkaTopic(
             spark, args.kafka, args.topic_name, args.batch_limit, n_partitions=args.partitions
         )
-    return FileTopic(spark, args.topic_dir, args.topic_name, args.batch_limit)
+    return FileTopic(spark, args.topic_dir, args.topic_name, args.batch_limit, args.partitions)
 
 
 def _trigger(args: Namespace) -> Trigger:
     return every(args.every) if args.every else BACKLOG
 
 
+def _targets(spark: SparkSession, args: Namespace) -> LoginTargets:
+    table = None
+    if args.cassandra:
+        table = CassandraLoginTable(spark, *args.cassandra, args.write_time_base)
+    elif args.mixed_partitions:
+        table = PartitionedLoginTable.at(spark, f"{args.target}/logins")
+    return LoginTargets.under(spark, args.target, table)
+
+
+def _adopt(spark: SparkSession, path: str, targets: LoginTargets) -> None:
+    table = login_table(spark, path)
+    is_keyed_table = any(map(is_batch, files.list_names(spark, path)))
+    logins = table.read() if is_keyed_table else spark.read.parquet(path)
+    if logins.isEmpty():
+        raise ValueError(f"{path} has no rows to adopt")
+    if is_keyed_table:
+        table.create()
+    targets.adopt(logins)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Upsert the topic into the keyed table, and quarantine what cannot be stored."""
-    targets = LoginTargets.under(spark, args.target)
+    targets = _targets(spark, args)
     if args.adopt:
-        ingest.adopt_logins(targets.table, spark.read.schema(CLEAN_LOGIN).parquet(args.adopt))
-    if args.cassandra:
-        table = CassandraLoginTable(spark, *args.cassandra, args.write_time_base)
-        targets = replace(targets, table=table)
+        _adopt(spark, args.adopt, targets)
     reports = OutcomeReports(spark, f"{args.target}/reports")
     messages = _topic(spark, args).stream()
     query = ingest.start_ingest(messages, targets, args.progress, _trigger(args), reports.record)
@@ -72,7 +93,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load the topic's backlog into the keyed table, update the ledger of days, and stop."""
-    ledger = CatchUpLoader(spark, args.target).run(_topic(spark, args).stream())
+    loader = CatchUpLoader(spark, args.target, _targets(spark, args))
+    ledger = loader.run(_topic(spark, args).stream())
     ledger.orderBy("sent_date", ascending=False).show()
 
 
@@ -84,7 +106,8 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:
-    messages = _topic(job.spark, args).stream(in_order=job.needs_order)
+    topic = _topic(job.spark, args)
+    messages = topic.in_order() if isinstance(job, accounts.StreakAlerts) else topic.stream()
     job.start(messages, _trigger(args)).awaitTermination()
 
 
@@ -94,11 +117,13 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
-    """Append indexes, takeover scores or verdicts for the topic's messages."""
+    """Hold the topic's messages against saved dictionaries, a model, a baseline or a table."""
     if args.dictionaries:
         job = EncodedMessages(spark, args.target, args.dictionaries)
     elif args.model:
         job = TakeoverScores(spark, args.target, args.model)
+    elif args.baseline:
+        job = FeatureDrift(spark, args.target, args.baseline)
     else:
         job = ContextChecks(spark, args.target, LoginTargets.under(spark, args.table).table.read())
     _follow(job, args)
@@ -106,7 +131,7 @@ def _enrich(spark: SparkSession, args: Namespace) -> None:
 
 def _publish_pages(spark: SparkSession, args: Namespace) -> None:
     """Publish the records of a Parquet table of fetched pages."""
-    pages = stream_parquet(spark, args.source, FETCHED_PAGE, in_order=True)
+    pages = OrderedFiles(spark, args.source, FETCHED_PAGE, "page_no", args.batch_limit)
     query = producers.start_page_producer(pages, _topic(spark, args), args.progress, _trigger(args))
     query.awaitTermination()
 
@@ -120,6 +145,11 @@ def _publish_csv(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _publish_log(spark: SparkSession, args: Namespace) -> None:
+    """Publish the rows of an archived log, keeping each key's order."""
+    publish_log(spark.read.schema(LOG_RECORD).parquet(args.source), _topic(spark, args))
+
+
 def _pack_pages(spark: SparkSession, args: Namespace) -> None:
     """Cut a folder of CSV files into JSON pages."""
     records = load_csv_records(read_csv_lines(spark, args.source), f"{args.target}/csv")
@@ -139,26 +169,34 @@ def _load_export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a keyed table from the archived log."""
+    """Load the archived log into the keyed table, without replacing any message."""
     log = spark.read.schema(LOG_RECORD).parquet(args.source)
-    backfill(log, f"{args.target}/logins", f"{args.target}/quarantine")
+    backfill(log, _targets(spark, args))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Mend the quarantine of a stopped ingest job, and store what is then acceptable."""
-    report = repair_quarantine(LoginTargets.under(spark, args.target))
+    report = repair_quarantine(_targets(spark, args))
     report.groupBy("first_reason", "remaining_reason").count().show()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a stopped ingest job's batches, and print the folders that are no longer read."""
-    targets = LoginTargets.under(spark, args.target)
-    for table in (targets.table, targets.quarantine):
+    targets = _targets(spark, args)
+    targets.create()
+    for table in [targets.quarantine] if args.cassandra else [targets.table, targets.quarantine]:
         table.compact()
         for path in table.folder.superseded():
             print(path)
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the accounts in a table of requests, and fail while any file still holds them."""
+    stores = AccountStores(spark, _targets(spark, args), args.history)
+    stores.erase(spark.read.parquet(args.source))
+    stores.verify()
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a job on a folder of tables, and write its rows to TARGET/result."""
     job = jobs()[args.job]
@@ -172,7 +210,7 @@ def _summary(function) -> str:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    names = ("source", "target", "progress", "trigger", "pages", "topic")
+    names = ("source", "target", "progress", "trigger", "pages", "topic", "table")
     shared = {name: ArgumentParser(add_help=False) for name in names}
     shared["source"].add_argument("--source", required=True, help="path to read")
     shared["target"].add_argument("--target", required=True, help="folder to write to")
@@ -186,11 +224,19 @@ def _shared_options() -> dict[str, ArgumentParser]:
     place.add_argument("--topic-dir", help="folder of Parquet files that stands in for Kafka")
     shared["topic"].add_argument("--topic-name", default=LOGIN_TOPIC)
     shared["topic"].add_argument(
-        "--partitions", type=int, default=1, help="Kafka partitions to publish over, by user"
+        "--partitions", type=int, default=1, help="partitions to publish over, by table key"
     )
     shared["topic"].add_argument(
         "--batch-limit", type=int, help="most files, or Kafka messages, to read in one batch"
     )
+    kind = shared["table"].add_mutually_exclusive_group()
+    kind.add_argument("--cassandra", nargs=3, metavar=("CATALOG", "KEYSPACE", "TABLE"))
+    kind.add_argument(
+        "--mixed-partitions", action="store_true", help="a key's messages may be in any partition"
+    )
+    shared["table"].add_argument(
+        "--write-time-base", type=int, default=LOG_SPAN, help="see the README"
+    )
     return shared
 
 
@@ -204,29 +250,30 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    main_job = command("ingest", _ingest, "topic", "target", "progress", "trigger")
-    table = main_job.add_mutually_exclusive_group()
-    table.add_argument("--adopt", metavar="PATH", help="Parquet rows, one per key, to start from")
-    table.add_argument("--cassandra", nargs=3, metavar=("CATALOG", "KEYSPACE", "TABLE"))
-    main_job.add_argument("--write-time-base", type=int, default=0, help="see the README")
-    command("catch-up", _catch_up, "topic", "target")
+    main_job = command("ingest", _ingest, "topic", "target", "table", "progress", "trigger")
+    main_job.add_argument("--adopt", metavar="PATH", help="a login table to start from")
+    command("catch-up", _catch_up, "topic", "target", "table")
     command("archive", _archive, "topic", "target", "progress", "trigger")
     command("watch", _watch, "topic", "target", "trigger").add_argument("monitor", choices=MONITORS)
     enrich = command("enrich", _enrich, "topic", "target", "trigger")
     prepared = enrich.add_mutually_exclusive_group(required=True)
     prepared.add_argument("--dictionaries", metavar="PATH", help="saved by category_index_fit")
     prepared.add_argument("--model", metavar="PATH", help="saved by stream_takeover_scoring")
+    prepared.add_argument("--baseline", metavar="PATH", help="saved by stream_feature_drift")
     prepared.add_argument("--table", metavar="PATH", help="the target of an ingest job")
     command("publish-pages", _publish_pages, "source", "topic", "progress", "trigger")
     csv_producer = command("publish-csv", _publish_csv, "source", "topic", "progress", "trigger")
     csv_producer.add_argument("--quarantine", required=True, help="folder for broken lines")
+    command("publish-log", _publish_log, "source", "topic")
     command("pack-pages", _pack_pages, "source", "target", "pages")
     command("load-export", _load_export, "source", "target", "pages")
     merge = command("merge-export", _merge_export, "source", "target")
     merge.add_argument("--log", required=True, help="the archived log, which is left as it is")
-    command("backfill", _backfill, "source", "target")
-    command("repair", _repair, "target")
-    command("compact", _compact, "target")
+    command("backfill", _backfill, "source", "target", "table")
+    command("repair", _repair, "target", "table")
+    command("compact", _compact, "target", "table")
+    erase = command("erase", _erase, "source", "target", "table")
+    erase.add_argument("--history", required=True, help="the target of login_history_by_day")
     command("run", _run, "source", "target").add_argument("job", choices=jobs(), metavar="JOB")
     commands.add_parser("list", help="List the jobs that 'run' takes.")
     return parser

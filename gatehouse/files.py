@@ -1,13 +1,12 @@
 """The few folder operations the jobs need, on any file system that Spark can reach."""
 
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-
-class Size(NamedTuple):
-    n_files: int
-    n_bytes: int
+# The folders that this application has published. Those of others are never removed.
+_written: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,11 +30,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def measure(spark: SparkSession, path: str) -> Size:
-    """The number of files at or under a path, and their size in bytes."""
+def measure(spark: SparkSession, path: str) -> int:
+    """The bytes in the files at or under a path."""
     system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return Size(summary.getFileCount(), summary.getLength())
+    return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -70,8 +68,44 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def write_whole(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Let ``write`` fill a new hidden folder, which becomes ``path`` only once it is complete."""
+    staged = f"{path.rpartition('/')[0]}/_writing_{uuid.uuid4().hex}"
+    system, location = _locate(spark, staged)
+    try:
+        write(f"{staged}/content")
+        rename(spark, f"{staged}/content", path)
+    finally:
+        system.delete(location, True)
+    _written.add(path)
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Like ``write_whole``, unless an earlier run has already completed the folder."""
+    if not exists(spark, path):
+        write_whole(spark, path, write)
+
+
+def remove_own(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Remove those folders that ``write_whole`` made in this application, and return the others."""
+    others = [path for path in paths if path not in _written]
+    for path in _written.intersection(paths):
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _written.remove(path)
+    return others
+
+
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Record ``name`` in a folder that is to hold only one. False if it holds another."""
+    if list_names(spark, folder) not in ([], [name]):
+        return False
+    make_folder(spark, f"{folder}/{name}")
+    return True
+
+
 class OwnFolder:
-    """A new folder that this application made. No other kind of path is ever removed.
+    """A new scratch folder that this application made.
 
     It disappears when the application ends, unless ``remove`` is called first.
     """

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import files
 from gatehouse.functions.fields import browser_name, failed, from_attacker, succeeded
 from gatehouse.functions.times import DAY, HOUR, millis
 from gatehouse.models.training import (
@@ -21,7 +22,7 @@ from gatehouse.models.training import (
 from gatehouse.operators.cleaning import accepted, accepted_messages, check_records, clean
 from gatehouse.operators.log_rows import timed_attempts
 from gatehouse.operators.ordered import max_before, min_before, with_running
-from gatehouse.schemas import DOUBLE, FLAG, LONG, schema_of
+from gatehouse.schemas import DOUBLE, FLAG, LONG, MESSAGE_ID, schema_of
 from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sources.tables import read_log
 from gatehouse.streaming.job import StreamJob
@@ -143,7 +144,7 @@ class TakeoverScores(StreamJob):
     """Appends a saved model's score for each accepted message. It keeps no state."""
 
     schema = schema_of(
-        msg_offset=LONG, user_id=LONG, is_held_out=FLAG, takeover_label=FLAG, takeover_score=DOUBLE
+        MESSAGE_ID, user_id=LONG, is_held_out=FLAG, takeover_label=FLAG, takeover_score=DOUBLE
     )
 
     def __init__(
@@ -154,7 +155,7 @@ class TakeoverScores(StreamJob):
         self.held_out_from = held_out_from
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        logins = _cleaned(accepted_messages(messages), self.held_out_from, "msg_offset")
+        logins = _cleaned(accepted_messages(messages), self.held_out_from, *MESSAGE_ID.names)
         scored = with_score(logins, self.model, _clean_features(), "takeover_score")
         return scored.select(*self.schema.names)
 
@@ -164,8 +165,10 @@ def stream_takeover_scoring(
 ) -> DataFrame:
     """Train on the archive's clean columns, then score the topic's logins as they arrive.
 
-    A score depends on its own message alone, so equal payloads score equally in any batch.
+    A score depends on its own message alone, so equal payloads score equally in any batch. A
+    restart finds the saved model, fits nothing, and scores only the new messages.
     """
     folder = output_dir or scratch_folder(spark)
-    train_live_model(read_log(spark, data_dir), f"{folder}/model")
-    return TakeoverScores.over_table(spark, data_dir, folder, model=f"{folder}/model")
+    model = f"{folder}/model"
+    files.write_once(spark, model, lambda path: train_live_model(read_log(spark, data_dir), path))
+    return TakeoverScores.over_table(spark, data_dir, folder, model=model).drop("partition_no")

@@ -40,12 +40,18 @@ def record_json() -> Column:
     return encode_json(F.struct(*values))
 
 
-def to_messages(rows: DataFrame, payload: Column, headers: Collection[str] = ()) -> DataFrame:
-    """One keyless message per row. The columns named in ``headers`` travel beside the payload."""
+def to_messages(
+    rows: DataFrame, payload: Column, position: str, headers: Collection[str] = ()
+) -> DataFrame:
+    """One keyless message per row, to be published in the order of the column ``position``.
+
+    The columns named in ``headers`` travel beside the payload.
+    """
     entries = (part for name in headers for part in (F.lit(name), F.col(name).cast("string")))
     return rows.select(
         payload.cast("binary").alias("msg_value"),
         F.create_map(*entries).cast("map<string,string>").alias("headers"),
+        F.col(position).alias("position"),
     )
 
 

@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.columns import rows_of
@@ -125,6 +125,11 @@ class OrderedGroups:
     def where(self, condition: Column) -> OrderedGroups:
         return replace(self, blocks=self.blocks.where(condition))
 
+    def group_within_blocks(self, *keys: str | Column) -> GroupedData:
+        """Group by further ``keys``, without a shuffle. A group may come in one part per block."""
+        blocks = [_BLOCK] if self.hot.n_hot_rows else []
+        return self.blocks.groupBy(*self.hot.on, *blocks, *keys)
+
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add running aggregates. They share one shuffle, however many there are."""
         rows = self.blocks.withColumns({name: spec.value for name, spec in columns.items()})

@@ -1,46 +1,53 @@
 """Packing of records into JSON pages, and unpacking of pages into their elements."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gatehouse.functions.json_text import array_elements
 from gatehouse.operators.messages import record_json
-from gatehouse.operators.ordered import number_rows
+from gatehouse.operators.ordered import OrderedGroups, count_before
 from gatehouse.schemas import FIELD_COLUMNS
 
 # The number of records in a full page.
 PAGE_SIZE = 1000
 
 
+def _joined(pieces: GroupedData, n_records: Column, last_line_id: str) -> DataFrame:
+    """The ``json`` of a page's records, or of its parts, joined in the order of ``line_id``."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "json")))["json"]
+    joined = {
+        "n_records": n_records.cast("int"),
+        "line_id": F.min("line_id"),
+        "last_line_id": F.max(last_line_id),
+        "json": F.array_join(in_order, ","),
+    }
+    return pieces.agg(*(value.alias(name) for name, value in joined.items())).select("page_no", *joined)
+
+
 def pack_pages(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Cut records, in ``line_id`` order, into JSON arrays. Only the last page may be short.
 
-    The pages come out ordered by ``page_no``, which runs from 0 without gaps.
+    ``page_no`` runs from 0 without gaps. The records are shuffled once, into blocks of consecutive
+    lines. Only the few pages that straddle two blocks move again.
     """
     if page_size < 1:
         raise ValueError(f"page_size must be positive, not {page_size}")
-    numbered = number_rows(records.select("line_id", *FIELD_COLUMNS).orderBy("line_id"), "place")
-    paged = numbered.withColumn("page_no", F.expr(f"place DIV {page_size:d}"))
-    encoded = F.struct("line_id", record_json().alias("json"))
-    in_order = F.sort_array(F.collect_list(encoded))["json"]
-    pages = (
-        paged.repartitionByRange("page_no")
-        .groupBy("page_no")
-        .agg(
-            F.count("*").cast("int").alias("n_records"),
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"),
-        )
-    )
-    return pages.sortWithinPartitions("page_no")
-
-
-def explode_pages(pages: DataFrame) -> DataFrame:
+    encoded = records.select("line_id", record_json().alias("json"))
+    placed = OrderedGroups.of(encoded, [], ["line_id"]).with_running(place=count_before())
+    by_page = placed.group_within_blocks(F.expr(f"place DIV {page_size:d}").alias("page_no"))
+    parts = _joined(by_page, F.count("*"), "line_id")
+    is_whole = F.col("n_records") == page_size
+    rest = _joined(parts.where(~is_whole).groupBy("page_no"), F.sum("n_records"), "last_line_id")
+    pages = parts.where(is_whole).union(rest).sortWithinPartitions("page_no")
+    pages = pages.withColumn("json", F.concat(F.lit("["), "json", F.lit("]")))
+    return pages.withColumnsRenamed({"line_id": "first_line_id", "json": "body"})
+
+
+def explode_pages(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per element of each page, as JSON text, in the order of the pages.
 
     A body that is no complete JSON array (a failed request, the end marker, an error page, a
     truncated response) gives no rows.
     """
     elements = F.posexplode(array_elements(F.col("body")))
-    return pages.select("page_no", elements.alias("element_no", "msg_json"))
+    return pages.select("page_no", *keep, elements.alias("element_no", "msg_json"))

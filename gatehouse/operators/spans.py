@@ -5,6 +5,7 @@ inside such a slot. That leaves an account at most one row per slot however busy
 window that joins the slots up is bounded by the calendar and not by the traffic.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,11 @@ from gatehouse.functions.times import millis, slot_of
 
 
 def slot_spans(attempts: DataFrame, gap: timedelta, **counted: Column) -> DataFrame:
-    """Each account's ``span_start`` and ``span_end`` per slot, and a count for each condition."""
-    slots = attempts.groupBy("user_id", slot_of(F.col("login_time"), gap).alias("slot"))
+    """Each account's ``span_start`` and ``span_end`` per slot, and a count for each condition.
+
+    No slot runs over midnight.
+    """
+    slots = attempts.groupBy("user_id", "login_date", slot_of(F.col("login_time"), gap).alias("slot"))
     return slots.agg(
         F.min("login_time").alias("span_start"),
         F.max("login_time").alias("span_end"),
@@ -23,15 +27,17 @@ def slot_spans(attempts: DataFrame, gap: timedelta, **counted: Column) -> DataFr
     ).drop("slot")
 
 
-def merge_spans(spans: DataFrame, gap: timedelta, *aggregates: Column) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, gap: timedelta, *aggregates: Column, keys: Sequence[str] = ("user_id",)
+) -> DataFrame:
     """Join up an account's spans that overlap or lie at most ``gap`` apart."""
-    by_start = Window.partitionBy("user_id").orderBy("span_start", "span_end")
+    by_start = Window.partitionBy(*keys).orderBy("span_start", "span_end")
     reach = F.max("span_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.unix_millis("span_start") - F.unix_millis(reach)
     return (
         spans.withColumn("is_apart", silence > millis(gap))
         .withColumn("span_no", F.count_if("is_apart").over(by_start))
-        .groupBy("user_id", "span_no")
+        .groupBy(*keys, "span_no")
         .agg(
             F.min("span_start").alias("span_start"),
             F.max("span_end").alias("span_end"),

@@ -23,7 +23,8 @@ def failure_bursts(
     Successes do not interrupt a run, and no account is exempt.
     """
     time, start = F.col("login_time"), F.col("span_start")
-    attempts = account_attempts(log).withColumn("slot", slot_of(time, gap))
+    used = ("row_index", "user_id", "login_time", "login_date", "ip_text", "login_successful")
+    attempts = materialize(account_attempts(log).select(*used, slot_of(time, gap).alias("slot")))
     slots = slot_spans(attempts.where(failed()), gap, n_failures=F.lit(True))
     bursts = merge_spans(slots, gap, F.sum("n_failures").alias("n_failures"))
     # Bursts are more than a gap apart, so at most two of an account's reach into any slot.

@@ -9,10 +9,12 @@ from gatehouse.operators.columns import conform_schema
 from gatehouse.operators.csv_records import parse_lines
 from gatehouse.operators.latest import latest_per_key
 from gatehouse.operators.log_rows import with_login_time
-from gatehouse.schemas import DATE, FIELD_COLUMNS, LOG_RECORD, LONG, TEXT, schema_of
+from gatehouse.schemas import DATE, FIELD_COLUMNS, LOG_RECORD, LONG, schema_of
 from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sinks.batch_folder import BatchFolder, DailyTable
+from gatehouse.sinks.erased import ErasedAccounts
 from gatehouse.sinks.keyed_table import KeyedTable
+from gatehouse.sinks.login_targets import log_quarantine
 from gatehouse.sinks.split import write_split
 from gatehouse.sources.tables import read_log, read_table
 
@@ -65,17 +67,21 @@ def login_history(spark: SparkSession, folder: str) -> DailyTable:
     return DailyTable(BatchFolder(spark, f"{folder}/history", schema))
 
 
+def history_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
+    return log_quarantine(spark, f"{folder}/quarantine")
+
+
 def write_history(log: DataFrame, folder: str) -> DailyTable:
     """Replace the history of the login dates that occur in ``log``, and leave the others.
 
     Rows that differ only in ``row_index`` are one attempt, kept under the lowest. Rows without
-    an account or a valid time are quarantined.
+    an account or a valid time are quarantined, and erased accounts are left out.
     """
     spark = log.sparkSession
     reason = first_reason(bad_user_id=F.isnull("user_id"), bad_timestamp=F.isnull("login_time"))
+    log = ErasedAccounts(spark, folder).without(log)
     checked = with_login_time(log).withColumn("reject_reason", reason)
-    rejects = BatchFolder(spark, f"{folder}/quarantine", schema_of(LOG_RECORD, reject_reason=TEXT))
-    KeyedTable(rejects, ("row_index",), ("reject_reason",)).upsert_unique(rejected(checked))
+    history_quarantine(spark, folder).upsert_unique(rejected(checked))
 
     content = [name for name in FIELD_COLUMNS if name != "row_index"]
     attempts = (

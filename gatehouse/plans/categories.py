@@ -51,16 +51,16 @@ class CategoryEncoder:
     def __init__(self, dictionaries: DataFrame):
         self._lookup = LabelLookup(dictionaries, "label_index")
 
-    def encode(self, records: DataFrame, row_id: str) -> DataFrame:
+    def encode(self, records: DataFrame, *row_id: str) -> DataFrame:
         """``row_id``, the four indexes, and ``n_unknown``: how many labels had no entry."""
-        found = self._lookup.attach(records, _features(), spread_by=[row_id])
+        found = self._lookup.attach(records, _features(), spread_by=row_id)
         known = {feature: F.col(f"{feature}_label_index") for feature in INDEX_COLUMNS}
         indexes = (
             F.coalesce(known[feature], F.lit(self._lookup.n_labels(feature))).alias(name)
             for feature, name in INDEX_COLUMNS.items()
         )
         n_unknown = sum(index.isNull().cast("int") for index in known.values())
-        return found.select(row_id, *indexes, n_unknown.alias("n_unknown"))
+        return found.select(*row_id, *indexes, n_unknown.alias("n_unknown"))
 
 
 def category_index_fit(

@@ -4,26 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import user_id_to_long
+from gatehouse.functions.json_text import decode_json
+from gatehouse.functions.times import hour_of_day
+from gatehouse.operators.cleaning import check_messages
 from gatehouse.operators.messages import decode, header, record_json, to_messages
 from gatehouse.operators.ordered import sum_before, with_running
+from gatehouse.schemas import LONG, schema_of
 from gatehouse.scratch import materialize, scratch_folder
-from gatehouse.sinks.split import CountMismatchError
+from gatehouse.sinks.split import CountMismatchError, require_equal_counts
 from gatehouse.sources.tables import read_log, read_messages
 from gatehouse.sources.topics import LOGIN_TOPIC, FileTopic, Topic
 
 REPAIR_TOPIC = f"{LOGIN_TOPIC}_repair"
 
 
+def publish_log(log: DataFrame, topic: Topic, label: str | None = None) -> None:
+    """Publish every log row, once per label, and fail unless as many messages as rows went out."""
+    topic.create()
+    if label not in topic.labels():
+        n_published = topic.publish(to_messages(log, record_json(), "row_index"), label)
+        require_equal_counts(read=log.count(), published=n_published)
+
+
 def replay_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the whole archived log to a new topic, in the order of arrival, and read it back."""
     topic = FileTopic(spark, f"{output_dir or scratch_folder(spark)}/topic")
-    topic.create()
-    log = read_log(spark, data_dir).orderBy("row_index")
-    topic.publish(to_messages(log, record_json()), label="replayed")
+    publish_log(read_log(spark, data_dir), topic, label="replayed")
     payload = F.col("msg_value").cast("string").alias("msg_json")
     return topic.read().select("topic", "partition_no", "msg_offset", payload)
 
 
+def ordered_partition_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_partitions: int = 8
+) -> DataFrame:
+    """Publish the log over several partitions, and show where each row went.
+
+    One key's messages stay in one partition, in the order of the log. So consumers can share the
+    work, and the keyed table still ends up with each key's last row.
+    """
+    folder = output_dir or scratch_folder(spark)
+    topic = FileTopic(spark, f"{folder}/topic", n_partitions=n_partitions)
+    publish_log(read_log(spark, data_dir), topic, label="replayed")
+    # Senders' indexes have 32 bits, but those of the log may have more.
+    index = decode_json(F.col("msg_value"), schema_of(index=LONG))["index"].alias("row_index")
+    hour = hour_of_day(F.col("login_time")).alias("login_hour")
+    messages = check_messages(topic.read(), columns=())
+    return messages.select(index, "user_id", hour, "partition_no", "msg_offset")
+
+
 def reconcile(log: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per index that was not delivered exactly once and unchanged.
 
@@ -86,7 +114,7 @@ def republish(log: DataFrame, messages: DataFrame, repair_topic: Topic) -> DataF
     undelivered = materialize(find_undelivered(log, messages))
     repair_topic.create()
     repair_topic.publish(
-        to_messages(log.join(undelivered, "row_index"), record_json(), headers=["gap_no"]),
+        to_messages(log.join(undelivered, "row_index"), record_json(), "row_index", ["gap_no"]),
         label="republished",
     )
     gaps = undelivered.groupBy("gap_no").agg(

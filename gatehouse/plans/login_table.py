@@ -13,10 +13,9 @@ from gatehouse.operators.ordered import (
     min_after,
     sum_after,
 )
-from gatehouse.schemas import CLEAN_COLUMNS, LOG_RECORD, LOGIN_KEY, TEXT, VALUE_COLUMNS, schema_of
+from gatehouse.schemas import CLEAN_COLUMNS, LOGIN_KEY, VALUE_COLUMNS
 from gatehouse.scratch import materialize, scratch_folder, scratch_scope, write_and_read
-from gatehouse.sinks.batch_folder import BatchFolder
-from gatehouse.sinks.login_targets import login_table
+from gatehouse.sinks.login_targets import LoginTargets
 from gatehouse.sources.tables import read_log, read_messages
 
 
@@ -26,16 +25,13 @@ def latest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(logins, LOGIN_KEY, ["msg_offset"])
 
 
-def backfill(log: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Rebuild a keyed table and its quarantine from log rows, and return the table.
+def backfill(log: DataFrame, targets: LoginTargets) -> None:
+    """Upsert log rows into the keyed table, and quarantine those that are unfit.
 
-    The highest ``row_index`` wins. Running it again gives the same content.
+    The highest ``row_index`` wins, but never against a message. So this may run before the table
+    goes live or after, and running it again changes nothing.
     """
-    spark = log.sparkSession
-    table = login_table(spark, target, arrival="row_index")
-    rejects = BatchFolder(spark, quarantine, schema_of(LOG_RECORD, reject_reason=TEXT))
-    table.create()
-    rejects.create()
+    targets.create()
     # Each reject is a key of its own, so one pass over the log finds winners and rejects alike.
     keyed = check_records(log).withColumns(
         {
@@ -45,9 +41,8 @@ def backfill(log: DataFrame, target: str, quarantine: str) -> DataFrame:
     )
     with scratch_scope():
         kept = materialize(latest_per_key(keyed, [*LOGIN_KEY, "reject_no"], ["row_index"]))
-        rejects.replace(rejected(kept))
-        table.folder.replace(clean(accepted(kept), keep=["row_index"]))
-    return table.read()
+        targets.table.upsert_unique(targets.storable(clean(accepted(kept), keep=["row_index"])))
+        targets.log_quarantine.upsert_unique(targets.erased.without(rejected(kept)))
 
 
 def log_backfill_table(
@@ -55,10 +50,12 @@ def log_backfill_table(
 ) -> DataFrame:
     """The keyed table, rebuilt from the archived log without replaying it through the topic.
 
-    Use it to set up a new table, or after a cleaning rule has changed.
+    Use it to set up a new table, as after a cleaning rule has changed. Ingestion can then go on
+    into the same table.
     """
-    folder = output_dir or scratch_folder(spark)
-    return backfill(read_log(spark, data_dir), f"{folder}/logins", f"{folder}/quarantine")
+    targets = LoginTargets.under(spark, output_dir or scratch_folder(spark))
+    backfill(read_log(spark, data_dir), targets)
+    return targets.table.read().select(*CLEAN_COLUMNS, "row_index")
 
 
 def compare_winners(log: DataFrame, messages: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ CSV_LINE = schema_of(line_id=LONG, file_name=TEXT, line_text=TEXT)
 CSV_RECORD = schema_of(**{field.column: field.csv_type for field in FIELDS})
 LOG_RECORD = schema_of(CSV_RECORD, row_index=LONG)
 FETCHED_PAGE = schema_of(page_no=LONG, fetched_at=TIME, body=TEXT)
+ERASURE_REQUEST = schema_of(request_id=LONG, user_id=LONG, requested_at=TIME)
 MESSAGE = schema_of(
     msg_offset=LONG,
     msg_key=BYTES,
@@ -79,6 +80,8 @@ MESSAGE = schema_of(
     timestamp_type=INT,
     headers=MapType(TEXT, TEXT),
 )
+# What names a message, since the same offset occurs in every partition.
+MESSAGE_ID = schema_of(partition_no=INT, msg_offset=LONG)
 
 # The twelve columns of the keyed table, in its order, and its key.
 CLEAN_LOGIN = schema_of(

@@ -2,12 +2,13 @@
 
 Each batch is written under a hidden name and then renamed, so readers see all of it or none.
 That needs the atomic rename which streaming checkpoints need anyway, and one writer at a time.
-Nothing that was published is ever changed or deleted.
+A published batch never changes, and only the application that wrote it ever removes it.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,107 +17,141 @@ from pyspark.sql.types import StructType
 from gatehouse import files
 from gatehouse.operators.columns import conform_schema, no_rows
 
-_APPENDED = "add"
-_COMPLETE = "all"
+_NAME = re.compile(r"(?P<sequence>\d+)_(?:add|all(?P<since>\d*))_(?P<label>.*)")
+_DAY = "day"
+
+
+def is_batch(name: str) -> bool:
+    return _NAME.fullmatch(name) is not None
+
+
+def _parsed(batch: str) -> re.Match:
+    name = _NAME.fullmatch(batch.rpartition("/")[2])
+    if name is None:
+        raise ValueError(f"{batch} is not a batch")
+    return name
+
+
+def _current(batches: Sequence[str]) -> list[str]:
+    current = []
+    for batch in batches:
+        if (since := _parsed(batch)["since"]) is not None:
+            current = [old for old in current if int(_parsed(old)["sequence"]) < int(since or 0)]
+        current.append(batch)
+    return current
 
 
 @dataclass(frozen=True)
 class BatchFolder:
-    """A folder with one subfolder per batch, named ``<sequence>_<add|all>_<label>``.
+    """A folder with one subfolder per batch, named ``<sequence>_<add|all[since]>_<label>``.
 
-    A batch whose label is already present is skipped, which makes a replay harmless.
+    An ``all`` batch stands for all before it, or for those since a sequence number. A batch whose
+    label is already present is skipped, which makes a replay harmless. With ``by_day``, batches are
+    divided by that date column, so that some days can be read without opening the others.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    by_day: str | None = None
 
     def create(self) -> None:
         """Make the folder if it is absent, and fail at once if it holds something else."""
         files.make_folder(self.spark, self.path)
         for batch in self.current()[-1:]:
-            found = self.spark.read.parquet(batch).schema
-            if found.simpleString() != self.schema.simpleString():
-                raise ValueError(f"{self.path} holds other columns: {found.simpleString()}")
+            for name in files.list_names(self.spark, batch)[:1]:
+                found = self.spark.read.parquet(f"{batch}/{name}").schema
+                if found.simpleString() != self.schema.simpleString():
+                    raise ValueError(f"{self.path} holds other columns: {found.simpleString()}")
+
+    def labels(self) -> list[str]:
+        return [_parsed(batch)["label"] for batch in self._batches()]
 
     def holds(self, label: str) -> bool:
-        return any(name.split("_", 2)[2] == label for name in self._names())
+        return label in self.labels()
+
+    def append(self, rows: DataFrame, label: str | None = None) -> list[str]:
+        """Add rows to those already there, and return the batches that are then current."""
+        return _current(self._publish(rows, "add", label))
 
-    def append(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Add rows to those already there."""
-        self._publish(rows, _APPENDED, label, partition_by)
+    def replace(self, rows: DataFrame, label: str | None = None, since: str | None = None) -> None:
+        """Let ``rows`` stand for all batches, or for those from the batch ``since`` on.
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole content. They may be computed from the present content."""
-        self._publish(rows, _COMPLETE, label, ())
+        They may be computed from those batches. What had been superseded even before is expired,
+        so a reader or a replay has until the next replacement to finish.
+        """
+        outdated = self.superseded()
+        self._publish(rows, f"all{int(_parsed(since)['sequence']) if since else ''}", label)
+        files.remove_own(self.spark, outdated)
 
     def current(self) -> list[str]:
         """The paths of the batches that make up the content, oldest first."""
-        return self._split()[1]
+        return _current(self._batches())
 
     def superseded(self) -> list[str]:
-        """The paths of batches that are no longer read, for a retention policy to expire."""
-        return self._split()[0]
-
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The content, or only the given batches."""
-        batches = self.current() if batches is None else batches
-        if not batches:
+        """The paths of batches that are no longer read."""
+        batches = self._batches()
+        return sorted(set(batches) - set(_current(batches)))
+
+    def expire(self) -> list[str]:
+        """Remove the superseded batches of this application, and return those of earlier ones."""
+        return files.remove_own(self.spark, self.superseded())
+
+    def days(self, batch: str) -> dict[str, str]:
+        """The path of each date's rows in a batch."""
+        names = files.list_names(self.spark, batch)
+        return {name.removeprefix(f"{_DAY}="): f"{batch}/{name}" for name in names}
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The content, or only the given batches or days of batches."""
+        paths = self.current() if paths is None else paths
+        if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*batches)
-
-    def _names(self) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        for name in names:
-            sequence, _, rest = name.partition("_")
-            if not sequence.isdigit() or not rest.startswith((f"{_APPENDED}_", f"{_COMPLETE}_")):
-                raise ValueError(f"{self.path} holds {name}, which is not a batch")
-        return names
-
-    def _split(self) -> tuple[list[str], list[str]]:
-        names = self._names()
-        complete = [place for place, name in enumerate(names) if name.split("_")[1] == _COMPLETE]
-        start = max(complete, default=0)
-        paths = [f"{self.path}/{name}" for name in names]
-        return paths[:start], paths[start:]
-
-    def _publish(
-        self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str]
-    ) -> None:
-        if label is not None and self.holds(label):
-            return
-        attempt = uuid.uuid4().hex
-        names = self._names()
-        sequence = int(names[-1].partition("_")[0]) + 1 if names else 0
-        staged = f"{self.path}/_writing_{attempt}"
-        conform_schema(rows, self.schema).write.partitionBy(*partition_by).parquet(staged)
-        if self._names()[-1:] != names[-1:]:
-            raise RuntimeError(f"another job wrote to {self.path} at the same time")
-        files.rename(self.spark, staged, f"{self.path}/{sequence:010d}_{kind}_{label or attempt}")
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        wanted = set(map(str, days))
+        found = (item for batch in self.current() for item in self.days(batch).items())
+        return self.read([path for day, path in found if day in wanted])
+
+    def _batches(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)]
+
+    def _publish(self, rows: DataFrame, kind: str, label: str | None) -> list[str]:
+        batches = self._batches()
+        if any(_parsed(batch)["label"] == label for batch in batches):
+            return batches
+        rows = conform_schema(rows, self.schema)
+
+        def write(path: str) -> None:
+            if self.by_day:
+                # Rebalancing gathers each date into few files, yet splits a date that is too large.
+                divided = rows.withColumn(_DAY, rows[self.by_day]).hint("rebalance", _DAY)
+                divided.write.partitionBy(_DAY).parquet(path)
+            else:
+                rows.write.parquet(path)
+            if kind != "add" and self._batches()[-1:] != batches[-1:]:
+                raise RuntimeError(f"another job wrote to {self.path} at the same time")
+
+        sequence = int(_parsed(batches[-1])["sequence"]) + 1 if batches else 0
+        batch = f"{self.path}/{sequence:010d}_{kind}_{label or uuid.uuid4().hex}"
+        files.write_whole(self.spark, batch, write)
+        return [*batches, batch]
 
 
-@dataclass(frozen=True)
 class DailyTable:
     """Rows divided by ``login_date``. A write replaces the dates it holds and no others."""
 
-    folder: BatchFolder
+    def __init__(self, folder: BatchFolder):
+        self.folder = replace(folder, by_day="login_date")
 
     def replace_dates(self, rows: DataFrame) -> None:
-        # Rebalancing gathers each date into few files, yet splits a date that is too large.
-        self.folder.append(rows.hint("rebalance", "login_date"), partition_by=["login_date"])
+        self.folder.append(rows)
 
-    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The newest rows of every date, or of ``dates``. No other date's files are opened."""
-        spark, schema = self.folder.spark, self.folder.schema
-        wanted = None if dates is None else {f"login_date={day}" for day in dates}
-        rows, taken = no_rows(spark, schema), set()
-        for batch in reversed(self.folder.current()):
-            days = set(files.list_names(spark, batch)) - taken
-            taken |= days
-            paths = [f"{batch}/{day}" for day in sorted(days) if wanted is None or day in wanted]
-            if paths:
-                reader = spark.read.schema(schema).option("basePath", batch)
-                rows = rows.unionByName(reader.parquet(*paths))
-        return rows
+        newest = {}
+        for batch in self.folder.current():
+            newest |= self.folder.days(batch)
+        wanted = newest if dates is None else set(map(str, dates))
+        return self.folder.read([path for day, path in newest.items() if day in wanted])

@@ -1,6 +1,7 @@
 """The keyed login table in Apache Cassandra.
 
-This needs the Spark Cassandra Connector on the class path, registered as a catalog.
+This needs the Spark Cassandra Connector on the class path, registered as a catalog and as an
+extension, which gives SQL the function ``writetime``.
 """
 
 from dataclasses import dataclass
@@ -9,25 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators.latest import latest_per_key
-from gatehouse.schemas import CLEAN_COLUMNS, CLEAN_LOGIN, LOGIN_KEY
+from gatehouse.schemas import CLEAN_COLUMNS, CLEAN_LOGIN, LOGIN_KEY, VALUE_COLUMNS
 
 _WRITE_TIME = "write_time"
 
+# Backfilled rows take the write times this far below those of the messages.
+LOG_SPAN = 2**40
+
 
 @dataclass(frozen=True)
 class CassandraLoginTable:
     """A login table whose rows are written with their offset as Cassandra's write time.
 
-    The highest offset therefore wins in whatever order batches are written or retried.
-    ``write_time_base`` is added to each offset. Where the table already holds rows written by
-    the clock, set it once to the microsecond of the switch, so that those rows count as older.
+    The highest offset therefore wins in whatever order batches are written or retried, and beats
+    every backfilled row. ``write_time_base`` is added to each offset. It is recorded with the table
+    when that is first used, and must put all writes after those that the table then holds.
     """
 
     spark: SparkSession
     catalog: str
     keyspace: str
     table: str
-    write_time_base: int = 0
+    write_time_base: int = LOG_SPAN
 
     @property
     def name(self) -> str:
@@ -43,16 +47,31 @@ class CassandraLoginTable:
         )
 
     def create(self) -> None:
+        """Make the table if it is absent. Fail at once if writes would lose to its older rows."""
         self.spark.sql(self.create_statement())
+        claim = f"write times from {self.write_time_base}"
+        if self.spark.catalog.getTable(self.name).description == claim:
+            return
+        times = ", ".join(f"writetime({name})" for name in VALUE_COLUMNS)
+        [(newest,)] = self.spark.sql(f"SELECT max(greatest({times})) FROM {self.name}").collect()
+        if newest is not None and newest >= self.write_time_base - LOG_SPAN:
+            raise ValueError(
+                f"writes would lose to the rows in {self.name}: "
+                f"the write time base must be above {newest + LOG_SPAN}"
+            )
+        self.spark.sql(f"COMMENT ON TABLE {self.name} IS '{claim}'")
 
     def rows_to_write(self, logins: DataFrame) -> DataFrame:
         """One row per key, so that a busy account does not flood its Cassandra partition."""
-        write_time = (F.col("msg_offset") + self.write_time_base).alias(_WRITE_TIME)
+        arrival = F.coalesce("msg_offset", F.col("row_index") - LOG_SPAN)
+        write_time = (arrival + self.write_time_base).alias(_WRITE_TIME)
         return latest_per_key(logins.select(*CLEAN_COLUMNS, write_time), LOGIN_KEY, [_WRITE_TIME])
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Write a batch. Its label is not needed, as writing it again changes nothing."""
         self.rows_to_write(rows).writeTo(self.name).option("writetime", _WRITE_TIME).append()
 
+    upsert_unique = upsert
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*CLEAN_COLUMNS)

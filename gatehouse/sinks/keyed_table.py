@@ -1,8 +1,9 @@
 """Upserts on plain Parquet."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse import files
@@ -19,15 +20,15 @@ class KeyedTable:
     batches may come twice or out of turn, and a row takes effect only where it beats the stored
     one.
 
-    An upsert writes just its own keys, and readers pick the winners. After every ``merge_every``
-    upserts the batches are merged into one. A table of more than ``small_bytes`` waits until it
-    has doubled, so that merging writes at most twice as much as the upserts did.
+    An upsert writes just its own keys, and readers pick the winners. Once there are more than
+    ``merge_every`` batches they are merged. One of more than ``small_bytes`` stays out of that until
+    those after it are as large, so that small upserts never rewrite a large table.
     """
 
     folder: BatchFolder
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    merge_every: int = 64
+    merge_every: int = 24
     small_bytes: int = 2**27
 
     def create(self) -> None:
@@ -39,36 +40,40 @@ class KeyedTable:
 
     def upsert_unique(self, rows: DataFrame, label: str | None = None) -> None:
         """Upsert rows that are known to have distinct keys, which needs no shuffle."""
-        self.folder.append(rows, label)
-        if self._is_merge_due():
-            self.compact()
+        batches = self.folder.append(rows, label)
+        if len(batches) > self.merge_every:
+            sizes = [files.measure(self.folder.spark, batch) for batch in batches]
+            while len(sizes) > 2 and sizes[0] > max(self.small_bytes, sum(sizes[1:])):
+                del sizes[0], batches[0]
+            self.folder.replace(self.winners(self.folder.read(batches)), since=batches[0])
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """Of any rows with the table's columns, the one that wins each key."""
         return latest_per_key(rows, self.keys, [F.expr(term) for term in self.order])
 
     def read(self) -> DataFrame:
+        """Of the oldest and largest batch, only the keys that later ones hold are compared."""
         batches = self.folder.current()
-        rows = self.folder.read(batches)
-        return self.winners(rows) if len(batches) > 1 else rows
-
-    def read_matching(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+        base, later = self.folder.read(batches[:1]), self.folder.read(batches[1:])
+        if len(batches) < 2:
+            return base
+        same_key = [base[name].eqNullSafe(later[name]) for name in self.keys]
+        contested = base.join(later, same_key, "left_semi").union(later)
+        return base.join(later, same_key, "left_anti").union(self.winners(contested))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``wanted``, which has some of the key columns.
 
-        ``condition`` is applied in the scan, before the winners are picked. So if it holds for a
-        row, it must hold for every row that beats it.
+        If the folder is divided by day, ``wanted`` names the days too, and no others are read.
         """
-        rows = self.folder.read() if condition is None else self.folder.read().where(condition)
-        return self.winners(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        wanted, day = wanted.distinct(), self.folder.by_day
+        if day is None:
+            rows = self.folder.read()
+        else:
+            rows = self.folder.read_days([row[day] for row in wanted.select(day).distinct().collect()])
+        return self.winners(rows.join(wanted, wanted.columns, "left_semi"))
 
     def compact(self) -> None:
         """Merge the batches into one, which can be read without a shuffle."""
         if len(self.folder.current()) > 1:
-            self.folder.replace(self.read())
-
-    def _is_merge_due(self) -> bool:
-        batches = self.folder.current()
-        if len(batches) == 1 or (len(batches) - 1) % self.merge_every:
-            return False
-        first, *later = (files.measure(self.folder.spark, batch).n_bytes for batch in batches)
-        return first <= max(self.small_bytes, sum(later))
+            self.folder.replace(self.winners(self.folder.read()))

@@ -1,4 +1,7 @@
-"""The two places a message can end up: the keyed login table and the quarantine."""
+"""Where every load ends: the keyed login table, or a quarantine.
+
+A message beats a backfilled log row, which beats an adopted row, whichever is written first.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +10,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import files
 from gatehouse.operators.cleaning import accepted, rejected
-from gatehouse.schemas import BYTES, CLEAN_LOGIN, INT, LOGIN_KEY, LONG, TEXT, TIME, schema_of
+from gatehouse.operators.latest import latest_per_key
+from gatehouse.schemas import (
+    BYTES,
+    CLEAN_COLUMNS,
+    CLEAN_LOGIN,
+    FLAG,
+    INT,
+    LOG_RECORD,
+    LOGIN_KEY,
+    LONG,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.sinks.cassandra import CassandraLoginTable
+from gatehouse.sinks.erased import ErasedAccounts
 from gatehouse.sinks.keyed_table import KeyedTable
 
 REJECTED_MESSAGE = schema_of(
     msg_offset=LONG, partition_no=INT, sent_at=TIME, reject_reason=TEXT, msg_value=BYTES
 )
+STORED_LOGIN = schema_of(
+    CLEAN_LOGIN, msg_offset=LONG, row_index=LONG, is_repaired=FLAG, is_restored=FLAG
+)
+_CANDIDATE = schema_of(STORED_LOGIN, partition_no=INT, sent_at=TIME)
+_ARRIVAL = ("msg_offset", "row_index")
+_ORDER = (*_ARRIVAL, "is_restored")
+
+
+def login_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each user's last-arrived login for every hour of the day, and where it came from."""
+    return KeyedTable(BatchFolder(spark, path, STORED_LOGIN), LOGIN_KEY, _ORDER)
 
 
-def login_table(spark: SparkSession, path: str, arrival: str = "msg_offset") -> KeyedTable:
-    """Each user's last-arrived login for every hour of the day, with its ``arrival`` number."""
-    folder = BatchFolder(spark, path, schema_of(CLEAN_LOGIN, **{arrival: LONG}))
-    return KeyedTable(folder, LOGIN_KEY, order=(arrival,))
+class PartitionedLoginTable(KeyedTable):
+    """The login table for a topic in which one key's messages may lie in several partitions.
+
+    Offsets pick a candidate in each partition, and the one that was sent last wins. All candidates
+    are kept, since a partition's next message may carry an earlier time and hand the key back.
+    """
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> PartitionedLoginTable:
+        return cls(BatchFolder(spark, path, _CANDIDATE), (*LOGIN_KEY, "partition_no"), _ORDER)
+
+    def read(self) -> DataFrame:
+        return latest_per_key(super().read(), LOGIN_KEY, ["sent_at", "partition_no"])
 
 
 def message_quarantine(spark: SparkSession, path: str) -> KeyedTable:
@@ -34,26 +72,77 @@ def message_quarantine(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(BatchFolder(spark, path, REJECTED_MESSAGE), identity, ("reject_reason",))
 
 
+def log_quarantine(spark: SparkSession, path: str) -> KeyedTable:
+    """Rejected log rows with their reason, each once however often the log is loaded."""
+    folder = BatchFolder(spark, path, schema_of(LOG_RECORD, reject_reason=TEXT))
+    return KeyedTable(folder, ("row_index",), ("reject_reason",))
+
+
 @dataclass(frozen=True)
 class LoginTargets:
     table: KeyedTable | CassandraLoginTable
     quarantine: KeyedTable
+    log_quarantine: KeyedTable
+    erased: ErasedAccounts
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> LoginTargets:
-        """Parquet targets in the subfolders ``logins`` and ``quarantine``."""
-        table = login_table(spark, f"{folder}/logins")
-        return cls(table, message_quarantine(spark, f"{folder}/quarantine"))
+    def under(
+        cls, spark: SparkSession, folder: str, table: KeyedTable | CassandraLoginTable | None = None
+    ) -> LoginTargets:
+        """Targets in subfolders. Unless another ``table`` is given, it is Parquet in ``logins``."""
+        return cls(
+            table or login_table(spark, f"{folder}/logins"),
+            message_quarantine(spark, f"{folder}/quarantine"),
+            log_quarantine(spark, f"{folder}/log_quarantine"),
+            ErasedAccounts(spark, folder),
+        )
 
     def create(self) -> None:
+        """Make the targets if they are absent, and refuse a table that others were not loaded into."""
         self.table.create()
         self.quarantine.create()
+        is_new_folder = isinstance(self.table, KeyedTable) and not self.table.folder.current()
+        if is_new_folder and self.quarantine.folder.current():
+            raise ValueError(f"the topic was ingested into another table than {self.table.folder.path}")
+
+    def storable(self, logins: DataFrame) -> DataFrame:
+        """Clean rows without erased accounts, and with nulls for the origins they do not have."""
+        absent = (field for field in _CANDIDATE if field.name not in logins.columns)
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+        return self.erased.without(logins).withColumns(nulls)
+
+    def adopt(self, logins: DataFrame) -> None:
+        """Start a Parquet table from another table's rows. Adopting the same again changes nothing.
+
+        Other rows are refused, since nothing would say which of two adopted rows is the newer.
+        """
+        if not isinstance(self.table, KeyedTable):
+            raise TypeError("only a Parquet login table can adopt rows")
+        self.create()
+        logins = logins.select(*CLEAN_COLUMNS)
+        content = F.xxhash64(F.struct("*").cast("string"))
+        label = f"adopted{logins.agg(F.bit_xor(content)).first()[0] or 0:+x}"
+        if not files.claim(logins.sparkSession, f"{self.table.folder.path}/_adopted", label):
+            raise ValueError(f"{self.table.folder.path} has already adopted other rows")
+        self.table.upsert_unique(self.storable(logins), label)
 
     def store(self, routed: DataFrame, label: str | None = None) -> None:
         """Write each routed message to the one target it belongs in. Cache the rows first."""
+        routed = self.storable(routed)
         self.table.upsert(accepted(routed), label)
         self.quarantine.upsert(rejected(routed), label)
 
+    def origins(self) -> DataFrame:
+        """A Parquet table's rows with the ``origin`` of each, and its ``source_position`` there."""
+        origin = (
+            F.when(F.col("is_repaired"), "repair")
+            .when(F.isnotnull("msg_offset"), "topic")
+            .when(F.isnotnull("row_index"), "log")
+            .otherwise("stored")
+        )
+        position = F.coalesce(*_ARRIVAL).alias("source_position")
+        return self.table.read().select(*CLEAN_COLUMNS, origin.alias("origin"), position)
+
     def destinations(self) -> DataFrame:
         """Each message that Parquet targets hold, with its key or the reason for its rejection.
 

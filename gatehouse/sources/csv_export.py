@@ -24,4 +24,6 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of files as they land in a folder, a bounded number of files per batch."""
     lines = file_reader(spark, files_per_batch).text(folder)
-    return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
+    return lines.selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start", "value AS line_text"
+    )

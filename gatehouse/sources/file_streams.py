@@ -1,6 +1,12 @@
 """Folders that keep receiving files, read as streams in batches of bounded size."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -11,53 +17,82 @@ BATCH_BYTES_PER_CORE = 512 * 2**20
 
 # By default Spark silently skips a file that is dated a week before the newest it has seen.
 _ANY_AGE = "36500d"
+_MARKS_PER_FILE = 8
 
-# Unless told otherwise, Spark cuts no file into pieces smaller than this.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_SHUFFLE = 2**19
-
-
-def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows that are costly to parse over all cores, if their files would leave most idle.
-
-    Inputs with enough splits are left as they are, and so are those too small to repay a shuffle.
-    """
-    spark = rows.sparkSession
-    n_cores, (n_files, n_bytes) = spark.sparkContext.defaultParallelism, files.measure(spark, path)
-    n_splits = max(n_files, n_bytes // _SMALLEST_SPLIT)
-    is_worthwhile = 2 * n_splits <= n_cores and n_bytes >= _WORTH_A_SHUFFLE
-    return rows.repartition(n_cores) if is_worthwhile else rows
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
-def file_reader(
-    spark: SparkSession, files_per_batch: int | None = None, in_order: bool = False
-) -> DataStreamReader:
-    """A reader that takes files oldest first: ``files_per_batch``, or as much as suits the cores.
 
-    Files that were written together have no order among themselves. So a job that must see its
-    rows ``in_order`` gets all waiting files in one batch, which it can sort.
-    """
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files oldest first: ``files_per_batch``, or as much as suits the cores."""
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if in_order:
-        return reader
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    n_cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * n_cores)
+    return reader.option("maxBytesPerTrigger", _batch_bytes(spark))
 
 
-def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
-    in_order: bool = False,
-) -> DataFrame:
-    """A Parquet file, or a folder and its subfolders, as a stream. A wrong path fails at once."""
+def _stream(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     folder, slash, name = path.rpartition("/")
     pattern = f"{folder}{slash}{{{name}}}" if files.is_file(spark, path) else path
-    reader = file_reader(spark, files_per_batch, in_order).schema(schema)
-    return on_all_cores(reader.parquet(pattern, recursiveFileLookup=True), path)
+    return reader.parquet(pattern, recursiveFileLookup=True)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or a folder and its subfolders, as a stream. A wrong path fails at once."""
+    return _stream(file_reader(spark, files_per_batch).schema(schema), spark, path)
+
+
+@dataclass(frozen=True)
+class OrderedFiles:
+    """Parquet files whose rows must be handled by the rising number in the column ``order``.
+
+    Files that were written together have no order among themselves. So ``arrivals`` notes all that
+    are waiting, and ``steps`` cuts them into ranges of numbers, each about as large as a batch.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    order: str
+    files_per_batch: int | None = None
+
+    def arrivals(self) -> DataFrame:
+        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE).schema(self.schema)
+        rows = _stream(reader, self.spark, self.path)
+        return rows.select("_metadata.file_path", "_metadata.file_size", self.order)
+
+    def steps(self, arrived: DataFrame, done: int | None) -> Iterator[tuple[int, DataFrame]]:
+        """The last number and the rows of each range after ``done``, read from only its files."""
+        ends = F.min(self.order).alias("first"), F.max(self.order).alias("last")
+        found = sorted(arrived.groupBy("file_path", "file_size").agg(*ends).collect())
+        first = min((file.first for file in found), default=0) if done is None else done + 1
+        for last in self._cuts(found):
+            uris = [file.file_path for file in found if max(file.first, first) <= min(file.last, last)]
+            if uris:
+                paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
+                rows = self.spark.read.schema(self.schema).parquet(*paths)
+                yield last, rows.where(F.col(self.order).between(first, last))
+                first = last + 1
+
+    def _cuts(self, found: list[Row]) -> Iterator[int]:
+        """Where the ranges end, taking each file's rows to lie evenly between its ends."""
+        limit, marks = self.files_per_batch or _batch_bytes(self.spark), []
+        for place, file in enumerate(found, start=1):
+            n_slots = _MARKS_PER_FILE * len(found)
+            for slot in range(place, n_slots + 1, len(found)):
+                number = file.first + (file.last - file.first) * slot // n_slots
+                marks.append((number, 1 if self.files_per_batch else file.file_size))
+        load = 0
+        for number, weight in sorted(marks)[:-1]:
+            load += weight
+            if load >= limit * _MARKS_PER_FILE:
+                load = 0
+                yield number
+        if found:
+            yield max(file.last for file in found)

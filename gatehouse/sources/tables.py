@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.schemas import CLEAN_LOGIN, CSV_LINE, FETCHED_PAGE, LOG_RECORD, MESSAGE
-from gatehouse.sources.file_streams import on_all_cores, stream_parquet
+from gatehouse.schemas import (
+    CLEAN_LOGIN,
+    CSV_LINE,
+    ERASURE_REQUEST,
+    FETCHED_PAGE,
+    LOG_RECORD,
+    MESSAGE,
+)
+from gatehouse.sources.file_streams import OrderedFiles, stream_parquet
 
 TABLES = {
     "login_log": LOG_RECORD,
@@ -11,11 +18,10 @@ TABLES = {
     "login_csv_lines": CSV_LINE,
     "login_pages": FETCHED_PAGE,
     "stored_logins": CLEAN_LOGIN,
+    "partitioned_messages": MESSAGE,
+    "erasure_requests": ERASURE_REQUEST,
 }
 
-# The tables whose rows take far longer to parse than to read or to shuffle.
-_UNPARSED = ("login_messages", "login_csv_lines", "login_pages")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -23,16 +29,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES``, from the file or folder ``<name>.parquet``."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLES[name]).parquet(path)
-    return on_all_cores(rows, path) if name in _UNPARSED else rows
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, in_order: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES`` as a stream, from its first row on."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], in_order=in_order)
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+
+
+def ordered_table(spark: SparkSession, data_dir: str, name: str) -> OrderedFiles:
+    """One of ``TABLES``, for a job that must follow the numbers in its first column."""
+    return OrderedFiles(spark, table_path(data_dir, name), TABLES[name], TABLES[name].names[0])
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +50,5 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "login_messages")
 
 
-def stream_messages(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    return stream_table(spark, data_dir, "login_messages", in_order)
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "login_messages")

@@ -1,6 +1,8 @@
 """Message topics: Apache Kafka, or a folder of Parquet files that stands in for it.
 
-Both give rows of the ``MESSAGE`` schema and publish rows of ``msg_value`` and ``headers``.
+Both give rows of the ``MESSAGE`` schema and publish what ``to_messages`` returns. The messages of
+one key of the login table always go to the same partition, in the order of their ``position``. So
+the table's winner is the source's last record, however many partitions there are.
 """
 
 from dataclasses import dataclass, field
@@ -8,14 +10,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions.fields import user_id_to_long
+from gatehouse import files
+from gatehouse.functions.times import hour_of_day
+from gatehouse.operators.cleaning import check_messages
 from gatehouse.operators.columns import conform_schema
-from gatehouse.operators.messages import decode
-from gatehouse.operators.ordered import number_rows
+from gatehouse.operators.ordered import count_before, with_running
 from gatehouse.schemas import MESSAGE
-from gatehouse.scratch import cached, scratch_scope
+from gatehouse.scratch import cached, materialize, scratch_scope
 from gatehouse.sinks.batch_folder import BatchFolder
-from gatehouse.sources.file_streams import stream_parquet
+from gatehouse.sources.file_streams import OrderedFiles, stream_parquet
 
 # The topic that carries login attempts.
 LOGIN_TOPIC = "users_created"
@@ -26,12 +29,13 @@ BATCH_MESSAGES_PER_CORE = 2_000_000
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic with one partition, whose offsets run from 0 without gaps."""
+    """A topic whose offsets run from 0 without gaps in each partition."""
 
     spark: SparkSession
     path: str
     name: str = LOGIN_TOPIC
     files_per_batch: int | None = None
+    n_partitions: int = 1
 
     @property
     def _folder(self) -> BatchFolder:
@@ -40,46 +44,64 @@ class FileTopic:
     def create(self) -> None:
         self._folder.create()
 
-    def stream(self, in_order: bool = False) -> DataFrame:
-        """The messages from the first on. Only ``in_order`` do batches follow the offsets."""
-        return stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch, in_order)
+    def stream(self) -> DataFrame:
+        """The messages from the first on, in batches that need not follow the offsets."""
+        return stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
+
+    def in_order(self) -> OrderedFiles:
+        return OrderedFiles(self.spark, self.path, MESSAGE, "msg_offset", self.files_per_batch)
 
     def read(self) -> DataFrame:
         return self._folder.read()
 
-    def end_offset(self) -> int:
-        """The offset that the next message will get."""
+    def labels(self) -> list[str]:
+        return self._folder.labels()
+
+    def end_offsets(self) -> list[int]:
+        """The offset that each partition's next message will get."""
+        lasts = {}
         for batch in reversed(self._folder.current()):
-            last = self._folder.read([batch]).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+            found = self._folder.read([batch]).groupBy("partition_no").max("msg_offset")
+            lasts = dict(found.collect()) | lasts
+            if len(lasts) == self.n_partitions:
+                break
+        return [lasts.get(partition, -1) + 1 for partition in range(self.n_partitions)]
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> int:
-        """Append messages in their present order, once per label, and return how many."""
+    def publish(self, messages: DataFrame, label: str | None = None, gapless: bool = False) -> int:
+        """Append messages, once per label, and return how many.
+
+        If their positions are ``gapless`` from 0, one partition takes them without a shuffle.
+        """
         if label is not None and self._folder.holds(label):
             return 0
+        if not files.claim(self.spark, f"{self.path}/_partitions", str(self.n_partitions)):
+            raise ValueError(f"{self.path} has another number of partitions, so keys would move")
+        starts = self.end_offsets()
         envelope = {
+            "msg_offset": F.lit(starts)[F.col("partition_no")] + F.col("place"),
             "msg_key": F.lit(None),
             "topic": F.lit(self.name),
-            "partition_no": F.lit(0),
             "sent_at": F.current_timestamp(),
             "timestamp_type": F.lit(0),
         }
-        start = self.end_offset()
         with scratch_scope():
-            numbered = number_rows(messages, "msg_offset", start)
-            self._folder.append(numbered.withColumns(envelope), label)
-        return self.end_offset() - start
+            self._folder.append(self._placed(messages, gapless).withColumns(envelope), label)
+        return sum(self.end_offsets()) - sum(starts)
+
+    def _placed(self, messages: DataFrame, gapless: bool) -> DataFrame:
+        """Messages with their ``partition_no``, and their ``place`` among those that go there."""
+        if self.n_partitions > 1:
+            messages = materialize(_partitioned(messages, self.n_partitions))
+        else:
+            messages = messages.withColumn("partition_no", F.lit(0))
+            if gapless:
+                return messages.withColumn("place", F.col("position"))
+        return with_running(messages, ["partition_no"], ["position"], place=count_before())
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. This needs Spark's Kafka connector on the class path.
-
-    Offsets order the messages of one partition only. So when messages are published over
-    ``n_partitions``, each user's are kept in one of them.
-    """
+    """A Kafka topic. This needs Spark's Kafka connector on the class path."""
 
     spark: SparkSession
     servers: str
@@ -107,19 +129,21 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name} | self.options
 
-    def stream(self, in_order: bool = False) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The messages from the first on. Kafka's batches always follow the offsets."""
         return from_kafka_rows(self.spark.readStream.load(format="kafka", **self.read_options()))
 
+    in_order = stream
+
+    def labels(self) -> list[str]:
+        """None, as Kafka cannot tell a replayed batch by its label. It is then sent again."""
+        return []
+
     def read(self) -> DataFrame:
         return from_kafka_rows(self.spark.read.load(format="kafka", **self.read_options()))
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> int:
-        """Send messages at least once and return how many.
-
-        Tasks send side by side, so order holds within each task's share of a batch. Kafka
-        cannot tell a replayed batch by its label, which is then sent again.
-        """
+    def publish(self, messages: DataFrame, label: str | None = None, gapless: bool = False) -> int:
+        """Send messages at least once and return how many."""
         with cached(to_kafka_rows(messages, self.n_partitions)) as rows:
             rows.write.save(format="kafka", **self.write_options())
             return rows.count()
@@ -146,14 +170,24 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     return conform_schema(renamed, MESSAGE)
 
 
+def _partitioned(messages: DataFrame, n_partitions: int) -> DataFrame:
+    """Add a ``key_hash`` and its ``partition_no``. Messages without a table key go anywhere."""
+    user, hour = F.col("user_id"), hour_of_day(F.col("login_time"))
+    key_hash = F.when(user.isNotNull() & hour.isNotNull(), F.xxhash64(user, hour))
+    hashed = check_messages(messages, columns=()).select(
+        *messages.columns, key_hash.otherwise(F.xxhash64("position")).alias("key_hash")
+    )
+    return hashed.withColumn("partition_no", F.pmod("key_hash", F.lit(n_partitions)).cast("int"))
+
+
 def to_kafka_rows(messages: DataFrame, n_partitions: int = 1) -> DataFrame:
-    """Messages as the keyless rows that Spark's Kafka sink takes, in their user's partition."""
-    partition = F.lit(0)
-    if n_partitions > 1:
-        messages = decode(messages, ["user_id"])
-        partition = F.pmod(F.hash(user_id_to_long(F.col("user_id"))), F.lit(n_partitions))
-    return messages.select(
+    """Messages as the keyless rows that Spark's Kafka sink takes.
+
+    Tasks send side by side, so each key's messages are brought to one task and sorted there.
+    """
+    by_key = _partitioned(messages, n_partitions).repartition("key_hash")
+    return by_key.sortWithinPartitions("position").select(
         F.col("msg_value").alias("value"),
         F.map_entries(F.col("headers").cast("map<string,binary>")).alias("headers"),
-        partition.alias("partition"),
+        F.col("partition_no").alias("partition"),
     )

@@ -16,6 +16,9 @@ _RELATIONS = (
     "checked_messages",
     "accepted_messages",
     "winning_messages",
+    "partitioned_objects",
+    "decoded_partitions",
+    "checked_partitions",
     "mended_rejects",
     "checked_repairs",
     "csv_records",
@@ -33,11 +36,18 @@ _RELATIONS = (
 # The relations that apply checked_records.sql to some source of records.
 _CHECKED_SOURCES = {
     "checked_messages": "decoded_messages",
+    "checked_partitions": "decoded_partitions",
     "checked_repairs": "mended_rejects",
     "checked_export": "csv_records",
     "checked_log": "login_log",
 }
 
+# The relations that repeat another on a different source.
+_REPEATED = {
+    "partitioned_objects": ("message_objects", "login_messages", "partitioned_messages"),
+    "decoded_partitions": ("decoded_messages", "message_objects", "partitioned_objects"),
+}
+
 _LISTS = {
     "{clean_columns}": ", ".join(CLEAN_COLUMNS),
     "{field_columns}": ", ".join(FIELD_COLUMNS),
@@ -48,6 +58,9 @@ _LISTS = {
 def _relation(name: str) -> str:
     if name in _CHECKED_SOURCES:
         return _relation("checked_records").replace("{records}", _CHECKED_SOURCES[name])
+    if name in _REPEATED:
+        original, *sources = _REPEATED[name]
+        return _relation(original).replace(*sources)
     return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
 
 

@@ -1,6 +1,6 @@
 -- The sixteen raw fields of each message.
 WITH field_values AS (
-    SELECT msg_offset, sent_at, msg_value,
+    SELECT msg_offset, partition_no, sent_at, msg_value,
         object -> '$.index' AS row_index,
         object -> '$."Login Timestamp"' AS login_timestamp,
         object -> '$."User ID"' AS user_id,
@@ -22,7 +22,7 @@ WITH field_values AS (
     FROM message_objects
 ),
 typed AS (
-    SELECT msg_offset, sent_at, msg_value, exponent_id,
+    SELECT msg_offset, partition_no, sent_at, msg_value, exponent_id,
         try_cast(regexp_extract(COLUMNS('^(row_index|asn)$'), '^-?[0-9]+$') AS INT) AS "\0",
         CASE COLUMNS('^(login_successful|is_.*)$')::VARCHAR
             WHEN 'true' THEN true WHEN 'false' THEN false

@@ -4,27 +4,36 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.functions.fields import failed, from_attacker, succeeded
+from gatehouse.functions.times import date_of
 from gatehouse.operators.cleaning import accepted_messages, clean
 from gatehouse.operators.ordered import min_after, with_running
 from gatehouse.operators.spans import merge_spans, slot_spans
-from gatehouse.schemas import CLEAN_LOGIN, FLAG, LONG, TEXT, TIME, schema_of
-from gatehouse.scratch import cached, materialize
+from gatehouse.schemas import CLEAN_LOGIN, DATE, FLAG, LONG, MESSAGE_ID, TEXT, TIME, schema_of
+from gatehouse.scratch import cached, materialize, scratch_folder
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.sinks.keyed_table import KeyedTable
+from gatehouse.sources.file_streams import OrderedFiles
+from gatehouse.sources.tables import ordered_table
 from gatehouse.streaming.job import KeyedStreamJob, StreamJob
+from gatehouse.streaming.runner import BACKLOG, Trigger, start_in_order
+
+_STREAK_KEY = ("user_id", "partition_no")
 
 
 class Sessions(KeyedStreamJob):
     """Keeps a table of each account's sessions, which a late message may extend or join.
 
     Spark's ``session_window`` cannot update rows, and takes an account's messages to one task.
-    Here each batch is added up in time slots and merged with its accounts' recent sessions.
+    Here each batch is added up in time slots and merged with its accounts' stored sessions.
+    Those are stored in one piece per date, so a batch reads only the dates it has messages of.
     """
 
     schema = schema_of(
         user_id=LONG,
+        login_date=DATE,
         span_start=TIME,
         span_end=TIME,
         n_attempts=LONG,
@@ -33,6 +42,7 @@ class Sessions(KeyedStreamJob):
         is_absorbed=FLAG,
     )
     keys = ("user_id", "span_start")
+    by_day = "login_date"
     # A session only grows, until it is absorbed for good by one that starts earlier.
     order = ("is_absorbed", "n_attempts")
 
@@ -42,19 +52,21 @@ class Sessions(KeyedStreamJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         flags = ["login_successful", "is_attack_ip"]
-        return accepted_messages(messages, flags).select("user_id", "login_time", *flags)
+        login_date = date_of(F.col("login_time")).alias("login_date")
+        return accepted_messages(messages, flags).select("user_id", "login_time", login_date, *flags)
 
     def finish(self, batch: DataFrame, label: str) -> None:
         counted = {"n_attempts": F.lit(True), "n_failed": failed(), "n_attack": from_attacker()}
         arrived = materialize(slot_spans(batch, self.gap, **counted))
-        is_in_reach = F.col("span_end") >= arrived.agg(F.min("span_start") - self.gap).scalar()
-        known = self.table.read_matching(arrived.select("user_id"), is_in_reach)
+        piece = ["user_id", "login_date"]
+        known = self.table.read_matching(arrived.select(piece))
         changed = merge_spans(
             arrived.unionByName(known.where("NOT is_absorbed"), allowMissingColumns=True),
             self.gap,
             *(F.sum(name).alias(name) for name in counted),
             F.bool_or(F.isnull("is_absorbed")).alias("has_arrivals"),
             F.collect_list(F.when(F.isnotnull("is_absorbed"), F.col("span_start"))).alias("starts"),
+            keys=piece,
         ).where("has_arrivals")
         # Each changed session is written under its own start and under those it has absorbed.
         starts = F.explode(F.array_union(F.array("span_start"), "starts"))
@@ -64,7 +76,8 @@ class Sessions(KeyedStreamJob):
         self.table.upsert_unique(rows, label)
 
     def read(self) -> DataFrame:
-        sessions = self.table.read().where("NOT is_absorbed")
+        totals = (F.sum(name).alias(name) for name in ("n_attempts", "n_failed", "n_attack"))
+        sessions = merge_spans(self.table.read().where("NOT is_absorbed"), self.gap, *totals)
         return sessions.select(
             "user_id",
             F.col("span_start").alias("session_start"),
@@ -90,22 +103,32 @@ class StreakAlerts(StreamJob):
 
     Each account's open streak is kept in a table. It enters the next batch as a single failure
     that counts for all of its own, so batches must come in offset order. The job stops if a batch
-    reaches back before the end of an open streak.
+    reaches back before the end of an open streak. Offsets order only one partition, so each
+    partition has streaks of its own.
     """
 
     schema = schema_of(
-        msg_offset=LONG, user_id=LONG, n_failures=LONG, first_failure_offset=LONG, same_address=FLAG
+        MESSAGE_ID, user_id=LONG, n_failures=LONG, first_failure_offset=LONG, same_address=FLAG
     )
-    needs_order = True
     _STREAK = schema_of(
-        user_id=LONG, msg_offset=LONG, ip_text=TEXT, n_failures=LONG, first_failure_offset=LONG
+        MESSAGE_ID, user_id=LONG, ip_text=TEXT, n_failures=LONG, first_failure_offset=LONG
     )
 
     def __init__(self, spark: SparkSession, folder: str, min_failures: int = 3):
         super().__init__(spark, folder)
         self.min_failures = min_failures
         streaks = BatchFolder(spark, f"{folder}/open_streaks", self._STREAK)
-        self._open_streaks = KeyedTable(streaks, ("user_id",), order=("msg_offset",))
+        self._open_streaks = KeyedTable(streaks, _STREAK_KEY, order=("msg_offset",))
+
+    def start(
+        self, messages: DataFrame | OrderedFiles, trigger: Trigger = BACKLOG
+    ) -> StreamingQuery:
+        def handle(batch: DataFrame, label: str) -> None:
+            self._handle(self.transform(batch), label)
+
+        self.output.create()
+        finished = self._open_streaks.folder.labels
+        return start_in_order(messages, handle, finished, f"{self.folder}/progress", trigger)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         attempts = accepted_messages(messages, ["login_successful"]).withColumns(
@@ -126,8 +149,9 @@ class StreakAlerts(StreamJob):
         self._open_streaks.upsert(streaks.withColumn("n_failures", still_open), label)
 
     def _carried_into(self, batch: DataFrame) -> DataFrame:
-        firsts = batch.groupBy("user_id").agg(F.min("msg_offset").alias("next_offset"))
-        carried = self._open_streaks.read_matching(batch.select("user_id")).join(firsts, "user_id")
+        firsts = batch.groupBy(*_STREAK_KEY).agg(F.min("msg_offset").alias("next_offset"))
+        carried = self._open_streaks.read_matching(batch.select(*_STREAK_KEY))
+        carried = carried.join(firsts, list(_STREAK_KEY))
         complaint = F.format_string("message %d arrived after %d", "next_offset", "msg_offset")
         in_order = F.assert_true(F.col("msg_offset") < F.col("next_offset"), complaint).isNull()
         return carried.where(in_order).drop("next_offset")
@@ -141,9 +165,9 @@ def _streaks(attempts: DataFrame) -> DataFrame:
     """One row per success with the failures that lead up to it, and one for those left over."""
     is_success, offset = F.col("n_failures") == 0, F.col("msg_offset")
     success = F.when(is_success, offset)
-    marked = with_running(attempts, ["user_id"], ["msg_offset"], next_success=min_after(success))
+    marked = with_running(attempts, _STREAK_KEY, ["msg_offset"], next_success=min_after(success))
     last_address = F.max_by("ip_text", offset)
-    return marked.groupBy("user_id", F.coalesce(success, "next_success").alias("ended_by")).agg(
+    return marked.groupBy(*_STREAK_KEY, F.coalesce(success, "next_success").alias("ended_by")).agg(
         F.bool_or(is_success).alias("is_ended"),
         F.max(offset).alias("msg_offset"),
         last_address.alias("ip_text"),
@@ -161,7 +185,8 @@ def stream_success_after_failures(
     The password may just have been guessed. ``same_address`` tells whether the success came from
     the address of the last failure. A streak never expires, and only a success ends it.
     """
-    return StreakAlerts.over_table(spark, data_dir, output_dir)
+    job = StreakAlerts(spark, output_dir or scratch_folder(spark))
+    return job.catch_up(ordered_table(spark, data_dir, "login_messages")).drop("partition_no")
 
 
 class LastLogins(KeyedStreamJob):

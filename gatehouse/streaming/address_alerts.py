@@ -6,23 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.fields import failed, succeeded
-from gatehouse.functions.times import millis, slot_of
+from gatehouse.functions.times import date_of, millis, slot_of, slot_start
 from gatehouse.operators.cleaning import accepted_messages
 from gatehouse.operators.ordered import sum_before, with_running
 from gatehouse.operators.skew import salted_join
-from gatehouse.schemas import FLAG, LONG, TEXT, TIME, schema_of
+from gatehouse.schemas import DATE, FLAG, LONG, MESSAGE_ID, TEXT, TIME, schema_of
 from gatehouse.scratch import materialize
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.sinks.keyed_table import KeyedTable
-from gatehouse.streaming.job import KeyedStreamJob, aggregate_marking_new
+from gatehouse.streaming.job import KeyedStreamJob
 
 
 class FailureAlerts(KeyedStreamJob):
     """Alerts on each sliding window in which an address fails at least ``min_failures`` times.
 
     A stream cannot count distinct values, and a busy address's set of accounts would not fit in
-    one state row. So the state has a row for each window and one for each account in it, and
-    every batch adds the accounts that are new to a table of all windows.
+    one state row. So the state has a row for each account in each window. These rows are also kept
+    in a table by date, from which a batch adds up the windows that it touched.
 
     By default no message is too late. With ``max_lateness``, older windows leave the state.
     """
@@ -33,6 +33,8 @@ class FailureAlerts(KeyedStreamJob):
     keys = ("ip_text", "window_start")
     order = ("n_failures",)
     output_mode = "update"
+    _WINDOW = schema_of(ip_text=TEXT, window_date=DATE, window_start=TIME, window_end=TIME)
+    _COUNT = schema_of(_WINDOW, user_id=LONG, n_failures=LONG)
 
     def __init__(
         self,
@@ -48,36 +50,27 @@ class FailureAlerts(KeyedStreamJob):
         self.length = length
         self.slide = slide
         self.max_lateness = max_lateness
-        windows = BatchFolder(spark, f"{folder}/windows", self.schema)
-        self._windows = KeyedTable(windows, self.keys, self.order)
+        counts = BatchFolder(spark, f"{folder}/counts", self._COUNT, by_day="window_date")
+        self._counts = KeyedTable(counts, (*self.keys, "user_id"), self.order)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         failures = accepted_messages(messages, ["login_successful"]).where(failed())
         if self.max_lateness is not None:
             failures = failures.withWatermark("login_time", self.max_lateness)
-        windowed = failures.withColumn("window", F.window("login_time", self.length, self.slide))
-        account_or_all = F.explode(F.array("user_id", F.lit(None))).alias("user_id")
-        counted = windowed.select("ip_text", "window", account_or_all)
-        return aggregate_marking_new(counted, counted.columns, F.count("*").alias("n_failures"))
+        window = F.window("login_time", self.length, self.slide)
+        return failures.groupBy("ip_text", window, "user_id").agg(F.count("*").alias("n_failures"))
 
     def finish(self, batch: DataFrame, label: str) -> None:
-        bounds = (F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
-        touched = materialize(
-            batch.groupBy("ip_text", *bounds).agg(
-                F.max("n_failures").alias("n_failures"),
-                F.count_if(F.col("is_new") & F.isnotnull("user_id")).alias("n_new_users"),
-            )
+        start, end = F.col("window.start"), F.col("window.end")
+        bounds = {"window_date": date_of(start), "window_start": start, "window_end": end}
+        changed = materialize(batch.withColumns(bounds).drop("window"))
+        self._counts.upsert_unique(changed, label)
+        windows = (
+            self._counts.read_matching(changed.select(*self._WINDOW.names))
+            .groupBy(*self._WINDOW.names)
+            .agg(F.sum("n_failures").alias("n_failures"), F.count("*").alias("n_users"))
         )
-        is_recent = F.col("window_start") >= touched.agg(F.min("window_start")).scalar()
-        known = self._windows.read_matching(touched.select(*self.keys), is_recent)
-        windows = touched.join(known.select(*self.keys, "n_users"), list(self.keys), "left")
-        windows = windows.withColumn("n_users", F.expr("coalesce(n_users, 0) + n_new_users"))
         self.table.upsert_unique(windows.where(F.col("n_failures") >= self.min_failures), label)
-        self._windows.upsert_unique(windows, label)
-
-    def is_done(self, label: str) -> bool:
-        # The windows are written last, so that a replay finds them as the batch first did.
-        return self._windows.folder.holds(label)
 
 
 def stream_address_failure_alerts(
@@ -127,21 +120,22 @@ class ProbingAlerts(KeyedStreamJob):
     """Alerts on successes from an address that had just failed on other accounts.
 
     Attempts are remembered in time slots as wide as the look-back. A new attempt can change the
-    alerts of its address in its own slot and the next, so only those are worked out again.
+    alerts of its address in its own slot and the next, so only those are worked out again, and
+    only their dates are read.
     """
 
     schema = schema_of(
-        msg_offset=LONG,
+        MESSAGE_ID,
         user_id=LONG,
         ip_text=TEXT,
         login_time=TIME,
         n_failures=LONG,
         n_other_users=LONG,
     )
-    keys = ("msg_offset",)
+    keys = tuple(MESSAGE_ID.names)
     order = ("n_failures",)
     _ATTEMPT = schema_of(
-        msg_offset=LONG, user_id=LONG, ip_text=TEXT, login_time=TIME, is_success=FLAG, slot=LONG
+        MESSAGE_ID, user_id=LONG, ip_text=TEXT, login_time=TIME, is_success=FLAG, slot_date=DATE
     )
 
     def __init__(
@@ -149,32 +143,33 @@ class ProbingAlerts(KeyedStreamJob):
     ):
         super().__init__(spark, folder)
         self.look_back = look_back
-        self._attempts = BatchFolder(spark, f"{folder}/attempts", self._ATTEMPT)
+        attempts = BatchFolder(spark, f"{folder}/attempts", self._ATTEMPT, by_day="slot_date")
+        self._attempts = KeyedTable(attempts, self.keys, order=("login_time",))
+        self._slot = slot_of(F.col("login_time"), look_back)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         attempts = accepted_messages(messages, ["login_successful"]).withColumns(
-            {"is_success": succeeded(), "slot": slot_of(F.col("login_time"), self.look_back)}
+            {"is_success": succeeded(), "slot_date": self._date_of(self._slot)}
         )
         return attempts.select(*self._ATTEMPT.names)
 
     def finish(self, batch: DataFrame, label: str) -> None:
-        self._attempts.append(batch, label)
-        *earlier, newest = self._attempts.current()
-        attempts = new = self._attempts.read([newest])
-        if earlier:
-            attempts = new.unionByName(self._nearby(self._attempts.read(earlier), new))
+        new = materialize(batch)
+        self._attempts.upsert_unique(new, label)
         # A success at the edge of what was read may be counted short. It then loses to its
         # stored alert, which nothing in this batch can have changed.
-        self.table.upsert_unique(count_probes(attempts, self.look_back), label)
+        self.table.upsert_unique(count_probes(materialize(self._near(new)), self.look_back), label)
+
+    def _date_of(self, slot: Column) -> Column:
+        return date_of(slot_start(slot, self.look_back))
 
-    @staticmethod
-    def _nearby(earlier: DataFrame, new: DataFrame) -> DataFrame:
-        """The earlier attempts that share an address with a new one, at most one slot from it."""
-        slot = F.col("slot")
-        slots = new.select("ip_text", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        # The bounds let Parquet skip the files of other times.
-        in_period = earlier.where(slot.between(*slots.agg(F.min(slot), F.max(slot)).first()))
-        return salted_join(in_period, slots.distinct(), slots.columns, ["msg_offset"], "left_semi")
+    def _near(self, new: DataFrame) -> DataFrame:
+        """The attempts that share an address with a new one, at most one slot from it."""
+        around = F.explode(F.sequence(self._slot - 1, self._slot + 1)).alias("slot")
+        slots = new.select("ip_text", around)
+        days = [day for (day,) in slots.select(self._date_of(F.col("slot"))).distinct().collect()]
+        stored = self._attempts.folder.read_days(days).withColumn("slot", self._slot)
+        return salted_join(stored, slots.distinct(), slots.columns, ["msg_offset"], "left_semi")
 
 
 def stream_success_from_probing_address(
@@ -185,4 +180,4 @@ def stream_success_from_probing_address(
     This is the moment at which trying out a leaked list pays off. Login times decide, whichever
     of the two messages arrives first.
     """
-    return ProbingAlerts.over_table(spark, data_dir, output_dir)
+    return ProbingAlerts.over_table(spark, data_dir, output_dir).drop("partition_no")

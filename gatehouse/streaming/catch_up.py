@@ -20,13 +20,13 @@ LEDGER = schema_of(_COUNTS, n_new_keys=LONG, table_rows=LONG, run_no=INT)
 
 
 class CatchUpLoader:
-    """Keeps a keyed table, its quarantine, its progress and a ledger of days under one folder.
+    """Keeps its progress and a ledger of days under one folder, and by default its targets too.
 
     Any scheduler can call ``run``. A run that is missed, or that fails, is made up by the next.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.targets = LoginTargets.under(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, targets: LoginTargets | None = None):
+        self.targets = targets or LoginTargets.under(spark, folder)
         self.ledger = BatchFolder(spark, f"{folder}/ledger", LEDGER)
         self._progress = f"{folder}/progress"
         self._loads = BatchFolder(spark, f"{folder}/loads", schema_of(_COUNTS, run_no=INT))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.times import hour_of_day
 from gatehouse.operators.cleaning import check_messages
-from gatehouse.schemas import INT, LONG, MESSAGE, TIME, schema_of
-from gatehouse.streaming.job import StreamJob, aggregate_marking_new
+from gatehouse.schemas import BYTES, INT, LONG, MESSAGE, MESSAGE_ID, TIME, schema_of
+from gatehouse.streaming.job import KeyedStreamJob, StreamJob
 
 
 class TopicMirror(StreamJob):
@@ -23,28 +23,35 @@ def mirror_topic(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return TopicMirror.over_table(spark, data_dir, output_dir).drop("headers")
 
 
-class FirstCopies(StreamJob):
+class FirstCopies(KeyedStreamJob):
     """Appends the first copy of each payload, however long after it the others come.
 
     The state store remembers a SHA-256 digest per payload. ``dropDuplicates`` would keep an
-    arbitrary copy of those in one batch, so an aggregate picks the lowest offset instead.
+    arbitrary copy of those in one batch, so an aggregate picks the lowest offset instead. Should
+    a lower one still come in a later batch, it is written too and takes the other's place.
     """
 
-    schema = schema_of(msg_offset=LONG, sent_at=TIME, row_index=INT, user_id=LONG, login_hour=INT)
+    schema = schema_of(
+        MESSAGE_ID, sent_at=TIME, row_index=INT, user_id=LONG, login_hour=INT, digest=BYTES
+    )
+    keys = ("digest",)
+    order = ("~msg_offset", "~partition_no")
     output_mode = "update"
-    needs_order = True
 
     def transform(self, messages: DataFrame) -> DataFrame:
         checked = check_messages(messages.where("msg_value IS NOT NULL"), ["row_index"])
         digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
         hour = hour_of_day(F.col("login_time")).alias("login_hour")
-        payloads = aggregate_marking_new(
-            checked,
-            [digest, "row_index", "user_id", hour],
-            F.min("msg_offset").alias("msg_offset"),
-            F.min_by("sent_at", "msg_offset").alias("sent_at"),
+        # The time only names the batch. If two share one, a first copy is harmlessly written again.
+        payloads = (
+            checked.withColumn("batch", F.current_timestamp())
+            .groupBy(digest, "row_index", "user_id", hour)
+            .agg(F.min(F.struct("msg_offset", "partition_no", "sent_at", "batch")).alias("first"))
         )
-        return payloads.where("is_new")
+        return payloads.select("*", "first.*").where(F.col("batch") == F.current_timestamp())
+
+    def read(self) -> DataFrame:
+        return super().read().drop("digest")
 
 
 def stream_drop_resends(
@@ -54,4 +61,4 @@ def stream_drop_resends(
 
     Only payloads that are equal byte for byte are copies. Messages without one are dropped.
     """
-    return FirstCopies.over_table(spark, data_dir, output_dir)
+    return FirstCopies.over_table(spark, data_dir, output_dir).drop("partition_no")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import files
 from gatehouse.functions.fields import succeeded
 from gatehouse.functions.times import hour_of_day
 from gatehouse.operators.cleaning import accepted_messages
@@ -15,8 +16,8 @@ from gatehouse.plans.categories import (
     fit_dictionaries,
     load_dictionaries,
 )
-from gatehouse.schemas import INT, LONG, TEXT, schema_of
-from gatehouse.scratch import cached, scratch_folder
+from gatehouse.schemas import INT, LONG, MESSAGE_ID, TEXT, schema_of
+from gatehouse.scratch import cached, materialize, scratch_folder
 from gatehouse.sources.tables import read_log, read_table
 from gatehouse.streaming.job import StreamJob
 
@@ -24,19 +25,18 @@ from gatehouse.streaming.job import StreamJob
 class EncodedMessages(StreamJob):
     """Appends each message's text features as indexes from saved dictionaries."""
 
-    schema = schema_of(
-        msg_offset=LONG, **dict.fromkeys(INDEX_COLUMNS.values(), LONG), n_unknown=INT
-    )
+    schema = schema_of(MESSAGE_ID, **dict.fromkeys(INDEX_COLUMNS.values(), LONG), n_unknown=INT)
 
     def __init__(self, spark: SparkSession, folder: str, dictionaries: str):
         super().__init__(spark, folder)
         self._encoder = CategoryEncoder(load_dictionaries(spark, dictionaries))
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return decode(messages, TEXT_FIELDS).select("msg_offset", *TEXT_FIELDS)
+        return decode(messages, TEXT_FIELDS).select(*MESSAGE_ID.names, *TEXT_FIELDS)
 
     def finish(self, batch: DataFrame, label: str) -> None:
-        self.output.append(self._encoder.encode(batch, "msg_offset"), label)
+        with cached(batch) as texts:
+            self.output.append(self._encoder.encode(texts, *MESSAGE_ID.names), label)
 
 
 def category_index_stream(
@@ -44,29 +44,35 @@ def category_index_stream(
 ) -> DataFrame:
     """The topic, encoded with dictionaries fitted on the log. The stream never changes them.
 
-    A model's indexes so keep their meaning. When ``n_unknown`` rises, it is time to fit again.
+    A model's indexes so keep their meaning. A restart finds the saved dictionaries and fits
+    nothing. When ``n_unknown`` rises, it is time to fit again, in a new folder.
     """
     folder = output_dir or scratch_folder(spark)
-    dictionaries = f"{folder}/dictionaries"
-    fit_dictionaries(read_log(spark, data_dir), dictionaries)
-    return EncodedMessages.over_table(spark, data_dir, folder, dictionaries=dictionaries)
+    saved = f"{folder}/dictionaries"
+    files.write_once(spark, saved, lambda path: fit_dictionaries(read_log(spark, data_dir), path))
+    encoded = EncodedMessages.over_table(spark, data_dir, folder, dictionaries=saved)
+    return encoded.drop("partition_no")
 
 
 class ContextChecks(StreamJob):
-    """Appends a verdict on each successful login, from what a keyed table knows of its account."""
+    """Appends a verdict on each successful login, from what a keyed table knows of its account.
+
+    The table is reduced once, at the start, to each account's ``networks`` by hour of the day.
+    """
 
     schema = schema_of(
-        msg_offset=LONG, user_id=LONG, login_hour=INT, asn=INT, stored_asn=INT, verdict=TEXT
+        MESSAGE_ID, user_id=LONG, login_hour=INT, asn=INT, stored_asn=INT, verdict=TEXT
     )
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         super().__init__(spark, folder)
-        self._stored = stored
+        networks = F.map_from_entries(F.collect_set(F.struct("login_hour", "asn")))
+        self._accounts = materialize(stored.groupBy("user_id").agg(networks.alias("networks")))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         logins = accepted_messages(messages, ["asn", "login_successful"]).where(succeeded())
         hour = hour_of_day(F.col("login_time")).alias("login_hour")
-        return logins.select("msg_offset", "user_id", hour, "asn")
+        return logins.select(*MESSAGE_ID.names, "user_id", hour, "asn")
 
     def finish(self, batch: DataFrame, label: str) -> None:
         networks, asn, hour = F.col("networks"), F.col("asn"), F.col("login_hour")
@@ -78,16 +84,12 @@ class ContextChecks(StreamJob):
         )
         with cached(batch) as logins:
             hot = HotKeys.find(logins, "user_id")
-            known = hot.join(logins, self._accounts_of(logins), ["msg_offset"], "left")
+            users = logins.select("user_id").distinct()
+            accounts = self._accounts.join(users, "user_id", "left_semi")
+            known = hot.join(logins, accounts, ["msg_offset"], "left")
             checked = known.withColumns({"stored_asn": networks[hour], "verdict": verdict})
             self.output.append(checked, label)
 
-    def _accounts_of(self, logins: DataFrame) -> DataFrame:
-        """Each account's ``networks`` by hour of the day, of which the table's key allows 24."""
-        stored = self._stored.join(logins.select("user_id").distinct(), "user_id", "left_semi")
-        networks = F.map_from_entries(F.collect_set(F.struct("login_hour", "asn")))
-        return stored.groupBy("user_id").agg(networks.alias("networks"))
-
 
 def stream_stored_context_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -98,4 +100,4 @@ def stream_stored_context_check(
     and ``familiar``. It is a first risk check that needs nothing but the keyed table.
     """
     stored = read_table(spark, data_dir, "stored_logins")
-    return ContextChecks.over_table(spark, data_dir, output_dir, stored=stored)
+    return ContextChecks.over_table(spark, data_dir, output_dir, stored=stored).drop("partition_no")

@@ -8,10 +8,16 @@ from gatehouse import files
 from gatehouse.operators.cleaning import check_messages, clean, route
 from gatehouse.schemas import CLEAN_COLUMNS, CLEAN_LOGIN, LOGIN_KEY
 from gatehouse.scratch import cached, scratch_folder
-from gatehouse.sinks.keyed_table import KeyedTable
-from gatehouse.sinks.login_targets import LoginTargets
-from gatehouse.sources.tables import read_table, stream_messages
-from gatehouse.streaming.runner import BACKLOG, BatchHandler, Trigger, every, start_batches
+from gatehouse.sinks.login_targets import LoginTargets, PartitionedLoginTable
+from gatehouse.sources.tables import read_table, stream_messages, stream_table
+from gatehouse.streaming.runner import (
+    BACKLOG,
+    BatchHandler,
+    Trigger,
+    every,
+    recorded_stream_id,
+    start_batches,
+)
 
 ARCHIVE_TRIGGER = every("10 seconds")
 
@@ -52,12 +58,22 @@ def topic_to_login_table(
     folder = output_dir or scratch_folder(spark)
     targets = LoginTargets.under(spark, folder)
     start_ingest(stream_messages(spark, data_dir), targets, f"{folder}/progress").awaitTermination()
-    return targets.table.read()
+    return targets.table.read().select(*CLEAN_COLUMNS, "msg_offset")
 
 
-def adopt_logins(table: KeyedTable, logins: DataFrame) -> None:
-    """Load the rows of another keyed table, once. Having no offset, they lose to every message."""
-    table.upsert_unique(logins.withColumn("msg_offset", F.lit(None)), label="adopted")
+def partitioned_topic_to_login_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The keyed table for a topic with several partitions, whose offsets do not compare.
+
+    Each partition's highest offset is its candidate for a key. Of those the one that was sent last
+    wins, or on a tie that of the highest partition, however the partitions were interleaved.
+    """
+    folder = output_dir or scratch_folder(spark)
+    targets = LoginTargets.under(spark, folder, PartitionedLoginTable.at(spark, f"{folder}/logins"))
+    messages = stream_table(spark, data_dir, "partitioned_messages")
+    start_ingest(messages, targets, f"{folder}/progress").awaitTermination()
+    return targets.table.read().select(*CLEAN_COLUMNS, "partition_no", "msg_offset", "sent_at")
 
 
 def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -83,20 +99,26 @@ def topic_upsert_existing_table(
     """
     folder = output_dir or scratch_folder(spark)
     stored = read_table(spark, data_dir, "stored_logins")
-    adopt_logins(LoginTargets.under(spark, folder).table, stored)
+    LoginTargets.under(spark, folder).adopt(stored)
     return describe_changes(stored, topic_to_login_table(spark, data_dir, folder))
 
 
 def start_json_archive(
     messages: DataFrame, folder: str, progress: str, trigger: Trigger = ARCHIVE_TRIGGER
 ) -> StreamingQuery:
-    """Append the clean columns of every message, unreadable ones too, to JSON-lines files."""
-    spark = messages.sparkSession
-    if files.list_names(spark, f"{folder}/_spark_metadata") and not files.exists(spark, progress):
-        # Spark's file sink would take the new run's first batches for replays and drop them.
+    """Append the clean columns of every message, unreadable ones too, to JSON-lines files.
+
+    An archive belongs to one stream. Spark's file sink would take the first batches of any other
+    for replays and drop them, so empty or foreign progress is refused.
+    """
+    spark, writers = messages.sparkSession, f"{folder}/_written_by"
+    is_started = bool(files.list_names(spark, f"{folder}/_spark_metadata"))
+    if is_started and recorded_stream_id(spark, progress) not in files.list_names(spark, writers):
         raise ValueError(f"{folder} was written with other progress than {progress}")
     writer = clean(check_messages(messages)).writeStream.format("json")
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start(folder)
+    query = writer.option("checkpointLocation", progress).trigger(**trigger).start(folder)
+    files.make_folder(spark, f"{writers}/{query.id}")
+    return query
 
 
 def read_json_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """The common shape of the jobs that keep one output up to date from the message stream."""
 
-from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -15,18 +13,6 @@ from gatehouse.sources.tables import stream_messages
 from gatehouse.streaming.runner import BACKLOG, Trigger, start_batches
 
 
-def aggregate_marking_new(
-    stream: DataFrame, keys: Sequence[str | Column], *aggregates: Column
-) -> DataFrame:
-    """Aggregate a stream for update mode, with ``is_new`` for groups that no earlier batch had.
-
-    Unlike a stream's ``dropDuplicates``, this reduces a group's rows before they are shuffled.
-    """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    timed = stream.withColumn("batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(*aggregates, is_new)
-
-
 class StreamJob:
     """A job whose output, progress and state live under one folder, and which appends rows.
 
@@ -36,13 +22,13 @@ class StreamJob:
 
     schema: ClassVar[StructType]
     output_mode: ClassVar[str] = "append"
-    # Whether a batch must never hold a lower offset than the batch before it.
-    needs_order: ClassVar[bool] = False
+    # The date column, if any, by which the output is divided.
+    by_day: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.output = BatchFolder(spark, f"{folder}/output", self.schema)
+        self.output = BatchFolder(spark, f"{folder}/output", self.schema, self.by_day)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -83,7 +69,7 @@ class StreamJob:
     ) -> DataFrame:
         """Catch up with the ``login_messages`` table of a data folder."""
         job = cls(spark, output_dir or scratch_folder(spark), **settings)
-        return job.catch_up(stream_messages(spark, data_dir, cls.needs_order))
+        return job.catch_up(stream_messages(spark, data_dir))
 
 
 class KeyedStreamJob(StreamJob):

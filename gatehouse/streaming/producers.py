@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.functions.fields import user_id_to_long
+from gatehouse.functions.json_text import array_length
 from gatehouse.operators.cleaning import accepted, rejected
 from gatehouse.operators.csv_records import parse_lines
 from gatehouse.operators.messages import decode, header, record_json, to_messages
+from gatehouse.operators.ordered import sum_before, with_running
 from gatehouse.operators.pages import explode_pages
 from gatehouse.schemas import TEXT, schema_of
-from gatehouse.scratch import cached, scratch_folder
+from gatehouse.scratch import cached, materialize, scratch_folder
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.sources.csv_export import stream_csv_lines
-from gatehouse.sources.tables import stream_table
+from gatehouse.sources.file_streams import OrderedFiles
+from gatehouse.sources.tables import ordered_table
 from gatehouse.sources.topics import FileTopic, Topic
-from gatehouse.streaming.runner import BACKLOG, Trigger, start_batches
+from gatehouse.streaming.runner import BACKLOG, Trigger, start_batches, start_in_order
 
 logger = logging.getLogger(__name__)
 
@@ -28,14 +31,21 @@ CSV_FILES_PER_BATCH = 1000
 def publish_pages(pages: DataFrame, topic: Topic, label: str | None = None) -> int:
     """Publish each element of each page in order, and return the number of messages.
 
-    Every message names its ``page_no`` and ``element_no`` in its headers.
+    Every message names its ``page_no`` and ``element_no`` in its headers. Its place is the number
+    of records on earlier pages plus its own, so no payload has to be sorted or stored to number it.
+    Pages that have ``n_records`` are not parsed to count them.
     """
-    elements = explode_pages(pages.orderBy("page_no"))
-    return topic.publish(to_messages(elements, F.col("msg_json"), ["page_no", "element_no"]), label)
+    n_records = F.col("n_records") if "n_records" in pages.columns else array_length(F.col("body"))
+    lengths = materialize(pages.select("page_no", n_records.alias("n_records")))
+    starts = with_running(lengths, [], ["page_no"], n_before=sum_before(F.col("n_records")))
+    elements = explode_pages(pages.join(starts, "page_no"), "n_before")
+    placed = elements.withColumn("place", F.col("n_before") + F.col("element_no"))
+    messages = to_messages(placed, F.col("msg_json"), "place", ["page_no", "element_no"])
+    return topic.publish(messages, label, gapless=True)
 
 
 def start_page_producer(
-    pages: DataFrame, topic: Topic, progress: str, trigger: Trigger = BACKLOG
+    pages: DataFrame | OrderedFiles, topic: Topic, progress: str, trigger: Trigger = BACKLOG
 ) -> StreamingQuery:
     """Publish a stream of fetched pages. Responses that hold no records are passed over."""
     topic.create()
@@ -43,7 +53,7 @@ def start_page_producer(
     def publish(batch: DataFrame, label: str) -> None:
         logger.info("batch %s: published %d messages", label, publish_pages(batch, topic, label))
 
-    return start_batches(pages.select("page_no", "body"), publish, progress, trigger)
+    return start_in_order(pages, publish, topic.labels, progress, trigger)
 
 
 def pages_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +64,7 @@ def pages_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_dir or scratch_folder(spark)
     topic = FileTopic(spark, f"{folder}/topic")
-    pages = stream_table(spark, data_dir, "login_pages", in_order=True)
+    pages = ordered_table(spark, data_dir, "login_pages")
     start_page_producer(pages, topic, f"{folder}/progress").awaitTermination()
     return decode(topic.read(), ["row_index"]).select(
         header("page_no", "long"),
@@ -84,9 +94,10 @@ def start_csv_producer(
     broken_lines.create()
 
     def publish(batch: DataFrame, label: str) -> None:
-        with cached(batch) as lines:
+        line = F.struct("file_name", "file_block_start", F.monotonically_increasing_id())
+        with cached(batch.withColumn("line", line)) as lines:
             broken_lines.append(rejected(lines), label)
-            n_messages = topic.publish(to_messages(accepted(lines), record_json()), label)
+            n_messages = topic.publish(to_messages(accepted(lines), record_json(), "line"), label)
         logger.info("batch %s: published %d messages", label, n_messages)
 
     lines = stream_csv_lines(spark, export_dir, files_per_batch)

@@ -34,6 +34,7 @@ def repair_quarantine(targets: LoginTargets) -> DataFrame:
     they leave the quarantine, so a run that fails halfway can simply be repeated. Run it while
     the ingest job is stopped.
     """
+    targets.create()
     quarantined = targets.quarantine.read().withColumnRenamed("reject_reason", "first_reason")
     mended = decode(quarantined, CLEANED_FIELDS).withColumns(
         {
@@ -42,7 +43,7 @@ def repair_quarantine(targets: LoginTargets) -> DataFrame:
         }
     )
     routed = materialize(route(check_records(mended), keep=["first_reason"]))
-    targets.table.upsert(accepted(routed))
+    targets.table.upsert(targets.storable(accepted(routed).withColumn("is_repaired", F.lit(True))))
     targets.quarantine.folder.replace(rejected(routed))
     if_stored = (
         F.when(F.isnull("reject_reason"), F.col(name)).alias(name)

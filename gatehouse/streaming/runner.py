@@ -4,10 +4,12 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gatehouse import files
 from gatehouse.scratch import scratch_scope
+from gatehouse.sources.file_streams import OrderedFiles
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, str], None]
@@ -44,3 +46,35 @@ def start_batches(
     query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
     stream_id.set_result(str(query.id))
     return query
+
+
+def start_in_order(
+    source: DataFrame | OrderedFiles,
+    handle: BatchHandler,
+    finished_labels: Callable[[], list[str]],
+    progress: str,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Like ``start_batches``, for a stream that is in order already or for files that are not.
+
+    Files are handled in ascending steps. A step's label ends in its last number, so the labels
+    that the target has finished tell a restart where to go on.
+    """
+    if isinstance(source, DataFrame):
+        return start_batches(source, handle, progress, trigger)
+
+    def handle_steps(arrived: DataFrame, label: str) -> None:
+        parts = (finished.partition("-to") for finished in finished_labels())
+        done = max((int(last) for batch, _, last in parts if batch == label), default=None)
+        for last, rows in source.steps(arrived, done):
+            with scratch_scope():
+                handle(rows, f"{label}-to{last}")
+
+    return start_batches(source.arrivals(), handle_steps, progress, trigger)
+
+
+def recorded_stream_id(spark: SparkSession, progress: str) -> str | None:
+    """The id of the stream that has recorded batches in ``progress``, if one has."""
+    if not files.list_names(spark, f"{progress}/offsets"):
+        return None
+    return spark.read.json(f"{progress}/metadata", "id string").first().id

@@ -139,7 +139,7 @@ def _odd_login(random_source: random.Random, row_index: int) -> dict:
 
 
 def odd_tables(seed: int, n_logins: int = 900) -> dict[str, list[dict]]:
-    """Five small tables, full of ties, nulls, repeats and broken values, with gaps in their ids."""
+    """Small tables, full of ties, nulls, repeats and broken values, with gaps in their ids."""
     random_source = random.Random(seed)
     pick = random_source.choice
     log = [_odd_login(random_source, 3 * place - 30) for place in range(n_logins)]
@@ -175,6 +175,7 @@ def odd_tables(seed: int, n_logins: int = 900) -> dict[str, list[dict]]:
             "login_hour": hour,
             "ip_address": pick([None, 0, 167772161, *range(-1073741313, -1073741270, 2)]),
             "asn": pick([None, 64512, 64513]),
+            "country": [None, '"NaN"', "NaN", "SE"][hour % 4],
             "login_successful": pick([True, True, None, False]),
             "is_attack_ip": pick([False, False, None, True]),
             "is_account_takeover": pick([0, 0, 0, None, 1]),
@@ -182,10 +183,23 @@ def odd_tables(seed: int, n_logins: int = 900) -> dict[str, list[dict]]:
         for user in (BUSY_USER, -(2**63), 0, 1, 2, 999)
         for hour in random_source.sample(range(-1, 26), pick([1, 9, 27]))
     ]
+    times = [START, START + timedelta(seconds=1), START - timedelta(hours=1)]
+    partitioned = [
+        row | {"partition_no": place % 3, "msg_offset": place // 3 * 2, "sent_at": pick(times)}
+        for place, row in enumerate(messages)
+    ]
+    asked = [(BUSY_USER, START), (BUSY_USER, None), (None, START), (1, None), (5, START), (7777, START)]
+    asked += [(5, START - timedelta(days=1)), (999, START)]
+    requests = [
+        {"request_id": place, "user_id": user, "requested_at": time}
+        for place, (user, time) in enumerate(asked)
+    ]
     return {
         "login_log": log,
         "login_messages": messages,
         "login_csv_lines": csv_lines(texts),
         "login_pages": pages,
         "stored_logins": stored,
+        "partitioned_messages": partitioned,
+        "erasure_requests": requests,
     }

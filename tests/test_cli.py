@@ -6,8 +6,8 @@ import pytest
 
 from gatehouse.cli import main
 from gatehouse.plans.paging import fetch_page
-from gatehouse.schemas import CSV_HEADER, FETCHED_PAGE, LOG_RECORD
-from gatehouse.sinks.login_targets import login_table
+from gatehouse.schemas import CLEAN_LOGIN, CSV_HEADER, ERASURE_REQUEST, FETCHED_PAGE, LOG_RECORD
+from gatehouse.sinks.login_targets import LoginTargets, login_table
 from gatehouse.streaming.counters import HourlyCounts
 from gatehouse.streaming.ingest import read_json_archive
 from tests.comparing import column_of
@@ -74,6 +74,34 @@ def test_batch_loads(spark, tmp_path, run, users_in):
     assert column_of(spark.read.parquet(f"{tmp_path}/merged/log"), "user_id") == [2]
 
 
+def test_a_backfilled_table_goes_live_or_is_adopted_with_every_row(spark, tmp_path, run, users_in):
+    add_file(tmp_path / "log", [login(7, user_id=1), login(8, user_id=4)], LOG_RECORD)
+    run("publish-csv --source @export --topic-dir @topic --quarantine @broken --progress @p1")
+    run("backfill --source @log --target @live")
+    run("ingest --topic-dir @topic --target @copy --progress @p2 --adopt @live/logins")
+    run("ingest --topic-dir @topic --target @live --progress @p3")
+    run("backfill --source @log --target @live")
+    assert users_in("live") == users_in("copy") == [1, 4]
+    origins = LoginTargets.under(spark, f"{tmp_path}/live").origins().orderBy("user_id")
+    assert origins.select("origin", "source_position").collect() == [("topic", 0), ("log", 8)]
+
+    run("repair --target @live")
+    with pytest.raises(ValueError, match="already adopted"):
+        run("ingest --topic-dir @topic --target @copy --progress @p2 --adopt @live/logins")
+    add_file(tmp_path / "none", [], CLEAN_LOGIN)
+    with pytest.raises(ValueError, match="no rows"):
+        run("ingest --topic-dir @topic --target @other --progress @p4 --adopt @none")
+
+
+def test_a_log_travels_over_several_partitions_and_an_account_is_erased(tmp_path, run, users_in):
+    add_file(tmp_path / "log", [login(user, user_id=user) for user in range(6)], LOG_RECORD)
+    add_file(tmp_path / "requests", [{"request_id": 0, "user_id": 3}], ERASURE_REQUEST)
+    run("publish-log --source @log --topic-dir @topic --partitions 3")
+    run("ingest --topic-dir @topic --target @live --progress @p1 --mixed-partitions")
+    run("erase --source @requests --target @live --history @archive --mixed-partitions")
+    assert users_in("live") == [0, 1, 2, 4, 5]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, tmp_path, run, odd_dir, capsys):
     run("list")
     assert "category_index_fit: The dictionaries" in capsys.readouterr().out

@@ -1,15 +1,13 @@
-"""How folders of files are cut into batches and spread over the cores. The messages are made up."""
+"""How folders of files are cut into batches. The messages are made up."""
 
 import os
-import random
 
 import pytest
 
 from gatehouse import files
-from gatehouse.schemas import MESSAGE
 from gatehouse.sources import file_streams
 from gatehouse.sources.topics import FileTopic, KafkaTopic
-from gatehouse.streaming.runner import BACKLOG, start_batches
+from gatehouse.streaming.runner import BACKLOG, start_batches, start_in_order
 from tests.comparing import column_of
 from tests.made_up import add_file, message
 
@@ -41,9 +39,15 @@ def test_a_backlog_is_cut_into_batches_by_default(spark, topic_dir, batches_of,
     assert int(KafkaTopic(spark, "kafka.example:9092").read_options()["maxOffsetsPerTrigger"]) > 0
 
 
-def test_a_job_that_needs_order_gets_all_waiting_files_at_once(spark, topic_dir, batches_of):
-    topic = FileTopic(spark, topic_dir, files_per_batch=1)
-    assert batches_of(topic.stream(in_order=True)) == [[0, 1, 2]]
+def test_ordered_steps_are_bounded_by_default(spark, topic_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_streams, "BATCH_BYTES_PER_CORE", 1)
+    source, steps = FileTopic(spark, topic_dir).in_order(), []
+
+    def note(rows, label):
+        steps.append((column_of(rows, "msg_offset"), len(rows.inputFiles())))
+
+    start_in_order(source, note, list, str(tmp_path / "progress"), BACKLOG).awaitTermination()
+    assert steps == [([0], 1), ([1], 1), ([2], 1)]
 
 
 def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, topic_dir, batches_of, tmp_path):
@@ -59,16 +63,6 @@ def test_a_missing_source_is_reported_at_once(spark, tmp_path):
         FileTopic(spark, str(tmp_path / "absent")).stream()
 
 
-def test_only_a_lone_file_of_some_size_is_dealt_out(spark, tmp_path):
-    def n_tasks(payload_bytes: int) -> int:
-        payload = random.Random(1).randbytes(payload_bytes)
-        folder = add_file(tmp_path / str(payload_bytes), [message(0, payload)])
-        rows = spark.read.schema(MESSAGE).parquet(folder)
-        return file_streams.on_all_cores(rows, folder).rdd.getNumPartitions()
-
-    assert [n_tasks(100), n_tasks(2**20)] == [1, spark.sparkContext.defaultParallelism]
-
-
 def test_odd_names_are_listed_as_they_are(spark, tmp_path):
     folder, names = tmp_path / "a, b", ["50%", "x,y", "{z}", "ø ø"]
     for name in (*names, "_hidden"):

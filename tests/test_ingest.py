@@ -1,16 +1,18 @@
 """The main job across stops and restarts. All damaged messages here are made up."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatehouse.operators.cleaning import check_messages, clean
-from gatehouse.schemas import MESSAGE
-from gatehouse.sinks.login_targets import LoginTargets
+from gatehouse.schemas import ERASURE_REQUEST, MESSAGE
+from gatehouse.sinks.login_targets import LoginTargets, PartitionedLoginTable, login_table
 from gatehouse.sources.topics import FileTopic
 from gatehouse.streaming import ingest
 from gatehouse.streaming.catch_up import CatchUpLoader
+from gatehouse.streaming.erasure import AccountStores, IncompleteErasureError
 from gatehouse.streaming.outcomes import OutcomeReports
 from gatehouse.streaming.repair import repair_quarantine
 from gatehouse.streaming.runner import BACKLOG, every
@@ -115,7 +117,7 @@ def test_a_wrong_target_is_reported_before_the_stream_starts(spark, site, tmp_pa
 def test_changes_to_an_adopted_table_are_classified(spark, site):
     old = frame(spark, [message(0, login(user_id=user, asn=None)) for user in (1, 2, 3)], MESSAGE)
     stored = clean(check_messages(old))
-    ingest.adopt_logins(site.targets.table, stored)
+    site.targets.adopt(stored)
     changes = {2: {"asn": None}, 3: {}, 4: {}}
     site.send(*(message(-user, login(user_id=user, **changes[user])) for user in changes))
     site.run()
@@ -148,8 +150,11 @@ def test_the_json_archive_takes_each_message_once(spark, site, tmp_path):
     site.send(message(0, login()), message(1, login()))
     assert [run(), run()] == [2, 2]
     site.send(message(2, None))
-    with pytest.raises(ValueError, match="other progress"):
-        run("fresh")
+    (tmp_path / "empty").mkdir()
+    site.run(progress="foreign")
+    for progress in ("fresh", "empty", "foreign"):
+        with pytest.raises(ValueError, match="other progress"):
+            run(progress)
     assert run() == 3
 
 
@@ -169,3 +174,50 @@ def test_catch_up_runs_keep_a_ledger_of_days(spark, site, tmp_path):
         (date(2025, 3, 5), 1, 0, 1, 4, 0, 2, 2),
     ]
     assert site.offsets() == ([3, 5], [1, 4])
+
+
+def test_a_partition_can_hand_a_key_back_to_another(spark, site, tmp_path):
+    table = PartitionedLoginTable.at(spark, str(tmp_path / "logins"))
+    site.targets = LoginTargets.under(spark, str(tmp_path), table)
+
+    def winner_after(partition, offset, second):
+        sent = [message(offset, login(), START + timedelta(seconds=second)), message(0, b"{")]
+        site.send(*(row | {"partition_no": partition} for row in sent))
+        site.run()
+        table.compact()
+        return tuple(table.read().select("partition_no", "msg_offset").first())
+
+    assert winner_after(1, 5, 10) == winner_after(0, 9, 10) == (1, 5)
+    assert winner_after(1, 6, 9) == (0, 9)
+    assert sorted(column_of(site.targets.quarantine.read(), "partition_no")) == [0, 1]
+
+
+def test_repair_needs_the_table_that_was_ingested_into(spark, site, tmp_path):
+    default = site.targets
+    site.targets = LoginTargets.under(spark, str(tmp_path), login_table(spark, f"{tmp_path}/other"))
+    site.send(message(0, login(ip_text="192.0.2.1:443")))
+    site.run()
+    with pytest.raises(ValueError, match="another table"):
+        repair_quarantine(default)
+    repair_quarantine(site.targets)
+    assert site.offsets() == ([0], [])
+    assert column_of(site.targets.origins(), "origin") == ["repair"]
+
+
+def test_an_erasure_is_incomplete_while_an_earlier_application_has_copies(spark, site, tmp_path):
+    site.send(message(0, login(user_id=1)), message(1, login(user_id=2)))
+    site.run()
+    # A copy stands for stores that another application wrote.
+    shutil.copytree(tmp_path / "logins", tmp_path / "earlier" / "logins")
+    requests = frame(spark, [{"request_id": 0, "user_id": 1}], ERASURE_REQUEST)
+    own, earlier = (
+        AccountStores(spark, LoginTargets.under(spark, folder), f"{folder}/archive")
+        for folder in (str(tmp_path), f"{tmp_path}/earlier")
+    )
+    for stores in (own, earlier):
+        stores.erase(requests)
+        assert column_of(stores.targets.table.read(), "user_id") == [2]
+    own.verify()
+    assert column_of(spark.read.parquet(f"{tmp_path}/logins/*"), "user_id") == [2]
+    with pytest.raises(IncompleteErasureError, match="earlier/logins/0000000000_add"):
+        earlier.verify()

@@ -3,17 +3,19 @@
 import json
 import logging
 import math
+from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gatehouse.operators.messages import to_messages
+from gatehouse.operators.messages import record_json, to_messages
 from gatehouse.operators.pages import explode_pages
-from gatehouse.plans.delivery import replay_log, republish
+from gatehouse.plans.delivery import ordered_partition_publish, publish_log, replay_log, republish
 from gatehouse.plans.paging import csv_to_pages, fetch_page, fetched_records, log_to_pages
 from gatehouse.schemas import CSV_HEADER, FETCHED_PAGE, LOG_RECORD, MESSAGE
 from gatehouse.sinks.split import CountMismatchError
-from gatehouse.sources.file_streams import stream_parquet
+from gatehouse.sources.file_streams import OrderedFiles, stream_parquet
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.topics import FileTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
 from gatehouse.sql import statement
@@ -72,10 +74,39 @@ def test_a_page_size_must_be_positive(spark, odd_dir):
 def test_every_element_keeps_its_json_value(spark):
     values = [None, "", "[x]", '{"a": 1}', 'q"\\', "7", 7, 7.5, True, [1, ["a"]], {"a": 10**40}]
     bodies = [json.dumps(values), "[1] x", "[1", "[1,]", '"[1]"', "{}", "", None]
+    bodies += ['[{"index":1}],null]}<html>', "[1]]}}", '[1]],"x":[1', "[1.50]]"]
     pages = frame(spark, [{"page_no": n, "body": b} for n, b in enumerate(bodies)], FETCHED_PAGE)
     assert [json.loads(text) for text in column_of(explode_pages(pages), "msg_json")] == values
 
 
+def test_elements_keep_the_digits_of_their_decimals(spark):
+    texts = ["1234567890123456789.0", "1e400", '{"a":[0.10,-2E-3],"b":"1e400"}', '"1.50"']
+    pages = frame(spark, [{"page_no": 0, "body": f"[{', '.join(texts)} ]"}], FETCHED_PAGE)
+    assert column_of(explode_pages(pages), "msg_json") == texts
+
+
+def test_scrambled_page_files_are_published_in_bounded_steps(spark, tmp_path):
+    class FailingTopic(FileTopic):
+        def publish(self, *arguments, **options):
+            if len(self.labels()) == 2:
+                raise InterruptedError("power cut")
+            return super().publish(*arguments, **options)
+
+    def publish(topic):
+        pages = OrderedFiles(spark, folder, FETCHED_PAGE, "page_no", files_per_batch=1)
+        start_page_producer(pages, topic, str(tmp_path / "progress")).awaitTermination()
+
+    for numbers in ([30, 9, 21, 39], [0, 25, 12], [38, 3, 17], [5, 33]):
+        rows = [{"page_no": n, "body": f"[{2 * n}, {2 * n + 1}]"} for n in numbers]
+        folder = add_file(tmp_path / "odd name", rows, FETCHED_PAGE)
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        publish(FailingTopic(spark, topic.path))
+    publish(topic)
+    assert len(topic.labels()) == 4
+    assert payloads(topic) == sorted(set(payloads(topic))) and topic.end_offsets() == [24]
+
+
 def test_pages_are_published_in_order_without_gaps(spark, odd_dir, odd_tables):
     published = rows_of(pages_to_topic(spark, odd_dir).orderBy("msg_offset"))
     expected = list(elements_of(odd_tables["login_pages"]))
@@ -98,7 +129,7 @@ def test_the_page_producer_continues_where_it_stopped(spark, tmp_path, caplog):
             pages = stream_parquet(spark, folder, FETCHED_PAGE)
             start_page_producer(pages, topic, str(tmp_path / "progress")).awaitTermination()
     assert payloads(topic) == [1, 2, 3, 4]
-    assert topic.end_offset() == 4
+    assert topic.end_offsets() == [4]
     assert [record.args[1] for record in caplog.records] == [3, 0, 1]
 
 
@@ -124,7 +155,7 @@ def test_csv_files_are_published_once(spark, tmp_path):
 
 def test_a_batch_is_published_once_per_label(spark, tmp_path):
     topic = FileTopic(spark, str(tmp_path))
-    messages = to_messages(spark.range(5), F.col("id").cast("string"))
+    messages = to_messages(spark.range(5), F.col("id").cast("string"), "id")
     assert [topic.publish(messages, label) for label in ("a", "a", "b")] == [5, 0, 5]
     assert payloads(topic) == [0, 1, 2, 3, 4] * 2
 
@@ -169,7 +200,7 @@ def test_kafka_is_read_from_the_earliest_offset_in_bounded_batches(spark):
 
 
 def test_messages_survive_the_shape_of_kafka_rows(spark):
-    sent = to_kafka_rows(to_messages(spark.range(7, 8), F.lit("{}"), headers=["id"]))
+    sent = to_kafka_rows(to_messages(spark.range(7, 8), F.lit("{}"), "id", headers=["id"]))
     received = sent.selectExpr(
         "CAST(NULL AS BINARY) AS key",
         "value",
@@ -187,9 +218,32 @@ def test_messages_survive_the_shape_of_kafka_rows(spark):
     ]
 
 
-def test_a_user_stays_in_one_kafka_partition(spark):
-    logins = [login(user_id=spelled) for user in range(40) for spelled in (user, f" {user}")]
-    messages = frame(spark, [message(*numbered) for numbered in enumerate(logins)], MESSAGE)
-    partitions = column_of(to_kafka_rows(messages, n_partitions=3), "partition")
-    assert partitions[::2] == partitions[1::2]
-    assert set(partitions) == {0, 1, 2}
+def test_a_key_is_sent_to_kafka_by_one_task_in_source_order(spark):
+    rows = [login(n, user_id=n % 40) for n in range(400)]
+    log = frame(spark, rows[::-1], LOG_RECORD).repartition(7)
+    sent = to_kafka_rows(to_messages(log, record_json(), "row_index"), n_partitions=3)
+    routes = defaultdict(list)
+    for row in sent.withColumn("task", F.spark_partition_id()).collect():
+        routes[json.loads(row.value)["User ID"], row.task, row.partition].append(json.loads(row.value))
+    assert sorted(routes.values(), key=str) == sorted(
+        ([wire(row) for row in rows[user::40]] for user in range(40)), key=str
+    )
+    assert {partition for *_, partition in routes} == {0, 1, 2}
+
+
+def test_keys_keep_their_partition_and_order_over_several_runs(spark, odd_dir, odd_tables, tmp_path):
+    ordered_partition_publish(spark, odd_dir, str(tmp_path))
+    topic = FileTopic(spark, str(tmp_path / "topic"), n_partitions=8)
+    later = [row | {"row_index": row["row_index"] + 2**40} for row in odd_tables["login_log"]]
+    publish_log(frame(spark, later, LOG_RECORD), topic)
+    with pytest.raises(ValueError, match="keys would move"):
+        publish_log(frame(spark, later, LOG_RECORD), FileTopic(spark, topic.path, n_partitions=3))
+
+    found = sorted(ordered_partition_publish(spark, odd_dir, str(tmp_path)).collect())
+    indexes = sorted(row["row_index"] for row in odd_tables["login_log"] + later)
+    assert [row.row_index for row in found] == indexes
+    for partition in range(8):
+        offsets = [row.msg_offset for row in found if row.partition_no == partition]
+        assert offsets and offsets == list(range(len(offsets)))
+    homes = {row[1:4] for row in found if None not in row[1:3]}
+    assert len(homes) == len({home[:2] for home in homes})

@@ -11,9 +11,9 @@ from gatehouse.plans.traffic import user_login_profile
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
+def plan_of(spark, large_dir, capsys):
     def explain(job) -> str:
-        job(spark, small_dir).explain("formatted")
+        job(spark, large_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain

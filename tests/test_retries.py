@@ -36,7 +36,7 @@ def unreliable(tmp_path):
 def test_published_offsets_have_no_gap_or_double(spark, tmp_path, unreliable):
     topic = FileTopic(spark, str(tmp_path / "topic"))
     numbers = spark.range(2400, numPartitions=2)
-    assert topic.publish(to_messages(numbers, unreliable("id").cast("string"))) == 2400
+    assert topic.publish(to_messages(numbers, unreliable("id").cast("string"), "id")) == 2400
     published = rows_of(topic.read().orderBy("msg_offset"))
     assert [(m["msg_offset"], json.loads(m["msg_value"])) for m in published] == [
         (number, number) for number in range(2400)
@@ -55,5 +55,5 @@ def test_the_ingest_job_stores_the_same_rows(spark, odd_dir, tmp_path, unreliabl
     start_ingest(messages, targets, str(tmp_path / "progress")).awaitTermination()
     table = run_sql(statement("gatehouse.streaming", "topic_to_login_table"), odd_dir)
     rejects = run_sql(statement("gatehouse.plans", "route_rejects"), odd_dir)
-    assert_same_rows(rows_of(targets.table.read()), table)
+    assert_same_rows(rows_of(targets.table.read().select(*table[0])), table)
     assert_same_rows(rows_of(targets.quarantine.read().drop("partition_no")), rejects)

@@ -14,8 +14,9 @@ from gatehouse.files import OwnFolder
 from gatehouse.operators.cleaning import accepted_messages, clean
 from gatehouse.schemas import CLEAN_COLUMNS, DATE, LONG, MESSAGE, TEXT, schema_of
 from gatehouse.sinks.batch_folder import BatchFolder, DailyTable
-from gatehouse.sinks.cassandra import CassandraLoginTable
+from gatehouse.sinks.cassandra import LOG_SPAN, CassandraLoginTable
 from gatehouse.sinks.keyed_table import KeyedTable
+from gatehouse.sinks.login_targets import LoginTargets
 from tests.comparing import column_of
 from tests.made_up import frame, login, message
 
@@ -80,7 +81,7 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     table.upsert(spark.range(5000).selectExpr("id key", "0 version", "md5(string(id)) text"))
     for version in (1, 2):
         table.upsert(entries(spark, (1, version, "new")))
-    assert table.folder.superseded() == []
+    assert [Path(path).name[:15] for path in folder.current()] == ["0000000000_add_", "0000000003_all1"]
     assert table.read().where("key = 1").collect() == [(1, 2, "new")]
 
 
@@ -95,12 +96,53 @@ def test_one_date_is_replaced_and_read_alone(spark, tmp_path):
     assert len(table.read([first]).inputFiles()) == 1
 
 
-def test_cassandra_gets_one_row_per_key_timed_by_its_offset(spark):
-    table = CassandraLoginTable(spark, "cluster", "auth", "logins", write_time_base=1000)
+def test_the_folders_of_a_table_stay_few(spark, tmp_path):
+    table = KeyedTable(BatchFolder(spark, str(tmp_path), ENTRY), ("key",), ("version",), 8)
+    for version in range(100):
+        row = spark.range(1, numPartitions=1).selectExpr(f"{version % 7} key", f"{version} version")
+        table.upsert_unique(row.withColumn("text", F.lit(None)), f"run-{version}")
+        assert len(list(tmp_path.iterdir())) <= 2 * 8 + 1 and table.folder.holds(f"run-{version}")
+    assert sorted(column_of(table.read(), "version")) == list(range(93, 100))
+
+
+def test_batches_of_an_earlier_application_are_never_removed(spark, folder):
+    earlier = f"{folder.path}/0000000000_add_earlier"
+    spark.range(1).write.parquet(earlier)
+    for _ in range(3):
+        folder.replace(spark.range(2))
+    assert folder.expire() == folder.superseded() == [earlier]
+
+
+def test_cassandra_refuses_writes_that_would_lose_to_older_rows():
+    class Session:
+        """Stands in for a session with the connector, whose table was written by the clock."""
+
+        description, newest = None, 1_700_000_000_000_000
+        catalog = property(lambda self: SimpleNamespace(getTable=lambda name: self))
+
+        def sql(self, statement):
+            if statement.startswith("COMMENT"):
+                self.description = statement.split("'")[1]
+            return SimpleNamespace(collect=lambda: [(self.newest,)])
+
+    table = CassandraLoginTable(Session(), "cluster", "auth", "logins")
+    with pytest.raises(ValueError, match="would lose"):
+        table.create()
+    table = replace(table, write_time_base=Session.newest + LOG_SPAN + 1)
+    table.create()
+    table.spark.newest = table.write_time_base + 5
+    table.create()
+
+
+def test_cassandra_gets_one_row_per_key_timed_by_its_origin(spark, tmp_path):
+    table = CassandraLoginTable(spark, "cluster", "auth", "logins", write_time_base=LOG_SPAN + 1000)
+    storable = LoginTargets.under(spark, str(tmp_path), table).storable
     messages = frame(spark, [message(5, login(country="SE")), message(3, login())], MESSAGE)
-    rows = table.rows_to_write(clean(accepted_messages(messages), keep=["msg_offset"]))
+    rows = table.rows_to_write(storable(clean(accepted_messages(messages), keep=["msg_offset"])))
     assert rows.columns == [*CLEAN_COLUMNS, "write_time"]
-    assert rows.select("country", "write_time").collect() == [("SE", 1005)]
+    assert rows.select("country", "write_time").collect() == [("SE", LOG_SPAN + 1005)]
+    logged = storable(rows.withColumn("row_index", F.lit(77)))
+    assert column_of(table.rows_to_write(logged), "write_time") == [1077]
     assert table.create_statement().startswith(
         "CREATE TABLE IF NOT EXISTS `cluster`.`auth`.`logins` (user_id bigint, login_hour int,"
     )

@@ -1,13 +1,16 @@
 """The live jobs give the same rows however the stream is cut, stopped and restarted."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gatehouse.models.takeover import stream_takeover_scoring
 from gatehouse.plans.categories import fit_dictionaries
+from gatehouse.schemas import LOG_RECORD
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.sources.tables import read_log, read_table
 from gatehouse.sources.topics import FileTopic
@@ -16,9 +19,10 @@ from gatehouse.streaming.accounts import LastLogins, Sessions, StreakAlerts
 from gatehouse.streaming.address_alerts import FailureAlerts, ProbingAlerts
 from gatehouse.streaming.copies import FirstCopies
 from gatehouse.streaming.counters import BusiestAddresses, HourlyCounts
-from gatehouse.streaming.enrichment import ContextChecks, EncodedMessages
+from gatehouse.streaming.drift import FeatureDrift, save_baseline
+from gatehouse.streaming.enrichment import ContextChecks, EncodedMessages, category_index_stream
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.made_up import START, add_file, login, message, stamp
+from tests.made_up import START, add_file, login, message, stamp, write_tables
 
 STATEMENTS = {
     FirstCopies: "stream_drop_resends",
@@ -30,11 +34,13 @@ STATEMENTS = {
     LastLogins: "stream_last_successful_login",
     ContextChecks: "stream_stored_context_check",
     EncodedMessages: "category_index_stream",
+    FeatureDrift: "stream_feature_drift",
 }
 
 
 def feed(job, folder, messages):
-    return job.catch_up(FileTopic(job.spark, add_file(folder / "topic", messages)).stream())
+    topic = FileTopic(job.spark, add_file(folder / "topic", messages))
+    return job.catch_up(topic.stream()).drop("partition_no")
 
 
 def at(offset, minutes, **changes):
@@ -52,6 +58,9 @@ def test_batches_and_a_replay_do_not_change_the_output(
     if job_class is EncodedMessages:
         settings["dictionaries"] = str(tmp_path / "dictionaries")
         fit_dictionaries(read_log(spark, odd_dir), settings["dictionaries"])
+    if job_class is FeatureDrift:
+        settings["baseline"] = str(tmp_path / "baseline")
+        save_baseline(read_log(spark, odd_dir), settings["baseline"])
 
     def restart_with(messages):
         return feed(job_class(spark, str(tmp_path / "job"), **settings), tmp_path, messages)
@@ -86,6 +95,66 @@ def test_a_batch_that_was_written_to_both_tables_can_be_replayed(
     assert_same_rows(rows_of(feed(job_class(spark, folder), tmp_path, messages[400:])), expected)
 
 
+@pytest.mark.parametrize("job_class", [FirstCopies, StreakAlerts])
+def test_scrambled_files_are_taken_in_bounded_batches(spark, odd_dir, odd_tables, tmp_path, job_class):
+    messages = odd_tables["login_messages"]
+    for part in (messages[500:], messages[1:500:2], messages[:500:2]):
+        topic = FileTopic(spark, add_file(tmp_path / "topic", part), files_per_batch=1)
+    job = job_class(spark, str(tmp_path / "job"))
+    found = job.catch_up(topic.in_order() if job_class is StreakAlerts else topic.stream())
+    expected = run_sql(statement("gatehouse.streaming", STATEMENTS[job_class]), odd_dir)
+    assert_same_rows(rows_of(found.drop("partition_no")), expected)
+    assert len(job.output.current()) == 3
+
+
+def test_a_resend_in_a_later_batch_is_not_written_again(spark, tmp_path):
+    job = FirstCopies(spark, str(tmp_path / "job"))
+    for offset in (1, 2):
+        feed(job, tmp_path, [at(offset, 0)])
+    assert job.output.read().count() == 1
+
+
+@pytest.mark.parametrize("job_class", [ProbingAlerts, StreakAlerts])
+def test_equal_offsets_in_two_partitions_raise_two_alerts(spark, tmp_path, job_class):
+    users = [1, 1, 1, 2, 1]
+    messages = [
+        at(offset, offset, user_id=user, ip_text=f"10.0.0.{partition}", login_successful=offset == 4)
+        | {"partition_no": partition}
+        for partition in (0, 1)
+        for offset, user in enumerate(users)
+    ]
+    job = job_class(spark, str(tmp_path / "job"))
+    feed(job, tmp_path, messages)
+    assert sorted(job.read().select("partition_no", "msg_offset").collect()) == [(0, 4), (1, 4)]
+
+
+@pytest.mark.parametrize("job_class", [Sessions, FailureAlerts, ProbingAlerts])
+def test_a_late_message_opens_no_day_but_its_own(spark, tmp_path, monkeypatch, job_class):
+    def at_noon(offset, day):
+        return at(offset, day * 1440 + 720, login_successful=False)
+
+    def noting(folder, paths=None, read=BatchFolder.read):
+        opened.update(re.findall(r"day=([-\d]+)", " ".join(read(folder, paths).inputFiles())))
+        return read(folder, paths)
+
+    job, opened = job_class(spark, str(tmp_path / "job")), set()
+    feed(job, tmp_path, [at_noon(day, day) for day in range(20)])
+    topic = FileTopic(spark, add_file(tmp_path / "topic", [at_noon(20, 19), at_noon(21, 1)]))
+    monkeypatch.setattr(BatchFolder, "read", noting)
+    job.start(topic.stream()).awaitTermination()
+    assert opened == {"2025-03-04", "2025-03-22"}
+
+
+@pytest.mark.parametrize("job", [category_index_stream, stream_takeover_scoring])
+def test_a_restart_fits_nothing_and_adds_only_new_messages(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, login_log=[login()], login_messages=[at(0, 0)])
+    [first] = job(spark, data_dir, str(tmp_path / "job")).collect()
+    add_file(tmp_path / "login_messages.parquet", [at(1, 0)])
+    other = login(1, user_agent_string="A", is_account_takeover=True)
+    add_file(tmp_path / "login_log.parquet", [other] * 9, LOG_RECORD)
+    assert sorted(job(spark, data_dir, str(tmp_path / "job")).collect()) == [first, (1, *first[1:])]
+
+
 def test_a_batch_out_of_order_stops_the_streak_alerts(spark, tmp_path):
     job = StreakAlerts(spark, str(tmp_path / "job"))
     feed(job, tmp_path, [at(offset, 0, login_successful=False) for offset in (1, 3, 4)])
@@ -99,7 +168,7 @@ def test_resent_failures_do_not_grow_the_state(spark, tmp_path):
     job = FailureAlerts(spark, str(tmp_path / "job"))
     query = job.start(FileTopic(spark, add_file(tmp_path / "topic", copies)).stream())
     query.awaitTermination()
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 4
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
     assert job.read().select("n_failures", "n_users").collect() == [(500, 1)] * 2
 
 
