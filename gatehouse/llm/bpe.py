@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding, as a reduction over a tree of halves.
 
 Encodings form a monoid under ``Codec.join``, which gives the encoding of two strings' concatenation
-from theirs. It rests on one fact: a token sequence is an encoding exactly if each two neighbours are
-the encoding of their own bytes (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
-The first merge to cross a boundary in the whole would cross it in the pair as well.
+from theirs. It rests on one fact: a token sequence is an encoding exactly if each two neighbours
+are the encoding of their own bytes, since the first merge to cross a boundary in the whole would
+cross it in the pair as well (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
 """
 
 import base64
@@ -159,7 +159,9 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", map_values(F.col("token_ids"), decoder, "binary"))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, vocabularies: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     ranks = read_ranks(vocabulary_path(MULTILINGUAL_RANKS, vocabularies))
     encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)

@@ -59,9 +59,8 @@ def _maximal(numbered: DataFrame) -> DataFrame:
         .select(F.col("position").alias("n_turns"), *_LANES)
         .distinct()
     )
-    wholes = numbered.groupBy("conversation").agg(
-        F.count("*").alias("n_turns"), *(F.bit_xor(lane).alias(name) for name, lane in lanes.items())
-    )
+    totals = (F.bit_xor(lane).alias(name) for name, lane in lanes.items())
+    wholes = numbered.groupBy("conversation").agg(F.count("*").alias("n_turns"), *totals)
     distinct = wholes.groupBy(prefixes.columns).agg(F.min("conversation").alias("conversation"))
     return distinct.join(prefixes, prefixes.columns, "left_anti").select("conversation", "n_turns")
 
@@ -99,8 +98,8 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations in rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    The result has ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``: the characters of
-    the learnt role's texts with their closing marks. A conversation continues in a further part
+    The result has ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``: the characters
+    of the learnt role's texts with their closing marks. A conversation continues in a further part
     after every ``turns_per_part`` turns, so none has to fit in one task.
 
     Turn numbers give only the order. Null ones come last, and ties go by a digest of the content.

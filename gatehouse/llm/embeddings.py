@@ -32,7 +32,6 @@ _N_HOMES = 2
 _AT_ONCE = 256
 # Searches also pass through nodes that lie this little outside the range.
 _RANGE_MARGIN = 0.03
-_TASK = ("cell", "shard", "turn")
 
 
 @dataclass(frozen=True)
@@ -93,7 +92,8 @@ def _united_graph(visits: DataFrame, width: int) -> DataFrame:
     def build_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
         nodes, graph = shard["node"].to_numpy(), build_graph(unit_rows(shard["vector"], width)[0])
-        return pa.table({"node": nodes, "neighbours": [nodes[row[row < len(nodes)]] for row in graph]})
+        neighbours = [nodes[row[row < len(nodes)]] for row in graph]
+        return pa.table({"node": nodes, "neighbours": neighbours})
 
     shards = _dealt(_members(visits).select("cell", "shard", "node", "vector"), "cell", "shard")
     lists = shards.applyInArrow(build_shard, "node long, neighbours array<long>")
@@ -134,7 +134,8 @@ def _own_links(
     """
     hints = visitors.neighbours_among(members)[:-1]
     left, right = in_range(visitors.vectors, hints, min_cosine - _RANGE_MARGIN)
-    (rows, row), (columns, column) = (np.unique(side, return_inverse=True) for side in (left, right))
+    rows, row = np.unique(left, return_inverse=True)
+    columns, column = np.unique(right, return_inverse=True)
     is_close = (visitors.vectors[rows] @ members.vectors[columns].T)[row, column] >= min_cosine
     is_close &= visitors.dimensions[left] == members.dimensions[right]
     here = visitors.first_meeting(left, members, right)
@@ -152,7 +153,8 @@ def _search_all(visits: DataFrame, graph: DataFrame, width: int, search: Search)
         rows = rows.sort_by("node")
         ids = np.unique(rows["node"].to_numpy())
         n_links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-        at_home, visiting = rows.filter(rows["is_member"]), rows.filter(pc.invert(rows["is_member"]))
+        at_home = rows.filter(rows["is_member"])
+        visiting = rows.filter(pc.invert(rows["is_member"]))
         if len(at_home):
             members = _Nodes(at_home, width)
             in_range = RangeSearch(members.vectors, members.neighbours_among(members), beam)
@@ -163,7 +165,8 @@ def _search_all(visits: DataFrame, graph: DataFrame, width: int, search: Search)
                 np.add.at(n_links, ends[0], members.n_copies[right])
                 np.add.at(n_links, ends[1], visitors.n_copies[left])
                 forest.link(*ends)
-        return pa.table({"node": ids, "n_links": n_links, "root": ids[forest.roots]}).filter(n_links > 0)
+        found = pa.table({"node": ids, "n_links": n_links, "root": ids[forest.roots]})
+        return found.filter(n_links > 0)
 
     linked = visits.join(graph, "node")
     members = _members(linked).withColumn("turn", F.expr("explode(sequence(0, n_turns - 1))"))
@@ -172,10 +175,17 @@ def _search_all(visits: DataFrame, graph: DataFrame, width: int, search: Search)
     both = members.withColumn("is_member", F.lit(True)).unionByName(
         visitors.withColumn("is_member", F.lit(False))
     )
-    return settle(_dealt(both, *_TASK).applyInArrow(search_shard, "node long, n_links long, root long"))
+    tasks = _dealt(both, "cell", "shard", "turn")
+    return settle(tasks.applyInArrow(search_shard, "node long, n_links long, root long"))
 
 
-def _true_link_counts(nodes: DataFrame, audited: pa.Table, width: int, min_cosine: float) -> DataFrame:
+def _link_counts(found: DataFrame) -> DataFrame:
+    return found.groupBy("node").agg(F.sum("n_links").alias("n_found"))
+
+
+def _true_link_counts(
+    nodes: DataFrame, audited: pa.Table, width: int, min_cosine: float
+) -> DataFrame:
     """The ``n_true`` links of each audited ``node`` that has any, from a comparison with all."""
     shared = nodes.sparkSession.sparkContext.broadcast(
         (audited["node"].to_numpy(), *unit_rows(audited["vector"], width))
@@ -187,8 +197,9 @@ def _true_link_counts(nodes: DataFrame, audited: pa.Table, width: int, min_cosin
         for batch in _in_batches(batches):
             vectors, dimensions = unit_rows(batch["vector"], width)
             query, row = (queries @ vectors.T >= min_cosine).nonzero()
-            counts = (ids[query] != batch["node"].to_numpy()[row]) * batch["n_copies"].to_numpy()[row]
-            np.add.at(n_true, query, counts * (query_dimensions[query] == dimensions[row]))
+            is_link = ids[query] != batch["node"].to_numpy()[row]
+            is_link &= query_dimensions[query] == dimensions[row]
+            np.add.at(n_true, query, is_link * batch["n_copies"].to_numpy()[row])
         yield pa.record_batch({"node": ids, "n_true": n_true}).filter(n_true > 0)
 
     parts = nodes.mapInArrow(compare, "node long, n_true long")
@@ -212,8 +223,8 @@ def _audited_links(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
     graph = _united_graph(visits, width)
     while True:
         found = _search_all(visits, graph, width, search)
-        compared = truth.join(found.groupBy("node").agg(F.sum("n_links").alias("n")), "node", "left")
-        recall = compared.selectExpr("coalesce(avg(coalesce(n, 0) / n_true), 1D)").first()[0]
+        compared = truth.join(_link_counts(found), "node", "left")
+        recall = compared.selectExpr("coalesce(avg(coalesce(n_found, 0) / n_true), 1D)").first()[0]
         is_exhaustive = search.n_probes >= 2 * n_cells and search.beam >= search.shard_size
         if recall >= search.min_recall or is_exhaustive:
             return found, recall
@@ -233,17 +244,18 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     is_usable = F.coalesce(is_finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     usable = rows.where(is_usable)
-    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies"))
+    distinct = usable.groupBy("vector").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("n_copies")
+    )
     nodes = number_rows(distinct.orderBy(F.xxhash64("vector")), "node")
 
     found, recall = _audited_links(nodes, search)
     links = found.where("node != root").selectExpr("node", "root AS neighbour")
-    grouped = nodes.join(smallest_reachable(links, nodes.select("node", "id")), "node", "left").join(
-        found.groupBy("node").agg(F.sum("n_links").alias("n_others")), "node", "left"
-    )
+    groups = smallest_reachable(links, nodes.select("node", "id"))
+    grouped = nodes.join(groups, "node", "left").join(_link_counts(found), "node", "left")
     linked = salted_join(usable, grouped, ["vector"], ["vec_id"]).selectExpr(
         "vec_id",
-        "coalesce(n_others, 0) + n_copies - 1 AS n_links",
+        "coalesce(n_found, 0) + n_copies - 1 AS n_links",
         "coalesce(component_id, id) AS component_id",
     )
     return (

@@ -82,7 +82,8 @@ def _token_measures(n_chars: int, times: np.ndarray, is_fallback: np.ndarray) ->
     n_tokens = max(float(times.sum()), 1.0)
     shares = times / n_tokens
     collisions = (times @ (times - 1) + 1) / (n_tokens * (n_tokens - 1) + 1)
-    return [n_chars / n_tokens, shares @ is_fallback, shares @ -np.log2(shares), -np.log2(collisions)]
+    entropies = shares @ -np.log2(shares), -np.log2(collisions)
+    return [n_chars / n_tokens, shares @ is_fallback, *entropies]
 
 
 class _Meter:
@@ -98,7 +99,8 @@ class _Meter:
         self._is_fallback = np.zeros(self._n_pieces + max(byte_ranks.values()) + 1, bool)
         self._is_fallback[: self._n_pieces] = self._pieces.is_byte(list(range(self._n_pieces)))
         for token, rank in byte_ranks.items():
-            self._is_fallback[self._n_pieces + rank] = token.decode(errors="ignore").encode() != token
+            whole_chars = token.decode(errors="ignore")
+            self._is_fallback[self._n_pieces + rank] = whole_chars.encode() != token
         self._ids, self._scripts = Memo(self._word_ids, max_entries=2**19), Memo(_script_of)
 
     def __call__(self, text: bytes) -> tuple:
@@ -176,7 +178,9 @@ def apply_quality_rules(
         salted_join(measured, _bands(measured, rules), ["lang", "script"], ["doc_id"], "left")
         .withColumn("outside", F.array_compact(F.array(*breaches)))
         .withColumn("kept", F.expr("NOT base_failed AND size(outside) = 0"))
-        .select("doc_id", *TextCounts._fields, "base_failed", "kept", "script", *_MEASURES, "outside")
+        .select(
+            "doc_id", *TextCounts._fields, "base_failed", "kept", "script", *_MEASURES, "outside"
+        )
     )
 
 

@@ -40,10 +40,11 @@ _NODE = ("node", "ones", "zeros", "first_key", "last_key")
 
 def gray_rank(code: Column) -> Column:
     """The place of a 64-bit code in the reflected Gray sequence."""
-    shifts = F.lit([1, 2, 4, 8, 16, 32])
-    return F.aggregate(
-        shifts, code, lambda rank, n: rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, n))
-    )
+
+    def fold(rank: Column, shift: Column) -> Column:
+        return rank.bitwiseXOR(F.call_function("shiftrightunsigned", rank, shift))
+
+    return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), code, fold)
 
 
 def _key_bits(n_leading: int, max_distance: int) -> int:
@@ -154,7 +155,7 @@ class PageTree:
     def search(
         self, codes: np.ndarray, first: np.ndarray, end: np.ndarray, max_distance: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a code and a close entry, among the entries ``first`` to ``end`` of that code."""
+        """Pairs of a code and a close entry, among that code's entries ``first`` to ``end``."""
         query = np.flatnonzero(first < end)
         node, distance = np.zeros_like(query), np.zeros_like(query)
         for height, (mask, pattern) in reversed(list(enumerate(self.levels))):
@@ -171,7 +172,9 @@ class PageTree:
         return query, node
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, max_distance: int, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Links ``node``, ``neighbour`` that connect the same groups as all close pairs would.
 
     ``fingerprints`` is a table of distinct values that is cheap to read. Each pair of pages yields

@@ -91,7 +91,7 @@ class LabelledSample:
         return cls(docs, bad.union(good), (totals.get(0, 0), totals.get(1, 0)))
 
     def gather(self, value: Column) -> pa.Table:
-        """``doc_id``, ``label`` and a ``value`` of the text, in a fixed order and once for each id."""
+        """``doc_id``, ``label`` and a ``value`` of the text, once per id, in a fixed order."""
         return (
             self.docs.select("doc_id", "text")
             .join(F.broadcast(self.chosen), "doc_id")

@@ -131,7 +131,7 @@ def _shard_counts(quotas: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _filled_slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``block`` that fills each slot, its ``pass_no``, and how many words there is ``room`` for.
+    """The ``block`` that fills each slot, its ``pass_no``, and the ``room`` there in words.
 
     A source's short last block ends each pass, and its last draw is cut to meet the target.
     """
@@ -173,7 +173,8 @@ def _spaced_words(text: Column) -> Column:
 
 
 def _text_of(piece: Column) -> Column:
-    return F.array_join(F.slice("words", piece.first_word + 1, piece.end_word - piece.first_word), "")
+    words = F.slice("words", piece.first_word + 1, piece.end_word - piece.first_word)
+    return F.array_join(words, "")
 
 
 @dataclass(frozen=True)

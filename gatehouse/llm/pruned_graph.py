@@ -83,7 +83,7 @@ def adjacency(n_rows: int, sources: np.ndarray, targets: np.ndarray, nothing: in
 
 
 def build_graph(unit_vectors: np.ndarray) -> np.ndarray:
-    """Each node's out-neighbours. A batch is searched for, pruned, and offered to its neighbours."""
+    """Each node's out-neighbours. A batch is searched for, pruned, and then linked back."""
     size, vectors = len(unit_vectors), _padded(unit_vectors)
     entries, graph = medoids(unit_vectors, DEGREE), np.full((size + 1, DEGREE), size)
     order = np.append(entries, np.random.default_rng(0).permutation(size))
@@ -131,7 +131,7 @@ class RangeSearch:
         while (goes_on := frontier.any(axis=1)).any():
             rows, frontier = rows[goes_on], frontier[goes_on]
             nodes = frontier.any(axis=0)
-            reached = frontier[:, nodes].astype(np.float32) @ self._adjoins[nodes].astype(np.float32)
+            reached = np.matmul(frontier[:, nodes], self._adjoins[nodes], dtype=np.float32)
             frontier = (reached > 0) & ~found[rows]
             nodes = frontier.any(axis=0)
             frontier[:, nodes] &= queries[rows] @ vectors[nodes].T >= min_cosine

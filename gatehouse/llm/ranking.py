@@ -40,7 +40,7 @@ _IN_CLASS = np.array([np.isin(np.arange(256), members) for members in _BYTE_CLAS
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """Shares of kinds of bytes, and the shape and repetitiveness of the words. All are near 0 to 1."""
+    """Shares of kinds of bytes, and the shape and repetitiveness of the words."""
     words, n_by_byte = text.split(), byte_counts(text)
     counts, n_words = count_text(text, words, n_by_byte), max(len(words), 1)
     frequencies, lengths = Counter(words), np.fromiter(map(len, words), np.int32)
@@ -120,10 +120,10 @@ class Ranker:
 def _quantiles(rated: DataFrame, levels: np.ndarray) -> np.ndarray:
     """For each level, a strength between two documents that has at most that share below it."""
     bins = rated.groupBy(F.floor(F.col("strength") * _BINS_PER_UNIT)).count()
-    lower_edges, counts = np.array(sorted(bins.collect())).T
-    gaps = np.r_[lower_edges[0] - 1, (lower_edges[:-1] + 1 + lower_edges[1:]) / 2, lower_edges[-1] + 2]
+    edges, counts = np.array(sorted(bins.collect())).T
+    gaps = np.r_[edges[0] - 1, (edges[:-1] + 1 + edges[1:]) / 2, edges[-1] + 2] / _BINS_PER_UNIT
     n_below = np.r_[0, np.cumsum(counts)]
-    return gaps[np.searchsorted(n_below, np.round(levels * n_below[-1]), "right") - 1] / _BINS_PER_UNIT
+    return gaps[np.searchsorted(n_below, np.round(levels * n_below[-1]), "right") - 1]
 
 
 def _scored_rows(
@@ -141,7 +141,8 @@ def _scored_rows(
     rated = settle(docs.select(row, ranker.strength("text").alias("strength")))
     levels = _QUANTILE_LEVELS if reject_share is None else np.array([reject_share])
     cut = ranker.best_cut(_quantiles(rated, levels))
-    return rated.select("row", (1 / (1 + F.exp(cut - F.col("strength") - _CUT_LOGIT))).alias("score"))
+    logit = F.col("strength") - cut + _CUT_LOGIT
+    return rated.select("row", (1 / (1 + F.exp(-logit))).alias("score"))
 
 
 def score_quality(
@@ -152,9 +153,9 @@ def score_quality(
 ) -> DataFrame:
     """Each row's ``doc_id`` and a ``score`` from 0 to 1 that is ``MIN_SCORE`` at the cut.
 
-    ``labels`` gives ``doc_id`` and ``label``, where 1 is preferred to 0. The ranking is fitted on at
-    most ``max_per_label`` documents of each. The cut is the corpus's ``reject_share`` quantile, by
-    default the quantile that agrees best with those labels. Ties fall on the same side of it.
+    ``labels`` gives ``doc_id`` and ``label``, where 1 is preferred to 0. The ranking is fitted on
+    at most ``max_per_label`` documents of each. The cut is the corpus's ``reject_share`` quantile,
+    by default the one that agrees best with those labels. Ties fall on the same side of it.
 
     Only the whole text enters a score. A null text is empty, and repeated rows each get their
     score. Without labels of both kinds nothing is preferred, and every score is 0.5.

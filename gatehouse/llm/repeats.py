@@ -113,7 +113,8 @@ def _stand_ins(segments: DataFrame) -> DataFrame:
 
     The load is null for a segment that has its anchor to itself.
     """
-    earliest = segments.groupBy("anchor", "bytes", "recurs").agg(F.min(F.struct(*_PLACE)).alias("at"))
+    first_place = F.min(F.struct(*_PLACE)).alias("at")
+    earliest = segments.groupBy("anchor", "bytes", "recurs").agg(first_place)
     distinct = settle(earliest.select("anchor", "bytes", "recurs", "at.*"))
     loads = distinct.groupBy("anchor").agg(
         F.when(F.count("*") > 1, F.sum(F.length("bytes"))).alias("load")

@@ -36,7 +36,9 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     A to Z are lower-cased. A text of too few words is one shingle, and one of none gives zero.
     """
-    return map_values(utf8(text), lambda: partial(_fingerprint, shingle_words=shingle_words), "long")
+    return map_values(
+        utf8(text), lambda: partial(_fingerprint, shingle_words=shingle_words), "long"
+    )
 
 
 def near_duplicate_groups(

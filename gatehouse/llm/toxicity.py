@@ -42,7 +42,7 @@ _MINE_EVERY, _N_HARD_WORDS = 50, 512
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on the labelled sample, which is fitted in the driver, and the steps of the fit."""
+    """The bounds on the labelled sample, which one process fits, and the steps of the fit."""
 
     max_per_label: int = 3000
     max_bytes_per_label: int = 12 * 2**20
@@ -156,7 +156,8 @@ class _Trainer:
         is_cue, unexplained = np.zeros(len(rows), bool), is_toxic.copy()
         against = summed(in_clean, ~is_cue) + _CUE_DOUBT
         is_suspect = (summed(in_toxic, ~is_cue) > against)[rows].any(axis=1)
-        text, word, suspects = text[is_suspect[word]], word[is_suspect[word]], is_suspect.nonzero()[0]
+        text, word = text[is_suspect[word]], word[is_suspect[word]]
+        suspects = np.flatnonzero(is_suspect)
         while (odds := summed(uses(unexplained[text]), suspects) / against).max() > 1:
             is_cue[suspects[(rows[suspects] == odds.argmax()).any(axis=1)]] = True
             unexplained[text[is_cue[word]]] = False
@@ -174,7 +175,8 @@ class _Trainer:
         windows = self._windows_around(self._clean_places, n_windows)
         lengths = np.minimum(self._rng.integers(1, 4 * WINDOW_WORDS, n_windows), WINDOW_WORDS)
         windows[np.arange(WINDOW_WORDS)[:, None] >= lengths] = BLANK
-        windows[self._rng.integers(lengths), np.arange(n_windows)] = self._rng.choice(words, n_windows)
+        chosen = self._rng.choice(words, n_windows)
+        windows[self._rng.integers(lengths), np.arange(n_windows)] = chosen
         return windows
 
     def _batch(self, hard_words: np.ndarray) -> np.ndarray:
@@ -206,14 +208,15 @@ class _Trainer:
                 hard_words = self._hard_words()
             rows = self._rows[self._batch(hard_words)]
             result = Pass(network.weights, network.inputs(rows))
-            gradients, d_inputs = result.gradients((sigmoid(result.logits) - targets) / len(targets))
+            errors = sigmoid(result.logits) - targets
+            gradients, d_inputs = result.gradients(errors / len(targets))
             pace = min(1.0, 2 * (1 - step / n_steps))
             optimiser.step(gradients, pace * _NETWORK_RATE)
 
             time, window, part = rows.nonzero()
-            halves = d_inputs.reshape(*rows.shape[:2], 2, _EMBEDDING_SIZE) * (pace * _EMBEDDING_RATE)
+            halves = d_inputs.reshape(*rows.shape[:2], 2, _EMBEDDING_SIZE)
             cells = rows[time, window, part, None] * _EMBEDDING_SIZE + np.arange(_EMBEDDING_SIZE)
-            changes = halves[time, window, np.minimum(part, 1)]
+            changes = halves[time, window, np.minimum(part, 1)] * (pace * _EMBEDDING_RATE)
             np.subtract.at(network.embeddings.ravel(), cells.ravel(), changes.ravel())
         worst, spread = network.read(self._words)
         shares = np.where(self._is_toxic, 1.0, self._clean_weight)
@@ -221,7 +224,9 @@ class _Trainer:
         return replace(network, correction=correction)
 
 
-def fit_network(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Network | None:
+def fit_network(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> Network | None:
     """Fit on whole texts within the bounds of ``training``. None without both kinds of label."""
     sample = LabelledSample.draw(docs, labels, training.max_per_label)
     room, fitting = [training.max_bytes_per_label] * 2, []

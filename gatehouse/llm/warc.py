@@ -60,7 +60,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _record_id(*names: str) -> Column:
     """A name-based UUID, so that writing the same page again gives the same identifier."""
     parts = r"(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-    return F.regexp_replace(F.md5(F.to_json(F.struct(*names))), parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    digest = F.md5(F.to_json(F.struct(*names)))
+    return F.regexp_replace(digest, parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -104,10 +105,11 @@ class Archive:
     ) -> "Archive":
         """Write a record for each ``page_id``, ``url`` and ``html`` into a new archive.
 
-        Of equal payloads of at least ``min_revisit_bytes``, that with the largest id is the response
-        and the others revisit it. Null html is empty, a null id is the smallest, and a missing URL
-        is ``about:blank``. What is not printable ASCII in a URL is percent-encoded. Repeated rows
-        give the same record twice. Other columns are ignored, and no pages give an empty archive.
+        Of equal payloads of at least ``min_revisit_bytes``, that with the largest id is the
+        response and the others revisit it. Null html is empty, a null id is the smallest, and a
+        missing URL is ``about:blank``. What is not printable ASCII in a URL is percent-encoded.
+        Repeated rows give the same record twice. Other columns are ignored, and no pages give an
+        empty archive.
         """
         uri = files.full_uri(pages.sparkSession, folder)
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"

@@ -54,10 +54,10 @@ def parse_record(record: bytes) -> dict:
     head, _, rest = record.partition(_BLANK_LINE)
     version, *lines = head.decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines)
-    n_bytes = int(fields["Content-Length"])
-    payload = rest[:n_bytes].partition(_BLANK_LINE)[2] if fields["WARC-Type"] == "response" else None
+    n_bytes, is_response = int(fields["Content-Length"]), fields["WARC-Type"] == "response"
+    payload = rest[:n_bytes].partition(_BLANK_LINE)[2] if is_response else None
     is_whole = version.startswith("WARC/") and rest[n_bytes:] == _BLANK_LINE
-    if not is_whole or (payload is not None and _digest(payload) != fields["WARC-Payload-Digest"]):
+    if not is_whole or (is_response and _digest(payload) != fields["WARC-Payload-Digest"]):
         raise ValueError(f"the record {fields['WARC-Record-ID']} is damaged")
     return {
         "record_id": fields["WARC-Record-ID"],

@@ -55,7 +55,7 @@ class Words:
         return np.searchsorted(self.starts, places, side="right") - 1
 
     def windows(self, firsts: np.ndarray, size: int) -> np.ndarray:
-        """A column of words from each of the places ``firsts``, blank beyond the end of its text."""
+        """A column of words from each of the places ``firsts``, blank beyond its text's end."""
         places = firsts + np.arange(size)[:, None]
         is_inside = places < self.starts[self.text_of(firsts) + 1]
         return np.where(is_inside, self.at.take(places, mode="clip"), BLANK)

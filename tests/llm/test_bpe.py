@@ -77,9 +77,9 @@ def test_an_empty_table_has_no_tokens(spark, ranks):
 
 
 def test_the_sample_corpus_is_encoded_as_by_tiktoken(spark, small_dir, expected_ids):
-    expected = [
-        (doc.doc_id, len(ids) // 4, *(hashlib.sha256(b).hexdigest() for b in (ids, doc.text.encode())))
-        for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect()
-        for ids in [expected_ids(doc.text)]
-    ]
+    expected = []
+    for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
+        ids = expected_ids(doc.text)
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, doc.text.encode()))
+        expected.append((doc.doc_id, len(ids) // 4, *digests))
     assert sorted(bpe_round_trip(spark, small_dir).collect()) == sorted(expected)

@@ -57,7 +57,9 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(odd), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0])]
     rows += [(30, [0.0, 1.0]), (30, [0.0, 1.0]), (None, [-0.0, 1.0])]
-    found = near_duplicate_vectors(with_clashes(table(spark, rows, VECTOR), "node", "vector", "kept"))
+    found = near_duplicate_vectors(
+        with_clashes(table(spark, rows, VECTOR), "node", "vector", "kept")
+    )
     assert found.drop("audited_recall").orderBy("vec_id").collect() == [
         (None, 2, 30, False),
         *((n, 0, n, True) for n in range(len(odd))),

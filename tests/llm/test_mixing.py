@@ -82,7 +82,9 @@ def test_documents_and_blocks_hold_the_words_that_were_taken(odd_mix):
 
 
 def test_named_weights_and_repeated_rows(spark):
-    docs = documents(spark, ["a b c d"] * 6, [1, 1, None, 2, 3, 4], ["x", "x", "x", None, None, "y"])
+    docs = documents(
+        spark, ["a b c d"] * 6, [1, 1, None, 2, 3, 4], ["x", "x", "x", None, None, "y"]
+    )
     mix = mix_sources(docs, Recipe({"x": 3, None: 1}, share=1.0, block_words=3))
     taken = Counter()
     for row in rows_of(mix.documents()):

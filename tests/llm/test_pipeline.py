@@ -29,7 +29,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(mixed) <= set(cut) and docs.count() > len(mixed)
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     decoded = decode_ids(encoded, read_ranks(vocabulary_path(MULTILINGUAL_RANKS)))
-    assert [row.decoded.decode() for row in decoded.collect()] == [row.text for row in docs.collect()]
+    assert [row.decoded.decode() for row in decoded.collect()] == [
+        row.text for row in docs.collect()
+    ]
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):

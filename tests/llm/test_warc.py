@@ -52,7 +52,9 @@ def test_every_payload_comes_back(spark, folder):
 
 def test_any_zstandard_decoder_reads_the_bundles(folder):
     bundles, decoder = list((folder / "bundles").iterdir()), zstandard.ZstdDecompressor()
-    streams = (decoder.stream_reader(path.read_bytes(), read_across_frames=True) for path in bundles)
+    streams = (
+        decoder.stream_reader(path.read_bytes(), read_across_frames=True) for path in bundles
+    )
     assert len(bundles) > 4
     assert sum(stream.read().count(b"\r\nWARC-Record-ID: <") for stream in streams) == len(PAGES)
 
@@ -61,7 +63,8 @@ def test_single_records_are_fetched_and_stray_bundles_ignored(spark, tmp_path):
     archive = Archive.write(table(spark, PAGES[:9], PAGE), str(tmp_path))
     (tmp_path / "bundles" / "of-a-lost-task.warc.zst").write_bytes(b"cut short")
     assert archive.records().count() == 9
-    assert [row.payload for row in archive.records(spark.range(1).toDF("page_id")).collect()] == [b"one"]
+    [record] = archive.records(spark.range(1).toDF("page_id")).collect()
+    assert record.payload == b"one"
 
 
 def test_a_frame_is_read_although_another_is_damaged():
