@@ -38,7 +38,8 @@ def _sightings(attacks: DataFrame, width: timedelta, *traits: Column) -> DataFra
     """Each sortie's ``traits`` by time ``slot``, and by the next so that its turn parts nothing."""
     slot = slot_of(F.col("login_time"), width)
     timed = attacks.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    return timed.select("node", "slot", F.explode(F.array(*traits)).alias("traits")).dropna().distinct()
+    seen = timed.select("node", "slot", F.explode(F.array(*traits)).alias("traits"))
+    return seen.dropna().distinct()
 
 
 def _outstanding(sightings: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def _outstanding(sightings: DataFrame) -> DataFrame:
     by_hour = Window.partitionBy("traits").orderBy("slot")
     earlier = F.collect_list("count").over(by_hour.rangeBetween(-FARTHEST_HOURS, -NEAREST_HOURS))
     later = F.collect_list("count").over(by_hour.rangeBetween(NEAREST_HOURS, FARTHEST_HOURS))
-    hours = sightings.groupBy("traits", "slot").count().withColumn("others", F.concat(earlier, later))
+    hours = sightings.groupBy("traits", "slot").count()
+    hours = hours.withColumn("others", F.concat(earlier, later))
     rivals = F.filter("others", lambda n_sorties: n_sorties >= RIVAL_SHARE * F.col("count"))
     return hours.where(F.size(rivals) <= MAX_RIVAL_HOURS).select("traits", "slot")
 
@@ -56,7 +58,8 @@ def _clues(attacks: DataFrame) -> DataFrame:
     client, subnet = "browser_and_version", subnet_of(F.col("ip_text"))
     machines = _sightings(attacks, 7 * DAY, _traits("machines and tool", subnet, client))
     network = _traits("network and tool", "asn", browser_name())
-    hourly = materialize(_sightings(attacks, HOUR, network, _traits("target and tool", "user_id", client)))
+    target = _traits("target and tool", "user_id", client)
+    hourly = materialize(_sightings(attacks, HOUR, network, target))
     telling = salted_join(hourly, _outstanding(hourly), ["traits", "slot"], ["node"], "left_semi")
     return machines.unionByName(telling).select("node", F.xxhash64("traits", "slot").alias("clue"))
 

@@ -29,8 +29,9 @@ def _likeliest_types(examples: DataFrame, clients: DataFrame) -> DataFrame:
     """The ``likeliest_type`` for each set of ``words``, by naive Bayes over the known ones."""
     word = F.explode("words").alias("word")
     sizes = examples.groupBy("device_type").agg(F.sum("weight").alias("n_of_type"))
-    counts = examples.select("*", word).groupBy("word", "device_type").agg(F.sum("weight").alias("n"))
-    counts = salted_join(materialize(counts), sizes, ["device_type"], ["word"])
+    by_word = examples.select("*", word).groupBy("word", "device_type")
+    counts = materialize(by_word.agg(F.sum("weight").alias("n")))
+    counts = salted_join(counts, sizes, ["device_type"], ["word"])
     seen = salted_join(clients.select("words", word), counts, ["word"], ["words"])
     n_known = F.size(F.collect_set("word").over(Window.partitionBy("words")))
     if_all_unseen = F.log("n_of_type") - n_known * F.log(F.col("n_of_type") / SMOOTHING + 2)

@@ -12,7 +12,9 @@ from gatehouse.scratch import materialize
 from gatehouse.sources.tables import read_log
 
 
-def forecast_traffic(log: DataFrame, start: date = HELD_OUT_FROM, weeks_ahead: int = 2) -> DataFrame:
+def forecast_traffic(
+    log: DataFrame, start: date = HELD_OUT_FROM, weeks_ahead: int = 2
+) -> DataFrame:
     """Forecast the hours from ``start`` on from those before it, beside what really happened.
 
     An hour's forecast is the mean of two medians of the past: that of its hour of the week, and

@@ -51,7 +51,8 @@ def _fit(measured: DataFrame, median_ms: float, path: str) -> PipelineModel:
     prior = measured.sparkSession.range(1).selectExpr("0D AS label", "1 AS weight")
     examples = examples.unionByName(prior, allowMissingColumns=True)
     # Only the range of a double limits a prediction.
-    expected_ms = f"greatest({float_info.min}D, least({float_info.max}D, {median_ms}D * exp(prediction)))"
+    finite = f"least({float_info.max}D, {median_ms}D * exp(prediction))"
+    expected_ms = f"greatest({float_info.min}D, {finite})"
     in_ms = SQLTransformer(statement=f"SELECT *, {expected_ms} AS expected_ms FROM __THIS__")
     return fit_linear(LinearRegression(), examples, path, then=[in_ms])
 

@@ -92,7 +92,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     previous, addresses, hops = found.newest, LoopTable(), 0
     while not (frontier := found.newest).isEmpty():
         hops += 1
-        passed = addresses.advance(hubs.join(links, frontier, [ADDRESS]).groupBy(ADDRESS).agg(source))
+        leaving = hubs.join(links, frontier, [ADDRESS])
+        passed = addresses.advance(leaving.groupBy(ADDRESS).agg(source))
         reached = links.join(passed, ADDRESS).groupBy(USER).agg(F.lit(hops).alias("hops"), source)
         # Links run both ways, so a neighbour that is not new lies in one of the last two levels.
         found.add(reached.join(previous.union(frontier), USER, "left_anti"))

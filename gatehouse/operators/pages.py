@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gatehouse.functions.json_text import array_elements
 from gatehouse.operators.messages import record_json
 from gatehouse.operators.ordered import OrderedGroups, count_before
-from gatehouse.schemas import FIELD_COLUMNS
 
 # The number of records in a full page.
 PAGE_SIZE = 1000
@@ -21,7 +20,8 @@ def _joined(pieces: GroupedData, n_records: Column, last_line_id: str) -> DataFr
         "last_line_id": F.max(last_line_id),
         "json": F.array_join(in_order, ","),
     }
-    return pieces.agg(*(value.alias(name) for name, value in joined.items())).select("page_no", *joined)
+    pages = pieces.agg(*(value.alias(name) for name, value in joined.items()))
+    return pages.select("page_no", *joined)
 
 
 def pack_pages(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -19,7 +19,8 @@ def slot_spans(attempts: DataFrame, gap: timedelta, **counted: Column) -> DataFr
 
     No slot runs over midnight.
     """
-    slots = attempts.groupBy("user_id", "login_date", slot_of(F.col("login_time"), gap).alias("slot"))
+    slot = slot_of(F.col("login_time"), gap).alias("slot")
+    slots = attempts.groupBy("user_id", "login_date", slot)
     return slots.agg(
         F.min("login_time").alias("span_start"),
         F.max("login_time").alias("span_end"),

@@ -1,6 +1,5 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,8 +20,8 @@ class KeyedTable:
     one.
 
     An upsert writes just its own keys, and readers pick the winners. Once there are more than
-    ``merge_every`` batches they are merged. One of more than ``small_bytes`` stays out of that until
-    those after it are as large, so that small upserts never rewrite a large table.
+    ``merge_every`` batches they are merged. One of more than ``small_bytes`` stays out of that
+    until those after it are as large, so that small upserts never rewrite a large table.
     """
 
     folder: BatchFolder
@@ -70,7 +69,8 @@ class KeyedTable:
         if day is None:
             rows = self.folder.read()
         else:
-            rows = self.folder.read_days([row[day] for row in wanted.select(day).distinct().collect()])
+            days = wanted.select(day).distinct().collect()
+            rows = self.folder.read_days([row[day] for row in days])
         return self.winners(rows.join(wanted, wanted.columns, "left_semi"))
 
     def compact(self) -> None:

@@ -98,12 +98,12 @@ class LoginTargets:
         )
 
     def create(self) -> None:
-        """Make the targets if they are absent, and refuse a table that others were not loaded into."""
+        """Make the targets if absent. Refuse an empty table beside a used quarantine."""
         self.table.create()
         self.quarantine.create()
         is_new_folder = isinstance(self.table, KeyedTable) and not self.table.folder.current()
         if is_new_folder and self.quarantine.folder.current():
-            raise ValueError(f"the topic was ingested into another table than {self.table.folder.path}")
+            raise ValueError(f"messages went to another table than {self.table.folder.path}")
 
     def storable(self, logins: DataFrame) -> DataFrame:
         """Clean rows without erased accounts, and with nulls for the origins they do not have."""

@@ -25,13 +25,18 @@ def _batch_bytes(spark: SparkSession) -> int:
 
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes files oldest first: ``files_per_batch``, or as much as suits the cores."""
+    """A reader that takes files oldest first: ``files_per_batch``, or what suits the cores."""
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", _batch_bytes(spark))
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which no character acts as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def _stream(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
@@ -73,9 +78,9 @@ class OrderedFiles:
         found = sorted(arrived.groupBy("file_path", "file_size").agg(*ends).collect())
         first = min((file.first for file in found), default=0) if done is None else done + 1
         for last in self._cuts(found):
-            uris = [file.file_path for file in found if max(file.first, first) <= min(file.last, last)]
-            if uris:
-                paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
+            needed = [file for file in found if max(file.first, first) <= min(file.last, last)]
+            if needed:
+                paths = (_literal_path(file.file_path) for file in needed)
                 rows = self.spark.read.schema(self.schema).parquet(*paths)
                 yield last, rows.where(F.col(self.order).between(first, last))
                 first = last + 1

@@ -53,7 +53,9 @@ class Sessions(KeyedStreamJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         flags = ["login_successful", "is_attack_ip"]
         login_date = date_of(F.col("login_time")).alias("login_date")
-        return accepted_messages(messages, flags).select("user_id", "login_time", login_date, *flags)
+        return accepted_messages(messages, flags).select(
+            "user_id", "login_time", login_date, *flags
+        )
 
     def finish(self, batch: DataFrame, label: str) -> None:
         counted = {"n_attempts": F.lit(True), "n_failed": failed(), "n_attack": from_attacker()}

@@ -188,7 +188,9 @@ def odd_tables(seed: int, n_logins: int = 900) -> dict[str, list[dict]]:
         row | {"partition_no": place % 3, "msg_offset": place // 3 * 2, "sent_at": pick(times)}
         for place, row in enumerate(messages)
     ]
-    asked = [(BUSY_USER, START), (BUSY_USER, None), (None, START), (1, None), (5, START), (7777, START)]
+    asked = [
+        (BUSY_USER, START), (BUSY_USER, None), (None, START), (1, None), (5, START), (7777, START)
+    ]
     asked += [(5, START - timedelta(days=1)), (999, START)]
     requests = [
         {"request_id": place, "user_id": user, "requested_at": time}

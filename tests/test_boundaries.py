@@ -101,8 +101,12 @@ def test_a_spike_needs_168_hours_of_history_and_must_exceed_ten_times_them(repor
 
 
 def test_attack_addresses_16_apart_share_a_range_and_17_apart_do_not(report):
-    log = [login(ip_text=text, is_attack_ip=True) for text in ("10.0.0.250", "10.0.1.10", "10.0.1.27")]
-    log += [login(ip_text=text, is_attack_ip=None) for text in ("10.0.1.0", "10.0.1.10", "10.0.1.11")]
+    log = [
+        login(ip_text=text, is_attack_ip=True) for text in ("10.0.0.250", "10.0.1.10", "10.0.1.27")
+    ]
+    log += [
+        login(ip_text=text, is_attack_ip=None) for text in ("10.0.1.0", "10.0.1.10", "10.0.1.11")
+    ]
     assert report("attack_address_ranges", "first_ip last_ip n_attack_rows n_other_rows", log) == [
         ("10.0.0.250", "10.0.1.10", 2, 2),
         ("10.0.1.27", "10.0.1.27", 1, 0),
@@ -111,14 +115,16 @@ def test_attack_addresses_16_apart_share_a_range_and_17_apart_do_not(report):
 
 def test_risk_falls_with_a_habit_and_rises_with_a_new_country(report):
     log = [login(), login(), login(country=None), login(user_id=2)]
-    # Only the country varies: 3/4 * 2 / (1 + 3/4) for the habit, 1/4 * 3 / (0 + 1/4) for the change.
+    # Only the country varies: 3/4 * 2 / (1 + 3/4) as a habit, 1/4 * 3 / (0 + 1/4) if new.
     scores = [score for _, score in report("login_risk_scores", "row_index risk_score", log)]
     assert scores == pytest.approx([1, 6 / 7, 3, 1])
 
 
 def test_percentiles_interpolate_between_real_measurements(report):
     delays = [10.0, 20.0, 20.0, 120.0, None, 0.0, -5.0, float("nan"), float("inf")]
-    log = [login(round_trip_ms=delay) for delay in delays] + [login(country=None, round_trip_ms=0.0)]
+    log = [login(round_trip_ms=delay) for delay in delays] + [
+        login(country=None, round_trip_ms=0.0)
+    ]
     columns = "n_attempts n_measured p50_ms p95_ms p99_ms max_ms"
     unmeasured, measured = report("round_trip_percentiles", columns, log)
     assert unmeasured == (1, 0, None, None, None, None)
@@ -151,5 +157,9 @@ def test_only_winners_are_compared_before_a_backfill(report):
     log = [login(user_id=1, asn=7), login(user_id=1), login(user_id=2), login(user_id=3)]
     rows = [login(user_id=1), login(user_id=2, country=None, asn=7), login(user_id=4)]
     sent = [message(*numbered) for numbered in enumerate(rows)]
-    found = report("backfill_differences", "user_id status different_columns", log, login_messages=sent)
-    assert found == [(2, "different", "country,asn"), (3, "only_in_log", None), (4, "only_in_topic", None)]
+    found = report(
+        "backfill_differences", "user_id status different_columns", log, login_messages=sent
+    )
+    assert found == [
+        (2, "different", "country,asn"), (3, "only_in_log", None), (4, "only_in_topic", None)
+    ]

@@ -143,9 +143,13 @@ def test_dense_core(spark, rows, min_links, is_empty):
 def test_a_long_chain_is_walked_and_peeled_to_its_end(spark):
     chain = [(user, f"a{user + step}") for user in range(20) for step in (0, 1)]
     ring = [(user, f"a{address}") for user in (100, 101) for address in (20, 21)]
-    links = materialize(spark.createDataFrame(chain + ring, "user_id long, ip_text string").coalesce(1))
+    links = materialize(
+        spark.createDataFrame(chain + ring, "user_id long, ip_text string").coalesce(1)
+    )
     reached = graph.nearest_sources(links, spark.range(1).toDF("user_id"))
-    assert sorted(reached.collect()) == [(user, min(user, 20), 0) for user in (*range(20), 100, 101)]
+    assert sorted(reached.collect()) == [
+        (user, min(user, 20), 0) for user in (*range(20), 100, 101)
+    ]
     assert sorted(graph.dense_core(links, 2).select("user_id", "ip_text").collect()) == ring
 
 

@@ -14,7 +14,9 @@ from gatehouse.sinks.split import CountMismatchError, require_equal_counts
 from tests.comparing import column_of, rows_of
 from tests.made_up import NO_RECORDS, frame, login, message, wire, write_tables
 
-DECIMALS = ["84.0", "12345678.5", "1.50", "1e2", "-1.0E+400", "0.00012", "-0.0", "0.10000000000000001"]
+DECIMALS = [
+    "84.0", "12345678.5", "1.50", "1e2", "-1.0E+400", "0.00012", "-0.0", "0.10000000000000001"
+]
 
 
 def topic(spark, *contents):
@@ -65,9 +67,13 @@ def test_a_malformed_payload_gives_only_nulls(spark):
     record = b'{"ASN": 1}'
     payloads = [record + tail for tail in (b" x", b"}", b"]", b",", record, b"," + record)]
     payloads += [b"retry: " + record, b"[%s]" % record, b"{'ASN': 1}", b'{"City": "\t, "ASN": 1}']
-    closings = (b",null]} junk", b",{}]}", b"]}}", b'],"x":[1', b']},"x":{"y":[', b'],"":[' + record)
+    closings = (
+        b",null]} junk", b",{}]}", b"]}}", b'],"x":[1', b']},"x":{"y":[', b'],"":[' + record
+    )
     payloads += [record + closing for closing in closings]
-    payloads += [b'{"ASN": 1, 1.50: 2}', b'{"ASN": 1, "City": 01.50}', b'{"ASN": 1, "a": [1.50, 1.]}']
+    payloads += [
+        b'{"ASN": 1, 1.50: 2}', b'{"ASN": 1, "City": 01.50}', b'{"ASN": 1, "a": [1.50, 1.]}'
+    ]
     payloads += NO_RECORDS
     assert present_fields(spark, *payloads) == [{}] * len(payloads)
 

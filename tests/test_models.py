@@ -288,8 +288,12 @@ def test_an_account_that_is_attacked_every_day_ties_no_campaigns(spark):
 def test_campaigns_are_found_in_dense_unrelated_traffic(spark, n_strays):
     rng = random.Random(n_strays)
     # Made-up attacks, each from a subnet of its own: campaign, minute, network and tool.
-    attacks = [(None, rng.uniform(0, 30_000), rng.randrange(10), rng.randrange(4)) for _ in range(n_strays)]
-    attacks += [(n, 3000 * n + rng.uniform(0, 150), n, n % 4) for n in range(1, 9) for _ in range(120)]
+    attacks = [
+        (None, rng.uniform(0, 30_000), rng.randrange(10), rng.randrange(4)) for _ in range(n_strays)
+    ]
+    attacks += [
+        (n, 3000 * n + rng.uniform(0, 150), n, n % 4) for n in range(1, 9) for _ in range(120)
+    ]
     rows = [
         login(
             place,
@@ -302,7 +306,9 @@ def test_campaigns_are_found_in_dense_unrelated_traffic(spark, n_strays):
         )
         for place, (_, minute, network, tool) in enumerate(attacks)
     ]
-    found = by_index(rows_of(campaigns.assign_campaigns(frame(spark, rows, LOG_RECORD))), "campaign_id")
+    found = by_index(
+        rows_of(campaigns.assign_campaigns(frame(spark, rows, LOG_RECORD))), "campaign_id"
+    )
     planted = {place: attack[0] for place, attack in enumerate(attacks) if attack[0]}
 
     def n_pairs(groups):

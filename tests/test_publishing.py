@@ -224,14 +224,18 @@ def test_a_key_is_sent_to_kafka_by_one_task_in_source_order(spark):
     sent = to_kafka_rows(to_messages(log, record_json(), "row_index"), n_partitions=3)
     routes = defaultdict(list)
     for row in sent.withColumn("task", F.spark_partition_id()).collect():
-        routes[json.loads(row.value)["User ID"], row.task, row.partition].append(json.loads(row.value))
+        routes[json.loads(row.value)["User ID"], row.task, row.partition].append(
+            json.loads(row.value)
+        )
     assert sorted(routes.values(), key=str) == sorted(
         ([wire(row) for row in rows[user::40]] for user in range(40)), key=str
     )
     assert {partition for *_, partition in routes} == {0, 1, 2}
 
 
-def test_keys_keep_their_partition_and_order_over_several_runs(spark, odd_dir, odd_tables, tmp_path):
+def test_keys_keep_their_partition_and_order_over_several_runs(
+    spark, odd_dir, odd_tables, tmp_path
+):
     ordered_partition_publish(spark, odd_dir, str(tmp_path))
     topic = FileTopic(spark, str(tmp_path / "topic"), n_partitions=8)
     later = [row | {"row_index": row["row_index"] + 2**40} for row in odd_tables["login_log"]]

@@ -81,7 +81,9 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     table.upsert(spark.range(5000).selectExpr("id key", "0 version", "md5(string(id)) text"))
     for version in (1, 2):
         table.upsert(entries(spark, (1, version, "new")))
-    assert [Path(path).name[:15] for path in folder.current()] == ["0000000000_add_", "0000000003_all1"]
+    assert [Path(path).name[:15] for path in folder.current()] == [
+        "0000000000_add_", "0000000003_all1"
+    ]
     assert table.read().where("key = 1").collect() == [(1, 2, "new")]
 
 

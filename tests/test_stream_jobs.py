@@ -96,7 +96,9 @@ def test_a_batch_that_was_written_to_both_tables_can_be_replayed(
 
 
 @pytest.mark.parametrize("job_class", [FirstCopies, StreakAlerts])
-def test_scrambled_files_are_taken_in_bounded_batches(spark, odd_dir, odd_tables, tmp_path, job_class):
+def test_scrambled_files_are_taken_in_bounded_batches(
+    spark, odd_dir, odd_tables, tmp_path, job_class
+):
     messages = odd_tables["login_messages"]
     for part in (messages[500:], messages[1:500:2], messages[:500:2]):
         topic = FileTopic(spark, add_file(tmp_path / "topic", part), files_per_batch=1)
@@ -118,7 +120,9 @@ def test_a_resend_in_a_later_batch_is_not_written_again(spark, tmp_path):
 def test_equal_offsets_in_two_partitions_raise_two_alerts(spark, tmp_path, job_class):
     users = [1, 1, 1, 2, 1]
     messages = [
-        at(offset, offset, user_id=user, ip_text=f"10.0.0.{partition}", login_successful=offset == 4)
+        at(
+            offset, offset, user_id=user, ip_text=f"10.0.0.{partition}", login_successful=offset == 4
+        )
         | {"partition_no": partition}
         for partition in (0, 1)
         for offset, user in enumerate(users)
