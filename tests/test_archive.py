@@ -5,7 +5,7 @@ from datetime import date
 from gatehouse.plans.archive import merge_export, write_history
 from gatehouse.plans.login_table import backfill, row_versions, table_as_of
 from gatehouse.schemas import LOG_RECORD, MESSAGE
-from gatehouse.sinks.batch_folder import BatchFolder
+from gatehouse.sinks.login_targets import LoginTargets
 from gatehouse.sources.tables import read_log, read_table
 from tests.comparing import assert_same_rows, column_of, rows_of
 from tests.made_up import frame, login, message
@@ -13,11 +13,11 @@ from tests.made_up import frame, login, message
 
 def test_a_backfill_can_be_repeated(spark, tmp_path):
     log = frame(spark, [login(1), login(2, country=None), login(3, ip_text="")], LOG_RECORD)
-    quarantine = BatchFolder(spark, str(tmp_path / "quarantine"), LOG_RECORD)
+    targets = LoginTargets.under(spark, str(tmp_path))
     for _ in range(2):
-        table = backfill(log, str(tmp_path / "logins"), quarantine.path)
-        assert table.select("row_index", "country").collect() == [(2, None)]
-        assert column_of(quarantine.read(), "row_index") == [3]
+        backfill(log, targets)
+        assert targets.table.read().select("row_index", "country").collect() == [(2, None)]
+        assert column_of(targets.log_quarantine.read(), "row_index") == [3]
 
 
 def test_merging_an_export_again_changes_no_stored_value(spark, odd_dir, tmp_path):
