@@ -11,6 +11,7 @@ DEGREE = 24
 # An edge is dropped if a kept neighbour is this many times nearer to its end.
 _ALPHA = 1.2
 _BUILD_BEAM = 32
+_N_MATES = 4
 _AT_ONCE = 256
 
 
@@ -93,7 +94,9 @@ def build_graph(unit_vectors: np.ndarray) -> np.ndarray:
         batch, done = np.unique(order[done : done + n_next]), done + n_next
         starts = np.tile(entries, (len(batch), 1))
         found = _greedy_search(vectors, graph, vectors[batch], starts, _BUILD_BEAM)
-        graph[batch] = _robust_prune(vectors, batch, np.hstack([graph[batch], found]))
+        # A batch is not in the graph yet, so near copies inside it would never find each other.
+        mates = batch[np.argsort(-vectors[batch] @ vectors[batch].T)[:, :_N_MATES]]
+        graph[batch] = _robust_prune(vectors, batch, np.hstack([graph[batch], found, mates]))
 
         slot, source = (graph[batch].T < size).nonzero()
         offers = adjacency(size, graph[batch[source], slot], batch[source], size)[:, :DEGREE]
