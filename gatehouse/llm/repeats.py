@@ -75,7 +75,9 @@ def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
 
     n_met = F.count("*").over(Window.partitionBy("anchor", "salt"))
     return (
-        texts.mapInArrow(cut_texts, f"{_KEY_FIELDS}, {SEGMENT}, salt int, is_shared boolean")
+        # Sorted, a task that is run again forms the same batches, and so the same salts.
+        texts.sortWithinPartitions(*_TEXT_KEY)
+        .mapInArrow(cut_texts, f"{_KEY_FIELDS}, {SEGMENT}, salt int, is_shared boolean")
         .withColumn("n_met", n_met)
         .where("is_shared OR n_met > 1")
         .groupBy(*_TEXT_KEY)
