@@ -11,6 +11,7 @@ from gatehouse.schemas import (
     MESSAGE,
 )
 from gatehouse.sources.file_streams import OrderedFiles, stream_parquet
+from gatehouse.sources.topics import FileTopic
 
 TABLES = {
     "login_log": LOG_RECORD,
@@ -51,4 +52,4 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "login_messages")
+    return FileTopic(spark, table_path(data_dir, "login_messages")).stream()
