@@ -2,6 +2,8 @@
 
 import secrets
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,14 +19,20 @@ _VARIANT_KINDS = {INT: "BIGINT", LONG: "BIGINT", FLAG: "BOOLEAN"}
 # A text that no sender can know, and so cannot imitate.
 _SECRET = secrets.token_hex(8)
 
-# The parser writes a decimal out anew, which changes those with an exponent, a last digit of zero,
-# a very large or small size, or more digits than a double holds.
-_FRAGILE_DECIMAL = r"[:,\[]\s*+-?(?:[\d.]++[eE]|\d++\.\d+0\b|\d{8,}+\.|0\.000|(?=[\d.]{17})\d++\.)"
 _DECIMAL = (
     r"(?<=[:,\[\s])-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,\]}])"
 )
 _UP_TO_DECIMAL = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_DECIMAL})[^"])*+)({_DECIMAL})'
 
+# The parser writes a decimal out anew, which changes those with an exponent, a last digit of zero,
+# a very large or small size, or more digits than a double holds.
+_FRAGILE_DECIMAL = (
+    r"[:,\[]\s*+-?+(?=\d++[.eE][-+\deE]*+\s*+[,\]}])"
+    r"(?:[\d.]++[eE]|\d++\.\d+0\b|\d{8}|0\.000|[\d.]{17})"
+)
+# A parsed text that may have been a decimal, or may hold one.
+_FROM_DECIMAL = r'\A(?:[{\[]|"-?Infinity|-?\d++\.[-\dE]++\z)'
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
@@ -63,8 +71,8 @@ def decode_json(payload: Column, schema: StructType) -> Column:
 
     An absent or mistyped field is null and the others survive; a payload that is no object
     gives only nulls. Text fields take any value, as its JSON text, numbers as they were sent.
-    Only a payload that does not fit the schema, or has a decimal that parsing would change, has its
-    fields sorted out one by one.
+    Only a payload that does not fit the schema, or has a decimal that parsing has changed, is parsed
+    a second time, to sort out its fields one by one.
     """
     text = payload.cast("string")
     types = {field.name: field.dataType for field in schema}
@@ -79,7 +87,12 @@ def decode_json(payload: Column, schema: StructType) -> Column:
     def salvage(record: Column) -> Column:
         return F.struct(*(if_it_fits(record[name], types[name]).alias(name) for name in types))
 
-    plain = F.when(~text.rlike(_FRAGILE_DECIMAL), parse_strictly(text, schema))
+    def if_unchanged(record: Column) -> Column:
+        suspects = (record[name].rlike(_FROM_DECIMAL) for name in types if types[name] == TEXT)
+        is_suspect = F.coalesce(reduce(or_, suspects, F.lit(False)), F.lit(False))
+        return F.when(~(is_suspect & text.rlike(_FRAGILE_DECIMAL)), record)
+
+    plain = _let(parse_strictly(text, schema), if_unchanged)
     return F.coalesce(plain, _let(parse_strictly(_shielded(text), untyped), salvage))
 
 
