@@ -72,8 +72,11 @@ class Network:
 
     def rows(self, words: Words) -> np.ndarray:
         """The embedding of each of the words' hashes, as its row."""
-        found = pc.index_in(pa.array(words.hashes.ravel()), pa.array(self.known)).fill_null(-1)
-        return found.to_numpy().reshape(words.hashes.shape) + 1
+        known, blocks = pa.array(self.known), []
+        for hashes in words.hashes():
+            found = pc.index_in(pa.array(hashes.ravel()), known).fill_null(-1)
+            blocks.append(found.to_numpy().reshape(hashes.shape) + 1)
+        return np.concatenate(blocks)
 
     def inputs(self, rows: np.ndarray) -> np.ndarray:
         of_chars = sum(self.embeddings.take(rows[..., n], axis=0) for n in range(1, rows.shape[-1]))
@@ -103,10 +106,12 @@ class _Trainer:
 
     def __init__(self, texts: list[bytes], is_toxic: np.ndarray, clean_weight: float, seed: int):
         self._rng, self._words = np.random.default_rng(seed), Words(texts)
-        words, n_distinct = self._words, len(self._words.hashes)
-        owner = np.repeat(np.arange(len(texts)), np.diff(words.starts))
-        uses = np.sort(owner * n_distinct + words.at)
-        self._uses = np.divmod(uses[np.diff(uses, prepend=-1) > 0], n_distinct)
+        # Arrow would keep the memory that splitting took, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
+        words = self._words
+        distinct = [np.unique(text) for text in np.split(words.at, words.starts[1:-1])]
+        users = np.arange(len(texts), dtype=np.int32).repeat(list(map(len, distinct)))
+        self._uses = users, np.concatenate(distinct)
         self._is_toxic, self._clean_weight = is_toxic, clean_weight
 
         known = self._frequent_hashes()
@@ -116,21 +121,23 @@ class _Trainer:
         self._rows = self.network.rows(words)
 
         is_cue, unexplained = self._explain()
-        self._cue_places = np.flatnonzero(is_toxic[owner] & is_cue[words.at])
+        in_toxic = is_toxic.repeat(np.diff(words.starts))
+        self._cue_places = np.flatnonzero(in_toxic & is_cue[words.at])
         # Where no word is to blame, a text of one window is still a sure example.
         is_example = unexplained & (np.diff(words.starts) <= WINDOW_WORDS)
         self._toxic_places = np.append(self._cue_places, words.starts[:-1][is_example])
         if not len(self._toxic_places):
-            self._toxic_places = np.flatnonzero(is_toxic[owner])
-        self._clean_places = np.flatnonzero(~is_toxic[owner])
-        is_clean = np.bincount(words.at[self._clean_places], minlength=n_distinct) > 0
+            self._toxic_places = np.flatnonzero(in_toxic)
+        self._clean_places = np.flatnonzero(~in_toxic)
+        is_clean = np.bincount(words.at[self._clean_places], minlength=len(self._rows)) > 0
         self._harmless = np.append(np.flatnonzero(is_clean & ~is_cue), BLANK)
 
     def _frequent_hashes(self) -> np.ndarray:
-        word, part = self._words.hashes.nonzero()
-        hashes, which = np.unique(self._words.hashes[word, part], return_inverse=True)
-        n_texts = np.bincount(self._uses[1], minlength=len(self._words.hashes))
-        counts = np.bincount(which, n_texts[word])
+        n_texts, hashes, counts = np.bincount(self._uses[1]), np.empty(0, np.uint64), np.empty(0)
+        for block in self._words.hashes():
+            of_block, n_texts = np.split(n_texts, [len(block)])
+            hashes, which = np.unique(np.append(hashes, block[block > 0]), return_inverse=True)
+            counts = np.bincount(which, np.append(counts, of_block.repeat((block > 0).sum(axis=1))))
         commonest = np.argsort(-counts, kind="stable")[:_MAX_EMBEDDINGS]
         return hashes[commonest[counts[commonest] >= _MIN_OCCURRENCES]]
 
@@ -147,8 +154,8 @@ class _Trainer:
             return np.bincount(word[where], minlength=len(rows))
 
         def summed(of_words: np.ndarray, among: np.ndarray) -> np.ndarray:
-            times = of_words[among].repeat(rows.shape[1])
-            sums = np.bincount(rows[among].ravel(), times, len(self.network.embeddings))
+            times, n_rows = of_words[among], len(self.network.embeddings)
+            sums = sum(np.bincount(part[among], times, n_rows) for part in rows.T)
             sums[[0, rows[BLANK, 0]]] = 0
             return sums
 

@@ -1,7 +1,7 @@
 """Texts as sequences of words, and words as their whole spelling and their runs of characters."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,35 +11,36 @@ import pyarrow.compute as pc
 _WORD_CHARS = 16
 _PREFIX_CHARS = range(3, 11)
 _RUN_CHARS = 5
+_RUN_ENDS = range(_RUN_CHARS + 1, _WORD_CHARS + 1)
+_WORDS_AT_ONCE = 2**15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 BLANK = 0
 
 
-def _spelling_hashes(spellings: list[str]) -> np.ndarray:
-    """A row per word: the hash of the whole, then of its prefixes and inner runs, or zero."""
-    chars = np.array(spellings, f"U{_WORD_CHARS}").view(np.uint32).reshape(-1, _WORD_CHARS)
-    chars = np.ascontiguousarray(chars.T, np.uint64)
+def _spelling_hashes(spellings: np.ndarray) -> Iterator[np.ndarray]:
+    chars = np.ascontiguousarray(spellings.view(np.uint32).reshape(-1, _WORD_CHARS).T)
 
     def hashed(kind: int, start: int, end: int) -> np.ndarray:
-        value = np.full(chars.shape[1], kind << 32, np.uint64)
+        value = np.full(len(spellings), kind << 32, np.uint64)
         for char in chars[start:end]:
             value += char
             value *= _MULTIPLIER
         return value
 
-    parts = [(0, end) for end in _PREFIX_CHARS]
-    parts += [(end - _RUN_CHARS, end) for end in range(_RUN_CHARS + 1, _WORD_CHARS + 1)]
-    of_parts = (hashed(2 + bool(start), start, end) * (chars[end - 1] > 0) for start, end in parts)
-    return np.stack([hashed(1, 0, _WORD_CHARS), *of_parts], axis=1)
+    yield hashed(1, 0, _WORD_CHARS)
+    for end in _PREFIX_CHARS:
+        yield hashed(2, 0, end) * (chars[end - 1] > 0)
+    for end in _RUN_ENDS:
+        yield hashed(3, end - _RUN_CHARS, end) * (chars[end - 1] > 0)
 
 
 class Words:
     """The lower-cased words of some texts, laid end to end.
 
-    ``at`` gives the number of the distinct word at each place, ``hashes`` describes each distinct
-    word, and text ``n`` has the places ``starts[n]`` to ``starts[n + 1]``, one at least.
+    ``at`` gives the number of the distinct word at each place, and text ``n`` has the places
+    ``starts[n]`` to ``starts[n + 1]``, one at least.
     """
 
     def __init__(self, texts: Sequence[bytes]):
@@ -49,7 +50,13 @@ class Words:
         split = pc.ascii_split_whitespace(cut)
         coded = split.values.dictionary_encode()
         self.at, self.starts = coded.indices.to_numpy()[1:], split.offsets.to_numpy()[1:] - 1
-        self.hashes = _spelling_hashes(coded.dictionary.to_numpy(zero_copy_only=False))
+        self.distinct = coded.dictionary
+
+    def hashes(self) -> Iterator[np.ndarray]:
+        """In blocks, a row per distinct word: its hash, then those of its parts, or zero."""
+        for first in range(0, len(self.distinct), _WORDS_AT_ONCE):
+            spellings = self.distinct.slice(first, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+            yield np.stack(list(_spelling_hashes(spellings.astype(f"U{_WORD_CHARS}"))), axis=1)
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, places, side="right") - 1
