@@ -26,7 +26,7 @@ ID_BYTES = 4
 
 # A match always ends where white space follows anything else, whatever stands further off.
 _SURE_BOUNDARY = r"(?<=\S)\s"
-_LEAF_BYTES = 8
+_LEAF_BYTES = 16
 _SCANNED_BYTES = 128
 _NO_RANK = 2**32
 _LEAF_CHARS = 2**14
