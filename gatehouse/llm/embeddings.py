@@ -3,8 +3,8 @@
 1. Equal vectors become one node. Each node is at home in its two nearest cells (``cells``).
 2. A cell is a shard, or several if it is crowded. Each shard gets a graph (``pruned_graph``), and a
    node's adjacency lists from its two homes are united.
-3. Every node is searched for in the shards of its nearest cells, from their medoids and from its
-   own neighbours there. What is found is verified in double precision.
+3. Every node is searched for in the shards of its nearest cells, from their medoids and, at home,
+   from its own neighbours. What is found is verified in double precision.
 4. Some nodes are compared with all others. If too many of their links were missed, the search is
    repeated with more cells and a wider beam.
 
@@ -54,31 +54,40 @@ def _in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(n, _AT_ONCE) for batch in batches for n in range(0, len(batch), _AT_ONCE))
 
 
-def _visits(nodes: DataFrame, codebooks: list[np.ndarray], width: int, search: Search) -> DataFrame:
-    """A row for each node and each of its nearest ``cells``, the ``nth`` nearest being ``cell``.
+def _routes(nodes: DataFrame, codebooks: list[np.ndarray], width: int, search: Search) -> DataFrame:
+    """Each ``node`` with its nearest ``cells``, and its ``visits`` to them, without its vector.
 
     A crowded cell has ``n_shards`` for the nodes at home in it, and ``n_turns`` for its visitors.
     """
     shared, n_probes = nodes.sparkSession.sparkContext.broadcast(codebooks), search.n_probes
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_batches(batches):
             cells = nearest_cells(unit_rows(batch["vector"], width)[0], shared.value, n_probes)
-            yield batch.append_column("cells", pa.array(list(cells)))
+            yield pa.record_batch({"node": batch["node"], "cells": list(cells)})
 
-    schema = "node long, n_copies long, vector array<double>, cells array<long>"
-    placed = settle(nodes.select("node", "n_copies", "vector").mapInArrow(add_cells, schema))
+    vectors = nodes.select("node", "vector")
+    placed = settle(vectors.mapInArrow(find_cells, "node long, cells array<long>"))
     visits = placed.select("*", F.posexplode("cells").alias("nth", "cell"))
     sizes = visits.groupBy("cell").agg(
         F.ceil(F.count_if(F.col("nth") < _N_HOMES) / search.shard_size).alias("n_shards"),
-        F.ceil(F.count("*") / (2 * search.shard_size)).alias("n_turns"),
+        F.ceil(F.count("*") / (3 * search.shard_size)).alias("n_turns"),
+    )
+    return settle(
+        salted_join(visits, sizes.where("n_shards > 0"), ["cell"], ["node"])
+        .groupBy("node", "cells")
+        .agg(F.collect_list(F.struct("nth", *sizes.columns)).alias("visits"))
     )
-    return salted_join(visits, sizes.where("n_shards > 0"), ["cell"], ["node"])
 
 
-def _members(visits: DataFrame) -> DataFrame:
-    shard = F.pmod(F.xxhash64("node", "cell"), "n_shards")
-    return visits.where(F.col("nth") < _N_HOMES).withColumn("shard", shard)
+def _visits(nodes: DataFrame, routes: DataFrame) -> DataFrame:
+    """A row for each node and its ``nth`` nearest ``cell``, with its own shard and turn there."""
+    own = {
+        "is_home": F.col("nth") < _N_HOMES,
+        "own_shard": F.pmod(F.xxhash64("node", "cell"), "n_shards"),
+        "own_turn": F.pmod(F.xxhash64("node"), "n_turns"),
+    }
+    return nodes.join(routes, "node").select("*", F.inline("visits")).withColumns(own)
 
 
 def _dealt(rows: DataFrame, *keys: str):
@@ -86,16 +95,16 @@ def _dealt(rows: DataFrame, *keys: str):
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _united_graph(visits: DataFrame, width: int) -> DataFrame:
+def _united_graph(nodes: DataFrame, routes: DataFrame, width: int) -> DataFrame:
     """Each ``node`` with its ``neighbours`` from all the shards that it is in."""
 
     def build_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
-        nodes, graph = shard["node"].to_numpy(), build_graph(unit_rows(shard["vector"], width)[0])
-        neighbours = [nodes[row[row < len(nodes)]] for row in graph]
-        return pa.table({"node": nodes, "neighbours": neighbours})
+        ids, graph = shard["node"].to_numpy(), build_graph(unit_rows(shard["vector"], width)[0])
+        return pa.table({"node": ids, "neighbours": [ids[row[row < len(ids)]] for row in graph]})
 
-    shards = _dealt(_members(visits).select("cell", "shard", "node", "vector"), "cell", "shard")
+    members = _visits(nodes, routes).where("is_home").select("cell", "own_shard", "node", "vector")
+    shards = _dealt(members, "cell", "own_shard")
     lists = shards.applyInArrow(build_shard, "node long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     return settle(lists.groupBy("node").agg(united.alias("neighbours")))
@@ -145,7 +154,7 @@ def _own_links(
     return left[is_own], right[is_own]
 
 
-def _search_all(visits: DataFrame, graph: DataFrame, width: int, search: Search) -> DataFrame:
+def _search_all(graph: DataFrame, routes: DataFrame, width: int, search: Search) -> DataFrame:
     """Rows of a ``node``, part of its ``n_links``, and the ``root`` of a group that it is in."""
     beam, min_cosine = search.beam, search.min_cosine
 
@@ -153,8 +162,7 @@ def _search_all(visits: DataFrame, graph: DataFrame, width: int, search: Search)
         rows = rows.sort_by("node")
         ids = np.unique(rows["node"].to_numpy())
         n_links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-        at_home = rows.filter(rows["is_member"])
-        visiting = rows.filter(pc.invert(rows["is_member"]))
+        at_home, visiting = rows.filter(rows["is_member"]), rows.filter(rows["is_visitor"])
         if len(at_home):
             members = _Nodes(at_home, width)
             in_range = RangeSearch(members.vectors, members.neighbours_among(members), beam)
@@ -168,14 +176,21 @@ def _search_all(visits: DataFrame, graph: DataFrame, width: int, search: Search)
         found = pa.table({"node": ids, "n_links": n_links, "root": ids[forest.roots]})
         return found.filter(n_links > 0)
 
-    linked = visits.join(graph, "node")
-    members = _members(linked).withColumn("turn", F.expr("explode(sequence(0, n_turns - 1))"))
-    visitors = linked.withColumn("turn", F.pmod(F.xxhash64("node"), "n_turns"))
-    visitors = visitors.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
-    both = members.withColumn("is_member", F.lit(True)).unionByName(
-        visitors.withColumn("is_member", F.lit(False))
+    # A visitor goes to every shard in its own turn, and a member to its own shard in every turn.
+    as_visitor = "transform(sequence(0, n_shards - 1), n -> struct(n AS shard, own_turn AS turn))"
+    as_member = "transform(sequence(0, n_turns - 1), n -> struct(own_shard AS shard, n AS turn))"
+    places = F.expr(f"inline(array_union({as_visitor}, if(is_home, {as_member}, array())))")
+    sent = (
+        _visits(graph, routes)
+        .select("*", places)
+        .selectExpr(
+            *("cell", "shard", "turn", "node", "n_copies", "vector", "cells", "nth"),
+            "if(is_home, neighbours, array()) AS neighbours",
+            "is_home AND shard = own_shard AS is_member",
+            "turn = own_turn AS is_visitor",
+        )
     )
-    tasks = _dealt(both, "cell", "shard", "turn")
+    tasks = _dealt(sent, "cell", "shard", "turn")
     return settle(tasks.applyInArrow(search_shard, "node long, n_links long, root long"))
 
 
@@ -219,17 +234,17 @@ def _audited_links(nodes: DataFrame, search: Search) -> tuple[DataFrame, float]:
     n_cells = math.ceil(1.5 * _N_HOMES * n_nodes / search.shard_size)
     codebooks = fit_codebooks(unit_rows(sample["vector"], width)[0], n_cells)
     truth = _true_link_counts(nodes, audited, width, search.min_cosine)
-    visits = _visits(nodes, codebooks, width, search)
-    graph = _united_graph(visits, width)
+    routes = _routes(nodes, codebooks, width, search)
+    graph = nodes.join(_united_graph(nodes, routes, width), "node")
     while True:
-        found = _search_all(visits, graph, width, search)
+        found = _search_all(graph, routes, width, search)
         compared = truth.join(_link_counts(found), "node", "left")
         recall = compared.selectExpr("coalesce(avg(coalesce(n_found, 0) / n_true), 1D)").first()[0]
         is_exhaustive = search.n_probes >= 2 * n_cells and search.beam >= search.shard_size
         if recall >= search.min_recall or is_exhaustive:
             return found, recall
         search = replace(search, n_probes=2 * search.n_probes, beam=2 * search.beam)
-        visits = _visits(nodes, codebooks, width, search)
+        routes = _routes(nodes, codebooks, width, search)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -240,7 +255,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     link with one another. A null id names no component and is not kept. Other columns are ignored,
     and an empty table gives no rows.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     is_usable = F.coalesce(is_finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     usable = rows.where(is_usable)
