@@ -10,10 +10,12 @@ import base64
 import heapq
 import struct
 from collections.abc import Mapping
-from itertools import repeat
+from functools import cache
+from itertools import chain, repeat
 from operator import add
 
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ _SCANNED_BYTES = 128
 _NO_RANK = 2**32
 _LEAF_CHARS = 2**14
 _LEAF_IDS = 2**12
+# No version of Unicode will make this a letter, a digit or white space.
+_NONCHARACTER = "\uffff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,11 +47,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def newer_characters() -> str:
+    """The letters and digits that ``regex`` knows and the Unicode tables of tiktoken do not.
+
+    tiktoken splits at them as at punctuation. It skips what a pattern does not match, so encoding
+    every character with a vocabulary of single bytes shows which ones it knows.
+    """
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    # All scripts lie in the first four planes. Surrogates are no characters.
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
+    probe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    known = set(probe.decode(probe.encode_ordinary(everything)))
+    return "".join(char for char in regex.findall(pattern, everything) if char not in known)
+
+
 class Codec:
-    """Turns texts into ids, packed as little-endian unsigned 32-bit integers, and back."""
+    """Turns texts into ids, packed as little-endian unsigned 32-bit integers, and back.
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
+    The characters in ``unassigned`` are split as neither letters nor digits.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], unassigned: str = ""):
+        self._ranks, self._unassigned = ranks, frozenset(unassigned)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split, self._boundary = regex.compile(SPLIT_PATTERN), regex.compile(_SURE_BOUNDARY)
         self._merged = Memo(self._merge)
@@ -57,7 +79,7 @@ class Codec:
         """Halve the text where matches end. There, a join is plain concatenation."""
         if len(text) > _LEAF_CHARS and (cut := self._boundary.search(text, len(text) // 2)):
             return self.encode(text[: cut.start()]) + self.encode(text[cut.start() :])
-        return b"".join(map(self._encoded.__getitem__, self._split.findall(text)))
+        return b"".join(map(self._encoded.__getitem__, self._matches(text)))
 
     def decode(self, ids: bytes) -> bytes:
         n_ids = len(ids) // ID_BYTES
@@ -89,6 +111,12 @@ class Codec:
             n_left *= 1 if left_holds else 2
             n_right *= 1 if right_holds else 2
 
+    def _matches(self, text: str) -> list[str]:
+        if text.isascii() or self._unassigned.isdisjoint(text):
+            return self._split.findall(text)
+        masked = "".join(_NONCHARACTER if char in self._unassigned else char for char in text)
+        return [text[match.start() : match.end()] for match in self._split.finditer(masked)]
+
     def _encode_match(self, match: str) -> bytes:
         data = match.encode()
         tokens = (data,) if data in self._ranks else self.tokens(data)
@@ -133,12 +161,12 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     There are no special tokens. A null text is empty and has no tokens, and bytes that are not
     UTF-8 read as U+FFFD. Each row is encoded on its own, so nothing is shuffled. What counts as a
-    letter follows the Unicode version of the ``regex`` package, which may be newer than tiktoken's.
+    letter or digit follows the installed tiktoken, so that a model served with it sees the same ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, newer_characters()))
 
     def encoder():
-        codec = Codec(shared.value)
+        codec = Codec(*shared.value)
         return lambda text: codec.encode(text.decode(errors="replace"))
 
     encoded = docs.withColumn("token_ids", map_values(utf8("text"), encoder, "binary"))

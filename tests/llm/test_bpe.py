@@ -16,6 +16,7 @@ from gatehouse.llm.bpe import (
     bpe_round_trip,
     decode_ids,
     encode_texts,
+    newer_characters,
     read_ranks,
 )
 from gatehouse.llm.corpus import vocabulary_path
@@ -32,7 +33,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def codec(ranks):
-    return Codec(ranks)
+    return Codec(ranks, newer_characters())
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +57,8 @@ def test_joining_is_associative_wherever_bytes_are_cut(codec, texts):
     assert codec.join(codec.join(a, b), c) == codec.join(a, codec.join(b, c)) == whole
 
 
-def test_every_assigned_character_is_split_as_by_tiktoken(codec, expected_ids):
-    chars = (c for c in map(chr, range(0x34000)) if unicodedata.category(c) not in ("Cn", "Cs"))
+def test_every_character_is_split_as_by_tiktoken(codec, expected_ids):
+    chars = (c for c in map(chr, range(0x40000)) if unicodedata.category(c) != "Cs")
     text = "".join(f"{char}'s " for char in chars)
     assert codec.encode(text) == expected_ids(text)
 
@@ -72,6 +73,12 @@ def test_odd_and_long_texts_make_the_round_trip(spark, ranks, expected_ids):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_letters_that_tiktoken_does_not_know_get_its_ids(spark, ranks, expected_ids):
+    texts = [f"the{char}'s {char}{char}. 1{char}2 ({char})" for char in newer_characters()[::97]]
+    found = encode_texts(documents(spark, texts), ranks).collect()
+    assert [row.token_ids for row in found] == list(map(expected_ids, texts))
+
+
 def test_an_empty_table_has_no_tokens(spark, ranks):
     assert decode_ids(encode_texts(documents(spark, []), ranks), ranks).collect() == []
 
