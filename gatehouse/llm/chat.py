@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.corpus import read_table, settle
 from gatehouse.operators.ordered import Running, count_before, with_running
+from gatehouse.operators.skew import HotKeys
 
 TURNS_PER_PART = 1024
 
@@ -65,6 +66,30 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     return distinct.join(prefixes, prefixes.columns, "left_anti").select("conversation", "n_turns")
 
 
+def _ordinary_turns(turns: DataFrame, maximal: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns to render, of conversations that suit one task. Their texts are shuffled once."""
+    in_order = Window.partitionBy("conversation").orderBy("place")
+    return (
+        turns.join(maximal, "conversation", "left_semi")
+        .withColumn("position", F.dense_rank().over(in_order).cast("long") - 1)
+        .withColumn("is_repeat", F.lag("place").over(in_order).eqNullSafe(F.col("place")))
+        .where("NOT is_repeat")
+        .withColumn("part", F.expr(f"position div {turns_per_part}"))
+    )
+
+
+def _hot_turns(
+    turns: DataFrame, numbered: DataFrame, maximal: DataFrame, turns_per_part: int
+) -> DataFrame:
+    """The same for conversations of any size. Turns meet their positions, and then their part."""
+    parts = F.expr(f"explode(sequence(0, (n_turns - 1) div {turns_per_part})) AS part")
+    return (
+        numbered.withColumn("part", F.expr(f"position div {turns_per_part}"))
+        .join(turns.dropDuplicates(_TURN_KEY), _TURN_KEY)
+        .join(maximal.select("conversation", parts), ["conversation", "part"])
+    )
+
+
 def _rendered(turns: DataFrame, template: Template) -> DataFrame:
     role, text = (template.defused(F.col(name)) for name in ("role", "text"))
     body = F.concat(text, F.lit(template.closing))
@@ -109,13 +134,11 @@ def format_chats(
     turns = _keyed_turns(logged)
     keys = settle(turns.select(_TURN_KEY).distinct())
     numbered = settle(with_running(keys, ["conversation"], ["place"], position=count_before()))
-    parts = F.expr(f"explode(sequence(0, (n_turns - 1) div {turns_per_part})) AS part")
-    kept = (
-        numbered.withColumn("part", F.expr(f"position div {turns_per_part}"))
-        .join(turns.dropDuplicates(_TURN_KEY), _TURN_KEY)
-        .join(_maximal(numbered).select("conversation", parts), ["conversation", "part"])
-    )
-    return _rendered(kept, template)
+    maximal = settle(_maximal(numbered))
+    is_hot = HotKeys.find(turns, "conversation").is_hot()
+    ordinary = _ordinary_turns(turns.where(~is_hot), maximal, turns_per_part)
+    hot = _hot_turns(turns.where(is_hot), numbered.where(is_hot), maximal, turns_per_part)
+    return _rendered(ordinary, template).union(_rendered(hot, template))
 
 
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,18 @@ def test_odd_turns_are_rendered_and_only_replies_are_learnt(spark):
     assert (tied.n_turns, tied.loss_spans) == (2, [])
 
 
+def test_a_turn_that_is_a_third_of_the_log_counts_once(spark):
+    rows = [(n, turn, "user", f"{n // 2} {turn}") for n in range(200) for turn in range(n % 2 + 1)]
+    rows += rows[:30] + rows[-1:] * 200
+    chats = format_chats(table(spark, rows, TURN)).collect()
+    assert sorted((row.conv_id, row.text) for row in chats) == sorted(plain_chats(rows).items())
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark, small_dir):
+    plan = chat_formatting(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_log_has_no_chats(spark):
     assert format_chats(table(spark, [], TURN)).collect() == []
 
