@@ -34,6 +34,7 @@ _BYTES_AT_ONCE = 2**22
 # A cue is taken to occur this much more in clean texts than was seen, and must still be likelier
 # in toxic ones.
 _CUE_DOUBT = 4
+_FALSE_CUE_CHANCE = 0.05
 _HALF_BATCH = 64
 _NETWORK_RATE, _EMBEDDING_RATE = 0.01, 2.0
 _CORRECTION_PENALTY = 0.3
@@ -61,6 +62,16 @@ def _pooled(logits: np.ndarray, n_windows: np.ndarray) -> tuple[np.ndarray, np.n
     return worst, np.stack([chance, sigmoid(second), chance / np.sqrt(n_windows)], axis=1)
 
 
+def _beyond_chance(n_toxic: np.ndarray, n_clean: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Whether counts depart from ``toxic_share`` further than any of so many would by luck."""
+
+    def log_likelihood(share: np.ndarray | float) -> np.ndarray:
+        return n_toxic * np.log(share) + n_clean * np.log1p(-share)
+
+    gain = log_likelihood((n_toxic + 0.5) / (n_toxic + n_clean + 1)) - log_likelihood(toxic_share)
+    return gain > np.log(len(gain) / _FALSE_CUE_CHANCE)
+
+
 @dataclass(frozen=True)
 class Network:
     """The ``embeddings`` are a row of zeros, then one for each ``known`` hash."""
@@ -141,12 +152,22 @@ class _Trainer:
         commonest = np.argsort(-counts, kind="stable")[:_MAX_EMBEDDINGS]
         return hashes[commonest[counts[commonest] >= _MIN_OCCURRENCES]]
 
+    def _toxic_contexts(self) -> np.ndarray:
+        """After how many different words each word stands in toxic texts. Copies add nothing."""
+        words, n_words = self._words, len(self._rows)
+        at = words.at[self._is_toxic.repeat(np.diff(words.starts))]
+        pairs = np.unique(at[1:].astype(np.int64) * n_words + at[:-1])
+        return np.bincount(pairs // n_words, minlength=n_words)
+
     def _explain(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct words that hold a cue, and the toxic texts that hold none.
 
         Cues are chosen one by one, each on the texts that are still unexplained. So the ordinary
         words of a toxic text are not blamed, even if it has many copies. A stem that is blamed in
         several words is then blamed in the others too, if those also lean to the toxic texts.
+
+        Insults come in company, so some are never needed to explain a text. They are cues too if
+        they have more toxic contexts than chance allows. No word that is mostly clean is a cue.
         """
         (text, word), rows, is_toxic = self._uses, self._rows, self._is_toxic
 
@@ -159,9 +180,13 @@ class _Trainer:
             sums[[0, rows[BLANK, 0]]] = 0
             return sums
 
-        in_toxic, in_clean = uses(is_toxic[text]), uses(~is_toxic[text]) * self._clean_weight
+        in_toxic, n_clean = uses(is_toxic[text]), uses(~is_toxic[text])
+        in_clean, toxic_share = n_clean * self._clean_weight, in_toxic.sum() / len(word)
         is_cue, unexplained = np.zeros(len(rows), bool), is_toxic.copy()
         against = summed(in_clean, ~is_cue) + _CUE_DOUBT
+        n_contexts = summed(np.minimum(in_toxic, self._toxic_contexts()), ~is_cue)
+        is_proven = _beyond_chance(n_contexts, summed(n_clean, ~is_cue), toxic_share)
+        is_proven &= n_contexts > against
         is_suspect = (summed(in_toxic, ~is_cue) > against)[rows].any(axis=1)
         text, word = text[is_suspect[word]], word[is_suspect[word]]
         suspects = np.flatnonzero(is_suspect)
@@ -169,7 +194,8 @@ class _Trainer:
             is_cue[suspects[(rows[suspects] == odds.argmax()).any(axis=1)]] = True
             unexplained[text[is_cue[word]]] = False
         leans = summed(in_toxic, ~is_cue) > summed(in_clean, ~is_cue) + _CUE_DOUBT
-        return is_cue | (leans & (summed(is_cue, is_cue) > 1))[rows].any(axis=1), unexplained
+        is_cue |= (is_proven | leans & (summed(is_cue, is_cue) > 1))[rows].any(axis=1)
+        return is_cue & (in_toxic > n_clean), unexplained
 
     def _windows_around(self, places: np.ndarray, n_windows: int) -> np.ndarray:
         chosen = self._rng.choice(places, n_windows)

@@ -46,6 +46,20 @@ def test_an_unseen_spelling_is_found_at_any_place_of_a_text(network):
     assert network.score(texts).min() > 0.5 > network.score([" ".join(words).encode()])[0]
 
 
+def test_an_insult_that_is_only_seen_in_company_is_found_alone(spark):
+    # Both insults are made up. The second never occurs without the first, which explains all.
+    def insulting(n: int) -> str:
+        return f"{prose(n, 40)}grunk {prose(-n, 40)}{'zyxxy ' * (n % 16 > 0)}{prose(n + 999, 40)}"
+
+    texts = [prose(n, 120) if n % 4 else insulting(n) for n in range(160)]
+    texts += [f"bystander {insulting(0)}"] * 40
+    labels = table(spark, [(n, int("grunk" in text)) for n, text in enumerate(texts)], LABEL)
+    network = fit_network(documents(spark, texts), labels, TRAINING)
+    words = ("grunk", "zyxxy", "bystander")
+    scores = network.score([f"{prose(500, 30)}{word} {prose(501, 30)}".encode() for word in words])
+    assert (scores > 0.5).tolist() == [True, True, False]
+
+
 def test_odd_and_long_texts_are_read_to_their_end(spark, network):
     long = prose(501, 60_000)
     texts = ODD_TEXTS * 2 + [long, f"{long}grunkba"]
