@@ -72,7 +72,8 @@ class Codec:
         self._ranks, self._unassigned = ranks, frozenset(unassigned)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split, self._boundary = regex.compile(SPLIT_PATTERN), regex.compile(_SURE_BOUNDARY)
-        self._merged = Memo(self._merge)
+        # Whole matches are remembered as ids, so merges are needed again only inside long ones.
+        self._merged = Memo(self._merge, max_entries=2**13)
         self._encoded = Memo(self._encode_match, max_entries=2**19)
 
     def encode(self, text: str) -> bytes:

@@ -2,7 +2,9 @@
 
 import os
 from collections.abc import Callable, Iterator
+from inspect import ismethod
 from typing import Any
+from weakref import WeakMethod
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,15 +65,19 @@ def map_values(values: Column, prepare: Callable[[], Callable[[Any], Any]], ddl:
 
 
 class Memo(dict):
-    """The results of a function of short texts. It starts afresh when it is full."""
+    """The results of a function of short texts. It starts afresh when it is full.
+
+    A method is held weakly. An object that memoises its own methods is then freed when its task
+    ends, and does not wait in the reused worker for the cycle collector.
+    """
 
     def __init__(self, function: Callable, max_entries: int = 2**18, max_key_length: int = 64):
         super().__init__()
-        self._function, self._max_entries = function, max_entries
-        self._max_key_length = max_key_length
+        self._get_function = WeakMethod(function) if ismethod(function) else lambda: function
+        self._max_entries, self._max_key_length = max_entries, max_key_length
 
     def __missing__(self, key):
-        value = self._function(key)
+        value = self._get_function()(key)
         if len(self) >= self._max_entries:
             self.clear()
         if len(key) <= self._max_key_length:

@@ -3,6 +3,7 @@
 import hashlib
 import struct
 import unicodedata
+import weakref
 
 import pytest
 import tiktoken
@@ -63,6 +64,14 @@ def test_every_character_is_split_as_by_tiktoken(codec, expected_ids):
     assert codec.encode(text) == expected_ids(text)
 
 
+def test_a_codec_is_freed_with_its_last_reference(ranks):
+    codec = Codec(ranks)
+    codec.encode(prose(0, 100))
+    alive = weakref.ref(codec)
+    del codec
+    assert alive() is None
+
+
 def test_odd_and_long_texts_make_the_round_trip(spark, ranks, expected_ids):
     texts = ODD_TEXTS * 2 + [" " + "a" * 20_001, "-" * 9999, " \n" * 20_000, prose(0, 40_000)]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "token_ids", "decoded")
