@@ -16,7 +16,7 @@ from operator import add
 
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.corpus import Memo, map_values, read_table, utf8, vocabulary_path
@@ -188,15 +188,30 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", map_values(F.col("token_ids"), decoder, "binary"))
 
 
+def encode_and_decode(text: str, ranks: Mapping[bytes, int]) -> Column:
+    """A struct of a text column's ``token_ids`` and the bytes ``decoded`` from them.
+
+    These are what ``encode_texts`` and then ``decode_ids`` give. One Python worker per task does
+    both here, where the two steps would each hold their own.
+    """
+    shared = SparkSession.active().sparkContext.broadcast((ranks, newer_characters()))
+
+    def both_ways():
+        codec = Codec(*shared.value)
+        return lambda data: (ids := codec.encode(data.decode(errors="replace")), codec.decode(ids))
+
+    return map_values(utf8(text), both_ways, "token_ids binary, decoded binary")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, vocabularies: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     ranks = read_ranks(vocabulary_path(MULTILINGUAL_RANKS, vocabularies))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks)
-    return decode_ids(encoded, ranks).select(
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", encode_and_decode("text", ranks).alias("trip")).select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.expr(f"length(trip.token_ids) div {ID_BYTES}").alias("n_tokens"),
+        F.sha2("trip.token_ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )

@@ -16,6 +16,7 @@ from gatehouse.llm.bpe import (
     Codec,
     bpe_round_trip,
     decode_ids,
+    encode_and_decode,
     encode_texts,
     newer_characters,
     read_ranks,
@@ -80,6 +81,8 @@ def test_odd_and_long_texts_make_the_round_trip(spark, ranks, expected_ids):
     for row in found:
         assert (row.token_ids, row.n_tokens * 4) == (expected_ids(row.text), len(row.token_ids))
         assert row.decoded == (row.text or "").encode()
+    at_once = docs.select(encode_and_decode("text", ranks).alias("trip")).select("trip.*")
+    assert at_once.collect() == [(row.token_ids, row.decoded) for row in found]
 
 
 def test_letters_that_tiktoken_does_not_know_get_its_ids(spark, ranks, expected_ids):
