@@ -16,11 +16,14 @@ corpus is first parted into buckets that share no window, and each is merged in
 import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from gatehouse.llm.bwt import SYMBOL, Shards, transform
 from gatehouse.llm.corpus import map_values, read_table, settle, utf8
@@ -93,20 +96,32 @@ def _with_bytes(shared: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select(*_TEXT_KEY, F.inline(F.transform("segments", filled)))
 
 
+def _earliest_pieces(segments: pa.RecordBatch, cutter: Cutter) -> list[dict]:
+    """Cut ``segments`` into shorter ones, and let the earliest of equal pieces stand in for all.
+
+    A periodic text falls into as many pieces as it has bytes, but few of them differ.
+    """
+    earliest = {}
+    for segment in sorted(segments.to_pylist(), key=itemgetter(*_PLACE)):
+        for anchor, start, n_bytes, recurs in cutter.cut_one(segment["bytes"]):
+            piece = segment["bytes"][start : start + n_bytes]
+            if piece not in earliest:
+                found = {"anchor": anchor, "start": segment["start"] + start, "recurs": recurs}
+                earliest[piece] = segment | found | {"n_bytes": n_bytes, "bytes": piece}
+    return list(earliest.values())
+
+
 def _cut_again(segments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    schema = DataType.fromDDL(f"{_KEY_FIELDS}, {SEGMENT}, bytes binary")
+    arrow_schema = to_arrow_schema(schema)
+
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = Cutter(window, anchor_bytes)
         for batch in batches:
             for first in range(0, len(batch), _SEGMENTS_AT_ONCE):
-                some = batch.slice(first, _SEGMENTS_AT_ONCE)
-                wholes, (owner, found) = some["bytes"].to_pylist(), cutter.cut(some["bytes"])
-                places = zip(owner.tolist(), found["start"].tolist(), found["n_bytes"].tolist())
-                pieces = [wholes[number][start : start + size] for number, start, size in places]
-                found["start"] += some["start"].to_numpy()[owner]
-                keys = {name: some[name].take(owner) for name in _TEXT_KEY}
-                yield pa.record_batch(keys | found | {"bytes": pa.array(pieces, pa.binary())})
-
-    schema = f"{_KEY_FIELDS}, {SEGMENT}, bytes binary"
+                pieces = _earliest_pieces(batch.slice(first, _SEGMENTS_AT_ONCE), cutter)
+                yield pa.RecordBatch.from_pylist(pieces, arrow_schema)
+
     return segments.select(*_PLACE, "bytes").mapInArrow(cut_segments, schema)
 
 

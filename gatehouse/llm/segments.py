@@ -43,6 +43,11 @@ class Cutter:
         found = np.frombuffer(b"".join(part.tobytes() for part in parts), _FIELDS)
         return np.concatenate(owners), {name: found[name].copy() for name in _FIELDS.names}
 
+    def cut_one(self, text: bytes) -> Iterator[tuple[int, int, int, bool]]:
+        """The fields of ``SEGMENT`` for each segment of one text, from its start to its end."""
+        for part in self._stretches(np.frombuffer(text, np.uint8)):
+            yield from part.tolist()
+
     def _stretches(self, text: np.ndarray) -> Iterator[np.ndarray]:
         for base in range(0, len(text) - self._window + 1, _WINDOWS_AT_ONCE):
             hashes = self._hashes(text[base : base + _WINDOWS_AT_ONCE + self._window - 1])

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gatehouse.llm import repeats
 from gatehouse.llm.bwt import Shards, transform
 from gatehouse.llm.repeats import find_repeats, remove_repeats, suffix_array_dedup
 from tests.comparing import rows_of
@@ -65,6 +66,22 @@ def test_crowded_anchors_are_cut_again_without_changing_the_result(spark, window
     assert found_repeats(documents(spark, texts), window, 8) == list(plain_repeats(texts, window))
 
 
+def test_crowded_periodic_texts_are_not_cut_into_a_row_per_byte(spark, monkeypatch):
+    # Made-up spam: one phrase, repeated a different number of times in each text.
+    texts = [prose(n, 5) + "tick tock " * (100 + 7 * n % 30) + prose(n + 50, 5) for n in range(30)]
+    cut_again, n_pieces = repeats._cut_again, []
+
+    def counting(*arguments):
+        pieces = cut_again(*arguments)
+        n_pieces.append(pieces.count())
+        return pieces
+
+    monkeypatch.setattr(repeats, "_cut_again", counting)
+    assert found_repeats(documents(spark, texts), 100, 512) == list(plain_repeats(texts, 100))
+    assert len(n_pieces) == 2
+    assert sum(n_pieces) < sum(map(len, texts)) / 30
+
+
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text = prose(0, 60)
     docs = with_clashes(documents(spark, [text] * 4 + [None], [None, 7, -2, -2, 8]), "kept", "row")
