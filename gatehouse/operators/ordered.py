@@ -4,6 +4,9 @@ A window function sends a whole group to one task, and one account or address ca
 of all logins. Here the groups are measured first. Ordinary ones get a plain window. Hot ones
 are cut into blocks of consecutive rows, the window runs inside each block, and one extra row
 per block carries in the aggregate of the group's other blocks. The results are exact.
+
+A task holds its rows once for each window that it sorts, so the number of tasks follows the
+number of rows.
 """
 
 from __future__ import annotations
@@ -113,7 +116,7 @@ class OrderedGroups:
 
         ``order`` should tell a group's rows apart, since rows that tie stay in one block.
         """
-        hot = HotKeys.find(rows, *keys)
+        hot = HotKeys.find(rows, *keys, bounded=True)
         if hot.n_hot_rows:
             rows = rows.withColumn(_BLOCK, _block_number(rows, F.struct(*keys, *order), hot))
         return cls(rows, hot, tuple(order))
@@ -145,7 +148,7 @@ class OrderedGroups:
             running[name] = spec.over(name, alike, self.order, first)
             if spec.if_none is not None:
                 running[name] = F.coalesce(running[name], F.lit(spec.if_none))
-        rows = (rows.repartition(*group) if group else rows).withColumns(running)
+        rows = (rows.repartition(*self.hot.width, *group) if group else rows).withColumns(running)
         return replace(self, blocks=rows.where(_IS_ROW).drop(_IS_ROW) if first else rows)
 
     def _carried(self, values: DataFrame, columns: dict[str, Running]) -> DataFrame:

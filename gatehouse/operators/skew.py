@@ -13,10 +13,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A task that sorts or groups this many rows keeps them in memory, even several times over.
+ROWS_PER_TASK = 2**18
+
 # With this many hash buckets per task, few ordinary keys share the bucket of a hot one.
 _BUCKETS_PER_TASK = 32
 # Parts are dealt to tasks by hash, so several small ones even out better than one large one.
 _PARTS_PER_TASK = 8
+# Where the count of rows decides the number of tasks, buckets are fine enough for this many.
+_MIN_TASKS_MEASURED = 512
 _SALT = "_salt"
 
 
@@ -26,8 +31,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _bucket(keys: Sequence[str], n_tasks: int) -> Column:
-    return F.pmod(F.xxhash64(F.struct(*keys)), F.lit(n_tasks * _BUCKETS_PER_TASK))
+def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.struct(*keys)), F.lit(n_buckets))
 
 
 @dataclass(frozen=True)
@@ -40,17 +45,26 @@ class HotKeys:
     on: tuple[str, ...]
     n_rows: int
     n_tasks: int
+    n_buckets: int
     bucket_sizes: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, *on: str) -> HotKeys:
-        """Count the rows per bucket in one pass. At most one count per task is collected."""
+    def find(cls, rows: DataFrame, *on: str, bounded: bool = False) -> HotKeys:
+        """Count the rows per bucket in one pass. Only the largest counts are collected.
+
+        With ``bounded``, ``n_tasks`` grows beyond the session's number of partitions until a
+        task's share is at most ``ROWS_PER_TASK``.
+        """
         n_tasks = shuffle_width(rows.sparkSession)
-        counts = rows.select(_bucket(on, n_tasks).alias("bucket")).rollup("bucket").count()
-        sizes = dict(counts.orderBy(F.desc("count")).take(n_tasks + 1))
+        n_measured = max(n_tasks, _MIN_TASKS_MEASURED) if bounded else n_tasks
+        n_buckets = n_measured * _BUCKETS_PER_TASK
+        counts = rows.select(_bucket(on, n_buckets).alias("bucket")).rollup("bucket").count()
+        sizes = dict(counts.orderBy(F.desc("count")).take(n_measured + 1))
         n_rows = sizes.pop(None, 0)
+        if bounded:
+            n_tasks = max(n_tasks, math.ceil(n_rows / ROWS_PER_TASK))
         hot = {bucket: size for bucket, size in sizes.items() if size > max(n_rows / n_tasks, 1)}
-        return cls(on, n_rows, n_tasks, hot)
+        return cls(on, n_rows, n_tasks, n_buckets, hot)
 
     def renamed(self, *on: str) -> HotKeys:
         """The same keys, in columns of other names."""
@@ -60,9 +74,17 @@ class HotKeys:
     def n_hot_rows(self) -> int:
         return sum(self.bucket_sizes.values())
 
+    @property
+    def width(self) -> tuple[int, ...]:
+        """The number of partitions to give a repartition, or none if all rows fit one task.
+
+        Without a number, adaptive execution merges the partitions by their compressed size.
+        """
+        return (self.n_tasks,) if self.n_rows > ROWS_PER_TASK else ()
+
     def is_hot(self) -> Column:
         """Whether a row's key lies in a hot bucket."""
-        return _bucket(self.on, self.n_tasks).isin(*self.bucket_sizes)
+        return _bucket(self.on, self.n_buckets).isin(*self.bucket_sizes)
 
     def n_parts(self, n_rows: int) -> int:
         """Into how many parts to cut that many of the rows."""
@@ -82,7 +104,7 @@ class HotKeys:
             return rows.join(other, list(self.on), how)
         parts = {bucket: self.n_parts(size) for bucket, size in self.bucket_sizes.items()}
         lookup = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))
-        n_salts = F.when(self.is_hot(), lookup[_bucket(self.on, self.n_tasks)]).otherwise(1)
+        n_salts = F.when(self.is_hot(), lookup[_bucket(self.on, self.n_buckets)]).otherwise(1)
         salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), n_salts))
         copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies, [*self.on, _SALT], how).drop(_SALT)

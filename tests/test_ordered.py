@@ -85,6 +85,20 @@ def test_a_hot_group_is_shared_between_tasks(skewed):
     assert max(column_of(per_task, "n_rows")) < 0.4 * skewed.count()
 
 
+@pytest.mark.parametrize("n_rows", [3_000, 10_000, 40_000])
+def test_a_task_sorts_no_more_rows_as_the_input_grows(spark, monkeypatch, n_rows):
+    monkeypatch.setattr("gatehouse.operators.skew.ROWS_PER_TASK", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    rows = session.range(n_rows).selectExpr("if(id % 10 = 0, -1, id) AS key", "id % 20 tag", "id")
+    counts = {"n": ordered.count_before(), "n_alike": ordered.count_before("tag")}
+    counted = ordered.with_running(rows, ["key"], ["id"], **counts)
+    right = counted.where("n = if(key = -1, id DIV 10, 0) AND n_alike = if(key = -1, id DIV 20, 0)")
+    per_task = column_of(right.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == n_rows
+    assert max(per_task) < 2000
+
+
 def test_rows_are_numbered_in_their_order_without_gaps(skewed):
     numbered = ordered.number_rows(skewed.orderBy(F.desc("id")), "number", start=10)
     assert all(row["number"] == 609 - row["id"] for row in rows_of(numbered))
