@@ -9,6 +9,7 @@ from gatehouse.operators.columns import conform_schema
 from gatehouse.operators.csv_records import parse_lines
 from gatehouse.operators.latest import latest_per_key
 from gatehouse.operators.log_rows import with_login_time
+from gatehouse.operators.skew import HotKeys
 from gatehouse.schemas import DATE, FIELD_COLUMNS, LOG_RECORD, LONG, schema_of
 from gatehouse.scratch import materialize, scratch_folder, write_and_read
 from gatehouse.sinks.batch_folder import BatchFolder, DailyTable
@@ -18,6 +19,8 @@ from gatehouse.sinks.login_targets import log_quarantine
 from gatehouse.sinks.split import write_split
 from gatehouse.sources.tables import read_log, read_table
 
+_ATTEMPT_ORDER = ("login_timestamp", "user_id", "ip_text")
+
 
 def merge_export(log: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Write ``folder/log``: the log with the export's records inserted or put in by their index.
@@ -71,6 +74,25 @@ def history_quarantine(spark: SparkSession, folder: str) -> KeyedTable:
     return log_quarantine(spark, f"{folder}/quarantine")
 
 
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    content = [name for name in FIELD_COLUMNS if name != "row_index"]
+    return rows.groupBy("login_date", *content).agg(
+        F.min("row_index").alias("row_index"), F.sum("n_copies").alias("n_copies")
+    )
+
+
+def _attempts_by_date(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row per attempt, with each date in few partitions.
+
+    A single shuffle into ranges of time brings copies together, gathers the dates and splits the
+    large ones. Copies that would overload a range are merged first, where they are read.
+    """
+    rows = rows.select("login_date", *FIELD_COLUMNS, F.lit(1).alias("n_copies"))
+    if hot.n_hot_rows:
+        rows = rows.where(~hot.is_hot()).unionByName(_merge_copies(rows.where(hot.is_hot())))
+    return _merge_copies(rows.repartitionByRange(*hot.width, "login_date", *_ATTEMPT_ORDER))
+
+
 def write_history(log: DataFrame, folder: str) -> DailyTable:
     """Replace the history of the login dates that occur in ``log``, and leave the others.
 
@@ -80,17 +102,12 @@ def write_history(log: DataFrame, folder: str) -> DailyTable:
     spark = log.sparkSession
     reason = first_reason(bad_user_id=F.isnull("user_id"), bad_timestamp=F.isnull("login_time"))
     log = ErasedAccounts(spark, folder).without(log)
+    hot = HotKeys.find(log, *_ATTEMPT_ORDER, bounded=True)
     checked = with_login_time(log).withColumn("reject_reason", reason)
     history_quarantine(spark, folder).upsert_unique(rejected(checked))
 
-    content = [name for name in FIELD_COLUMNS if name != "row_index"]
-    attempts = (
-        accepted(checked)
-        .groupBy("login_date", *content)
-        .agg(F.min("row_index").alias("row_index"), F.count("*").alias("n_copies"))
-    )
     history = login_history(spark, folder)
-    history.replace_dates(attempts)
+    history.replace_dates(_attempts_by_date(accepted(checked), hot), gathered=True)
     return history
 
 

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse import files
 from gatehouse.operators.skew import salted_join
 from gatehouse.schemas import LONG, TIME, schema_of
 from gatehouse.sinks.batch_folder import BatchFolder
 from gatehouse.sinks.keyed_table import KeyedTable
 
 _ERASED = schema_of(user_id=LONG, requested_at=TIME)
+# A stored list of this size holds a few million accounts.
+_MAX_BROADCAST_BYTES = 2**25
 
 
 class ErasedAccounts:
@@ -20,10 +23,18 @@ class ErasedAccounts:
     def add(self, requests: DataFrame) -> None:
         self.table.upsert(requests.where("user_id IS NOT NULL"))
 
+    def fits_broadcast(self) -> bool:
+        """Whether every task can hold the list, so that ``without`` leaves rows where they are."""
+        folder = self.table.folder
+        n_bytes = sum(files.measure(folder.spark, batch) for batch in folder.current())
+        return n_bytes <= _MAX_BROADCAST_BYTES
+
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``user_id`` was not erased. This costs nothing while none was."""
         batches = self.table.folder.current()
         if not batches:
             return rows
         erased = self.table.folder.read(batches).select("user_id")
+        if self.fits_broadcast():
+            return rows.join(erased.hint("broadcast"), "user_id", "left_anti")
         return salted_join(rows, erased, ["user_id"], rows.columns, "left_anti")

@@ -57,8 +57,9 @@ class AccountStores:
         self.targets.create()
         self.targets.erased.add(requests)
         ErasedAccounts(self.spark, self.history_folder).add(requests)
+        in_place = self.targets.erased.fits_broadcast()
         for _, store in self._stores():
-            store.folder.replace(self.targets.erased.without(_content(store)))
+            store.folder.replace(self.targets.erased.without(_content(store)), gathered=in_place)
             store.folder.expire()
 
     def verify(self) -> None:
